@@ -3,7 +3,7 @@
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import hour_of_day, is_weekend, midnight, utc_day
 from spokehouse.operators.rows import all_present
 from spokehouse.plans.trips import dedup_trips, end_station, is_round_trip
-from spokehouse.session import checkpoint, checkpoint_and_measure
+from spokehouse.session import checkpoint, checkpoint_and_measure, new_work_folder
 
 TRAIN_BEFORE = date(2023, 1, 1)
 
@@ -53,7 +53,10 @@ def round_trip_probabilities(trips: DataFrame, train_before: date = TRAIN_BEFORE
         weightCol="count", regParam=2 / n_training, standardization=False, maxIter=50, tol=1e-5
     )
     labelled = examples.withColumn("label", F.col("is_round_trip").cast("double"))
-    model = regression.setFamily("binomial").fit(_with_features(labelled))
+    # Only the saved model can be sent to tasks; the fitted one holds on to the whole session.
+    saved = new_work_folder(trips.sparkSession, "round-trip-model")
+    regression.setFamily("binomial").fit(_with_features(labelled)).save(saved)
+    model = LogisticRegressionModel.load(saved)
     scored = model.transform(_with_features(later.select("traits").distinct()))
     odds = scored.select("traits", vector_to_array(F.col("probability"))[1].alias("probability"))
     return later.join(odds, "traits").select("trip_id", "is_round_trip", "probability")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import hour_of_day
 from spokehouse.operators.rows import all_present
 from spokehouse.schemas import TRIPS
-from spokehouse.session import checkpoint_and_measure, concurrently
+from spokehouse.session import checkpoint, concurrently
 from spokehouse.sources.snapshot import read_input
 
 # k-means finds only a local optimum, so the best of several starts is kept.
@@ -35,8 +35,9 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
 
 def cluster_stations(trips: DataFrame, n_types: int = 4, min_trips: int = 20) -> DataFrame:
     """Each station's k-means ``cluster`` and its ``distance`` from that cluster's mean profile."""
-    profiles, n_stations = checkpoint_and_measure(hourly_profiles(trips, min_trips), F.count("*"))
-    if not n_stations:
+    profiles = checkpoint(hourly_profiles(trips, min_trips))
+    n_types = profiles.select("profile").distinct().limit(n_types).count()
+    if n_types < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}).drop("profile")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
 

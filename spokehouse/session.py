@@ -1,5 +1,6 @@
 """The Spark session, the folder that its executors share, and concurrent job submission."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -21,15 +22,29 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Feed answers are a few kilobytes each; the default cost would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # A small shuffle that is written to many period folders is still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Streams and iterations repeat their plans; keep the generated code for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_DEFAULTS = {
+    # Listing a local folder is quicker than starting a task to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Without its native library, Hadoop starts a chmod process for every file that it writes.
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. No result depends on the tuning."""
     builder = SparkSession.builder.appName("spokehouse")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_DEFAULTS)
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
@@ -55,9 +70,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
+
+    Unlike ``DataFrame.checkpoint``, this lets later scans prune columns and tells the planner the
+    true size. Inherited estimates multiply with every join until an iteration grinds to a halt.
+    """
+    spark = rows.sparkSession
+    path = new_work_folder(spark, "checkpoint")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

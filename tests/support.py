@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -105,3 +106,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The Parquet files below a folder, in name order. There must be some."""
+    files = sorted(Path(folder).rglob("*.parquet"))
+    assert files
+    return files
