@@ -7,14 +7,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that Spark can reach. Paths are relative to the folder."""
-
-    def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(uri).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+    """A folder on any file system that Spark can reach. Paths are relative to the folder.
+
+    ``uri`` always names its file system, so it means the same on every machine.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(location)
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri = self._fs.makeQualified(path).toString()
 
     def __truediv__(self, path: str) -> str:
         return f"{self.uri}/{path}"

@@ -3,7 +3,7 @@
 from spokehouse.models.demand import forecast_station_demand
 from spokehouse.models.rides import predict_round_trip, predict_trip_minutes
 from spokehouse.models.station_types import cluster_station_profiles
-from spokehouse.network.flows import approx_busy_routes, station_flows
+from spokehouse.network.flows import approx_busy_routes, station_flows, station_imbalance
 from spokehouse.network.stations import (
     station_catchments,
     station_communities,
@@ -31,9 +31,10 @@ from spokehouse.quality.audits import (
     audit_keys,
     enrichment_gaps,
     load_row_counts,
+    usage_inflation,
     usage_reconciliation,
 )
-from spokehouse.quality.feeds import weather_revisions
+from spokehouse.quality.feeds import usage_on_stale_rates, weather_revisions
 from spokehouse.quality.prices import (
     impute_bike_prices,
     load_bikes_validated,
@@ -44,6 +45,7 @@ from spokehouse.quality.prices import (
 from spokehouse.quality.trips import (
     approx_trip_profile,
     late_arrival_profile,
+    overlapping_rides,
     station_name_history,
     trip_filter_funnel,
     validate_trips,
@@ -111,6 +113,7 @@ __all__ = [
     "load_usage",
     "load_weather",
     "maker_usage_rollup",
+    "overlapping_rides",
     "peak_concurrent_rides",
     "predict_round_trip",
     "predict_trip_minutes",
@@ -130,6 +133,7 @@ __all__ = [
     "station_catchments",
     "station_communities",
     "station_flows",
+    "station_imbalance",
     "station_name_history",
     "station_rank",
     "station_rolling_usage",
@@ -150,6 +154,8 @@ __all__ = [
     "usage_anomalies",
     "usage_at_listed_price",
     "usage_by_temperature",
+    "usage_inflation",
+    "usage_on_stale_rates",
     "usage_reconciliation",
     "usage_split_at_midnight",
     "validate_trips",

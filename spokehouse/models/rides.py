@@ -59,7 +59,8 @@ def round_trip_probabilities(trips: DataFrame, train_before: date = TRAIN_BEFORE
     model = LogisticRegressionModel.load(saved)
     scored = model.transform(_with_features(later.select("traits").distinct()))
     odds = scored.select("traits", vector_to_array(F.col("probability"))[1].alias("probability"))
-    return later.join(odds, "traits").select("trip_id", "is_round_trip", "probability")
+    predicted = later.join(checkpoint(odds), "traits")
+    return predicted.select("trip_id", "is_round_trip", "probability")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

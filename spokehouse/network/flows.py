@@ -1,9 +1,10 @@
 """Rides between pairs of stations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.plans.trips import ROUTE, with_route
+from spokehouse.functions.dates import add_minutes, utc_day
+from spokehouse.plans.trips import ROUTE, dedup_trips, with_route
 from spokehouse.schemas import TRIPS
 from spokehouse.session import checkpoint, checkpoint_and_measure
 from spokehouse.sources.snapshot import read_input
@@ -50,3 +51,36 @@ def busy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
 def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station pairs that carry at least 0.2% of all rides."""
     return busy_routes(read_input(spark, data_dir, TRIPS))
+
+
+def daily_balances(trips: DataFrame) -> DataFrame:
+    """One-way departures and arrivals per station and day, with the bikes gained so far.
+
+    A bike arrives on the day its ride ends; a missing or negative duration counts as 0.
+    """
+    origin, destination = map(F.col, ROUTE)
+    end_time = add_minutes("start_time", F.greatest("duration_minutes", F.lit(0)))
+
+    def movement(station: Column, instant: Column, gain: int) -> Column:
+        day = utc_day(instant).alias("date")
+        return F.struct(station.alias("station_id"), day, F.lit(gain).alias("gain"))
+
+    both_ends = F.array(movement(origin, F.col("start_time"), -1), movement(destination, end_time, 1))
+    so_far = Window.partitionBy("station_id").orderBy("date")
+    return (
+        with_route(trips.where(F.col("start_time").isNotNull()))
+        .where(origin != destination)
+        .select(F.inline(both_ends))
+        .groupBy("station_id", "date")
+        .agg(
+            F.count_if(F.col("gain") < 0).alias("n_departures"),
+            F.count_if(F.col("gain") > 0).alias("n_arrivals"),
+            F.sum("gain").alias("gain"),
+        )
+        .withColumn("gain_to_date", F.sum("gain").over(so_far))
+    )
+
+
+def station_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where one-way rides pile bikes up or drain them, and so where vans must move them."""
+    return daily_balances(dedup_trips(spark, data_dir))

@@ -1,6 +1,6 @@
 """Communities of high modularity, after Blondel et al. (2008), with nodes moving in parallel."""
 
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from spokehouse.operators.graphs import with_idle_loops
 from spokehouse.session import checkpoint, checkpoint_and_measure
 
-# If all nodes moved at once, two could swap communities for ever. A third of them sit out each pass.
-ONE_RESTS_IN = 3
-PASSES_WITHOUT_GAIN = 2
 
-
-def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
+def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -> DataFrame:
     """A ``community`` for each ``node`` of ``src``, ``dst``, ``weight`` rows; direction is ignored.
 
     Nodes move to better communities until modularity stops rising by ``min_gain``. Communities
@@ -45,26 +41,27 @@ def _relabel(rows: DataFrame, column: str, placement: DataFrame) -> DataFrame:
     return rows.join(labels, column).withColumn(column, F.col("_label")).select(rows.columns)
 
 
-def _move_nodes(graph: DataFrame, total: int, resolution: float, min_gain: float) -> DataFrame | None:
+def _move_nodes(
+    graph: DataFrame, total: int, resolution: float, min_gain: float
+) -> DataFrame | None:
     """The best placement that the passes reach, or None if none beats leaving every node alone."""
-    measures = F.struct(F.sum("own_gain") / total, F.count_if("wants_to_move"))
-    placement, best, best_quality, n_stalled = checkpoint(_alone(graph)), None, None, 0
-    for pass_no in count():
-        moves = _one_pass(graph, placement, resolution / total, pass_no)
+    measures = F.struct(F.round(F.sum("own_gain") / total, 9), F.count_if("wants_to_move"))
+    placements, qualities = [checkpoint(_alone(graph))], []
+    for downwards in cycle([True, False]):
+        moves = _one_pass(graph, placements[-1], resolution / total, downwards)
         following, (quality, n_restless) = checkpoint_and_measure(moves, measures)
-        if pass_no == 0:
-            best_quality = quality
-        n_stalled = 0 if pass_no == 0 or quality > best_quality + min_gain else n_stalled + 1
-        if round(quality - best_quality, 9) > 0:
-            best, best_quality = placement, quality
-        if not n_restless or n_stalled >= PASSES_WITHOUT_GAIN * (1 if best else 5):
-            return best
-        placement = following
+        placements.append(following)
+        qualities.append(quality)
+        stalled = len(qualities) > 2 and max(qualities[-2:]) <= max(qualities[:-2]) + min_gain
+        if stalled or not n_restless:
+            best = qualities.index(max(qualities))
+            return placements[best] if best else None
 
 
-def _one_pass(graph: DataFrame, placement: DataFrame, penalty: float, pass_no: int) -> DataFrame:
+def _one_pass(graph: DataFrame, placement: DataFrame, penalty: float, downwards: bool) -> DataFrame:
     """Move nodes to their best neighbouring community.
 
+    Passes take turns to allow moves to lower and to higher labels, so two nodes cannot swap.
     The sum of ``own_gain`` is the modularity before the move, up to a constant and a factor.
     """
     is_loop, is_own = F.col("src") == F.col("dst"), F.col("community") == F.col("own")
@@ -76,7 +73,7 @@ def _one_pass(graph: DataFrame, placement: DataFrame, penalty: float, pass_no: i
     )
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     best = F.max_by("community", F.struct("gain", is_own, F.bitwise_not("community")))
-    rests = F.pmod(F.xxhash64("node", F.lit(pass_no)), F.lit(ONE_RESTS_IN)) == 0
+    allowed = F.least if downwards else F.greatest
     return (
         ties.join(volumes, "community")
         .join(placement.select("node", "degree", F.col("community").alias("own")), "node")
@@ -86,7 +83,7 @@ def _one_pass(graph: DataFrame, placement: DataFrame, penalty: float, pass_no: i
         .select(
             "node",
             "degree",
-            F.when(rests, F.col("own")).otherwise(F.col("best")).alias("community"),
+            allowed("own", "best").alias("community"),
             "own_gain",
             (F.col("best") != F.col("own")).alias("wants_to_move"),
         )

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.rows import all_present
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest whole row by ``order``. Null is lowest, and a key like any other.
@@ -17,13 +20,19 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose wholly non-null key occurs more than once."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
-    return rows.join(repeated, list(key), "left_semi").select(rows.columns)
+def split_shared_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their key or have a null in it, and all the others."""
+    counts = rows.where(all_present(*key)).groupBy(*key).count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select(*key))
+    alone, shared = (rows.join(repeated, list(key), how) for how in ("left_anti", "left_semi"))
+    return alone.select(rows.columns), shared.select(rows.columns)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key matches no row of ``others``. A key that holds a null never matches."""
-    known = others.select(*key).distinct()
-    return rows.join(known, list(key), "left_anti").select(rows.columns)
+    """Of rows with one per key, those that match no row of ``others``. Nulls never match.
+
+    This is an outer join because Spark may push an anti join below the aggregation that made the
+    keys unique, and would then shuffle every raw row of a hot key to one task.
+    """
+    known = others.select(*key, F.lit(True).alias("_known")).distinct()
+    return rows.join(known, list(key), "left").where(F.col("_known").isNull()).select(rows.columns)

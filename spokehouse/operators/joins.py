@@ -14,7 +14,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
     Spark estimates a filtered or aggregated side at the size of its input, and learns better only
     after it has shuffled the other side too. Measuring first spares the large side that shuffle.
-    Beyond ``max_bytes`` the join is an ordinary shuffled one.
+    Beyond ``max_bytes`` both sides are shuffled afresh, which is what lets Spark split a hot key;
+    it cannot when one side arrives already partitioned by its own aggregation.
     """
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(

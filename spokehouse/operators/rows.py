@@ -24,6 +24,15 @@ def add_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) ->
     return totals.unionByName(increments).groupBy(*key).agg(*sums)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Keep later filters from being pushed into costly columns, which would repeat their work.
+
+    Spark copies a column's whole expression into every predicate that names it, but never moves
+    a predicate below a generator. This one yields each row once.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores before costly per-row work.
 

@@ -23,7 +23,7 @@ def merge_rows(
     With ``version`` columns it does so only if the source's version is the greater. Unmatched
     source rows are added and all other target rows stay. A key that holds a null never matches.
 
-    This is a left join plus an anti join, because Spark can neither broadcast a small source nor
+    Updates and inserts are two left joins, because Spark can neither broadcast a small source nor
     split a hot key in a full outer join.
     """
     changing = [name for name in target.columns if name not in (*key, *keep)]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.dedup import rows_sharing_a_key, without_keys_of
+from spokehouse.operators.dedup import split_shared_keys
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RetryPolicy, RunLog
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
@@ -88,7 +88,7 @@ def backfill(
         return run.once(f"stage_{table.spec.name}", lambda: table.replace(rows))
 
     concurrently(warehouse.spark, stage, zip([*lookups, usage], extracts))
-    run.once("reject_usage", lambda: rejected.replace(rows_sharing_a_key(usage.read(), USAGE.key)))
+    run.once("reject_usage", lambda: rejected.replace(split_shared_keys(usage.read(), USAGE.key)[1]))
 
     history = enriched_history(warehouse)
     dimensions = Dimensions(*(table.read() for table in lookups), currency, city)
@@ -99,7 +99,7 @@ def backfill(
     unfinished = [month for month in sorted(wanted) if not run.finished(f"month_{month}")]
     for start in range(0, len(unfinished), months_per_step):
         step = unfinished[start : start + months_per_step]
-        accepted = without_keys_of(usage.read(step), rejected.read(), USAGE.key)
+        accepted = usage.read(step).join(rejected.read(), list(USAGE.key), "left_anti")
         history.replace(enrich(accepted, dimensions), step)
         for month in step:
             run.record(f"month_{month}")

@@ -10,13 +10,13 @@ from spokehouse.plans.loads import Load
 from spokehouse.schemas import CURRENCIES, RATE_SHEETS
 from spokehouse.settings import FEED_DAYS, FIRST_RUN, SECOND_RUN
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.rate_sheets import quote_lines
+from spokehouse.sources.rate_sheets import QUOTE_ORDER, quote_lines
 from spokehouse.sources.snapshot import read_input
 
 
 def currencies_load(sheets: DataFrame) -> Load:
     """Each code's name and country on the latest day that quotes it, readable rate or not."""
-    latest = keep_last(quote_lines(sheets), CURRENCIES.key, ["date", "fetch_id", "line_no"])
+    latest = keep_last(quote_lines(sheets), CURRENCIES.key, ["date", *QUOTE_ORDER])
     return Load(CURRENCIES, lambda spark: latest, unique_keys=True)
 
 

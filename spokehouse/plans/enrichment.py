@@ -115,7 +115,7 @@ def enrich_as_of(usage: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
     return (
         usage.join(broadcast_if_small(calendar), "date", "left")
-        .join(current_bikes(dimensions.bikes), "bike_id", "left")
+        .join(broadcast_if_small(current_bikes(dimensions.bikes)), "bike_id", "left")
         .withColumn("bike_price_czk", price_in_crowns())
         .select(*ENRICHED.columns, "rate_date", "weather_date")
     )

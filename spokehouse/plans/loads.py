@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators.dedup import rows_sharing_a_key, without_keys_of
+from spokehouse.operators.dedup import split_shared_keys
 from spokehouse.operators.upsert import upsert
 from spokehouse.plans.usage import sum_daily_usage
 from spokehouse.schemas import BIKES, RATES, STATIONS, TRIPS, USAGE, WEATHER, TableSpec
@@ -53,15 +53,14 @@ class Load:
         Only the periods that the staged rows touch are read and rewritten.
         """
         table, key = warehouse.table(self.target), self.target.key
-        accepted = staged = warehouse.staging(self.target).read()
-        n_rejected = 0
+        staged = warehouse.staging(self.target).read()
+        periods, n_rejected = table.periods_of(staged), 0
         if not self.unique_keys:
             rejected = warehouse.rejected(self.target)
-            n_rejected = rejected.replace(rows_sharing_a_key(staged, key))
-            if n_rejected:
-                log.info("Rejected %d rows that share a key; see %s", n_rejected, rejected.path)
-                accepted = without_keys_of(staged, rejected.read(), key)
-        table.rewrite(table.periods_of(staged), lambda rows: upsert(rows, accepted, key, now), label)
+            staged, ambiguous = split_shared_keys(staged, key)
+            n_rejected = rejected.replace(ambiguous)
+            log.info("Rejected %d rows that share a key; see %s", n_rejected, rejected.path)
+        table.rewrite(periods, lambda stored: upsert(stored, staged, key, now), label)
         return n_rejected
 
     def run(self, warehouse: Warehouse, now: datetime) -> DataFrame:

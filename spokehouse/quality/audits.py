@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import all_present, union_by_name
 from spokehouse.plans.enrichment import Dimensions
-from spokehouse.plans.usage import daily_usage
+from spokehouse.plans.trips import latest_versions
+from spokehouse.plans.usage import counted_trips, daily_usage
 from spokehouse.schemas import (
     AUDIT_COLUMNS,
     BIKES,
@@ -13,11 +15,13 @@ from spokehouse.schemas import (
     PRICE_LINES,
     RATE_SHEETS,
     RATES,
+    STATIONS,
+    TRIPS,
     USAGE,
     WEATHER,
     TableSpec,
 )
-from spokehouse.settings import FEED_DAYS, DayRange
+from spokehouse.settings import FEED_DAYS, DayRange, UsageRules
 from spokehouse.sources.price_lists import latest_prices
 from spokehouse.sources.rate_sheets import latest_rates
 from spokehouse.sources.snapshot import read_input, read_stored, stored_name
@@ -97,7 +101,7 @@ def enrichment_losses(usage: DataFrame, dimensions: Dimensions) -> DataFrame:
     bikes = dimensions.bikes.select("bike_id", F.lit(True).alias("known")).distinct()
     unknown = F.col("known").isNull()
     daily = (
-        usage.join(bikes, "bike_id", "left")
+        usage.join(broadcast_if_small(bikes), "bike_id", "left")
         .groupBy("date")
         .agg(
             F.count("*").alias("n_rows"),
@@ -154,3 +158,35 @@ def reconcile_usage(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def usage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare stored usage with a fresh computation; merges never delete what became obsolete."""
     return reconcile_usage(read_stored(spark, data_dir, USAGE), daily_usage(spark, data_dir))
+
+
+def inflated_minutes(
+    trips: DataFrame, stations: DataFrame, rules: UsageRules = UsageRules()
+) -> DataFrame:
+    """Each month's usage minutes as loaded, split into true ones and two kinds of excess.
+
+    ``resent_minutes`` come from superseded trip versions, and ``relisted_minutes`` from stations
+    that the register lists more than once.
+    """
+    month = F.trunc("date", "month").alias("month")
+    as_loaded = counted_trips(trips, stations, rules).select(month, F.col("minutes").alias("loaded"))
+    current = counted_trips(latest_versions(trips), stations, rules)
+    loaded, weighted, true = (
+        F.zeroifnull(F.sum(name)) for name in ("loaded", "minutes", "duration_minutes")
+    )
+    return (
+        union_by_name(as_loaded, current.select(month, "minutes", "duration_minutes"))
+        .groupBy("month")
+        .agg(
+            loaded.alias("loaded_minutes"),
+            true.alias("true_minutes"),
+            (loaded - weighted).alias("resent_minutes"),
+            (weighted - true).alias("relisted_minutes"),
+        )
+    )
+
+
+def usage_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by how much re-sent trips and twice-listed stations overstate daily usage."""
+    trips, stations = (read_input(spark, data_dir, spec) for spec in (TRIPS, STATIONS))
+    return inflated_minutes(trips, stations)

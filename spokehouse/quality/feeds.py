@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import exact_difference
+from spokehouse.operators.dedup import keep_last
 from spokehouse.operators.rows import all_present
+from spokehouse.schemas import RATE_SHEETS, USAGE
+from spokehouse.settings import CURRENCY
+from spokehouse.sources.rate_sheets import QUOTE_ORDER, quote_lines
+from spokehouse.sources.snapshot import read_input, read_stored
 from spokehouse.sources.weather import RECORD_ORDER, archived_weather_docs, parse_observations
 
 
@@ -31,3 +36,24 @@ def revised_temperatures(docs: DataFrame) -> DataFrame:
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days whose temperature the feed changed after reporting it, and by how much."""
     return revised_temperatures(archived_weather_docs(spark, data_dir))
+
+
+def rate_ages(usage: DataFrame, sheets: DataFrame, currency: str = CURRENCY) -> DataFrame:
+    """Each usage day's rows and minutes, with the issue date and age of the sheet that prices it.
+
+    Both are null on a day for which no fetch quotes the currency.
+    """
+    quotes = quote_lines(sheets).where(F.col("currency_code") == currency)
+    issued = keep_last(quotes, ["date"], QUOTE_ORDER).select("date", "sheet_date")
+    return (
+        usage.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.count("*").alias("n_rows"), F.sum("minutes_in_use").alias("minutes"))
+        .join(issued, "date", "left")
+        .withColumn("age_days", F.datediff("date", "sheet_date"))
+    )
+
+
+def usage_on_stale_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much usage is priced from an older sheet, which the rates table cannot tell."""
+    return rate_ages(read_stored(spark, data_dir, USAGE), read_input(spark, data_dir, RATE_SHEETS))

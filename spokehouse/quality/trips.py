@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.dates import utc_day, utc_month
+from spokehouse.functions.dates import add_minutes, utc_day, utc_month
+from spokehouse.operators.ordered import with_previous
 from spokehouse.operators.rows import all_present
-from spokehouse.plans.trips import end_station
+from spokehouse.plans.trips import dedup_trips, end_station
 from spokehouse.plans.usage import trip_conditions
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import checkpoint
@@ -151,6 +152,31 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_names(read_input(spark, data_dir, TRIPS), read_input(spark, data_dir, STATIONS))
 
 
+def find_overlaps(trips: DataFrame) -> DataFrame:
+    """The rides that start before their bike's previous ride has ended. Trip ids must be unique."""
+    duration = F.col("duration_minutes")
+    rides = trips.where(all_present("bike_id", "start_time") & (duration > 0)).select(
+        "trip_id", "bike_id", "start_time", add_minutes("start_time", duration).alias("end_time")
+    )
+    shared_until = F.least("end_time", "previous.end_time")
+    return (
+        with_previous(rides, ["bike_id"], ["start_time", "trip_id"], F.struct("trip_id", "end_time"))
+        .where(F.col("start_time") < F.col("previous.end_time"))
+        .select(
+            "trip_id",
+            "bike_id",
+            "start_time",
+            F.col("previous.trip_id").alias("previous_trip_id"),
+            shared_until.alias("overlap_end"),
+        )
+    )
+
+
+def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find bikes recorded on two rides at once, which points to a wrong id or duration."""
+    return find_overlaps(dedup_trips(spark, data_dir))
+
+
 def profile_columns(rows: DataFrame, group: Column) -> DataFrame:
     """Per group and column: exact ``n_rows`` and ``n_null``, and an estimated ``n_distinct``.
 

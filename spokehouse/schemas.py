@@ -46,6 +46,9 @@ class TableSpec:
         kept = {name: kind for name, kind in self.columns.items() if name not in names}
         return replace(self, columns=kept)
 
+    def only(self, *names: str) -> "TableSpec":
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def undated(self) -> "TableSpec":
         return replace(self, dated_by=None)
 

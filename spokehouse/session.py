@@ -32,10 +32,12 @@ SESSION_DEFAULTS = {
 LOCAL_DEFAULTS = {
     # Listing a local folder is quicker than starting a task to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    # Without its native library, Hadoop starts a chmod process for every file that it writes.
-    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+    # One class loader for all sessions lets a stream reuse the code generated for earlier ones.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a chmod process for every file that it writes.
+    LOCAL_DEFAULTS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,9 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="spokehouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

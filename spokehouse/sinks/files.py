@@ -21,10 +21,12 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     The pieces of a file must follow each other in one partition. They are streamed, and a file
     gets its name only when it is complete, so a task can be lost or run twice.
     """
-    Folder(pieces.sparkSession, folder).create()
-    filesystem, path = task_filesystem(folder)
+    target = Folder(pieces.sparkSession, folder)
+    target.create()
+    uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = task_filesystem(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, file_rows in groupby(rows, key=itemgetter(0)):
             draft = f"{path}/.{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.filesystem import Folder
 from spokehouse.operators.calendar import date_spine, for_each_day
 from spokehouse.operators.dedup import keep_last
 from spokehouse.operators.joins import broadcast_if_small
@@ -47,7 +48,7 @@ def land_daily_feed(warehouse: Warehouse, feed: Feed, days: DayRange = FEED_DAYS
 
 def mirror_rate_feed(sheets: DataFrame, folder: str) -> Feed:
     """Write each day's latest archived answer under its request, and return that offline feed."""
-    feed = Feed(folder, RATE_REQUEST, pause=0)
+    feed = Feed(Folder(sheets.sparkSession, folder).uri, RATE_REQUEST, pause=0)
     latest = keep_last(sheets.withColumnRenamed("request_date", "date"), ["date"], ["fetch_id"])
     files = latest.select(feed.request().alias("file_name"), F.col("body").alias("text"))
     write_files(files.where(F.col("text").isNotNull()), folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import parse_decimal
 from spokehouse.functions.text import field, split_fields
 from spokehouse.operators.dedup import keep_last
+from spokehouse.operators.rows import computed_once
 from spokehouse.schemas import PRICE, PRICE_LINES
 from spokehouse.session import new_work_folder
 from spokehouse.sinks.files import write_files
@@ -35,7 +36,8 @@ def split_price_lines(lines: DataFrame, separators: str = SEPARATORS, at_most: i
 def parse_price_lines(lines: DataFrame, separators: str = SEPARATORS) -> DataFrame:
     """Add ``price_eur`` as well. Only two separators split, so a decimal comma stays in the price."""
     price = parse_decimal(F.col("price_text"), PRICE, marks=".,")
-    return split_price_lines(lines, separators, at_most=3).withColumn("price_eur", price)
+    fields = split_price_lines(lines, separators, at_most=3)
+    return computed_once(fields.withColumn("price_eur", price))
 
 
 def latest_prices(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from spokehouse.functions.dates import parse_iso_date, parse_leading_dotted_date
 from spokehouse.functions.numbers import parse_decimal, unit_rate
 from spokehouse.functions.text import field, split_fields
 from spokehouse.operators.dedup import keep_last
+from spokehouse.operators.rows import computed_once
 from spokehouse.schemas import RATE_SHEETS, RATES
 from spokehouse.session import new_work_folder
 from spokehouse.settings import DayRange
@@ -17,6 +18,7 @@ from spokehouse.sources.snapshot import read_input
 # The fields of a quote line by position; the words of the sheet's own header are not relied on.
 QUOTE_FIELDS = ("country", "currency", "amount", "currency_code", "quote")
 HEADING_LINES = 2
+QUOTE_ORDER = ("fetch_id", "line_no")
 
 _FILE_NAME = r"^([0-9-]{10})_(-?[0-9]+)\.txt\z"
 
@@ -34,7 +36,7 @@ def quote_lines(sheets: DataFrame) -> DataFrame:
         F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"),
     )
     return (
-        lines.withColumn("fields", split_fields("line", "|"))
+        computed_once(lines.withColumn("fields", split_fields("line", "|")))
         .where((F.col("index") >= HEADING_LINES) & (F.size("fields") == len(QUOTE_FIELDS)))
         .select(
             "fetch_id",
@@ -58,7 +60,7 @@ def parse_rate_sheets(sheets: DataFrame) -> DataFrame:
 
 def latest_rates(sheets: DataFrame) -> DataFrame:
     """Crowns per unit for each requested day and currency, from its last line of the last fetch."""
-    last = keep_last(quote_lines(sheets), RATES.key, ["fetch_id", "line_no"])
+    last = keep_last(quote_lines(sheets), RATES.key, QUOTE_ORDER)
     rate = unit_rate(F.col("quote"), F.col("amount"))
     return last.select(*RATES.key, rate.alias("rate"), "fetch_id")
 

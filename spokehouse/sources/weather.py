@@ -14,7 +14,7 @@ from spokehouse.functions.dates import parse_iso_date
 from spokehouse.functions.numbers import parse_decimal
 from spokehouse.functions.text import csv_header, csv_records, csv_unquote, null_if_empty
 from spokehouse.operators.dedup import keep_last
-from spokehouse.operators.rows import all_present, spread_scan
+from spokehouse.operators.rows import all_present, computed_once, spread_scan
 from spokehouse.schemas import NUMERIC, WEATHER, WEATHER_DOCS, TableSpec
 from spokehouse.session import new_work_folder
 from spokehouse.settings import DayRange
@@ -71,7 +71,7 @@ def parse_observations(docs: DataFrame) -> DataFrame:
         "datetime": parse_iso_date(F.col("datetime")),
         "temp": parse_decimal(F.col("temp"), NUMERIC),
     }
-    return (
+    return computed_once(
         pick_csv_columns(docs, OBSERVATION_COLUMNS, required=OBSERVATION_COLUMNS)
         .withColumns(typed)
         .withColumnsRenamed({"name": "city", "datetime": "date", "temp": "temperature"})

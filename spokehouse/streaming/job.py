@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spokehouse.schemas import TableSpec
@@ -74,14 +75,14 @@ class StreamJob:
 
 
 def parquet_source(spec: TableSpec) -> Source:
+    """Parquet files with a declared schema. Spark cannot prune a batch, so declare no more."""
     return lambda reader, folder: reader.schema(spec.ddl).parquet(folder)
 
 
 def replay_input(spark: SparkSession, data_dir: str, spec: TableSpec, arrival: str) -> Landing:
     """Land one of a snapshot's inputs again, cut into a few deliveries by its ``arrival`` column."""
     rows, folder = read_input(spark, data_dir, spec), new_work_folder(spark, f"landing-{spec.name}")
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / REPLAY_BATCHES)
-    identifier = next(iter(spec.columns))
-    deliveries = rows.repartitionByRange(files_per_batch * REPLAY_BATCHES, arrival, identifier)
-    deliveries.write.parquet(folder)
-    return Landing(folder, files_per_batch)
+    n_tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    n_files = math.ceil(n_tasks / REPLAY_BATCHES) * REPLAY_BATCHES
+    rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
+    return Landing.in_batches(spark, folder)

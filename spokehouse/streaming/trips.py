@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, hour_start
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.rows import add_totals, all_present
+from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
 from spokehouse.session import checkpoint_and_measure
@@ -48,18 +48,29 @@ def replay_trips(spark: SparkSession, data_dir: str) -> Landing:
 
 
 def rows_of_trips(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that have a ``trip_id`` of the batch, without shuffling all the others."""
+    """The stored rows that have a ``trip_id`` of the batch.
+
+    The range of the ids lets the scan skip old files, and the rest is filtered without a shuffle
+    unless the batch is very large.
+    """
+    if not stored.inputFiles():
+        return stored
     lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).first()
     nearby = stored.where(F.col("trip_id").between(lowest, highest))
-    return nearby.join(broadcast_if_small(batch.select("trip_id")), "trip_id", "left_semi")
+    trip_ids = broadcast_if_small(batch.select("trip_id").distinct())
+    return nearby.join(trip_ids, "trip_id", "left_semi")
 
 
 def append_new_versions(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Append the versions that the log lacks. A copy has its original's start time and period."""
     log = warehouse.table(TRIP_LOG)
-    versions, periods = log.checkpoint_with_periods(TRIP_LOG.conform(batch).distinct())
-    logged = rows_of_trips(log.read(periods), versions).select(F.struct("*").alias("logged"))
-    log.append(versions.join(logged, F.struct(*TRIP_LOG.columns) == logged.logged, "left_anti"), label)
+    logged = rows_of_trips(log.read(log.periods_of(batch)), batch)
+    versions = (
+        union_by_name(batch, logged.withColumn("is_logged", F.lit(True)))
+        .groupBy(*TRIP_LOG.columns)
+        .agg(F.count("is_logged").alias("n_logged"))
+    )
+    log.append(versions.where(F.col("n_logged") == 0), label)
 
 
 TRIP_LOG_JOB = StreamJob(TRIP_LOG, parquet_source(TRIPS), append_new_versions)
@@ -128,7 +139,8 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
         periods = {*own_periods, *table.periods_of(reachable)}
         table.rewrite(periods, lambda stored: merged(stored.unionByName(new)), label)
 
-    return StreamJob(BIKE_SESSIONS, parquet_source(TRIPS), fold)
+    source = parquet_source(TRIPS.only("bike_id", "start_time", "duration_minutes"))
+    return StreamJob(BIKE_SESSIONS, source, fold)
 
 
 def _rides_as_spans(trips: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def daily_usage_job(stations: DataFrame, rules: UsageRules = UsageRules()) -> St
         table = warehouse.table(LIVE_USAGE)
         table.fold_in(usage, lambda old, new: add_totals(old, new, USAGE_GROUP), label)
 
-    return StreamJob(LIVE_USAGE, parquet_source(TRIPS), fold)
+    source = parquet_source(TRIPS.minus("trip_id", "rider_type", "landed_at"))
+    return StreamJob(LIVE_USAGE, source, fold)
 
 
 def stream_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.calendar import date_spine, for_each_day, missing_spans
-from spokehouse.operators.dedup import keep_last, rows_sharing_a_key
+from spokehouse.operators.dedup import keep_last, split_shared_keys
 from spokehouse.operators.joins import broadcast_if_small, join_latest_until
 from spokehouse.operators.ordered import middle_values, with_previous, with_running_total
 from spokehouse.operators.rows import partition_by_range, union_by_name
@@ -84,7 +84,9 @@ def test_keep_last_takes_the_whole_last_row(grouped, groups):
 
 def test_null_keys_are_not_shared(spark):
     rows = frame(spark, KEYED, [("a", 1), ("a", 1), ("b", 1), (None, 1), (None, 1)])
-    assert_rows(rows_sharing_a_key(rows, ["id"]), [("a", 1), ("a", 1)])
+    alone, shared = split_shared_keys(rows, ["id"])
+    assert_rows(alone, [("b", 1), (None, 1), (None, 1)])
+    assert_rows(shared, [("a", 1), ("a", 1)])
 
 
 def test_running_total_carries_across_slices(grouped, groups):
