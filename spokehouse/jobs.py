@@ -23,7 +23,7 @@ from spokehouse.plans.price_history import (
     bike_price_history,
     usage_at_listed_price,
 )
-from spokehouse.plans.refresh import full_refresh, hourly_rerun
+from spokehouse.plans.refresh import full_refresh, hourly_rerun, resume_refresh
 from spokehouse.plans.statements import scan_sql
 from spokehouse.plans.trips import dedup_trips
 from spokehouse.plans.usage import daily_usage
@@ -121,6 +121,7 @@ __all__ = [
     "price_conflicts",
     "publish_enriched",
     "repair_delimited_rows",
+    "resume_refresh",
     "scan_daily_feed",
     "scan_multi_delimiter",
     "scan_object_store",

@@ -82,7 +82,8 @@ def forecast_demand(
         F.min(F.when(is_past, F.col("date"))),
     )
     history = demand.where(is_past)
-    calendar = checkpoint(_calendar(weather, city, DayRange(first_day or horizon.first, horizon.last)))
+    all_days = DayRange(first_day or horizon.first, horizon.last)
+    calendar = checkpoint(_calendar(weather, city, all_days))
     factor = _fit_day_factor(history, calendar) if first_day else F.lit(1.0)
 
     recency = F.pow(F.lit(0.5), F.datediff(F.lit(horizon.first), "date") / half_life_days)
@@ -103,4 +104,5 @@ def forecast_demand(
 
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast two weeks of departures per station from history, weekday and temperature."""
-    return forecast_demand(read_input(spark, data_dir, TRIPS), read_stored(spark, data_dir, WEATHER))
+    trips = read_input(spark, data_dir, TRIPS)
+    return forecast_demand(trips, read_stored(spark, data_dir, WEATHER))

@@ -24,7 +24,8 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     )
     return (
         trips.where(all_present("start_time", "start_station_id"))
-        .groupBy(F.col("start_station_id").alias("station_id"), hour_of_day("start_time").alias("hour"))
+        .withColumns({"station_id": F.col("start_station_id"), "hour": hour_of_day("start_time")})
+        .groupBy("station_id", "hour")
         .count()
         .groupBy("station_id")
         .agg(F.sum("count").alias("n_trips"), hours.alias("hours"))
@@ -51,7 +52,8 @@ def cluster_stations(trips: DataFrame, n_types: int = 4, min_trips: int = 20) ->
     centres = F.array([F.lit(centre) for centre in model.clusterCenters()])
     squares = F.zip_with("profile", centres[F.col("cluster")], lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return model.transform(points).select("station_id", "n_trips", "cluster", distance.alias("distance"))
+    clustered = model.transform(points)
+    return clustered.select("station_id", "n_trips", "cluster", distance.alias("distance"))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def daily_balances(trips: DataFrame) -> DataFrame:
         day = utc_day(instant).alias("date")
         return F.struct(station.alias("station_id"), day, F.lit(gain).alias("gain"))
 
-    both_ends = F.array(movement(origin, F.col("start_time"), -1), movement(destination, end_time, 1))
+    departure = movement(origin, F.col("start_time"), -1)
+    both_ends = F.array(departure, movement(destination, end_time, 1))
     so_far = Window.partitionBy("station_id").orderBy("date")
     return (
         with_route(trips.where(F.col("start_time").isNotNull()))

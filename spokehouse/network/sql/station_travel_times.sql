@@ -3,7 +3,9 @@ WITH RECURSIVE rides AS (
     FROM trips
     WHERE here <> there AND duration_minutes > 0
 ),
-routes AS (SELECT here, there, quantile_disc(duration_minutes, 0.5) AS usual FROM rides GROUP BY ALL),
+routes AS (
+    SELECT here, there, quantile_disc(duration_minutes, 0.5) AS usual FROM rides GROUP BY ALL
+),
 origin AS (SELECT here FROM rides GROUP BY here ORDER BY count(*) DESC, here LIMIT 1),
 reached (station_id, minutes) USING KEY (station_id) AS (
     SELECT here, 0::BIGINT FROM origin

@@ -54,7 +54,8 @@ def find_catchments(trips: DataFrame) -> DataFrame:
         F.min_by("dst", F.struct(-F.col("weight"), "dst")).alias("main_destination")
     )
     stations = nodes_of(edges).join(destinations, "node", "left")
-    members = pointer_components(stations.withColumn("next", F.coalesce("main_destination", "node")))
+    pointers = stations.withColumn("next", F.coalesce("main_destination", "node"))
+    members = pointer_components(pointers)
     catchments = _name_groups(members, "component", "catchment_id")
     return stations.join(catchments, "node").withColumnRenamed("node", "station_id")
 

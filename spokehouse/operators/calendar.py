@@ -21,7 +21,9 @@ def for_each_day(rows: DataFrame, days: DayRange) -> DataFrame:
     return rows.withColumn("date", F.explode(days_between(F.lit(days.first), F.lit(days.last))))
 
 
-def carry_forward(known: DataFrame, series: Sequence[str], until: Column | None = None) -> DataFrame:
+def carry_forward(
+    known: DataFrame, series: Sequence[str], until: Column | None = None
+) -> DataFrame:
     """Repeat each row on the days before its series' next ``date``, keeping it as ``known_date``.
 
     A series' last row is repeated up to ``until``, or not at all.
@@ -57,7 +59,7 @@ def interpolate_gaps(
 
 
 def missing_spans(known: DataFrame, series: Sequence[str], days: DayRange) -> DataFrame:
-    """Each series' unbroken runs of days in the range that have no row: ``first_day``, ``last_day``.
+    """Each series' runs of days in the range that have no row: ``first_day`` and ``last_day``.
 
     Every series of ``known`` is examined, even one without a row in the range. Rows may repeat.
     """

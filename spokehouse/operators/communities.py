@@ -9,7 +9,9 @@ from spokehouse.operators.graphs import with_idle_loops
 from spokehouse.session import checkpoint, checkpoint_and_measure
 
 
-def find_communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01) -> DataFrame:
+def find_communities(
+    edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.01
+) -> DataFrame:
     """A ``community`` for each ``node`` of ``src``, ``dst``, ``weight`` rows; direction is ignored.
 
     Nodes move to better communities until modularity stops rising by ``min_gain``. Communities

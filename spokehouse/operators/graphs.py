@@ -50,7 +50,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
                 .agg((1 + damping * inflow).alias("score"), own_score.alias("before"))
             )
         scores, change = checkpoint_and_measure(scores, largest_change)
-    return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select("node", (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of ``value``. ``order`` must be unique in a group."""
+    """Add ``running_total`` and ``group_total`` of ``value``. ``order`` must have no ties."""
     sliced = _sliced(rows, group, order)
     slices = Window.partitionBy("_group")
     earlier_slices = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -37,7 +37,7 @@ def with_running_total(
             F.sum("_subtotal").over(slices).alias("group_total"),
         )
     )
-    so_far = Window.partitionBy(_SLICE_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_SLICE_KEY).orderBy(*order)
     return (
         sliced.withColumn("_within", F.sum(value).over(so_far))
         .join(carried, _SLICE_KEY)

@@ -88,7 +88,12 @@ def backfill(
         return run.once(f"stage_{table.spec.name}", lambda: table.replace(rows))
 
     concurrently(warehouse.spark, stage, zip([*lookups, usage], extracts))
-    run.once("reject_usage", lambda: rejected.replace(split_shared_keys(usage.read(), USAGE.key)[1]))
+
+    def reject_shared_keys() -> int:
+        _, ambiguous = split_shared_keys(usage.read(), USAGE.key)
+        return rejected.replace(ambiguous)
+
+    run.once("reject_usage", reject_shared_keys)
 
     history = enriched_history(warehouse)
     dimensions = Dimensions(*(table.read() for table in lookups), currency, city)

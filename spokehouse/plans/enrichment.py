@@ -111,7 +111,9 @@ def enrich_as_of(usage: DataFrame, dimensions: Dimensions) -> DataFrame:
         .where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(F.max("rate").alias("rate"), F.max("temperature").alias("temperature"))
-        .select("date", *last_known("rate", "rate_date"), *last_known("temperature", "weather_date"))
+        .select(
+            "date", *last_known("rate", "rate_date"), *last_known("temperature", "weather_date")
+        )
     )
     return (
         usage.join(broadcast_if_small(calendar), "date", "left")
@@ -143,7 +145,8 @@ def enriched_usage(
 
 def enriched_usage_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich without losing or multiplying rows, letting earlier days stand in for missing ones."""
-    return enrich_as_of(read_stored(spark, data_dir, USAGE), Dimensions.of_snapshot(spark, data_dir))
+    usage = read_stored(spark, data_dir, USAGE)
+    return enrich_as_of(usage, Dimensions.of_snapshot(spark, data_dir))
 
 
 def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def export_months(enriched: DataFrame, folder: str) -> DataFrame:
     ranks = with_running_total(keyed.groupBy("month", "key").count(), ["month"], ["key"], "count")
     position = (F.col("running_total") - F.col("count") + 1).alias("position")
     export.replace(keyed.join(ranks.select("key", position), "key"), months)
-    return export.read().select(export.period_of_row().alias("month"), "position", *ENRICHED.columns)
+    month = export.period_of_row().alias("month")
+    return export.read().select(month, "position", *ENRICHED.columns)
 
 
 def sort_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

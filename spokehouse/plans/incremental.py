@@ -76,7 +76,7 @@ def trips_starting_on(trips: DataFrame, days: list[date]) -> DataFrame:
 def incremental_usage(
     spark: SparkSession, data_dir: str, cut_off: date = date(2023, 2, 1)
 ) -> DataFrame:
-    """Build usage from the trips landed before a cut-off, then catch up on the days touched since."""
+    """Build usage from the trips landed before a cut-off, then redo the days touched since."""
     warehouse = Warehouse.scratch(spark)
     trips, stations = (read_input(spark, data_dir, spec) for spec in (TRIPS, STATIONS))
     update_usage(warehouse, trips, stations, FIRST_RUN, landed_before=midnight(cut_off))

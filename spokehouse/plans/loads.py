@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,25 +115,35 @@ def working_copy(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec])
     return warehouse
 
 
+def load_into_snapshot(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
+    """Run a load against a working copy of its stored table, which is made while it stages."""
+    warehouse = Warehouse.scratch(spark)
+    table, stored = warehouse.table(load.target), read_stored(spark, data_dir, load.target)
+    steps = [partial(table.replace, stored), partial(load.stage, warehouse)]
+    concurrently(spark, lambda step: step(), steps)
+    load.merge(warehouse, FIRST_RUN)
+    return table.read()
+
+
 def load_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price list files into the bikes table; each bike's last line wins."""
     load = bikes_load(restore_price_lists(spark, data_dir))
-    return load.run(working_copy(spark, data_dir, [BIKES]), FIRST_RUN)
+    return load_into_snapshot(spark, data_dir, load)
 
 
 def load_rates(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
     """Load the rate sheets of a date range into the rates table, as crowns per unit."""
     load = rates_load(restore_rate_sheets(spark, data_dir), days)
-    return load.run(working_copy(spark, data_dir, [RATES]), FIRST_RUN)
+    return load_into_snapshot(spark, data_dir, load)
 
 
 def load_weather(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
     """Load the weather files into the weather table, one temperature per city and day."""
     load = weather_load(restore_weather_docs(spark, data_dir), days)
-    return load.run(working_copy(spark, data_dir, [WEATHER]), FIRST_RUN)
+    return load_into_snapshot(spark, data_dir, load)
 
 
 def load_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute daily usage and upsert it, setting aside keys that come under two station names."""
     load = usage_load(input_path(data_dir, TRIPS), input_path(data_dir, STATIONS))
-    return load.run(working_copy(spark, data_dir, [USAGE]), FIRST_RUN)
+    return load_into_snapshot(spark, data_dir, load)

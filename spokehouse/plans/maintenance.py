@@ -67,7 +67,7 @@ def one_row_per_key(usage: DataFrame) -> DataFrame:
     return (
         usage.groupBy(*USAGE.key)
         .agg(latest.alias("latest"), F.min("created_at").alias("created_at"))
-        .withColumns({c: F.col("latest")[c] for c in ("station_name", "minutes_in_use", "updated_at")})
+        .select("*", "latest.station_name", "latest.minutes_in_use", "latest.updated_at")
         .select(*USAGE.columns)
     )
 

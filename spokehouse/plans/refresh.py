@@ -1,8 +1,8 @@
 """The hourly refresh: four loads side by side, then enrichment of the merged tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from spokehouse.plans.loads import (
     weather_load,
     working_copy,
 )
-from spokehouse.plans.run_log import RETRY_AT_ONCE, RetryPolicy, RunLog
+from spokehouse.plans.run_log import RETRY_AT_ONCE, RetryPolicy, RunLog, TaskFailed, announce
 from spokehouse.schemas import LOADED_TABLES, STATIONS, TRIPS, USAGE, USAGE_ENRICHED
 from spokehouse.session import concurrently
 from spokehouse.settings import (
@@ -66,6 +66,7 @@ def refresh(
     city: str = CITY,
     run_id: str | None = None,
     retry: RetryPolicy = RetryPolicy(),
+    on_attempt: Callable[[str], None] = announce,
 ) -> dict[str, LoadReport]:
     """Bring all tables up to date, stamping rows with ``now``; report the row counts per table.
 
@@ -73,7 +74,7 @@ def refresh(
     again with its ``run_id``, which defaults to its time. Finished tasks are skipped, and each
     merge takes effect once per run even if the stop came before it was recorded.
     """
-    run = RunLog(warehouse, run_id or default_run_id(now), retry)
+    run = RunLog(warehouse, run_id or default_run_id(now), retry, on_attempt)
 
     def perform(load: Load) -> tuple[str, LoadReport]:
         name = load.target.name
@@ -142,3 +143,23 @@ def hourly_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     for now in (FIRST_RUN, SECOND_RUN):
         refresh(warehouse, locations, now, retry=RETRY_AT_ONCE)
     return run_effects(warehouse, SECOND_RUN)
+
+
+def resume_refresh(spark: SparkSession, data_dir: str, stop_at: str = "merge_usage") -> DataFrame:
+    """Rehearse a recovery: let one task fail, restart the run, and count what each part stamped."""
+    warehouse, locations = restore_snapshot(spark, data_dir)
+    outage, restart = OSError(f"Rehearsed outage in {stop_at}"), FIRST_RUN + timedelta(minutes=5)
+
+    def interrupt(task: str) -> None:
+        if task == stop_at:
+            raise outage
+
+    try:
+        refresh(warehouse, locations, FIRST_RUN, retry=RETRY_AT_ONCE, on_attempt=interrupt)
+    except TaskFailed as stop:
+        if stop.__cause__ is not outage:
+            raise
+    refresh(warehouse, locations, restart, run_id=default_run_id(FIRST_RUN), retry=RETRY_AT_ONCE)
+    stamp = F.col("updated_at")
+    parts = {"n_before_stop": stamp == FIRST_RUN, "n_after_restart": stamp == restart}
+    return count_table_rows(warehouse, parts)

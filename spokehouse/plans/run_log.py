@@ -29,14 +29,29 @@ class TaskFailed(RuntimeError):
     """A task failed on every attempt. Running again with the same run id resumes with it."""
 
 
-class RunLog:
-    """One small JSON file per finished task, under ``<warehouse>/runs/<run id>``."""
+def announce(task: str) -> None:
+    log.info("Starting %s", task)
+
 
-    def __init__(self, warehouse: Warehouse, run_id: str, retry: RetryPolicy = RetryPolicy()):
+class RunLog:
+    """One small JSON file per finished task, under ``<warehouse>/runs/<run id>``.
+
+    ``on_attempt`` is told the name of each task that is about to be tried. If it raises, that
+    attempt fails.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        run_id: str,
+        retry: RetryPolicy = RetryPolicy(),
+        on_attempt: Callable[[str], None] = announce,
+    ):
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
             raise ValueError(f"Not a usable run id: {run_id!r}")
         self.run_id = run_id
         self._retry = retry
+        self._on_attempt = on_attempt
         self._folder = Folder(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
 
     def finished(self, task: str) -> bool:
@@ -55,6 +70,7 @@ class RunLog:
     def _with_retries(self, task: str, action: Callable[[], int]) -> int:
         for attempts_left in range(self._retry.retries, -1, -1):
             try:
+                self._on_attempt(task)
                 return action()
             except Exception as failure:
                 if not attempts_left:

@@ -2,7 +2,8 @@ WITH known AS ${known_rates},
 calendar AS (
     SELECT
         currency_code,
-        unnest(generate_series(min(date), (SELECT max(date) FROM known), INTERVAL 1 DAY))::DATE AS day
+        unnest(generate_series(min(date), (SELECT max(date) FROM known), INTERVAL 1 DAY))::DATE
+            AS day
     FROM known
     GROUP BY currency_code
 )

@@ -9,5 +9,5 @@ WITH counts AS (
     FROM ${refreshed_rows}
     GROUP BY table_name
 )
-SELECT table_name, n_inserted + n_updated + n_untouched AS n_rows, n_inserted, n_updated, n_untouched
+SELECT table_name, n_inserted + n_updated + n_untouched AS n_rows, * EXCLUDE (table_name)
 FROM counts

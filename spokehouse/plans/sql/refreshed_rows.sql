@@ -1,4 +1,4 @@
--- Every row of the five tables after one refresh: whether it was stamped, and if its key has a null.
+-- Each row of the five tables after one refresh: if it was stamped, and if its key has a null.
 WITH stamps (table_name, updated_at, null_key) AS (
     SELECT 'bikes', updated_at, bike_id IS NULL FROM ${load_bikes}
     UNION ALL

@@ -11,6 +11,7 @@ from spokehouse.sources.snapshot import read_input
 
 # The later delivery wins. The other columns break ties, so the order of the input never matters.
 VERSION_ORDER = ("landed_at", *TRIPS.minus("trip_id", "landed_at").columns)
+RIDE_ORDER = ("start_time", "trip_id")
 ROUTE = ("from_station_id", "to_station_id")
 
 

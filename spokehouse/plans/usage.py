@@ -34,10 +34,12 @@ def counted_trips(trips: DataFrame, stations: DataFrame, rules: UsageRules) -> D
         .groupBy("station_id")
         .agg(F.count("*").alias("n_listings"))
     )
+    # In reverse, so that the cheap comparisons run before the end station is parsed.
     for condition in reversed(trip_conditions(rules).values()):
         trips = trips.where(condition)
     return (
-        trips.withColumnsRenamed({"start_station_id": "station_id", "start_station_name": "station_name"})
+        trips.withColumnRenamed("start_station_id", "station_id")
+        .withColumnRenamed("start_station_name", "station_name")
         .join(listings, "station_id")
         .withColumn("date", utc_day("start_time"))
         .withColumn("minutes", F.col("duration_minutes") * F.col("n_listings"))

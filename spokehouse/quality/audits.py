@@ -57,7 +57,7 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_merge(staged: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row that counts what merging ``staged`` into ``stored`` would reject, match and insert."""
+    """One row of counts: what merging ``staged`` into ``stored`` would reject, match and add."""
     keys = union_by_name(
         staged.select(*spec.key, F.lit(True).alias("is_staged")),
         stored.select(*spec.key, F.lit(True).alias("is_stored")),
@@ -137,7 +137,8 @@ def reconcile_usage(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     both = union_by_name(
         stored.withColumn("is_fresh", F.lit(False)), fresh.withColumn("is_fresh", F.lit(True))
     )
-    stored_minutes, fresh_minutes = F.sum(F.when(~is_fresh, minutes)), F.sum(F.when(is_fresh, minutes))
+    stored_minutes = F.sum(F.when(~is_fresh, minutes))
+    fresh_minutes = F.sum(F.when(is_fresh, minutes))
     finding = (
         F.when(F.bool_and(is_fresh), "missing")
         .when(~F.bool_or(is_fresh), "obsolete")
@@ -169,7 +170,8 @@ def inflated_minutes(
     that the register lists more than once.
     """
     month = F.trunc("date", "month").alias("month")
-    as_loaded = counted_trips(trips, stations, rules).select(month, F.col("minutes").alias("loaded"))
+    delivered = counted_trips(trips, stations, rules)
+    as_loaded = delivered.select(month, F.col("minutes").alias("loaded"))
     current = counted_trips(latest_versions(trips), stations, rules)
     loaded, weighted, true = (
         F.zeroifnull(F.sum(name)) for name in ("loaded", "minutes", "duration_minutes")

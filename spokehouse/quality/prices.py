@@ -66,7 +66,8 @@ def build_validated_bikes(
     n_rejected = quarantine.replace(judged.where(F.col("reason").isNotNull()))
     log.info("Quarantined %d price lines; see %s", n_rejected, quarantine.path)
 
-    sound_line = F.when(F.col("reason").isNull(), F.struct(*LIST_ORDER, "manufacturer", "price_eur"))
+    line = F.struct(*LIST_ORDER, "manufacturer", "price_eur")
+    sound_line = F.when(F.col("reason").isNull(), line)
     bikes.replace(
         judged.groupBy("bike_id")
         .agg(F.max(sound_line).alias("last"), F.count("reason").alias("n_rejected"))

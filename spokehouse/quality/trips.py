@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import add_minutes, utc_day, utc_month
 from spokehouse.operators.ordered import with_previous
 from spokehouse.operators.rows import all_present
-from spokehouse.plans.trips import dedup_trips, end_station
+from spokehouse.plans.trips import RIDE_ORDER, dedup_trips, end_station
 from spokehouse.plans.usage import trip_conditions
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import checkpoint
@@ -99,14 +99,14 @@ def arrival_lags(trips: DataFrame) -> DataFrame:
 
     The windows see one row per lag in days, however many trips there are.
     """
-    start_day = utc_day("start_time")
+    start_day, n_trips = utc_day("start_time"), F.sum("n_trips")
     by_lag = Window.orderBy("lag_days")
     all_lags = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         trips.where(F.col("start_time").isNotNull())
         .groupBy(F.datediff(utc_day("landed_at"), start_day).alias("lag_days"))
         .agg(F.count("*").alias("n_trips"), F.count_distinct(start_day).alias("n_start_days"))
-        .withColumn("share_arrived", F.sum("n_trips").over(by_lag) / F.sum("n_trips").over(all_lags))
+        .withColumn("share_arrived", n_trips.over(by_lag) / n_trips.over(all_lags))
     )
 
 
@@ -160,7 +160,7 @@ def find_overlaps(trips: DataFrame) -> DataFrame:
     )
     shared_until = F.least("end_time", "previous.end_time")
     return (
-        with_previous(rides, ["bike_id"], ["start_time", "trip_id"], F.struct("trip_id", "end_time"))
+        with_previous(rides, ["bike_id"], RIDE_ORDER, F.struct("trip_id", "end_time"))
         .where(F.col("start_time") < F.col("previous.end_time"))
         .select(
             "trip_id",
@@ -199,4 +199,5 @@ def profile_columns(rows: DataFrame, group: Column) -> DataFrame:
 
 def approx_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each month's deliveries column by column, to notice when the source changes."""
-    return profile_columns(read_input(spark, data_dir, TRIPS), utc_month("landed_at").alias("month"))
+    trips = read_input(spark, data_dir, TRIPS)
+    return profile_columns(trips, utc_month("landed_at").alias("month"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import SECONDS_PER_DAY, add_minutes, utc_day
 from spokehouse.operators.ordered import with_previous, with_running_total
 from spokehouse.operators.rows import all_present
-from spokehouse.plans.trips import dedup_trips, end_station
+from spokehouse.plans.trips import RIDE_ORDER, dedup_trips, end_station
 from spokehouse.schemas import TRIPS
 from spokehouse.sources.snapshot import read_input
 
@@ -18,7 +18,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def find_relocations(trips: DataFrame) -> DataFrame:
-    """The trips that start elsewhere than their bike's trip before ended. Trip ids must be unique."""
+    """The trips that start away from where their bike was last left. Trip ids must be unique."""
     rides = trips.where(all_present("bike_id", "start_time")).select(
         "trip_id",
         "bike_id",
@@ -30,7 +30,7 @@ def find_relocations(trips: DataFrame) -> DataFrame:
         F.col("trip_id").alias("previous_trip_id"), F.col("left_at").alias("from_station_id")
     )
     return (
-        with_previous(rides, ["bike_id"], ["start_time", "trip_id"], payload)
+        with_previous(rides, ["bike_id"], RIDE_ORDER, payload)
         .select("trip_id", "bike_id", "start_time", "previous.*", "to_station_id")
         .where(F.col("from_station_id") != F.col("to_station_id"))
     )
@@ -126,7 +126,8 @@ def active_bikes(trips: DataFrame, n_days: int = 28) -> DataFrame:
     set of ids it saw, so neither repeats nor the order of the rows move an estimate.
     """
     bike = F.xxhash64("bike_id")
-    recent = Window.partitionBy("station_id").orderBy(F.unix_date("date")).rangeBetween(1 - n_days, 0)
+    by_date = Window.partitionBy("station_id").orderBy(F.unix_date("date"))
+    recent = by_date.rangeBetween(1 - n_days, 0)
     merged = F.theta_union_agg("bikes", BIKE_SKETCH_LOG_SIZE).over(recent)
     return (
         trips.where(all_present("start_time", "start_station_id", "bike_id"))

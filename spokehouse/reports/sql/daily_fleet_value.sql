@@ -13,6 +13,7 @@ valued AS (
     WHERE currency_code = 'EUR'
     GROUP BY date
 )
-SELECT date, currency_code, n_bikes, value_czk, value_czk::DOUBLE / rate::DOUBLE AS value_in_currency
+SELECT
+    date, currency_code, n_bikes, value_czk, value_czk::DOUBLE / rate::DOUBLE AS value_in_currency
 FROM valued
 JOIN rates USING (date)

@@ -18,8 +18,9 @@ def declare_table(database: str, table: ParquetTable) -> None:
     the files and periods that loads have written since.
     """
     spark, name = table.spark, catalog_name(database, table)
+    defaults = dict.fromkeys(AUDIT_COLUMNS, "DEFAULT current_timestamp()")
     columns = [
-        f"{quoted(column)} {kind}" + (" DEFAULT current_timestamp()" * (column in AUDIT_COLUMNS))
+        f"{quoted(column)} {kind} {defaults.get(column, '')}"
         for column, kind in table.spec.columns.items()
     ]
     folders = f"PARTITIONED BY ({table.period} date)" if table.period else ""

@@ -71,7 +71,7 @@ class ParquetTable:
         return [folder.partition("=")[2] for folder in folders]
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all periods; none if the table is absent. Valid until the next write."""
+        """The rows of some or all periods, valid until the next write. An absent table is empty."""
         self._finish_pending()
         if periods is None:
             paths = [self.path] if self._layer.exists(self.spec.name) else []
@@ -122,16 +122,16 @@ class ParquetTable:
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add ``rows`` as new files, leaving all others alone; return the number of rows."""
 
-        def swap(written: str) -> tuple[list[str], list[str]]:
-            names = self._layer.names(written)
-            if not self.period:
-                return [], names
-            return [], [f"{p}/{file}" for p in names for file in self._layer.names(f"{written}/{p}")]
+        def additions(written: str, path: str = "") -> list[str]:
+            if not self._layer.exists(f"{self.spec.name}/{path}"):
+                return [path]
+            entries = self._layer.names(f"{written}/{path}")
+            return [added for entry in entries for added in additions(written, f"{path}/{entry}")]
 
-        return self._write(rows, swap, label)
+        return self._write(rows, lambda written: ([], additions(written)), label)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
-        """Add the folder column, and shuffle for few files per period but many tasks for a large one."""
+        """Add the folder column; shuffle so that a period has few files, but a large one many."""
         if self.period:
             rows = rows.withColumn(self.period, self.period_of_row())
         if self.spec.sorted_by:

@@ -14,7 +14,7 @@ CONTINUATION = ".from-line-"
 _CONTINUATION_SUFFIX = r"\.from-line-([0-9]+)\z"
 
 
-def unescape_name(name: str) -> Column:
+def unescape_name(name: Column | str) -> Column:
     """A file name from Spark's ``_metadata`` column, without the escapes of its URI."""
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
@@ -34,7 +34,7 @@ def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """Lines ending in LF or CRLF, each with its file and split, ready for ``number_lines``."""
     return reader.text(location, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
@@ -48,7 +48,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     The scan is checkpointed because Spark may split the files differently when it plans it again.
     """
     lines = checkpoint(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    name = unescape_name("file")
+    name = unescape_name(F.substring_index("file", "/", -1))
     first_line = F.regexp_extract(name, _CONTINUATION_SUFFIX, 1).try_cast("bigint")
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     split_start = F.coalesce(first_line, F.lit(1)) + F.zeroifnull(F.sum("n_lines").over(earlier))

@@ -18,8 +18,10 @@ LINE_END = "\r\n"
 LIST_ORDER = ("file_name", "line_no")
 
 
-def split_price_lines(lines: DataFrame, separators: str = SEPARATORS, at_most: int = -1) -> DataFrame:
-    """Drop headers and empty lines; add ``bike_id``, ``manufacturer``, ``price_text``, ``n_fields``.
+def split_price_lines(
+    lines: DataFrame, separators: str = SEPARATORS, at_most: int = -1
+) -> DataFrame:
+    """Drop headers and empty lines, and add the first three fields and ``n_fields``.
 
     Nothing is trimmed or unquoted, and an empty or missing field is null.
     """
@@ -34,7 +36,7 @@ def split_price_lines(lines: DataFrame, separators: str = SEPARATORS, at_most: i
 
 
 def parse_price_lines(lines: DataFrame, separators: str = SEPARATORS) -> DataFrame:
-    """Add ``price_eur`` as well. Only two separators split, so a decimal comma stays in the price."""
+    """Add ``price_eur`` too. Only two separators split, so a decimal comma stays in the price."""
     price = parse_decimal(F.col("price_text"), PRICE, marks=".,")
     fields = split_price_lines(lines, separators, at_most=3)
     return computed_once(fields.withColumn("price_eur", price))

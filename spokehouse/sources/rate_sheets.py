@@ -1,4 +1,4 @@
-"""Daily exchange-rate sheets: a banner, a header, then pipe-separated quotes with decimal commas."""
+"""Exchange-rate sheets: a banner, a header, then pipe-separated quotes with decimal commas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""A snapshot: one folder with the archived raw inputs and the stored tables, as ``<name>.parquet``."""
+"""A snapshot: a folder with the raw inputs and the stored tables, each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

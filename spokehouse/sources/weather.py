@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 
 # Header names of the feed: those that an observation needs, and those that the archive keeps.
 OBSERVATION_COLUMNS = ("name", "datetime", "temp", "conditions", "description")
-ARCHIVE_COLUMNS = ("name", "datetime", "temp", "tempmax", "tempmin", "humidity", "precip", "windspeed")
+MEASUREMENTS = ("temp", "tempmax", "tempmin", "humidity", "precip", "windspeed")
+ARCHIVE_COLUMNS = ("name", "datetime", *MEASUREMENTS)
 RECORD_ORDER = ("fetch_id", "record_no")
 
 SKIPPED_DOCUMENTS = TableSpec("weather_docs", {"fetch_id": "bigint", "missing": "array<string>"})
@@ -79,7 +80,7 @@ def parse_observations(docs: DataFrame) -> DataFrame:
 
 
 def skipped_documents(docs: DataFrame) -> DataFrame:
-    """The documents that ``parse_observations`` skips, with the header names they are ``missing``."""
+    """The documents that ``parse_observations`` skips, with their ``missing`` header names."""
     missing = F.coalesce(_missing_columns(OBSERVATION_COLUMNS), F.lit(list(OBSERVATION_COLUMNS)))
     return docs.select("fetch_id", missing.alias("missing")).where(F.size("missing") > 0)
 

@@ -27,13 +27,18 @@ from spokehouse.sources.snapshot import read_stored
 from spokehouse.sources.weather import latest_weather
 from spokehouse.streaming.job import Landing, Source, StreamJob, parquet_source, replay_input
 
-LIVE_BIKES = BIKES.named("live_bikes").minus(*AUDIT_COLUMNS).plus(file_name="string", line_no="bigint")
+LIVE_BIKES = (
+    BIKES.named("live_bikes").minus(*AUDIT_COLUMNS).plus(file_name="string", line_no="bigint")
+)
 LIVE_RATES = RATES.named("live_rates").minus(*AUDIT_COLUMNS).plus(fetch_id="bigint")
 LIVE_WEATHER = WEATHER.named("live_weather").minus(*AUDIT_COLUMNS).plus(fetch_id="bigint")
 
 
 def latest_version_job(
-    spec: TableSpec, source: Source, winners: Callable[[DataFrame], DataFrame], version: Sequence[str]
+    spec: TableSpec,
+    source: Source,
+    winners: Callable[[DataFrame], DataFrame],
+    version: Sequence[str],
 ) -> StreamJob:
     """Upsert each batch's ``winners``, one per key, wherever their ``version`` is the greater."""
 
@@ -73,4 +78,5 @@ def stream_upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     stored = read_stored(spark, data_dir, WEATHER)
     warehouse.table(LIVE_WEATHER).replace(stored.withColumn("fetch_id", F.lit(None)))
-    return WEATHER_JOB.catch_up(warehouse, replay_input(spark, data_dir, WEATHER_DOCS, "fetched_at"))
+    landing = replay_input(spark, data_dir, WEATHER_DOCS, "fetched_at")
+    return WEATHER_JOB.catch_up(warehouse, landing)

@@ -33,7 +33,9 @@ class Landing:
     files_per_batch: int = 1000
 
     @classmethod
-    def in_batches(cls, spark: SparkSession, folder: str, n_batches: int = REPLAY_BATCHES) -> "Landing":
+    def in_batches(
+        cls, spark: SparkSession, folder: str, n_batches: int = REPLAY_BATCHES
+    ) -> "Landing":
         """Take the files that are now in the folder in about ``n_batches``."""
         n_files = len(spark.read.format("binaryFile").load(folder).inputFiles())
         return cls(folder, max(math.ceil(n_files / n_batches), 1))
@@ -80,7 +82,7 @@ def parquet_source(spec: TableSpec) -> Source:
 
 
 def replay_input(spark: SparkSession, data_dir: str, spec: TableSpec, arrival: str) -> Landing:
-    """Land one of a snapshot's inputs again, cut into a few deliveries by its ``arrival`` column."""
+    """Land a snapshot's input again, cut into a few deliveries by its ``arrival`` column."""
     rows, folder = read_input(spark, data_dir, spec), new_work_folder(spark, f"landing-{spec.name}")
     n_tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     n_files = math.ceil(n_tasks / REPLAY_BATCHES) * REPLAY_BATCHES

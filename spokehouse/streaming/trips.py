@@ -155,7 +155,8 @@ def _rides_as_spans(trips: DataFrame) -> DataFrame:
 
 
 def _overlaps(since_micros: Column, until_micros: Column) -> Column:
-    since, until = (F.timestamp_micros(edge.cast("bigint")) for edge in (since_micros, until_micros))
+    since = F.timestamp_micros(since_micros.cast("bigint"))
+    until = F.timestamp_micros(until_micros.cast("bigint"))
     return (F.col("session_end") >= since) & (F.col("session_start") <= until)
 
 

@@ -18,7 +18,7 @@ from spokehouse.streaming.trips import replay_trips, rows_of_trips
 LIVE_USAGE = DAILY_USAGE.named("live_usage")
 LIVE_ENRICHED = ENRICHED.named("live_enriched")
 
-# The state behind ``LIVE_ENRICHED``: every version that was once a trip's winner, and usage with the
+# The state behind ``LIVE_ENRICHED``: each version that was once a trip's winner, and usage with
 # counts that tell, after a version is withdrawn, whether a group is gone or has only null minutes.
 WINNING_VERSIONS = TRIPS.named("live_enriched_versions").undated()
 USAGE_TOTALS = DAILY_USAGE.named("live_enriched_totals").plus(n_trips="bigint", n_timed="bigint")
@@ -50,7 +50,10 @@ def version_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     return (
         union_by_name(batch, earlier.withColumn("is_earlier", F.lit(True)))
         .groupBy("trip_id")
-        .agg(F.max(F.when(F.col("is_earlier"), version)).alias("before"), F.max(version).alias("after"))
+        .agg(
+            F.max(F.when(F.col("is_earlier"), version)).alias("before"),
+            F.max(version).alias("after"),
+        )
         .where(~after.eqNullSafe(before))
         .select("trip_id", F.inline(changes))
         .where(F.col("sign").isNotNull())
@@ -90,6 +93,7 @@ def enriched_usage_job(
 
 def stream_enriched_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the curated table current from the trip stream, corrections replacing what they fix."""
-    stations, dimensions = read_input(spark, data_dir, STATIONS), Dimensions.of_snapshot(spark, data_dir)
+    stations = read_input(spark, data_dir, STATIONS)
+    dimensions = Dimensions.of_snapshot(spark, data_dir)
     job = enriched_usage_job(stations, dimensions)
     return job.catch_up(Warehouse.scratch(spark), replay_trips(spark, data_dir))

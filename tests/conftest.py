@@ -54,7 +54,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def stations(spark):
-    return frame(spark, STATIONS, [(1, "Main", "active"), (2, "Park", "active"), (3, "Old", "closed")])
+    register = [(1, "Main", "active"), (2, "Park", "active"), (3, "Old", "closed")]
+    return frame(spark, STATIONS, register)
 
 
 @pytest.fixture(scope="session")

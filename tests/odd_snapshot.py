@@ -32,8 +32,14 @@ PRICE_TEXTS = [
     *("99.999999999999995", "1000.00000000000001", "-100.1", "12345678901234567", "0007"),
     *("123456789012345678", "", "n/a", " 200", "+200", "2e2", ".5", "5.", "1.2.3", "２００", "5;note"),
 ]
-QUOTES = ["24,217", "25", "1,0009765625", "0,0005", "999,99999999", "1234567,8915", "", "-1,5", "2.5"]
-TEMPERATURES = ["-0.1", "5.0", "5", "-5", "21.0000000005", "3.123456789", "", "n/a", "+3", "1e1", "9" * 30]
+QUOTES = [
+    *("24,217", "25", "1,0009765625", "0,0005", "999,99999999", "1234567,8915"),
+    *("", "-1,5", "2.5"),
+]
+TEMPERATURES = [
+    *("-0.1", "5.0", "5", "-5", "21.0000000005", "3.123456789"),
+    *("", "n/a", "+3", "1e1", "9" * 30),
+]
 HEADERS = [
     "name,datetime,temp,conditions,description",
     'description,"temp",humidity,conditions,datetime,name',
@@ -41,13 +47,17 @@ HEADERS = [
     "name,datetime,tempmax,windspeed",
     "Name,datetime,temp,conditions,description",
 ]
-CELLS = ['"Rain, Fog"', '"A ""mild"" day"', '"two\r\nlines"', '"gap\n\nhere"', '"N\\"', '5" deep', '""', ""]
+CELLS = [
+    *('"Rain, Fog"', '"A ""mild"" day"', '"two\r\nlines"', '"gap\n\nhere"'),
+    *('"N\\"', '5" deep', '""', ""),
+]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
-    stations = [(1, "Main", "active"), (2, None, "active"), (2, "Park", "active"), (3, "", "closed")]
-    stations += [(3, "Main", "active"), (4, "x", "Active"), (-5, "x", None), (None, "Main", "active")]
+    stations = [(1, "Main", "active"), (2, None, "active"), (2, "Park", "active")]
+    stations += [(3, "", "closed"), (3, "Main", "active")]
+    stations += [(4, "x", "Active"), (-5, "x", None), (None, "Main", "active")]
     return {
         "trips": _trips(rng),
         "stations": stations,
@@ -112,7 +122,8 @@ def _rate_sheets(rng: random.Random) -> list[tuple]:
         amount = rng.choice(["1", "1", "1", "3", "100", "0", "", "1,5", "99999999"])
         code = rng.choice(["EUR", "EUR", "EUR", "QAA", "eur", ""])
         fields = [rng.choice(["Eurozóna", ""]), rng.choice(["euro", " x"]), amount, code]
-        return rng.choice(["|".join([*fields, rng.choice(QUOTES)])] * 8 + ["", "a|b", "a|b|1|EUR|2|x"])
+        whole = "|".join([*fields, rng.choice(QUOTES)])
+        return rng.choice([whole] * 8 + ["", "a|b", "a|b|1|EUR|2|x"])
 
     rows = []
     for fetch_id, day in enumerate(rng.sample(DAYS * 3, 40), start=5):
@@ -137,7 +148,8 @@ def _weather_docs(rng: random.Random) -> list[tuple]:
     rows = []
     for fetch_id in range(95, 135):
         header = rng.choice(HEADERS)
-        lines = [*rng.choice([[], [""]]), header, *(record(header) for _ in range(rng.randrange(12)))]
+        lines = [*rng.choice([[], [""]]), header]
+        lines += [record(header) for _ in range(rng.randrange(12))]
         body = rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n"])
         body = rng.choice([body] * 9 + [None, "", "Allowance used up, try tomorrow"])
         place = rng.choice(["Austin", "Austin", "austin", "Ørby/Øst_1 + 50%", ""])
@@ -156,12 +168,15 @@ def _stored_tables(rng: random.Random) -> dict[str, list]:
         return [*map(Decimal, texts), None]
 
     days = [*DAYS, None]
-    prices = decimals("100", "1000", "654.89119213775447", "100.1", "-100.1", "98765432109876543.21")
+    huge = "98765432109876543.21"
+    prices = decimals("100", "1000", "654.89119213775447", "100.1", "-100.1", huge)
     rates = decimals("24.217", "25", "23.4567890123457", "0", "-1")
     degrees = decimals("-0.1", "5", "-5", "0.005", "17.999999999", "-0.015")
     return {
         "stored_bikes": table(22, BIKE_IDS[:6] + BIKE_IDS[9:], MAKERS, prices),
         "stored_rates": table(40, days, ["EUR", "EUR", "QAA", "eur", None], rates),
         "stored_weather": table(35, days, [CITY, CITY, "Ørby", None], degrees),
-        "stored_usage": table(400, days, STATION_IDS, NAMES, BIKE_IDS, [5, 5, 20, 31, -2, 900, None]),
+        "stored_usage": table(
+            400, days, STATION_IDS, NAMES, BIKE_IDS, [5, 5, 20, 31, -2, 900, None]
+        ),
     }

@@ -44,7 +44,8 @@ def arrow_table(spec: TableSpec, rows: Iterable[Mapping | tuple]) -> pa.Table:
 def frame(spark: SparkSession, spec: TableSpec | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame for a table spec or a DDL string."""
     if isinstance(spec, str):
-        spec = TableSpec("rows", {f.name: f.dataType.simpleString() for f in StructType.fromDDL(spec)})
+        fields = StructType.fromDDL(spec)
+        spec = TableSpec("rows", {field.name: field.dataType.simpleString() for field in fields})
     table = arrow_table(spec, rows)
     return spark.createDataFrame(table) if table.num_rows else spec.empty(spark)
 
@@ -96,9 +97,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.cast(expected.schema).sort_by(order), expected.sort_by(order)
     if not actual.select(exact).equals(expected.select(exact)):
-        got, wanted = (Counter(zip(*t.select(exact).to_pydict().values())) for t in (actual, expected))
+        got, wanted = (
+            Counter(zip(*table.select(exact).to_pydict().values())) for table in (actual, expected)
+        )
         extra, lacking = list(got - wanted), list(wanted - got)
-        raise AssertionError(f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}")
+        raise AssertionError(f"{len(extra)} extra {extra[:3]}, {len(lacking)} lost {lacking[:3]}")
     for name in inexact:
         for got, wanted in zip(actual[name].to_pylist(), expected[name].to_pylist()):
             assert got == wanted or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9), name
@@ -110,6 +113,6 @@ def physical_plan(rows: DataFrame) -> str:
 
 def data_files(folder: str | Path) -> list[Path]:
     """The Parquet files below a folder, in name order. There must be some."""
-    files = sorted(Path(folder).rglob("*.parquet"))
+    files = sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
     assert files
     return files

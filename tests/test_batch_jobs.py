@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,7 +74,8 @@ def deliveries(spark):
     """Trips of three days, of which one late and one uncounted trip land at the cut-off."""
     late = {"landed_at": utc("2023-02-01")}
     trips = [trip(n, f"2023-01-0{n} 10:00") for n in (1, 2, 3)]
-    trips += [trip(4, "2023-01-01 23:59", **late), trip(5, "2023-01-03", bike_type="classic", **late)]
+    trips.append(trip(4, "2023-01-01 23:59", **late))
+    trips.append(trip(5, "2023-01-03", bike_type="classic", **late))
     return frame(spark, TRIPS, [*trips, trip(6, None, **late)])
 
 
@@ -103,7 +105,8 @@ def test_an_increment_that_lost_its_progress_can_be_repeated(
 
 
 def test_a_backfill_resumes_and_can_replace_one_month(spark, warehouse, odd_dir, monkeypatch):
-    raw, history, record = RawInputs.of_snapshot(spark, odd_dir), enriched_history(warehouse), RunLog.record
+    raw, history = RawInputs.of_snapshot(spark, odd_dir), enriched_history(warehouse)
+    record = RunLog.record
 
     def record_until_2023(run, task, n_rows=None):
         if task.startswith("month_2023"):
@@ -135,7 +138,7 @@ def test_a_sorted_export_reads_in_order_file_by_file(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_monthly_export_is_ordered_and_replaces_only_its_months(spark, tmp_path):
-    keys = [(day(d), station, bike) for d in range(1, 29) for station in (9, 10) for bike in ("10", "9")]
+    keys = list(product(map(day, range(1, 29)), (9, 10), ("10", "9")))
     february = (date(2023, 2, 1), 1, "7")
 
     def export(exported_keys):
@@ -196,5 +199,5 @@ def test_strict_screening_fails_only_on_a_bad_end_id(spark, warehouse, stations)
 
 def test_screening_names_every_column_that_is_wrong(spark, warehouse, stations):
     trips = frame(spark, TRIPS, [trip(1)]).drop("rider_type").withColumn("bike_id", F.lit(7))
-    with pytest.raises(SchemaMismatch, match="bike_id should be string but is int; rider_type.*missing"):
+    with pytest.raises(SchemaMismatch, match="bike_id .* but is int; rider_type .* but is missing"):
         screen_trips(warehouse, trips, stations)

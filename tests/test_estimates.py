@@ -74,6 +74,7 @@ def test_the_profile_counts_nulls_exactly_and_values_closely(trips, trip_rows):
     profile = records(profile_columns(trip_rows, utc_month("landed_at").alias("month")))
     assert len(profile) == 2 * len(TRIPS.columns)
     for row in profile:
-        values = [t[row["column_name"]] for t in trips if t["landed_at"].month == row["month"].month]
+        landed = [ride for ride in trips if ride["landed_at"].month == row["month"].month]
+        values = [ride[row["column_name"]] for ride in landed]
         assert (row["n_rows"], row["n_null"]) == (len(values), values.count(None))
         assert row["n_distinct"] == pytest.approx(len(set(values) - {None}), rel=0.05)

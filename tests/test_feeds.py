@@ -26,7 +26,8 @@ def day(number: int) -> date:
 
 
 def status(code: int) -> urllib.error.HTTPError:
-    return urllib.error.HTTPError(f"https://feed.example/?key={KEY}", code, f"bad {KEY}", None, None)
+    address = f"https://feed.example/?key={KEY}"
+    return urllib.error.HTTPError(address, code, f"bad {KEY}", None, None)
 
 
 class FakeService:
@@ -77,6 +78,11 @@ def test_requests_are_escaped_and_the_key_stays_out_of_rows_and_plans(spark, tmp
     assert KEY not in repr(tuples(answers)) + physical_plan(answers) + repr(feed)
 
 
+def test_a_failed_web_request_keeps_its_row(spark):
+    hostless = Feed("http:///nowhere", "{id}?key={key}", access_key=KEY, pause=0, backoff=0)
+    assert_rows(fetch(spark.range(1), hostless), [(0, "0?key={key}", None, 3, "URLError", False)])
+
+
 def test_landed_answers_are_not_fetched_again(warehouse, tmp_path):
     answer = tmp_path / "daily_rates.txt?date=05.01.2023"
     answer.write_bytes(b"first\r\n")
@@ -99,13 +105,15 @@ def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
     (tmp_path / "Brno_2023-01-02_2023-01-03").write_text(
         "name,datetime,temp,conditions,description\nBrno,2023-01-02,6,,\nBrno,2023-01-03,7,,"
     )
-    feeds = [Feed(str(tmp_path), form, pause=0) for form in ("{date}", "{place}_{first_day}_{last_day}")]
+    templates = ("{date}", "{place}_{first_day}_{last_day}")
+    feeds = [Feed(str(tmp_path), template, pause=0) for template in templates]
 
     def requests():
         sent = fetch_missing_days(warehouse, *feeds, NOW, DayRange(day(1), day(3)))
         return dict(tuples(sent.select("request", "answered")))
 
-    assert requests() == {"2023-01-02": True, "2023-01-03": False, "Brno_2023-01-02_2023-01-03": True}
+    answered = {"2023-01-02": True, "2023-01-03": False, "Brno_2023-01-02_2023-01-03": True}
+    assert requests() == answered
     assert requests() == {"2023-01-03": False}
     stamps = ["created_at", "updated_at"]
     assert_rows(

@@ -64,14 +64,16 @@ def test_unit_rate_is_rounded_once_half_to_even(evaluate):
     cases += [("1,0009765625", "1"), ("1,0009765635", "1"), ("1,00097656250000000001", "1")]
     cases += [("0,00000000000005", "1"), ("0,00000000000015", "1"), ("1", "1" + "0" * 20)]
     for _ in range(3000):
-        quote = f"{rng.randrange(10 ** rng.randrange(6))},{rng.randrange(10 ** rng.randrange(1, 17))}"
+        whole = rng.randrange(10 ** rng.randrange(6))
+        quote = f"{whole},{rng.randrange(10 ** rng.randrange(1, 17))}"
         cases.append((quote, str(rng.choice([1, 2, 3, 7, 60, 100, 1024, 1000, 99_999_999]))))
     rates = evaluate(numbers.unit_rate, ["string", "string"], cases)
     assert rates == [exact_unit_rate(*case) for case in cases]
 
 
 def test_unreadable_quotes_and_empty_lots_have_no_rate(evaluate):
-    cases = [("1,5", "0"), ("1.5", "1"), ("-1", "1"), ("1,", "1"), ("1", "1,0"), (None, "1"), ("1", None)]
+    cases = [(quote, "1") for quote in ("1.5", "-1", "1,", None)]
+    cases += [("1,5", amount) for amount in ("0", "1,0", None)]
     assert evaluate(numbers.unit_rate, ["string", "string"], cases) == [None] * len(cases)
 
 
@@ -126,7 +128,8 @@ def test_only_whole_valid_dates_are_read(evaluate):
 def test_csv_splitting_agrees_with_the_standard_library(evaluate):
     rng = random.Random(5)
     pieces = ["a", "ž", " ", ",", '"', "\\", "\n", "\r\n", "$1"]
-    documents = ['a,5" deep,b\n"x"y,z\n', 'a,"never closed\nb', '\n\r\n""\n,\n', '"' + '""x' * 50_000 + '"']
+    very_long = '"' + '""x' * 50_000 + '"'
+    documents = ['a,5" deep,b\n"x"y,z\n', 'a,"never closed\nb', '\n\r\n""\n,\n', very_long]
     for _ in range(300):
         document = io.StringIO()
         writer = csv.writer(document, lineterminator=rng.choice(["\n", "\r\n"]))
@@ -136,14 +139,16 @@ def test_csv_splitting_agrees_with_the_standard_library(evaluate):
         documents.append(document.getvalue())
 
     def split(document):
-        return F.transform(text.csv_records(document), lambda row: F.transform(row, text.csv_unquote))
+        rows = text.csv_records(document)
+        return F.transform(rows, lambda row: F.transform(row, text.csv_unquote))
 
     expected = [[row for row in csv.reader(io.StringIO(d, newline="")) if row] for d in documents]
     assert evaluate(split, ["string"], documents) == expected
 
 
 def test_separators_are_plain_characters(evaluate):
-    fields = evaluate(lambda line: text.split_fields(line, "^-]\\&"), ["string"], ["a^b-c]d\\e&f,g"])
+    lines = ["a^b-c]d\\e&f,g"]
+    fields = evaluate(lambda line: text.split_fields(line, "^-]\\&"), ["string"], lines)
     assert fields == [["a", "b", "c", "d", "e", "f,g"]]
 
 

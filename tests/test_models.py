@@ -61,7 +61,8 @@ def check_round_trips(spark, data_dir: str) -> float:
     )
     rows = predict_round_trip(spark, data_dir).toPandas().sort_values("trip_id")
     later = rides[~rides.is_training].sort_values("trip_id")
-    assert list(zip(rows.trip_id, rows.is_round_trip)) == list(zip(later.trip_id, later.is_round_trip))
+    assert list(rows.trip_id) == list(later.trip_id)
+    assert list(rows.is_round_trip) == list(later.is_round_trip)
     assert rows.probability.between(0, 1).all()
     n_round, n_other = rows.is_round_trip.sum(), (~rows.is_round_trip).sum()
     area = (rows.probability.rank()[rows.is_round_trip].mean() - (n_round + 1) / 2) / n_other
@@ -79,16 +80,19 @@ def check_durations(spark, data_dir: str) -> float:
     rows = predict_trip_minutes(spark, data_dir).toPandas()
     assert sorted(rows.trip_id) == sorted(rides.trip_id[~rides.is_training])
     assert rows.estimated_minutes.between(0, np.inf, inclusive="neither").all()
-    timed, usual = rows[rows.duration_minutes > 0], rides.duration_minutes[rides.is_training].median()
+    timed = rows[rows.duration_minutes > 0]
+    usual = rides.duration_minutes[rides.is_training].median()
     error, naive_error = (
-        np.log(guess / timed.duration_minutes).abs().mean() for guess in (timed.estimated_minutes, usual)
+        np.log(guess / timed.duration_minutes).abs().mean()
+        for guess in (timed.estimated_minutes, usual)
     )
     assert error <= (0.85 if rides.is_training.sum() >= 20_000 else 1) * naive_error
     return error / naive_error
 
 
 def check_station_types(spark, data_dir: str) -> float:
-    rides = query(data_dir, "SELECT start_station_id AS id, hour(start_time) AS hour FROM trips").dropna()
+    statement = "SELECT start_station_id AS id, hour(start_time) AS hour FROM trips"
+    rides = query(data_dir, statement).dropna()
     counts = pd.crosstab(rides.id, rides.hour)
     counts = counts[counts.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
@@ -121,7 +125,9 @@ def altered_from(trips, day: date, column: str, value):
 def test_the_forecast_ignores_trips_in_its_horizon(spark, odd_dir):
     trips, weather = dedup_trips(spark, odd_dir), read_stored(spark, odd_dir, WEATHER)
     altered = altered_from(trips, HORIZON.first, "start_station_id", 1)
-    forecasts = [forecast_demand(t, weather).drop("actual_trips").toArrow() for t in (trips, altered)]
+    forecasts = [
+        forecast_demand(rows, weather).drop("actual_trips").toArrow() for rows in (trips, altered)
+    ]
     assert forecasts[0].num_rows == 6 * 14
     assert_same_table(*forecasts)
 

@@ -43,7 +43,8 @@ def test_rank_is_the_fixed_point(rides):
     arrivals = weights.sum(axis=0)
     weights[weights.sum(axis=1) == 0] = 1
     passed_on = (weights / weights.sum(axis=1, keepdims=True)).T
-    exact = np.linalg.solve(np.eye(n_stations) - 0.85 * passed_on, np.full(n_stations, 0.15 / n_stations))
+    teleport = np.full(n_stations, 0.15 / n_stations)
+    exact = np.linalg.solve(np.eye(n_stations) - 0.85 * passed_on, teleport)
 
     ranked = rank_stations(rides(routes)).orderBy("station_id").toPandas()
     assert list(ranked.n_arrivals) == list(arrivals)
@@ -75,7 +76,7 @@ def test_planted_districts_are_found(rides):
     found, home = defaultdict(set), {row["station_id"]: row["district_id"] for row in stations}
     for station, district in home.items():
         found[district].add(station)
-    assert found == {**{min(members): set(members) for members in planted}, 90: {90, 91}, 500: {500}}
+    assert found == {min(members): set(members) for members in [*planted, (90, 91), (500,)]}
     departures = Counter(start for start, _ in routes)
     within = Counter(start for start, end in routes if home[start] == home[end])
     for row in stations:

@@ -47,7 +47,8 @@ def grouped(spark, groups):
 def test_upsert_updates_inserts_and_keeps(spark):
     stored = [("same", 1), ("cleared", 2), ("twice", 3), ("twice", 4), ("only", 5), (None, 6)]
     target = frame(spark, AUDITED, [(*row, THEN, THEN) for row in stored])
-    source = frame(spark, KEYED, [("same", 1), ("cleared", None), ("twice", 9), ("new", 7), (None, 6)])
+    staged = [("same", 1), ("cleared", None), ("twice", 9), ("new", 7), (None, 6)]
+    source = frame(spark, KEYED, staged)
     assert_rows(
         upsert(target, source, ["id"], NOW),
         [
@@ -137,7 +138,7 @@ def test_broadcast_depends_on_the_measured_size(spark, configure):
 
 
 def test_as_of_join_never_looks_ahead(spark):
-    facts = [("a", day(1)), ("a", day(2)), ("a", day(2)), ("a", day(9)), ("a", None), (None, day(9))]
+    facts = [("a", day(n)) for n in (1, 2, 2, 9)] + [("a", None), (None, day(9))]
     events = [("a", day(2), 5), ("a", day(3), 4), ("a", day(10), 8), (None, day(1), 1)]
     joined = join_latest_until(
         frame(spark, "id string, date date", facts),
@@ -161,13 +162,15 @@ def test_a_range_includes_both_ends_and_never_runs_backwards(spark, last, n_days
 def test_missing_spans_cover_exactly_the_absent_days(spark):
     known = [("a", day(n)) for n in (1, 5, 5, 6, 8, 30)] + [("none", None)]
     known += [("full", day(n)) for n in range(3, 11)]
-    spans = missing_spans(frame(spark, "id string, date date", known), ["id"], DayRange(day(3), day(10)))
+    series = frame(spark, "id string, date date", known)
+    spans = missing_spans(series, ["id"], DayRange(day(3), day(10)))
     expected = [("a", 3, 4), ("a", 7, 7), ("a", 9, 10), ("none", 3, 10)]
     assert_rows(spans, [(name, day(first), day(last)) for name, first, last in expected])
 
 
 def test_batches_are_appended_by_name(spark):
-    first, second = frame(spark, "a int, b int", [(1, 2), (1, 2)]), frame(spark, "c int, a int", [(3, 4)])
+    first = frame(spark, "a int, b int", [(1, 2), (1, 2)])
+    second = frame(spark, "c int, a int", [(3, 4)])
     assert_rows(union_by_name(first, second), [(1, 2, None), (1, 2, None), (4, None, 3)])
 
 
@@ -175,7 +178,8 @@ def test_sessions_equal_a_sequential_sweep_however_they_are_merged(spark):
     rng, spans = random.Random(6), []
     for _ in range(300):
         start = THEN + timedelta(minutes=10 * rng.randrange(900), microseconds=rng.randrange(2))
-        spans.append((rng.choice("aab"), start, start + timedelta(minutes=rng.choice([0, 10, 90])), 1))
+        key, length = rng.choice("aab"), timedelta(minutes=rng.choice([0, 10, 90]))
+        spans.append((key, start, start + length, 1))
     expected = []
     for key, start, end, _ in sorted(spans):
         last = expected[-1] if expected else None

@@ -53,7 +53,8 @@ def tiny_thresholds(configure):
 @pytest.fixture
 def hot_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 200_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
+    rows = spark.range(0, 200_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.hash("id").alias("value"))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -65,7 +66,8 @@ def test_jobs_shuffle_little_and_stay_in_the_jvm(plan_of, name):
 
 def test_usage_filters_reach_the_scan_and_unused_columns_are_not_read(plan_of):
     plan = plan_of(jobs.daily_usage)
-    for pushed in ("EqualTo(bike_type,electric)", "GreaterThanOrEqual(start_time", "EqualTo(status"):
+    assert "GreaterThanOrEqual(start_time" in plan
+    for pushed in ("EqualTo(bike_type,electric)", "EqualTo(status,active)"):
         assert pushed in plan
     assert not re.search("rider_type|landed_at|trip_id", plan)
 

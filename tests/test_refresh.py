@@ -120,6 +120,7 @@ def test_the_command_line_passes_its_parameters_on(system, capsys):
     inputs = [f"--{name.replace('_', '-')}={path}" for name, path in vars(locations).items()]
     options = ["--now=2024-03-05T02:00", "--retries=0", "--last-day=2023-01-04"]
     main(["refresh", f"--warehouse={warehouse.root}", *inputs, *options])
-    staged = {table: counts["n_staged"] for table, counts in json.loads(capsys.readouterr().out).items()}
+    printed = json.loads(capsys.readouterr().out)
+    staged = {table: counts["n_staged"] for table, counts in printed.items()}
     assert staged == {"bikes": 3, "rates": 0, "weather": 0, "usage": 4, "usage_enriched": 0}
     assert_rows(warehouse.table(BIKES).read().select("created_at"), [(NOW,)] * 3)

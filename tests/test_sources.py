@@ -25,7 +25,8 @@ HEADER = "name,datetime,temp,conditions,description"
 
 def test_line_numbers_survive_many_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "3001", "spark.sql.files.openCostInBytes": "0"})
-    lines = ["" if n % 9 == 0 else f"ž{n}," + "x" * (7000 if n == 500 else n % 13) for n in range(3000)]
+    lines = ["" if n % 9 == 0 else f"ž{n}," + "x" * (n % 13) for n in range(3000)]
+    lines[500] = "longer than a split " * 350
     (tmp_path / "crlf.txt").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "l f+%.txt").write_bytes("\n".join(lines).encode())
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
@@ -44,7 +45,8 @@ def test_a_long_list_is_written_in_parts_that_keep_its_line_numbers(spark, tmp_p
 @pytest.mark.parametrize("name", ["../outside.txt", "_hidden.txt", ""])
 def test_a_name_that_could_not_be_read_back_is_refused(spark, tmp_path, name):
     with pytest.raises(Exception, match="Not a usable file name"):
-        write_files(frame(spark, "file_name string, text string", [(name, "x")]), str(tmp_path / "in"))
+        files = frame(spark, "file_name string, text string", [(name, "x")])
+        write_files(files, str(tmp_path / "in"))
     assert not (tmp_path / "outside.txt").exists()
 
 
@@ -63,7 +65,7 @@ def test_the_preview_follows_the_surviving_lines(spark):
 def test_rates_are_dated_by_the_request_and_read_only_for_its_range(spark, tmp_path):
     body = "05.01.2024 #4\nhead\nEMU|euro|1|EUR|24,217\nJaponsko|jen|100|JPY|16,025\n"
     saturday = date(2024, 1, 6)
-    sheets = [(1, date(2024, 1, 5), None, body), (2, saturday, None, body), (3, saturday, None, None)]
+    sheets = [(1, date(2024, 1, 5), None, body), (2, saturday, None, body), (3, saturday)]
     write_rate_sheets(frame(spark, RATE_SHEETS, sheets), str(tmp_path))
     # Made up: a failed fetch that is not even UTF-8.
     (tmp_path / "2024-01-06_4.txt").write_bytes(b"\xff\xfe busy")
@@ -75,7 +77,7 @@ def test_rates_are_dated_by_the_request_and_read_only_for_its_range(spark, tmp_p
 @pytest.fixture
 def weather_folder(spark, tmp_path):
     docs = [
-        (1, "Austin", 'name,datetime,extra,temp,conditions,description\n"A, B",2024-01-06,99,-0.8,,'),
+        (1, "Austin", f'extra,{HEADER}\n99,"A, B",2024-01-06,-0.8,,'),
         (2, "Austin", "name,datetime,conditions\nA,2024-01-07,Clear"),
         (3, "Austin", None),
         (4, "Dallas", f"{HEADER}\nDallas,2024-01-06,3,Clear,Dry"),
@@ -87,7 +89,8 @@ def weather_folder(spark, tmp_path):
 
 def test_skipped_weather_documents_are_reported(warehouse, weather_folder):
     observations = read_observations(warehouse, weather_folder)
-    assert_rows(observations.select("city", "temperature"), [("A, B", Decimal("-0.8")), ("Dallas", 3)])
+    temperatures = [("A, B", Decimal("-0.8")), ("Dallas", 3)]
+    assert_rows(observations.select("city", "temperature"), temperatures)
     skipped = dict(tuples(warehouse.rejected(SKIPPED_DOCUMENTS).read()))
     assert skipped == {2: ["temp", "description"], 3: HEADER.split(",")}
 
@@ -96,7 +99,8 @@ def test_the_range_feed_covers_only_the_places_and_days_asked_for(spark, warehou
     first, last = date(2024, 1, 6), date(2024, 1, 7)
     places = frame(spark, "place string", [("Austin",), ("Austin",)])
     landed = land_range_feed(warehouse, weather_folder, places, DayRange(first, last))
-    assert_rows(landed.select("date", "delivered", "city"), [(first, True, "A, B"), (last, False, None)])
+    expected = [(first, True, "A, B"), (last, False, None)]
+    assert_rows(landed.select("date", "delivered", "city"), expected)
 
 
 @pytest.mark.parametrize("whole_object_bytes", [0, 10, 1 << 20], ids=["streamed", "mixed", "whole"])
@@ -115,7 +119,7 @@ def test_small_and_large_objects_get_the_same_receipt(spark, tmp_path, whole_obj
     ("location", "public", "secret"),
     [
         ("s3a://user:made/up@bucket/lists", "s3a://bucket/lists", "made/up"),
-        ("abfss://box@store.example/lists?sig=made-up", "abfss://box@store.example/lists", "sig=made-up"),
+        ("abfss://box@store.example/a?sig=made-up", "abfss://box@store.example/a", "sig=made-up"),
     ],
 )
 def test_credentials_move_from_the_path_to_settings(location, public, secret):

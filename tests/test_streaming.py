@@ -26,7 +26,12 @@ from spokehouse.sources.price_lists import write_price_lists
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.dimensions import BIKES_JOB, LIVE_WEATHER, RATES_JOB, WEATHER_JOB
 from spokehouse.streaming.job import Landing, StreamJob
-from spokehouse.streaming.trips import LATE_TRIPS, TRIP_LOG_JOB, bike_sessions_job, station_hours_job
+from spokehouse.streaming.trips import (
+    LATE_TRIPS,
+    TRIP_LOG_JOB,
+    bike_sessions_job,
+    station_hours_job,
+)
 from spokehouse.streaming.usage import LIVE_ENRICHED, daily_usage_job, enriched_usage_job
 from tests.odd_snapshot import odd_tables
 from tests.support import (
@@ -55,12 +60,13 @@ INPUTS = {
 @pytest.fixture
 def stream_jobs(spark, odd_dir) -> dict[str, StreamJob]:
     stations = read_input(spark, odd_dir, STATIONS)
+    dimensions = Dimensions.of_snapshot(spark, odd_dir)
     return {
         "stream_upsert_bikes": BIKES_JOB,
         "stream_upsert_rates": RATES_JOB,
         "stream_upsert_weather": WEATHER_JOB,
         "stream_daily_usage": daily_usage_job(stations),
-        "stream_enriched_usage": enriched_usage_job(stations, Dimensions.of_snapshot(spark, odd_dir)),
+        "stream_enriched_usage": enriched_usage_job(stations, dimensions),
         "stream_dedup_trips": TRIP_LOG_JOB,
         "stream_station_hours": station_hours_job(),
         "stream_bike_sessions": bike_sessions_job(),
@@ -104,7 +110,8 @@ def test_shuffled_input_a_restart_and_a_replay_change_nothing(
     table = job.catch_up(warehouse, landing)
 
     assert data_files(f"{warehouse.root}/tables") == written
-    assert_same_table(table.toArrow(), duckdb_over(odd_dir).sql(expected_sql(name)).to_arrow_table())
+    expected = duckdb_over(odd_dir).sql(expected_sql(name)).to_arrow_table()
+    assert_same_table(table.toArrow(), expected)
 
 
 @pytest.fixture
@@ -122,7 +129,8 @@ def test_the_trip_log_is_only_appended_to(warehouse, fold):
     fold(TRIP_LOG_JOB, "a", trip(1), trip(2, None))
     path, late = warehouse.table(TRIP_LOG_JOB.table).path, {"landed_at": utc("2030-01-01")}
     before = data_files(path)
-    log = fold(TRIP_LOG_JOB, "b", trip(1, **late), trip(2, None, **late), trip(1, duration_minutes=5))
+    resent = [trip(1, **late), trip(2, None, **late), trip(1, duration_minutes=5)]
+    log = fold(TRIP_LOG_JOB, "b", *resent)
     assert set(before) < set(data_files(path))
     assert_rows(log.select("trip_id", "duration_minutes"), [(1, 10), (2, 10), (1, 5)])
 
@@ -130,7 +138,8 @@ def test_the_trip_log_is_only_appended_to(warehouse, fold):
 def test_late_departures_go_to_the_side_table(warehouse, fold):
     deadline = utc("2023-01-06 11:00")
     in_time, late = trip(1, landed_at=deadline), trip(2, landed_at=deadline + timedelta.resolution)
-    assert_rows(fold(station_hours_job(), "a", in_time, late), [(1, utc("2023-01-05 10:00"), 1, 10, 1)])
+    hours = fold(station_hours_job(), "a", in_time, late)
+    assert_rows(hours, [(1, utc("2023-01-05 10:00"), 1, 10, 1)])
     assert_rows(warehouse.table(LATE_TRIPS).read(), [tuple(late.values())])
 
 

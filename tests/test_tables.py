@@ -100,7 +100,8 @@ def test_catalog_tables_default_their_stamps_and_share_rows_with_loads(spark, wa
     table, stamp = warehouse.table(USAGE), utc("2020-01-01")
     declare_model(warehouse, "model")
     before = datetime.now(timezone.utc)
-    insert_with_defaults("model", table, frame(spark, "bike_id string, date date", [("7", JANUARY)]))
+    partial_row = frame(spark, "bike_id string, date date", [("7", JANUARY)])
+    insert_with_defaults("model", table, partial_row)
     table.append(frame(spark, USAGE, [(MARCH, 1, "Main", "8", 5, stamp, stamp)]))
     declare_model(warehouse, "model")
 
