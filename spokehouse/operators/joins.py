@@ -6,22 +6,19 @@ from pyspark.sql import functions as F
 from spokehouse.session import checkpoint_and_measure
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_VALUE = 24
+# A row is reckoned at the length of its text, plus this much for each value's slot and padding.
+_BYTES_PER_VALUE = 16
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a join side of flat columns, and mark it for broadcast if it turned out small.
+    """Compute a join side, and mark it for broadcast if it turned out small.
 
     Spark estimates a filtered or aggregated side at the size of its input, and learns better only
     after it has shuffled the other side too. Measuring first spares the large side that shuffle.
     Beyond ``max_bytes`` both sides are shuffled afresh, which is what lets Spark split a hot key;
     it cannot when one side arrives already partitioned by its own aggregation.
     """
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(
-        (F.zeroifnull(F.octet_length(name)) for name in texts),
-        F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"),
-    )
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(rows.columns)
     saved, n_bytes = checkpoint_and_measure(rows, F.sum(row_bytes))
     return F.broadcast(saved) if (n_bytes or 0) <= max_bytes else saved
 

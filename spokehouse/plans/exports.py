@@ -7,38 +7,44 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.ordered import with_running_total
 from spokehouse.operators.rows import partition_by_range
 from spokehouse.plans.enrichment import ENRICHED, enrich_snapshot
 from spokehouse.plans.usage import DAILY_USAGE
 from spokehouse.schemas import USAGE
-from spokehouse.session import checkpoint_and_measure, new_work_folder
+from spokehouse.session import new_work_folder
 from spokehouse.sinks.table import ParquetTable
 from spokehouse.sources.snapshot import read_stored
 
 USAGE_ORDER = ("date", "station_name", "bike_id", "station_id", "minutes_in_use")
-MONTHLY_EXPORT = replace(ENRICHED.plus(position="bigint"), sorted_by=ENRICHED.key)
+MONTHLY_EXPORT = replace(ENRICHED, sorted_by=ENRICHED.key)
 
 
-def export_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
-    """Write a new folder whose files, in name order, hold the rows in ``order``, nulls first.
+def number_in_file_order(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Put ``position`` before the rows of a Parquet scan, counting from 1 ``within`` each folder.
 
-    Returns them as read back with their ``position``: a row's place in its file plus the sizes of
-    the files before. That numbers any amount of rows without a second shuffle.
+    It is a row's place in its file plus the sizes of the files before. Only those sizes meet in
+    a window, so any number of rows is numbered without a shuffle.
     """
-    partition_by_range(rows, order).sortWithinPartitions(*order).write.parquet(folder)
-    exported = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    placed = exported.withColumns(
-        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+    placed = scan.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
     )
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = placed.groupBy("_file").count()
-    starts = files.select("_file", (F.zeroifnull(F.sum("count").over(earlier)) + 1).alias("_start"))
+    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("_file"))
+    files = placed.groupBy(*within, "_file").count()
+    starts = files.select("_file", (so_far - F.col("count") + 1).alias("_start"))
     return placed.join(broadcast_if_small(starts), "_file").select(
-        (F.col("_start") + F.col("_index")).alias("position"), *rows.columns
+        (F.col("_start") + F.col("_index")).alias("position"), *scan.columns
     )
 
 
+def export_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Write a new folder whose files, in name order, hold the rows in ``order``, nulls first.
+
+    Returns the rows as read back, with their ``position``.
+    """
+    partition_by_range(rows, order).sortWithinPartitions(*order).write.parquet(folder)
+    return number_in_file_order(rows.sparkSession.read.schema(rows.schema).parquet(folder))
+
+
 def sort_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole usage table by date, station name and bike, numbering its rows."""
     usage = DAILY_USAGE.conform(read_stored(spark, data_dir, USAGE))
@@ -46,18 +52,23 @@ def sort_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_months(enriched: DataFrame, folder: str) -> DataFrame:
-    """Replace the folders of the months in ``enriched``, and return the whole export.
+    """Replace the folders of the months in ``enriched``, and return the whole export as read back.
 
     A month is ordered by date, station id and bike, and rows equal in those share a ``position``.
     """
-    export = ParquetTable(enriched.sparkSession, folder, MONTHLY_EXPORT, period="month")
-    keyed = enriched.withColumns({"month": export.period_of_row(), "key": F.struct(*ENRICHED.key)})
-    keyed, months = checkpoint_and_measure(keyed, F.collect_set(export.period_name()))
-    ranks = with_running_total(keyed.groupBy("month", "key").count(), ["month"], ["key"], "count")
-    position = (F.col("running_total") - F.col("count") + 1).alias("position")
-    export.replace(keyed.join(ranks.select("key", position), "key"), months)
-    month = export.period_of_row().alias("month")
-    return export.read().select(month, "position", *ENRICHED.columns)
+    spark = enriched.sparkSession
+    export = ParquetTable(spark, folder, MONTHLY_EXPORT, period="month")
+    export.replace_own_periods(enriched)
+    scan = spark.read.schema(MONTHLY_EXPORT.plus(month="date").ddl).parquet(export.path)
+    numbered = number_in_file_order(scan, ["month"]).withColumn("key", F.struct(*ENRICHED.key))
+    ties = (
+        numbered.groupBy("key")
+        .agg(F.min("position").alias("shared"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+    return numbered.join(broadcast_if_small(ties), "key", "left").select(
+        "month", F.coalesce("shared", "position").alias("position"), *ENRICHED.columns
+    )
 
 
 def sort_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

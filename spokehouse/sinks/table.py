@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,17 @@ PERIODS = ("month", "day")
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Swap(NamedTuple):
+    """Paths within a table to set aside, and written ones to move in; ``""`` is the whole table."""
+
+    stale: list[str]
+    fresh: list[str]
+
+
+def _period_in(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 class ParquetTable:
     """The writer's handle on the table at ``<layer>/<name>``, which any Parquet reader can read.
 
@@ -64,11 +76,7 @@ class ParquetTable:
 
     def periods(self) -> list[str]:
         """The periods that hold rows."""
-        self._finish_pending()
-        folders = self._layer.names(self.spec.name)
-        if not all(folder.startswith(f"{self.period}=") for folder in folders):
-            raise ValueError(f"{self.spec.name} is not stored by {self.period}")
-        return [folder.partition("=")[2] for folder in folders]
+        return [_period_in(folder) for folder in self._period_folders()]
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all periods, valid until the next write. An absent table is empty."""
@@ -76,7 +84,7 @@ class ParquetTable:
         if periods is None:
             paths = [self.path] if self._layer.exists(self.spec.name) else []
         else:
-            paths = [f"{self.path}/{self.period}={p}" for p in self.periods() if p in periods]
+            paths = [f"{self.path}/{folder}" for folder in self._period_folders(periods)]
         return self.spec.read(self.spark, *paths) if paths else self.spec.empty(self.spark)
 
     def applied(self, label: str) -> bool:
@@ -89,16 +97,27 @@ class ParquetTable:
     ) -> int:
         """Make ``rows`` the content of ``periods``, or of the whole table; return their number."""
 
-        def swap(written: str) -> tuple[list[str], list[str]]:
+        def swap(written: str) -> Swap:
             if periods is None:
-                return [""] if self._layer.exists(self.spec.name) else [], [""]
+                return Swap([""] if self._layer.exists(self.spec.name) else [], [""])
             fresh = self._layer.names(written)
-            if not all(folder.partition("=")[2] in periods for folder in fresh):
+            if not all(_period_in(folder) in periods for folder in fresh):
                 raise ValueError(f"Rows for {self.spec.name} lie outside the periods to replace")
-            return [f"{self.period}={p}" for p in self.periods() if p in periods], fresh
+            return Swap(self._period_folders(periods), fresh)
 
         return self._write(rows, swap, label)
 
+    def replace_own_periods(self, rows: DataFrame) -> int:
+        """Replace just the periods that ``rows`` fall in, creating the table if it is absent."""
+
+        def swap(written: str) -> Swap:
+            fresh = self._layer.names(written)
+            return Swap([folder for folder in self._period_folders() if folder in fresh], fresh)
+
+        self._finish_pending()
+        self._layer.create(self.spec.name)
+        return self._write(rows, swap, label=None)
+
     def rewrite(
         self,
         periods: Collection[str] | None,
@@ -128,7 +147,7 @@ class ParquetTable:
             entries = self._layer.names(f"{written}/{path}")
             return [added for entry in entries for added in additions(written, f"{path}/{entry}")]
 
-        return self._write(rows, lambda written: ([], additions(written)), label)
+        return self._write(rows, lambda written: Swap([], additions(written)), label)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add the folder column; shuffle so that a period has few files, but a large one many."""
@@ -138,10 +157,15 @@ class ParquetTable:
             return partition_by_range(rows, self.spec.sorted_by)
         return rows.hint("rebalance", self.period) if self.period else rows
 
-    def _write(
-        self, rows: DataFrame, swap: Callable[[str], tuple[list[str], list[str]]], label: str | None
-    ) -> int:
-        """``swap`` names the paths in the table to set aside, and the written ones to move in."""
+    def _period_folders(self, periods: Collection[str] | None = None) -> list[str]:
+        self._finish_pending()
+        folders = self._layer.names(self.spec.name)
+        if not all(folder.startswith(f"{self.period}=") for folder in folders):
+            raise ValueError(f"{self.spec.name} is not stored by {self.period}")
+        return [folder for folder in folders if periods is None or _period_in(folder) in periods]
+
+    def _write(self, rows: DataFrame, swap: Callable[[str], Swap], label: str | None) -> int:
+        """Renaming the draft to ``_pending`` is the one step that decides the write."""
         attempt = uuid.uuid4().hex
         label = label or attempt
         if self.applied(label):
