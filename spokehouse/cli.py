@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from spokehouse import jobs
+from spokehouse.operators.rows import union_by_name
 from spokehouse.plans.backfill import RawInputs, backfill
 from spokehouse.plans.catch_up import fetch_missing_days
 from spokehouse.plans.enrichment import Dimensions
@@ -20,9 +21,11 @@ from spokehouse.plans.statements import rebuild_from_sql
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import build_session
 from spokehouse.settings import CITY, CURRENCY, FEED_DAYS, DayRange, UsageRules
+from spokehouse.sinks.table import PERIODS
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.feeds import Feed
 from spokehouse.sources.files import read_lines
+from spokehouse.sources.landing import download_rate_sheets, download_weather_docs
 from spokehouse.sources.rate_sheets import read_rate_sheets
 from spokehouse.sources.weather import read_weather_docs
 from spokehouse.streaming.dimensions import BIKES_JOB, RATES_JOB, WEATHER_JOB
@@ -31,8 +34,10 @@ from spokehouse.streaming.trips import TRIP_LOG_JOB, bike_sessions_job, station_
 from spokehouse.streaming.usage import daily_usage_job, enriched_usage_job
 
 Arguments = argparse.Namespace
+AddOption = Callable[..., argparse.Action]
 
-RAW_INPUTS = ("--price-lists", "--rate-sheets", "--weather-docs", "--trips", "--stations")
+TRIP_INPUTS = ("--trips", "--stations")
+RAW_INPUTS = ("--price-lists", "--rate-sheets", "--weather-docs", *TRIP_INPUTS)
 PLAIN_STREAMS = {
     "bikes": BIKES_JOB,
     "rates": RATES_JOB,
@@ -51,13 +56,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(args)
 
 
+def _download(args: Arguments) -> None:
+    """Fetch a date range from the rate and weather feeds into their landing folders."""
+    spark, (rate_feed, weather_feed) = build_session(args.master), _feeds(args)
+    places = spark.createDataFrame([(place,) for place in args.place], "place string")
+    sheets = download_rate_sheets(spark, rate_feed, args.rate_sheets, args.now, _days(args))
+    docs = download_weather_docs(places, weather_feed, args.weather_docs, args.now, _days(args))
+    union_by_name(sheets, docs).groupBy("place", "answered", "error").count().show(truncate=False)
+
+
 def _refresh(args: Arguments) -> None:
     """Load all raw inputs and publish the curated table; print each table's row counts."""
     reports = refresh(
         _warehouse(args),
         Locations(args.price_lists, args.rate_sheets, args.weather_docs, args.trips, args.stations),
         args.now,
-        days=DayRange(args.first_day, args.last_day),
+        days=_days(args),
         rules=_rules(args),
         currency=args.currency,
         city=args.city,
@@ -94,11 +108,7 @@ def _backfill(args: Arguments) -> None:
 
 def _catch_up(args: Arguments) -> None:
     """Fetch the days that the rates and weather tables lack from their web feeds."""
-    key = os.environ[args.key_variable] if args.key_variable else ""
-    rate_feed = Feed(*args.rate_feed, access_key=key, pause=args.pause)
-    weather_feed = Feed(*args.weather_feed, access_key=key, pause=args.pause)
-    days = DayRange(args.first_day, args.last_day)
-    requests = fetch_missing_days(_warehouse(args), rate_feed, weather_feed, args.now, days)
+    requests = fetch_missing_days(_warehouse(args), *_feeds(args), args.now, _days(args))
     requests.groupBy("feed", "answered", "error").count().show(truncate=False)
 
 
@@ -156,6 +166,16 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(args.master), args.warehouse, args.period)
 
 
+def _feeds(args: Arguments) -> list[Feed]:
+    key = os.environ[args.key_variable] if args.key_variable else ""
+    addresses = (args.rate_feed, args.weather_feed)
+    return [Feed(base, template, key, args.pause) for base, template in addresses]
+
+
+def _days(args: Arguments) -> DayRange:
+    return DayRange(args.first_day, args.last_day)
+
+
 def _rules(args: Arguments) -> UsageRules:
     return UsageRules(args.status, args.bike_type, args.since)
 
@@ -169,66 +189,90 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _warehouse_options(option: AddOption) -> None:
+    option("--warehouse", required=True, help="root folder of the tables")
+    option("--period", choices=PERIODS, default="month", help="span of a dated table's folders")
+
+
+def _clock_options(option: AddOption) -> None:
+    option("--now", type=_instant, default=datetime.now(timezone.utc), help="time of the run")
+
+
+def _day_options(option: AddOption) -> None:
+    option("--first-day", type=date.fromisoformat, default=FEED_DAYS.first)
+    option("--last-day", type=date.fromisoformat, default=FEED_DAYS.last)
+
+
+def _usage_options(option: AddOption) -> None:
+    option("--status", default=UsageRules.status, help="of the stations that count")
+    option("--bike-type", default=UsageRules.bike_type, help="of the trips that count")
+    option("--since", type=date.fromisoformat, default=UsageRules.since, help="first day of usage")
+
+
+def _enrichment_options(option: AddOption) -> None:
+    option("--currency", default=CURRENCY, help="of the price lists")
+    option("--city", default=CITY, help="as the weather feed spells it")
+
+
+def _feed_options(option: AddOption) -> None:
+    option("--rate-feed", nargs=2, required=True, metavar=("BASE", "TEMPLATE"))
+    option("--weather-feed", nargs=2, required=True, metavar=("BASE", "TEMPLATE"))
+    option("--key-variable", help="environment variable that holds the access key")
+    option("--pause", type=float, default=Feed.pause, metavar="SECONDS")
+    _clock_options(option)
+    _day_options(option)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description="A bike-share warehouse")
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
-    store, clock, days, usage, lookup = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    day = date.fromisoformat
-
-    store.add_argument("--warehouse", required=True, help="root folder of the tables")
-    store.add_argument("--period", choices=("month", "day"), default="month")
-    clock.add_argument("--now", type=_instant, default=datetime.now(timezone.utc))
-    days.add_argument("--first-day", type=day, default=FEED_DAYS.first)
-    days.add_argument("--last-day", type=day, default=FEED_DAYS.last)
-    usage.add_argument("--status", default=UsageRules.status)
-    usage.add_argument("--bike-type", default=UsageRules.bike_type)
-    usage.add_argument("--since", type=day, default=UsageRules.since)
-    lookup.add_argument("--currency", default=CURRENCY)
-    lookup.add_argument("--city", default=CITY)
 
     def command(
         name: str,
         handler: Callable[[Arguments], None],
-        shared: Sequence[argparse.ArgumentParser] = (),
+        shared: Sequence[Callable[[AddOption], None]] = (),
         required: Sequence[str] = (),
-    ) -> Callable[..., argparse.Action]:
-        about = handler.__doc__
-        sub = commands.add_parser(name, parents=shared, help=about, description=about)
-        sub.set_defaults(handler=handler)
+    ) -> AddOption:
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
         for flag in required:
-            sub.add_argument(flag, required=True)
-        return sub.add_argument
+            subparser.add_argument(flag, required=True)
+        for add_options in shared:
+            add_options(subparser.add_argument)
+        return subparser.add_argument
+
+    counting = [_warehouse_options, _usage_options]
+    enriching = [*counting, _enrichment_options]
 
-    option = command("refresh", _refresh, [store, clock, days, usage, lookup], RAW_INPUTS)
+    option = command("download", _download, [_feed_options], ["--rate-sheets", "--weather-docs"])
+    option("--place", action="append", required=True, help="to ask the weather feed for")
+
+    option = command("refresh", _refresh, [*enriching, _clock_options, _day_options], RAW_INPUTS)
     option("--run-id", help="that of a stopped run, to resume it")
     option("--retries", type=int, default=RetryPolicy.retries)
     option("--retry-delay", type=_seconds, default=RetryPolicy.delay, metavar="SECONDS")
 
-    option = command("increment", _increment, [store, clock, usage], ["--trips", "--stations"])
+    option = command("increment", _increment, [*counting, _clock_options], TRIP_INPUTS)
     option("--landed-before", type=_instant, help="leave later deliveries to the next run")
 
-    option = command("backfill", _backfill, [store, usage, lookup], [*RAW_INPUTS, "--run-id"])
-    option("--month", type=day, action="append", help="a day of a month to rebuild alone")
+    option = command("backfill", _backfill, enriching, [*RAW_INPUTS, "--run-id"])
+    option("--month", type=date.fromisoformat, action="append", help="a day in it; default all")
 
-    option = command("catch-up", _catch_up, [store, clock, days])
-    for feed in ("--rate-feed", "--weather-feed"):
-        option(feed, nargs=2, required=True, metavar=("BASE", "TEMPLATE"))
-    option("--key-variable", help="environment variable that holds the access key")
-    option("--pause", type=float, default=Feed.pause, metavar="SECONDS")
+    command("catch-up", _catch_up, [_warehouse_options, _feed_options])
 
-    option = command("stream", _stream, [store, usage, lookup], ["--landing"])
+    option = command("stream", _stream, enriching, ["--landing"])
     option("table", choices=[*PLAIN_STREAMS, *USAGE_STREAMS])
-    option("--stations")
+    option("--stations", help="needed by the two usage streams")
     option("--files-per-batch", type=int, default=Landing.files_per_batch)
     option("--every", type=_seconds, metavar="SECONDS")
 
-    option = command("sql", _sql, [store], ["--file", "--name"])
+    option = command("sql", _sql, [_warehouse_options], ["--file", "--name"])
     option("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
     option("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    command("declare", _declare, [store], ["--database"])
-    command("compact", _compact, [store])
+    command("declare", _declare, [_warehouse_options], ["--database"])
+    command("compact", _compact, [_warehouse_options])
 
     option = command("run", _run)
     option("job", choices=jobs.__all__, metavar="job")

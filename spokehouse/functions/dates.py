@@ -55,6 +55,6 @@ def parse_leading_dotted_date(text: Column) -> Column:
     return parse_iso_date(F.array_join(F.reverse(F.split(dotted, r"\.")), "-"))
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """An array of all days from ``first`` to ``last``; null rather than counting backwards."""
-    return F.when(first <= last, F.sequence(first, last))
+def days_between(first: Column, last: Column, step: int = 1) -> Column:
+    """An array of the days from ``first`` to ``last``; null rather than counting backwards."""
+    return F.when(first <= last, F.sequence(first, last, F.make_dt_interval(F.lit(step))))

@@ -16,9 +16,10 @@ def date_spine(spark: SparkSession, days: DayRange) -> DataFrame:
     return offsets.select(F.date_add(F.lit(days.first), F.col("id").cast("int")).alias("date"))
 
 
-def for_each_day(rows: DataFrame, days: DayRange) -> DataFrame:
-    """Repeat every row for each ``date`` of the range."""
-    return rows.withColumn("date", F.explode(days_between(F.lit(days.first), F.lit(days.last))))
+def for_each_day(rows: DataFrame, days: DayRange, step: int = 1) -> DataFrame:
+    """Repeat every row for each ``date`` of the range, or for each ``step``-th one."""
+    dates = days_between(F.lit(days.first), F.lit(days.last), step)
+    return rows.withColumn("date", F.explode(dates))
 
 
 def carry_forward(

@@ -36,10 +36,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores before costly per-row work.
 
-    Only a scan with fewer partitions than there are cores is shuffled, so large inputs never are.
+    A small file may be one row group that a single task reads, however it is split. Only a scan
+    with no more partitions than there are cores is shuffled, so large inputs never are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def partition_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:

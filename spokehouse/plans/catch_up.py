@@ -13,7 +13,7 @@ from spokehouse.schemas import RATES, WEATHER, TableSpec
 from spokehouse.session import concurrently
 from spokehouse.settings import CURRENCY, FEED_DAYS, DayRange
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch
+from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, fetch_id
 from spokehouse.sources.rate_sheets import latest_rates
 from spokehouse.sources.weather import latest_weather
 
@@ -72,7 +72,7 @@ def fetch_missing_days(
     )
 
     answers = landed.read().withColumns(
-        {"fetch_id": F.xxhash64("request"), "request_date": F.col("first_day")}
+        {"fetch_id": fetch_id(now), "request_date": F.col("first_day")}
     )
     sheets, docs = (answers.where(F.col("feed") == spec.name) for spec in (RATES, WEATHER))
     loads = [

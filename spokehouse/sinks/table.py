@@ -108,14 +108,12 @@ class ParquetTable:
         return self._write(rows, swap, label)
 
     def replace_own_periods(self, rows: DataFrame) -> int:
-        """Replace just the periods that ``rows`` fall in, creating the table if it is absent."""
+        """Replace just the periods that ``rows`` fall in."""
 
         def swap(written: str) -> Swap:
             fresh = self._layer.names(written)
             return Swap([folder for folder in self._period_folders() if folder in fresh], fresh)
 
-        self._finish_pending()
-        self._layer.create(self.spec.name)
         return self._write(rows, swap, label=None)
 
     def rewrite(
@@ -196,4 +194,5 @@ class ParquetTable:
         for source, target in change["moves"]:
             if not self._layer.exists(target):
                 self._layer.move(source, target)
+        self._layer.create(self.spec.name)
         self._layer.move(self._pending, f"{self._changes}/{change['label']}")

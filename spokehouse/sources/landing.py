@@ -1,4 +1,6 @@
-"""Landing what the feeds answer in tables, so that later reads never ask the feeds again."""
+"""Landing what the feeds answer in folders and tables, so that later reads never ask again."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +10,19 @@ from spokehouse.operators.calendar import date_spine, for_each_day
 from spokehouse.operators.dedup import keep_last
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.schemas import NUMERIC, RATE_SHEETS, WEATHER_DOCS, TableSpec
-from spokehouse.session import new_work_folder
+from spokehouse.session import checkpoint, new_work_folder
 from spokehouse.settings import FEED_DAYS, DayRange
 from spokehouse.sinks.files import write_files
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch
+from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, fetch_id
+from spokehouse.sources.rate_sheets import write_rate_sheets
 from spokehouse.sources.snapshot import read_input
 from spokehouse.sources.weather import (
     RECORD_ORDER,
     parse_observations,
     read_weather_docs,
     restore_weather_docs,
+    write_weather_docs,
 )
 
 RATE_REQUEST = "daily_rates.txt?date={date:dd.MM.yyyy}"
@@ -39,6 +43,42 @@ PLACE_OBSERVATIONS = TableSpec(
 )
 
 
+def download_rate_sheets(
+    spark: SparkSession, feed: Feed, folder: str, now: datetime, days: DayRange = FEED_DAYS
+) -> DataFrame:
+    """Fetch each ``{date}`` of the range into a landing folder; return one row per request."""
+    answers = _numbered_answers(date_spine(spark, days), feed, now)
+    write_rate_sheets(answers.withColumnRenamed("date", "request_date"), folder)
+    return answers.drop("body")
+
+
+def download_weather_docs(
+    places: DataFrame,
+    feed: Feed,
+    folder: str,
+    now: datetime,
+    days: DayRange = FEED_DAYS,
+    days_per_request: int = 366,
+) -> DataFrame:
+    """Fetch the range for every ``place`` into a landing folder; return one row per request.
+
+    The feed is asked per ``{place}``, ``{first_day}`` and ``{last_day}``, a long range in slices.
+    """
+    slices = (
+        for_each_day(places.select("place").distinct(), days, step=days_per_request)
+        .withColumnRenamed("date", "first_day")
+        .withColumn("last_day", F.date_add("first_day", days_per_request - 1))
+        .withColumn("last_day", F.least("last_day", F.lit(days.last)))
+    )
+    answers = _numbered_answers(slices, feed, now)
+    write_weather_docs(answers, folder)
+    return answers.drop("body")
+
+
+def _numbered_answers(wanted: DataFrame, feed: Feed, now: datetime) -> DataFrame:
+    return checkpoint(fetch(wanted, feed).withColumn("fetch_id", fetch_id(now)))
+
+
 def land_daily_feed(warehouse: Warehouse, feed: Feed, days: DayRange = FEED_DAYS) -> DataFrame:
     """Request every calendar day of the range once, and return the answers from their table."""
     landed = warehouse.table(DAILY_ANSWERS)

@@ -12,7 +12,8 @@ from spokehouse.plans.catch_up import fetch_missing_days
 from spokehouse.schemas import RATES, WEATHER
 from spokehouse.settings import DayRange
 from spokehouse.sources.feeds import Answer, Feed, fetch
-from spokehouse.sources.landing import RATE_REQUEST, land_daily_feed
+from spokehouse.sources.landing import RATE_REQUEST, download_weather_docs, land_daily_feed
+from spokehouse.sources.weather import read_weather_docs
 from tests.support import assert_rows, frame, physical_plan, tuples, utc
 
 # Made up for the tests.
@@ -96,6 +97,16 @@ def test_a_backward_range_asks_for_nothing(warehouse, tmp_path):
     assert land_daily_feed(warehouse, feed, DayRange(day(6), day(5))).isEmpty()
 
 
+def test_a_long_range_is_downloaded_in_slices(spark, tmp_path):
+    (tmp_path / "Brno_05_05").write_text("the last slice")
+    feed, folder = Feed(str(tmp_path), "{place}_{first_day:dd}_{last_day:dd}"), f"{tmp_path}/in"
+    places, days = frame(spark, "place string", [("Brno",)]), DayRange(day(1), day(5))
+    sent = download_weather_docs(places, feed, folder, NOW, days, days_per_request=2)
+    assert_rows(sent.select("request"), [("Brno_01_02",), ("Brno_03_04",), ("Brno_05_05",)])
+    landed = read_weather_docs(spark, folder).select("place", "body")
+    assert_rows(landed, [("Brno", "\n"), ("Brno", "\n"), ("Brno", "the last slice")])
+
+
 def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
     rates = [(day(1), "EUR", 24), (day(2), "EUR", None), (day(3), "QAA", 1)]
     weather = [(day(1), "Brno", 5), (day(2), "Brno", None)]
