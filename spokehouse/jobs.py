@@ -17,7 +17,7 @@ from spokehouse.plans.exports import sort_enriched, sort_usage
 from spokehouse.plans.gap_filling import fill_rate_calendar, fill_weather_gaps
 from spokehouse.plans.incremental import incremental_usage
 from spokehouse.plans.loads import load_bikes, load_rates, load_usage, load_weather
-from spokehouse.plans.maintenance import compact_usage, create_model_tables
+from spokehouse.plans.maintenance import compact_usage, create_model_tables, purge_obsolete_usage
 from spokehouse.plans.price_history import (
     bike_change_feed,
     bike_price_history,
@@ -120,6 +120,7 @@ __all__ = [
     "preview_head",
     "price_conflicts",
     "publish_enriched",
+    "purge_obsolete_usage",
     "repair_delimited_rows",
     "resume_refresh",
     "scan_daily_feed",

@@ -9,64 +9,84 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.rows import union_by_name
 from spokehouse.session import checkpoint
 
-_SLICE_KEY = ["_group", "_slice"]
+ROWS_PER_TASK = 100_000
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the slices. Range bounds come from a sample, so a checkpoint pins them down."""
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    # A struct lets null group values match in a plain equi-join.
-    return checkpoint(ranged.withColumn("_group", F.struct(*group) if group else F.lit(0)))
+    ranged = rows.repartitionByRange(*group, *order)
+    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of ``value``. ``order`` must have no ties."""
+    """Add ``running_total`` and ``group_total`` of ``value``. ``order`` must have no ties.
+
+    A group's part of a slice is opened by an extra row that holds the total of its earlier slices.
+    """
     sliced = _sliced(rows, group, order)
-    slices = Window.partitionBy("_group")
-    earlier_slices = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(_SLICE_KEY)
-        .agg(F.sum(value).alias("_subtotal"))
-        .select(
-            *_SLICE_KEY,
-            F.zeroifnull(F.sum("_subtotal").over(earlier_slices)).alias("_carried"),
-            F.sum("_subtotal").over(slices).alias("group_total"),
-        )
+    slices, subtotals = Window.partitionBy(*group), F.sum("_subtotal")
+    openers = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.zeroifnull(F.sum(value)).alias("_subtotal"))
+        .withColumn(value, subtotals.over(slices.orderBy("_slice")) - F.col("_subtotal"))
+        .withColumn("_total", subtotals.over(slices))
     )
-    so_far = Window.partitionBy(_SLICE_KEY).orderBy(*order)
+    within = Window.partitionBy(*group, "_slice").orderBy(F.asc_nulls_last("_total"), *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("_within", F.sum(value).over(so_far))
-        .join(carried, _SLICE_KEY)
-        .withColumn("running_total", F.col("_carried") + F.col("_within"))
+        union_by_name(sliced, openers)
+        .withColumn("running_total", F.sum(value).over(so_far))
+        .withColumn("group_total", F.first("_total").over(so_far))
+        .where(F.col("_total").isNull())
         .select(*rows.columns, "running_total", "group_total")
     )
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], payload: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    payload: Column,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add ``previous``: the ``payload`` struct of the group's row before, or null for its first.
+    """Add ``previous``: the ``payload`` of the group's row before, or null for its first.
 
-    ``order`` must be unique in a group. Only the last row of a slice can precede a row of another
-    slice, so one row per slice is carried over.
+    ``order`` must have no ties. Such rows cannot be aggregated first, and slicing costs a shuffle,
+    so only groups of more than ``rows_per_task`` are sliced.
     """
-    sliced = _sliced(rows, group, order).withColumn("_payload", payload)
-    ends = sliced.groupBy("_slice").agg(F.max(F.struct("_group", *order, "_payload")).alias("_end"))
-    carried = ends.select(
-        F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"),
-        F.col("_end._group").alias("_group"),
-        F.col("_end._payload").alias("_carried"),
-    )
-    within = Window.partitionBy(_SLICE_KEY).orderBy(*order)
+    rows, key = checkpoint(rows), F.struct(*group)
+    sizes = rows.groupBy(*group).count()
+    hot = broadcast_if_small(sizes.where(F.col("count") > rows_per_task).select(key.alias("_hot")))
+    pieces = rows.withColumns({"_slice": F.lit(0), "_lent": F.lit(False)})
+    if not hot.isEmpty():
+        is_hot = key == F.col("_hot")
+        slices = _overlapping_slices(rows.join(hot, is_hot, "left_semi"), group, order)
+        pieces = pieces.join(hot, is_hot, "left_anti").unionByName(slices)
+    within = Window.partitionBy(*group, "_slice").orderBy(*order)
     return (
-        sliced.withColumn("_within", F.lag("_payload").over(within))
-        .join(carried, _SLICE_KEY, "left")
-        .select(*rows.columns, F.coalesce("_within", "_carried").alias("previous"))
+        pieces.withColumn("previous", F.lag(payload).over(within))
+        .where(~F.col("_lent"))
+        .select(*rows.columns, "previous")
+    )
+
+
+def _overlapping_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Slices that each begin with the last row of the slice before, marked as ``_lent``."""
+    sliced = _sliced(rows, group, order)
+    others = [name for name in rows.columns if name not in (*group, *order)]
+    next_slice = F.lead("_slice").over(Window.orderBy("_slice"))
+    lent = (
+        sliced.groupBy("_slice")
+        .agg(F.max(F.struct(*group, *order, *others)).alias("last"))
+        .select("last.*", next_slice.alias("_slice"), F.lit(True).alias("_lent"))
     )
+    return sliced.withColumn("_lent", F.lit(False)).unionByName(lent)
 
 
 def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Rebuilding the whole enriched history from raw inputs, in steps that survive a stop."""
 
+from calendar import monthrange
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators.dedup import split_shared_keys
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RetryPolicy, RunLog
+from spokehouse.plans.trips import trips_starting_on
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
 from spokehouse.schemas import (
     BIKES,
@@ -32,7 +34,7 @@ from spokehouse.sources.snapshot import read_input
 from spokehouse.sources.weather import latest_weather
 
 HISTORY = ENRICHED.named("enriched_history")
-REJECTED_HISTORY_USAGE = DAILY_USAGE.named("history_usage")
+REJECTED_HISTORY = DAILY_USAGE.named("enriched_history_rejects")
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +56,11 @@ def enriched_history(warehouse: Warehouse) -> ParquetTable:
     return replace(warehouse, period="month").table(HISTORY)
 
 
+def rejected_history(warehouse: Warehouse) -> ParquetTable:
+    """The usage rows that the history leaves out for sharing a key, month by month."""
+    return replace(warehouse, period="month").table(REJECTED_HISTORY)
+
+
 def backfill(
     warehouse: Warehouse,
     raw: RawInputs,
@@ -74,43 +81,46 @@ def backfill(
     """
     run = RunLog(warehouse, run_id, retry)
     work = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{run_id}")
-    usage, rejected = work.table(DAILY_USAGE), warehouse.rejected(REJECTED_HISTORY_USAGE)
-    lookups = [work.staging(spec) for spec in (BIKES, RATES, WEATHER)]
-    extracts = [
-        latest_prices(raw.price_lines),
-        latest_rates(raw.rate_sheets).where(F.col("currency_code") == currency),
-        _weather_of_city(raw.weather_docs, city),
-        sum_daily_usage(raw.trips, raw.stations, rules),
-    ]
-
-    def stage(step: tuple[ParquetTable, DataFrame]) -> int:
-        table, rows = step
-        return run.once(f"stage_{table.spec.name}", lambda: table.replace(rows))
-
-    concurrently(warehouse.spark, stage, zip([*lookups, usage], extracts))
-
-    def reject_shared_keys() -> int:
-        _, ambiguous = split_shared_keys(usage.read(), USAGE.key)
-        return rejected.replace(ambiguous)
-
-    run.once("reject_usage", reject_shared_keys)
-
-    history = enriched_history(warehouse)
-    dimensions = Dimensions(*(table.read() for table in lookups), currency, city)
-    if months is None:
-        wanted = {*usage.periods(), *history.periods()}
-    else:
+    usage = work.table(DAILY_USAGE)
+    bikes, rates, weather = (work.staging(spec) for spec in (BIKES, RATES, WEATHER))
+    trips = trips_starting_on(raw.trips, _days_of(months)) if months else raw.trips
+    extracts = {
+        bikes: latest_prices(raw.price_lines),
+        rates: latest_rates(raw.rate_sheets).where(F.col("currency_code") == currency),
+        weather: _weather_of_city(raw.weather_docs, city),
+        usage: sum_daily_usage(trips, raw.stations, rules),
+    }
+
+    def stage(table: ParquetTable) -> int:
+        return run.once(f"stage_{table.spec.name}", lambda: table.replace(extracts[table]))
+
+    concurrently(warehouse.spark, stage, extracts)
+    dimensions = Dimensions(bikes.read(), rates.read(), weather.read(), currency, city)
+    history, rejected = enriched_history(warehouse), rejected_history(warehouse)
+    if months:
         wanted = {month.replace(day=1).isoformat() for month in months}
+    else:
+        wanted = {*usage.periods(), *history.periods(), *rejected.periods()}
+
     unfinished = [month for month in sorted(wanted) if not run.finished(f"month_{month}")]
     for start in range(0, len(unfinished), months_per_step):
         step = unfinished[start : start + months_per_step]
-        accepted = usage.read(step).join(rejected.read(), list(USAGE.key), "left_anti")
+        accepted, ambiguous = split_shared_keys(usage.read(step), USAGE.key)
+        rejected.replace(ambiguous, step)
         history.replace(enrich(accepted, dimensions), step)
         for month in step:
             run.record(f"month_{month}")
     return unfinished
 
 
+def _days_of(months: Collection[date]) -> list[date]:
+    return [
+        month.replace(day=number)
+        for month in months
+        for number in range(1, monthrange(month.year, month.month)[1] + 1)
+    ]
+
+
 def _weather_of_city(docs: DataFrame, city: str) -> DataFrame:
     """Parses only documents that mention the city. Quotes are left out, since CSV doubles them."""
     mentions = F.col("body").contains(max(city.split('"'), key=len))

@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import midnight, utc_day
+from spokehouse.plans.trips import trips_starting_on
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
 from spokehouse.schemas import STATIONS, TRIPS, TableSpec
 from spokehouse.settings import FIRST_RUN, SECOND_RUN, UsageRules
@@ -66,13 +67,6 @@ def update_usage(
     return days
 
 
-def trips_starting_on(trips: DataFrame, days: list[date]) -> DataFrame:
-    """The trips of some days. The bounds on the raw timestamp let the scan skip all other files."""
-    start = F.col("start_time")
-    within = (start >= midnight(min(days))) & (start < midnight(max(days)) + timedelta(days=1))
-    return trips.where(within & utc_day(start).isin(days))
-
-
 def incremental_usage(
     spark: SparkSession, data_dir: str, cut_off: date = date(2023, 2, 1)
 ) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Setting the tables up, and compacting them."""
+"""Setting the tables up, and clearing out what merges leave behind."""
 
+import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import union_by_name
+from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.rows import all_present, union_by_name
 from spokehouse.plans.loads import working_copy
+from spokehouse.plans.usage import daily_usage
 from spokehouse.schemas import AUDIT_COLUMNS, LOADED_TABLES, MODEL_TABLES, USAGE, TableSpec, quoted
 from spokehouse.session import checkpoint, concurrently
+from spokehouse.settings import UsageRules
 from spokehouse.sinks.catalog import catalog_name, declare_table, insert_with_defaults
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_stored
 
+log = logging.getLogger(__name__)
+
+PURGED_USAGE = USAGE.named("usage_purged")
+
 
 def declare_model(warehouse: Warehouse, database: str) -> None:
     """Make the six tables known to the catalog, creating only what is absent."""
@@ -82,3 +91,27 @@ def compact_usage_table(warehouse: Warehouse) -> DataFrame:
 def compact_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that pile up in usage because a null key is inserted by every merge."""
     return compact_usage_table(working_copy(spark, data_dir, [USAGE]))
+
+
+def purge_usage(warehouse: Warehouse, fresh: DataFrame, since: date, label: str) -> DataFrame:
+    """Move the rows from ``since`` on whose whole key ``fresh`` lacks to the purged table.
+
+    Rows with a null in their key cannot be compared, and stay. The purged rows are saved first,
+    and once per ``label``, so a purge that stopped can be repeated under the same label.
+    """
+    table, key = warehouse.table(USAGE), list(USAGE.key)
+    current = broadcast_if_small(fresh.select(*key, F.lit(True).alias("is_current")).distinct())
+    is_obsolete = all_present(*key) & (F.col("date") >= since) & F.col("is_current").isNull()
+    marked = table.read().join(current, key, "left")
+    n_purged = warehouse.table(PURGED_USAGE).append(marked.where(is_obsolete), label)
+    table.replace(marked.where(~is_obsolete), label=label)
+    log.info("Purged %d obsolete usage rows", n_purged)
+    return table.read()
+
+
+def purge_obsolete_usage(
+    spark: SparkSession, data_dir: str, rules: UsageRules = UsageRules()
+) -> DataFrame:
+    """Set aside the stored usage that no trip supports any more, which a merge never removes."""
+    warehouse = working_copy(spark, data_dir, [USAGE])
+    return purge_usage(warehouse, daily_usage(spark, data_dir, rules), rules.since, "purge")

@@ -61,15 +61,15 @@ def build_validated_bikes(
     warehouse: Warehouse, lines: DataFrame, bounds: PriceBounds = PriceBounds()
 ) -> DataFrame:
     """Write each bike's last sound line, and quarantine every other kind with its reason."""
-    judged = label_price_lines(lines, bounds).withColumn("reason", _reason_to_reject())
+    labelled = label_price_lines(lines, bounds).withColumn("reason", _reason_to_reject())
     quarantine, bikes = warehouse.rejected(QUARANTINED_LINES), warehouse.table(VALIDATED_BIKES)
-    n_rejected = quarantine.replace(judged.where(F.col("reason").isNotNull()))
+    n_rejected = quarantine.replace(labelled.where(F.col("reason").isNotNull()))
     log.info("Quarantined %d price lines; see %s", n_rejected, quarantine.path)
 
     line = F.struct(*LIST_ORDER, "manufacturer", "price_eur")
     sound_line = F.when(F.col("reason").isNull(), line)
     bikes.replace(
-        judged.groupBy("bike_id")
+        labelled.groupBy("bike_id")
         .agg(F.max(sound_line).alias("last"), F.count("reason").alias("n_rejected"))
         .where(F.col("last").isNotNull())
         .select("bike_id", "last.*", "n_rejected")

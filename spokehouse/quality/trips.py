@@ -54,13 +54,13 @@ def screen_trips(
     """
     TRIPS.check(trips)
     STATIONS.check(stations)
-    judged = with_broken_rules(trips, stations)
+    checked = with_broken_rules(trips, stations)
     quarantine = warehouse.rejected(QUARANTINED_TRIPS)
-    n_failed = quarantine.replace(judged.where(F.size("rules") > 0))
+    n_failed = quarantine.replace(checked.where(F.size("rules") > 0))
     findings = quarantine.read().select("trip_id", "landed_at", F.explode("rules").alias("rule"))
     if strict and (example := findings.where(F.col("rule") == "bad_end_id").first()):
         raise BadEndStation(f"Trip {example.trip_id} has a bad end id; see {quarantine.path}")
-    n_clean = warehouse.staging(CLEAN_TRIPS).replace(judged.where(F.size("rules") == 0))
+    n_clean = warehouse.staging(CLEAN_TRIPS).replace(checked.where(F.size("rules") == 0))
     log.info("%d trips are clean and %d are quarantined", n_clean, n_failed)
     return findings
 

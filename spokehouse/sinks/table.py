@@ -68,12 +68,6 @@ class ParquetTable:
             return None
         return sorted(rows.agg(F.collect_set(self.period_name())).first()[0])
 
-    def checkpoint_with_periods(self, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
-        """Compute ``rows`` once, learning their periods in the same pass."""
-        if not self.period:
-            return checkpoint(rows), None
-        return checkpoint_and_measure(rows, F.collect_set(self.period_name()))
-
     def periods(self) -> list[str]:
         """The periods that hold rows."""
         return [_period_in(folder) for folder in self._period_folders()]
@@ -132,7 +126,11 @@ class ParquetTable:
         label: str | None = None,
     ) -> list[str] | None:
         """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``, and return them."""
-        rows, periods = self.checkpoint_with_periods(self.spec.conform(rows))
+        rows = self.spec.conform(rows)
+        if self.period:
+            rows, periods = checkpoint_and_measure(rows, F.collect_set(self.period_name()))
+        else:
+            rows, periods = checkpoint(rows), None
         self.rewrite(periods, lambda stored: combine(stored, rows), label)
         return periods
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, hour_start
-from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
@@ -14,6 +13,7 @@ from spokehouse.streaming.job import Landing, StreamJob, parquet_source, replay_
 
 LATE_AFTER_HOURS = 24
 SESSION_GAP_MINUTES = 30
+MAX_BROADCAST_IDS = 1_000_000
 
 TRIP_LOG = TRIPS.named("trip_log").minus("landed_at")
 LATE_TRIPS = TRIPS.named("late_trips")
@@ -47,24 +47,23 @@ def replay_trips(spark: SparkSession, data_dir: str) -> Landing:
     return replay_input(spark, data_dir, TRIPS, "landed_at")
 
 
-def rows_of_trips(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that have a ``trip_id`` of the batch.
+def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least those stored rows that have a ``trip_id`` of the batch, found without a shuffle.
 
-    The range of the ids lets the scan skip old files, and the rest is filtered without a shuffle
-    unless the batch is very large.
+    The range of the ids lets the scan skip old files. If the batch is small enough to broadcast
+    its ids, they remove all other rows as well.
     """
-    if not stored.inputFiles():
-        return stored
-    lowest, highest = batch.agg(F.min("trip_id"), F.max("trip_id")).first()
+    lowest, highest, n_rows = batch.agg(F.min("trip_id"), F.max("trip_id"), F.count("*")).first()
     nearby = stored.where(F.col("trip_id").between(lowest, highest))
-    trip_ids = broadcast_if_small(batch.select("trip_id").distinct())
-    return nearby.join(trip_ids, "trip_id", "left_semi")
+    if n_rows > MAX_BROADCAST_IDS:
+        return nearby
+    return nearby.join(F.broadcast(batch.select("trip_id")), "trip_id", "left_semi")
 
 
 def append_new_versions(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Append the versions that the log lacks. A copy has its original's start time and period."""
     log = warehouse.table(TRIP_LOG)
-    logged = rows_of_trips(log.read(log.periods_of(batch)), batch)
+    logged = narrow_to_batch(log.read(log.periods_of(batch)), batch)
     versions = (
         union_by_name(batch, logged.withColumn("is_logged", F.lit(True)))
         .groupBy(*TRIP_LOG.columns)

@@ -13,7 +13,7 @@ from spokehouse.settings import UsageRules
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.job import StreamJob, parquet_source
-from spokehouse.streaming.trips import replay_trips, rows_of_trips
+from spokehouse.streaming.trips import narrow_to_batch, replay_trips
 
 LIVE_USAGE = DAILY_USAGE.named("live_usage")
 LIVE_ENRICHED = ENRICHED.named("live_enriched")
@@ -75,7 +75,7 @@ def enriched_usage_job(
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         versions, totals = warehouse.table(WINNING_VERSIONS), warehouse.table(USAGE_TOTALS)
-        changes = checkpoint(version_changes(rows_of_trips(versions.read(), batch), batch))
+        changes = checkpoint(version_changes(narrow_to_batch(versions.read(), batch), batch))
         sign, minutes = F.col("sign"), F.col("minutes")
         differences = counted_trips(changes, stations, rules).groupBy(*USAGE_GROUP).agg(
             F.sum(sign * minutes).alias("minutes_in_use"),

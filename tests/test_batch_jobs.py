@@ -8,17 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.expected import expected_sql
-from spokehouse.plans.backfill import REJECTED_HISTORY_USAGE, RawInputs, backfill, enriched_history
+from spokehouse.expected import expand, expected_sql
+from spokehouse.plans.backfill import RawInputs, backfill, enriched_history, rejected_history
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.exports import export_months, export_sorted
 from spokehouse.plans.incremental import update_usage, usage_by_day
+from spokehouse.plans.maintenance import PURGED_USAGE, purge_usage
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RunLog
 from spokehouse.plans.statements import rebuild_from_sql
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
 from spokehouse.quality.prices import QUARANTINED_LINES, build_validated_bikes
 from spokehouse.quality.trips import CLEAN_TRIPS, QUARANTINED_TRIPS, BadEndStation, screen_trips
-from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, WEATHER, SchemaMismatch
+from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, USAGE, WEATHER, SchemaMismatch
 from spokehouse.settings import PriceBounds, UsageRules
 from spokehouse.sinks.table import ParquetTable
 from tests.support import (
@@ -123,7 +124,8 @@ def test_a_backfill_resumes_and_can_replace_one_month(spark, warehouse, odd_dir,
     assert data_files(f"{history.path}/month=2022-12-01") == december
     expected = duckdb_over(odd_dir).sql(expected_sql("backfill_enriched")).to_arrow_table()
     assert_same_table(history.read().toArrow(), expected)
-    assert not warehouse.rejected(REJECTED_HISTORY_USAGE).read().isEmpty()
+    shared = duckdb_over(odd_dir).sql(expand("FROM ${daily_usage} QUALIFY NOT ${is_accepted}"))
+    assert_same_table(rejected_history(warehouse).read().toArrow(), shared.to_arrow_table())
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -155,6 +157,20 @@ def test_a_monthly_export_is_ordered_and_replaces_only_its_months(spark, tmp_pat
     assert_rows(again.where(F.month("month") == 2).select("position"), [(1,), (1,), (3,)])
 
 
+def test_a_purge_keeps_what_it_removes_even_if_it_is_repeated(spark, warehouse, monkeypatch):
+    current, obsolete = (day(5), 1, "Main", "7", 10), (day(5), 1, "Main", "8", 10)
+    kept = [current, (day(1), 1, "Main", "8", 10), (day(5), 1, "Main", None, 10)]
+    warehouse.table(USAGE).replace(frame(spark, USAGE, [*kept, obsolete]))
+    fresh = frame(spark, DAILY_USAGE, [current, current])
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "replace", lambda *args, **options: 0)
+        purge_usage(warehouse, fresh, since=day(2), label="purge")
+
+    remaining = purge_usage(warehouse, fresh, since=day(2), label="purge")
+    assert_rows(DAILY_USAGE.conform(remaining), kept)
+    assert_rows(DAILY_USAGE.conform(warehouse.table(PURGED_USAGE).read()), [obsolete])
+
+
 def test_sql_parameters_are_values_and_the_result_is_rebuilt(warehouse, stations, tmp_path):
     statement, tables = tmp_path / "report.sql", {"stations": str(tmp_path / "stations")}
     stations.write.parquet(tables["stations"])

@@ -104,13 +104,14 @@ def test_running_total_without_groups(spark):
     assert_rows(totals, [(n, n * (n + 1) // 2, 19_900) for n in range(200)])
 
 
-def test_previous_row_carries_across_slices(grouped, groups):
+@pytest.mark.parametrize("rows_per_task", [0, 80, 1000])
+def test_previous_row_carries_across_slices(grouped, groups, rows_per_task):
     expected = [
         (name, place, values[place - 1] if place else None)
         for name, values in groups.items()
         for place in range(len(values))
     ]
-    paired = with_previous(grouped, ["name"], ["place"], F.struct("value"))
+    paired = with_previous(grouped, ["name"], ["place"], F.struct("value"), rows_per_task)
     assert_rows(paired.select("name", "place", "previous.value"), expected)
 
 

@@ -10,7 +10,7 @@ from spokehouse import jobs
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import enrich_snapshot
-from spokehouse.plans.incremental import trips_starting_on
+from spokehouse.plans.trips import trips_starting_on
 from spokehouse.schemas import TRIPS
 from spokehouse.session import checkpoint
 from spokehouse.settings import DayRange

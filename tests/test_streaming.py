@@ -125,14 +125,16 @@ def fold(spark, warehouse):
     return apply
 
 
-def test_the_trip_log_is_only_appended_to(warehouse, fold):
-    fold(TRIP_LOG_JOB, "a", trip(1), trip(2, None))
+@pytest.mark.parametrize("max_ids", [0, 100], ids=["large batch", "small batch"])
+def test_the_trip_log_is_only_appended_to(warehouse, fold, monkeypatch, max_ids):
+    monkeypatch.setattr("spokehouse.streaming.trips.MAX_BROADCAST_IDS", max_ids)
+    fold(TRIP_LOG_JOB, "a", trip(1), trip(2), trip(3, None))
     path, late = warehouse.table(TRIP_LOG_JOB.table).path, {"landed_at": utc("2030-01-01")}
     before = data_files(path)
-    resent = [trip(1, **late), trip(2, None, **late), trip(1, duration_minutes=5)]
+    resent = [trip(1, **late), trip(3, None, **late), trip(1, duration_minutes=5)]
     log = fold(TRIP_LOG_JOB, "b", *resent)
     assert set(before) < set(data_files(path))
-    assert_rows(log.select("trip_id", "duration_minutes"), [(1, 10), (2, 10), (1, 5)])
+    assert_rows(log.select("trip_id", "duration_minutes"), [(1, 10), (2, 10), (3, 10), (1, 5)])
 
 
 def test_late_departures_go_to_the_side_table(warehouse, fold):
