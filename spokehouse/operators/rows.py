@@ -33,6 +33,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks a file scan can keep busy: its splits, or else the cluster's cores."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread_scan(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out to all cores before costly per-row work.
 
@@ -40,7 +45,7 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     with no more partitions than there are cores is shuffled, so large inputs never are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if task_count(scan) == cores else scan
 
 
 def partition_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numbers import parse_decimal
 from spokehouse.functions.text import field, split_fields
 from spokehouse.operators.dedup import keep_last
-from spokehouse.operators.rows import computed_once
+from spokehouse.operators.rows import computed_once, task_count
 from spokehouse.schemas import PRICE, PRICE_LINES
 from spokehouse.session import new_work_folder
 from spokehouse.sinks.files import write_files
@@ -16,6 +16,7 @@ from spokehouse.sources.snapshot import read_input
 SEPARATORS = ",;|"
 LINE_END = "\r\n"
 LIST_ORDER = ("file_name", "line_no")
+MIN_LINES_PER_PART = 20_000
 
 
 def split_price_lines(
@@ -48,7 +49,7 @@ def latest_prices(lines: DataFrame) -> DataFrame:
     return keep_last(parsed, ["bike_id"], LIST_ORDER)
 
 
-def write_price_lists(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def write_price_lists(lines: DataFrame, folder: str, lines_per_part: int) -> None:
     """Write numbered lines as CRLF files, in parts so that many tasks share a long list.
 
     A missing line number becomes an empty line, which keeps the other lines in their places.
@@ -64,8 +65,8 @@ def write_price_lists(lines: DataFrame, folder: str, lines_per_part: int = 1_000
 
 def restore_price_lists(spark: SparkSession, data_dir: str) -> str:
     """Put a snapshot's price lists into a new landing folder, as they were delivered."""
-    folder = new_work_folder(spark, "price-lists")
-    write_price_lists(read_input(spark, data_dir, PRICE_LINES), folder)
+    lines, folder = read_input(spark, data_dir, PRICE_LINES), new_work_folder(spark, "price-lists")
+    write_price_lists(lines, folder, max(lines.count() // task_count(lines), MIN_LINES_PER_PART))
     return folder
 
 

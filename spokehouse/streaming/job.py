@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from spokehouse.operators.rows import task_count
 from spokehouse.schemas import TableSpec
 from spokehouse.session import new_work_folder
 from spokehouse.sinks.warehouse import Warehouse
@@ -84,7 +85,6 @@ def parquet_source(spec: TableSpec) -> Source:
 def replay_input(spark: SparkSession, data_dir: str, spec: TableSpec, arrival: str) -> Landing:
     """Land a snapshot's input again, cut into a few deliveries by its ``arrival`` column."""
     rows, folder = read_input(spark, data_dir, spec), new_work_folder(spark, f"landing-{spec.name}")
-    n_tasks = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    n_files = math.ceil(n_tasks / REPLAY_BATCHES) * REPLAY_BATCHES
+    n_files = math.ceil(task_count(rows) / REPLAY_BATCHES) * REPLAY_BATCHES
     rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
     return Landing.in_batches(spark, folder)

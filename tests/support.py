@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokehouse import schemas
+from spokehouse.expected import expected_sql
 from spokehouse.schemas import TableSpec
 from spokehouse.sources.snapshot import input_path, stored_name
 
@@ -89,6 +90,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_table(data_dir: str, name: str) -> pa.Table:
+    """What the library's DuckDB statement of this name returns for a snapshot."""
+    return duckdb_over(data_dir).sql(expected_sql(name)).to_arrow_table()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

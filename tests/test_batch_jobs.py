@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.expected import expand, expected_sql
 from spokehouse.plans.backfill import RawInputs, backfill, enriched_history, rejected_history
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.exports import export_months, export_sorted
@@ -26,7 +25,7 @@ from tests.support import (
     assert_rows,
     assert_same_table,
     data_files,
-    duckdb_over,
+    expected_table,
     frame,
     records,
     trip,
@@ -122,10 +121,10 @@ def test_a_backfill_resumes_and_can_replace_one_month(spark, warehouse, odd_dir,
     assert backfill(warehouse, raw, "run", retry=RETRY_AT_ONCE) == ["2023-01-01", "2023-02-01"]
     assert backfill(warehouse, raw, "again", months=[day(9)], retry=RETRY_AT_ONCE) == ["2023-01-01"]
     assert data_files(f"{history.path}/month=2022-12-01") == december
-    expected = duckdb_over(odd_dir).sql(expected_sql("backfill_enriched")).to_arrow_table()
+    expected = expected_table(odd_dir, "backfill_enriched")
     assert_same_table(history.read().toArrow(), expected)
-    shared = duckdb_over(odd_dir).sql(expand("FROM ${daily_usage} QUALIFY NOT ${is_accepted}"))
-    assert_same_table(rejected_history(warehouse).read().toArrow(), shared.to_arrow_table())
+    shared = expected_table(odd_dir, "rejected_usage")
+    assert_same_table(rejected_history(warehouse).read().toArrow(), shared)
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spokehouse import jobs
-from spokehouse.expected import expected_sql, statement_names
-from tests.support import assert_same_table, duckdb_over, sample_dir
+from spokehouse.expected import statement_names
+from tests.support import assert_same_table, expected_table, sample_dir
 
 STATED_JOBS = sorted(set(jobs.__all__) & set(statement_names()))
 JOBS_AT_ONCE = 5
@@ -14,7 +14,7 @@ JOBS_AT_ONCE = 5
 
 @pytest.fixture(scope="module")
 def snapshots(odd_dir, empty_dir):
-    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+    return {"sample": sample_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -33,5 +33,5 @@ def results(request, spark, snapshots):
 @pytest.mark.parametrize("snapshot", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_matches_its_statement(request, results, snapshots, job, snapshot):
-    expected = duckdb_over(snapshots[snapshot]).sql(expected_sql(job)).to_arrow_table()
+    expected = expected_table(snapshots[snapshot], job)
     assert_same_table(results.pop(request.node.name).result(), expected)

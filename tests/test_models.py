@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.expected import expand
 from spokehouse.functions.dates import midnight
 from spokehouse.models.demand import HORIZON, forecast_demand, forecast_station_demand
 from spokehouse.models.rides import (
@@ -21,21 +20,13 @@ from spokehouse.models.station_types import cluster_station_profiles, cluster_st
 from spokehouse.plans.trips import dedup_trips
 from spokehouse.schemas import TRIPS, WEATHER
 from spokehouse.sources.snapshot import read_stored
-from tests.support import assert_same_table, duckdb_over, frame, sample_dir, trip, tuples
+from tests.support import assert_same_table, expected_table, frame, sample_dir, trip, tuples
 
 SCALES = ["sf0.001", "sf0.01"]
 
 
-def query(data_dir: str, statement: str) -> pd.DataFrame:
-    return duckdb_over(data_dir).sql(expand(statement)).to_arrow_table().to_pandas()
-
-
 def check_forecast(spark, data_dir: str) -> float:
-    demand = query(
-        data_dir,
-        """SELECT start_station_id, start_time::DATE, count(*) FROM trips
-        WHERE start_station_id IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL""",
-    )
+    demand = expected_table(data_dir, "station_demand").to_pandas()
     counts = {(station, day): n_trips for station, day, n_trips in demand.itertuples(index=False)}
     rows = tuples(forecast_station_demand(spark, data_dir))
     seen = {station for station, day in counts if day < HORIZON.first}
@@ -53,12 +44,7 @@ def check_forecast(spark, data_dir: str) -> float:
 
 
 def check_round_trips(spark, data_dir: str) -> float:
-    rides = query(
-        data_dir,
-        """SELECT trip_id, start_station_id = ${end_station} AS is_round_trip,
-            year(start_time) < 2023 AS is_training
-        FROM ${dedup_trips} WHERE is_round_trip IS NOT NULL AND is_training IS NOT NULL""",
-    )
+    rides = expected_table(data_dir, "round_trip_labels").to_pandas()
     rows = predict_round_trip(spark, data_dir).toPandas().sort_values("trip_id")
     later = rides[~rides.is_training].sort_values("trip_id")
     assert list(rows.trip_id) == list(later.trip_id)
@@ -71,12 +57,7 @@ def check_round_trips(spark, data_dir: str) -> float:
 
 
 def check_durations(spark, data_dir: str) -> float:
-    rides = query(
-        data_dir,
-        """SELECT trip_id, duration_minutes,
-            coalesce(year(start_time) < 2023 AND duration_minutes > 0, false) AS is_training
-        FROM ${dedup_trips} WHERE start_time IS NOT NULL""",
-    )
+    rides = expected_table(data_dir, "duration_labels").to_pandas()
     rows = predict_trip_minutes(spark, data_dir).toPandas()
     assert sorted(rows.trip_id) == sorted(rides.trip_id[~rides.is_training])
     assert rows.estimated_minutes.between(0, np.inf, inclusive="neither").all()
@@ -91,9 +72,8 @@ def check_durations(spark, data_dir: str) -> float:
 
 
 def check_station_types(spark, data_dir: str) -> float:
-    statement = "SELECT start_station_id AS id, hour(start_time) AS hour FROM trips"
-    rides = query(data_dir, statement).dropna()
-    counts = pd.crosstab(rides.id, rides.hour)
+    rides = expected_table(data_dir, "departure_hours").to_pandas()
+    counts = pd.crosstab(rides.station_id, rides.hour)
     counts = counts[counts.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
     rows = cluster_station_profiles(spark, data_dir).orderBy("station_id").toPandas()

@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokehouse.expected import expected_sql
 from spokehouse.plans.enrichment import Dimensions
 from spokehouse.schemas import (
     BIKES,
@@ -39,7 +38,7 @@ from tests.support import (
     assert_rows,
     assert_same_table,
     data_files,
-    duckdb_over,
+    expected_table,
     frame,
     trip,
     utc,
@@ -110,7 +109,7 @@ def test_shuffled_input_a_restart_and_a_replay_change_nothing(
     table = job.catch_up(warehouse, landing)
 
     assert data_files(f"{warehouse.root}/tables") == written
-    expected = duckdb_over(odd_dir).sql(expected_sql(name)).to_arrow_table()
+    expected = expected_table(odd_dir, name)
     assert_same_table(table.toArrow(), expected)
 
 
