@@ -23,7 +23,7 @@ def find_communities(
         _summed(with_idle_loops(edges).unionByName(reverse)), F.sum("weight")
     )
     members = _alone(graph).drop("degree")
-    while total and (moved := _move_nodes(graph, total, resolution, min_gain)):
+    while total and (moved := _move_nodes(graph, total, resolution, min_gain)) is not None:
         members = checkpoint(_relabel(members, "community", moved))
         graph = checkpoint(_summed(_relabel(_relabel(graph, "src", moved), "dst", moved)))
     return members

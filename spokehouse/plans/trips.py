@@ -38,7 +38,8 @@ def trips_starting_on(trips: DataFrame, days: list[date]) -> DataFrame:
     """The trips of some days. The bounds on the raw timestamp let the scan skip all other files."""
     start = F.col("start_time")
     within = (start >= midnight(min(days))) & (start < midnight(max(days)) + timedelta(days=1))
-    return trips.where(within & utc_day(start).isin(days))
+    day_numbers = [(day - date(1970, 1, 1)).days for day in days]
+    return trips.where(within & F.unix_date(utc_day(start)).isin(day_numbers))
 
 
 def latest_versions(trips: DataFrame) -> DataFrame:

@@ -108,7 +108,9 @@ def read_weather_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in a folder of ``<fetch id>_<URL-encoded place>.csv``."""
     fetch_id, place = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
     return read_documents(spark, folder, "*_*.csv").select(
-        fetch_id.try_cast("bigint").alias("fetch_id"), F.url_decode(place).alias("place"), "body"
+        fetch_id.try_cast("bigint").alias("fetch_id"),
+        F.coalesce(F.try_url_decode(place), place).alias("place"),
+        "body",
     )
 
 

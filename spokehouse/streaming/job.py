@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from spokehouse.filesystem import Folder
 from spokehouse.operators.rows import task_count
 from spokehouse.schemas import TableSpec
 from spokehouse.session import new_work_folder
@@ -59,8 +60,11 @@ class StreamJob:
         """
 
         def fold_batch(batch: DataFrame, batch_id: int) -> None:
-            self.fold(warehouse, batch, f"batch-{batch_id}")
+            self.fold(warehouse, batch, batch_label(batch_id))
 
+        name, positions = self.table.name, Folder(warehouse.spark, f"{warehouse.root}/streams")
+        if not positions.exists(name) and warehouse.table(self.table).applied(batch_label(0)):
+            raise RuntimeError(f"{name} has lost its position; new batches would pass for replays")
         reader = warehouse.spark.readStream.option("maxFilesPerTrigger", landing.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         stream = self.source(reader.option("maxFileAge", "36500d"), landing.folder)
@@ -69,7 +73,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        return writer.start(checkpointLocation=f"{warehouse.root}/streams/{self.table.name}")
+        return writer.start(checkpointLocation=positions / name)
 
     def catch_up(self, warehouse: Warehouse, landing: Landing) -> DataFrame:
         """Fold in all that has landed, and return the table."""
@@ -77,6 +81,10 @@ class StreamJob:
         return warehouse.table(self.table).read()
 
 
+def batch_label(batch_id: int) -> str:
+    return f"batch-{batch_id}"
+
+
 def parquet_source(spec: TableSpec) -> Source:
     """Parquet files with a declared schema. Spark cannot prune a batch, so declare no more."""
     return lambda reader, folder: reader.schema(spec.ddl).parquet(folder)

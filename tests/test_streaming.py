@@ -24,7 +24,7 @@ from spokehouse.sinks.table import ParquetTable
 from spokehouse.sources.price_lists import write_price_lists
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.dimensions import BIKES_JOB, LIVE_WEATHER, RATES_JOB, WEATHER_JOB
-from spokehouse.streaming.job import Landing, StreamJob
+from spokehouse.streaming.job import Landing, StreamJob, batch_label
 from spokehouse.streaming.trips import (
     LATE_TRIPS,
     TRIP_LOG_JOB,
@@ -136,6 +136,12 @@ def test_the_trip_log_is_only_appended_to(warehouse, fold, monkeypatch, max_ids)
     assert_rows(log.select("trip_id", "duration_minutes"), [(1, 10), (2, 10), (3, 10), (1, 5)])
 
 
+def test_a_table_without_its_stream_position_is_not_continued(warehouse, fold, tmp_path):
+    fold(TRIP_LOG_JOB, batch_label(0), trip(1))
+    with pytest.raises(RuntimeError, match="lost its position"):
+        TRIP_LOG_JOB.catch_up(warehouse, Landing(str(tmp_path)))
+
+
 def test_late_departures_go_to_the_side_table(warehouse, fold):
     deadline = utc("2023-01-06 11:00")
     in_time, late = trip(1, landed_at=deadline), trip(2, landed_at=deadline + timedelta.resolution)
@@ -188,9 +194,9 @@ def test_a_running_stream_picks_up_new_files(warehouse, stations, tmp_path):
         for trip_id in (1, 2):
             pq.write_table(arrow_table(TRIPS, [trip(trip_id)]), folder / "_arriving")
             (folder / "_arriving").rename(folder / f"{trip_id}.parquet")
+            # The first wait may end with a look at the folder that began before the file landed.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
-    job.catch_up(warehouse, Landing(str(folder)))
-    assert query.lastProgress is not None
     assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(20,)])
