@@ -13,9 +13,10 @@ from spokehouse.operators.rows import union_by_name
 from spokehouse.plans.backfill import RawInputs, backfill
 from spokehouse.plans.catch_up import fetch_missing_days
 from spokehouse.plans.enrichment import Dimensions
-from spokehouse.plans.incremental import update_usage
+from spokehouse.plans.incremental import update_usage, usage_by_day
 from spokehouse.plans.maintenance import compact_usage_table, declare_model
 from spokehouse.plans.refresh import Locations, refresh
+from spokehouse.plans.republish import update_enriched
 from spokehouse.plans.run_log import RetryPolicy
 from spokehouse.plans.statements import rebuild_from_sql
 from spokehouse.schemas import STATIONS, TRIPS
@@ -87,7 +88,12 @@ def _increment(args: Arguments) -> None:
     trips = TRIPS.read(warehouse.spark, args.trips)
     stations = STATIONS.read(warehouse.spark, args.stations)
     days = update_usage(warehouse, trips, stations, args.now, args.landed_before, _rules(args))
-    print(json.dumps({"days": [day.isoformat() for day in days]}))
+    report = {"days": [day.isoformat() for day in days]}
+    if args.enrich:
+        usage = usage_by_day(warehouse).read()
+        dimensions = Dimensions.of_warehouse(warehouse, args.currency, args.city)
+        report["enriched"] = update_enriched(warehouse, usage, dimensions, args.now)
+    print(json.dumps(report))
 
 
 def _backfill(args: Arguments) -> None:
@@ -242,8 +248,7 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser.add_argument)
         return subparser.add_argument
 
-    counting = [_warehouse_options, _usage_options]
-    enriching = [*counting, _enrichment_options]
+    enriching = [_warehouse_options, _usage_options, _enrichment_options]
 
     option = command("download", _download, [_feed_options], ["--rate-sheets", "--weather-docs"])
     option("--place", action="append", required=True, help="to ask the weather feed for")
@@ -253,7 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--retries", type=int, default=RetryPolicy.retries)
     option("--retry-delay", type=_seconds, default=RetryPolicy.delay, metavar="SECONDS")
 
-    option = command("increment", _increment, [*counting, _clock_options], TRIP_INPUTS)
+    option = command("increment", _increment, [*enriching, _clock_options], TRIP_INPUTS)
+    option("--enrich", action="store_true", help="then enrich the periods whose inputs changed")
     option("--landed-before", type=_instant, help="leave later deliveries to the next run")
 
     option = command("backfill", _backfill, enriching, [*RAW_INPUTS, "--run-id"])

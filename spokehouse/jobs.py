@@ -24,6 +24,7 @@ from spokehouse.plans.price_history import (
     usage_at_listed_price,
 )
 from spokehouse.plans.refresh import full_refresh, hourly_rerun, resume_refresh
+from spokehouse.plans.republish import incremental_enriched
 from spokehouse.plans.statements import scan_sql
 from spokehouse.plans.trips import dedup_trips
 from spokehouse.plans.usage import daily_usage
@@ -104,6 +105,7 @@ __all__ = [
     "full_refresh",
     "hourly_rerun",
     "impute_bike_prices",
+    "incremental_enriched",
     "incremental_usage",
     "late_arrival_profile",
     "load_bikes",

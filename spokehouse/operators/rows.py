@@ -24,6 +24,12 @@ def add_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) ->
     return totals.unionByName(increments).groupBy(*key).agg(*sums)
 
 
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that the two sides do not hold equally often. Nulls are equal."""
+    signed = left.withColumn("_surplus", F.lit(1)), right.withColumn("_surplus", F.lit(-1))
+    return add_totals(*signed, left.columns).where(F.col("_surplus") != 0).drop("_surplus")
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed into costly columns, which would repeat their work.
 

@@ -21,7 +21,7 @@ from spokehouse.settings import DayRange
 from spokehouse.sinks.files import write_files
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.files import read_documents
-from spokehouse.sources.snapshot import read_input
+from spokehouse.sources.snapshot import input_path
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +105,13 @@ def write_weather_docs(docs: DataFrame, folder: str) -> None:
 
 
 def read_weather_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a folder of ``<fetch id>_<URL-encoded place>.csv``."""
+    """The documents in a folder of ``<fetch id>_<URL-encoded place>.csv``.
+
+    Millions of small files take longer to list than to parse. Keep that many as rows of a table
+    instead, and give its path, which must end in ``.parquet``.
+    """
+    if folder.rstrip("/").endswith(".parquet"):
+        return spread_scan(WEATHER_DOCS.only("fetch_id", "place", "body").read(spark, folder))
     fetch_id, place = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
     return read_documents(spark, folder, "*_*.csv").select(
         fetch_id.try_cast("bigint").alias("fetch_id"),
@@ -116,8 +122,7 @@ def read_weather_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_weather_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot's weather documents, spread out for parsing."""
-    docs = read_input(spark, data_dir, WEATHER_DOCS)
-    return spread_scan(docs.select("fetch_id", "place", "body"))
+    return read_weather_docs(spark, input_path(data_dir, WEATHER_DOCS))
 
 
 def restore_weather_docs(spark: SparkSession, data_dir: str) -> str:

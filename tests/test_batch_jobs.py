@@ -13,13 +13,14 @@ from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.exports import export_months, export_sorted
 from spokehouse.plans.incremental import update_usage, usage_by_day
 from spokehouse.plans.maintenance import PURGED_USAGE, purge_usage
+from spokehouse.plans.republish import CURRENT_ENRICHED, update_enriched
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RunLog
 from spokehouse.plans.statements import rebuild_from_sql
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
 from spokehouse.quality.prices import QUARANTINED_LINES, build_validated_bikes
 from spokehouse.quality.trips import CLEAN_TRIPS, QUARANTINED_TRIPS, BadEndStation, screen_trips
 from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, USAGE, WEATHER, SchemaMismatch
-from spokehouse.settings import PriceBounds, UsageRules
+from spokehouse.settings import CITY, PriceBounds, UsageRules
 from spokehouse.sinks.table import ParquetTable
 from tests.support import (
     assert_rows,
@@ -104,6 +105,32 @@ def test_an_increment_that_lost_its_progress_can_be_repeated(
     assert_rows(usage_by_day(warehouse).read(), before)
 
 
+def test_only_periods_with_a_changed_input_are_enriched_again(spark, warehouse):
+    days = [date(2023, month, 1) for month in range(1, 6)]
+    tables = {
+        USAGE: [(d, 1, "Main", str(d.month), 10, FIRST, FIRST) for d in days],
+        BIKES: [(str(d.month), "Acme", 100) for d in days],
+        RATES: [(d, "EUR", 25) for d in days],
+        WEATHER: [(d, CITY, None) for d in days],
+    }
+
+    def update(now) -> list[str]:
+        usage, *lookups = (frame(spark, spec, rows) for spec, rows in tables.items())
+        return update_enriched(warehouse, usage, Dimensions(*lookups), now)
+
+    assert len(update(FIRST)) == 5 and update(SECOND) == []
+    tables[USAGE][0] = (days[0], 1, "Main", "1", 11, FIRST, SECOND)
+    tables[BIKES][1] = ("2", "Acme", 200)
+    tables[RATES][2] = (days[2], "EUR", 30)
+    del tables[WEATHER][3]
+    assert update(SECOND) == [d.isoformat() for d in days[:4]]
+    current = warehouse.table(CURRENT_ENRICHED).read()
+    assert_rows(
+        current.select("minutes_in_use", "bike_price_czk", "updated_at"),
+        [(11, 2500, SECOND), (10, 5000, SECOND), (10, 3000, SECOND), (10, 2500, FIRST)],
+    )
+
+
 def test_a_backfill_resumes_and_can_replace_one_month(spark, warehouse, odd_dir, monkeypatch):
     raw, history = RawInputs.of_snapshot(spark, odd_dir), enriched_history(warehouse)
     record = RunLog.record

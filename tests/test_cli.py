@@ -68,9 +68,12 @@ def test_catch_up(spark, warehouse, run, feeds):
     assert_rows(warehouse.table(WEATHER).read().select("temperature"), [(1,), (6,)])
 
 
-def test_increment(run, trip_inputs):
+def test_increment(spark, warehouse, run, trip_inputs):
     assert json.loads(run("increment", *trip_inputs)) == {"days": ["2023-01-05"]}
-    assert json.loads(run("increment", *trip_inputs)) == {"days": []}
+    for spec, name in {RATES: "EUR", WEATHER: "Brno"}.items():
+        warehouse.table(spec).replace(frame(spark, spec, [(date(2023, 1, 5), name, 20)]))
+    printed = run("increment", *trip_inputs, "--enrich", "--city=Brno")
+    assert json.loads(printed) == {"days": [], "enriched": ["2023-01-01"]}
 
 
 def test_stream(spark, warehouse, run, trip_inputs, tmp_path):
