@@ -11,10 +11,11 @@ from spokehouse.cli import main
 from spokehouse.plans.loads import STAGED_WEATHER, Load
 from spokehouse.plans.refresh import Locations, refresh, restore_snapshot
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RunLog, TaskFailed
-from spokehouse.schemas import BIKES, USAGE, USAGE_ENRICHED
+from spokehouse.schemas import BIKES, LOADED_TABLES, USAGE, USAGE_ENRICHED, WEATHER
 from spokehouse.settings import CITY
+from spokehouse.sinks.warehouse import Warehouse
 from tests.odd_snapshot import write_snapshot
-from tests.support import assert_rows, trip, tuples, utc
+from tests.support import assert_rows, assert_same_table, expected_table, trip, tuples, utc
 
 DAY = date(2023, 1, 5)
 THEN, NOW, LATER = utc("2023-01-01"), utc("2024-03-05 02:00"), utc("2024-03-05 02:05")
@@ -63,6 +64,17 @@ def test_refresh_publishes_reports_and_keeps_rejects(system):
     assert_rows(warehouse.staging(STAGED_WEATHER).read().select("description"), [("Wet",)])
 
 
+def test_folders_by_day_give_the_same_tables(spark, odd_dir):
+    by_month, locations = restore_snapshot(spark, odd_dir)
+    by_day = Warehouse.scratch(spark, period="day")
+    for spec in LOADED_TABLES:
+        by_day.table(spec).replace(by_month.table(spec).read())
+    refresh(by_day, locations, NOW, retry=RETRY_AT_ONCE)
+    statements = {WEATHER: "load_weather", USAGE: "load_usage", USAGE_ENRICHED: "full_refresh"}
+    for spec, statement in statements.items():
+        assert_same_table(by_day.table(spec).read().toArrow(), expected_table(odd_dir, statement))
+
+
 def test_a_failed_merge_stops_the_run_and_a_restart_needs_no_inputs(system, monkeypatch):
     warehouse, locations = system
     merge, attempts = Load.merge, Counter()

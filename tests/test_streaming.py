@@ -56,6 +56,12 @@ INPUTS = {
 }
 
 
+@pytest.fixture
+def warehouse(warehouse):
+    """Folders by day, where a batch most easily misses a period that it should rewrite."""
+    return replace(warehouse, period="day")
+
+
 @pytest.fixture
 def stream_jobs(spark, odd_dir) -> dict[str, StreamJob]:
     stations = read_input(spark, odd_dir, STATIONS)
@@ -150,7 +156,7 @@ def test_late_departures_go_to_the_side_table(warehouse, fold):
     assert_rows(warehouse.table(LATE_TRIPS).read(), [tuple(late.values())])
 
 
-def test_a_late_ride_bridges_sessions_filed_under_other_months(fold):
+def test_a_late_ride_bridges_sessions_filed_under_other_periods(fold):
     job, day = bike_sessions_job(), 24 * 60
     fold(job, "a", trip(1, "2022-11-30", duration_minutes=62 * day), trip(2, "2023-02-01 00:30"))
     sessions = fold(job, "b", trip(3, "2023-01-31 00:30", duration_minutes=day - 30))
