@@ -17,6 +17,10 @@ from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, fetch_id
 from spokehouse.sources.rate_sheets import latest_rates
 from spokehouse.sources.weather import latest_weather
 
+# Staging tables of their own, so that a stopped refresh still finds its rows when it resumes.
+FETCHED_RATES = RATES.named("fetched_rates")
+FETCHED_WEATHER = STAGED_WEATHER.named("fetched_weather")
+
 FEED_ANSWERS = TableSpec(
     "feed_answers",
     {
@@ -76,8 +80,8 @@ def fetch_missing_days(
     )
     sheets, docs = (answers.where(F.col("feed") == spec.name) for spec in (RATES, WEATHER))
     loads = [
-        Load(RATES, lambda spark: latest_rates(sheets), unique_keys=True),
-        Load(WEATHER, lambda spark: latest_weather(docs, days), STAGED_WEATHER, unique_keys=True),
+        Load(RATES, lambda spark: latest_rates(sheets), FETCHED_RATES, unique_keys=True),
+        Load(WEATHER, lambda spark: latest_weather(docs, days), FETCHED_WEATHER, unique_keys=True),
     ]
     concurrently(warehouse.spark, lambda load: load.run(warehouse, now), loads)
     return landed.read().drop("body")

@@ -31,8 +31,8 @@ class Load:
     """How one table gets its rows. The two steps share nothing but the staging table.
 
     ``extract`` is called only when staging, so a restart can merge without the inputs.
-    ``staged_as`` widens the staging table. ``unique_keys`` promises that ``extract`` cannot repeat
-    a key, which saves the check for it.
+    ``staged_as`` gives the staging table more columns or another name. ``unique_keys`` promises
+    that ``extract`` cannot repeat a key, which saves the check for it.
     """
 
     target: TableSpec
@@ -54,7 +54,7 @@ class Load:
         Only the periods that the staged rows touch are read and rewritten.
         """
         table, key = warehouse.table(self.target), self.target.key
-        staged = warehouse.staging(self.target).read()
+        staged = warehouse.staging(self.staged_as or self.target).read()
         periods, n_rejected = table.periods_of(staged), 0
         if not self.unique_keys:
             rejected = warehouse.rejected(self.target)

@@ -125,6 +125,7 @@ def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
 
     answered = {"2023-01-02": True, "2023-01-03": False, "Brno_2023-01-02_2023-01-03": True}
     assert requests() == answered
+    assert warehouse.staging(RATES).read().isEmpty()
     assert requests() == {"2023-01-03": False}
     stamps = ["created_at", "updated_at"]
     assert_rows(
