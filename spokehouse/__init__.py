@@ -1,10 +1,3 @@
 """A bike-share warehouse on PySpark: dirty files and daily feeds in, enriched tables out."""
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The few helpers that run inside tasks travel with them, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

@@ -1,10 +1,61 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Arrow's names for Hadoop's S3 settings.
+_S3_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as Python code inside a task, which has no JVM, can stream from it and to it.
+
+    ``Folder.for_tasks`` resolves the session's mounts and passes on its storage settings. Stores
+    other than shared disks and S3 are opened through Hadoop's native library.
+    """
+
+    uri: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def open(self, name: str) -> pa.NativeFile:
+        filesystem, path = self._locate()
+        return filesystem.open_input_file(f"{path}/{name}")
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A file that gets its name only when complete, so its task can be lost or run twice."""
+        filesystem, path = self._locate()
+        draft = f"{path}/.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
+            yield stream
+        if "/" in name:
+            filesystem.create_dir(f"{path}/{name.rpartition('/')[0]}")
+        filesystem.move(draft, f"{path}/{name}")
+
+    def _locate(self) -> tuple[arrow_fs.FileSystem, str]:
+        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", self.uri).groups("")
+        if scheme == "file":
+            return arrow_fs.LocalFileSystem(), path
+        if scheme in ("s3", "s3a", "s3n"):
+            options = {ours: self.settings.get(theirs) for theirs, ours in _S3_SETTINGS.items()}
+            return arrow_fs.S3FileSystem(**options), authority + path
+        host = f"{scheme}://{authority}"
+        return arrow_fs.HadoopFileSystem(host, port=0, extra_conf=dict(self.settings)), path
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Paths are relative to the folder.
@@ -15,7 +66,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(location)
-        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = path.getFileSystem(self._settings)
         self.uri = self._fs.makeQualified(path).toString()
 
     def __truediv__(self, path: str) -> str:
@@ -34,6 +86,13 @@ class Folder:
     def create(self, path: str = "") -> None:
         self._fs.mkdirs(self._path(path))
 
+    def for_tasks(self) -> TaskFolder:
+        """The folder, which must exist, in a form that can be sent to tasks."""
+        uri = self._fs.resolvePath(self._path("")).toString()
+        if uri.startswith("file:"):
+            return TaskFolder(uri)
+        return TaskFolder(uri, dict(self._settings.getValByRegex(r"^d?fs\.")))
+
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
@@ -48,12 +107,15 @@ class Folder:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small new file that appears whole or not at all."""
         parent, slash, name = path.rpartition("/")
         draft = f"{parent}{slash}_{name}"
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,22 +71,42 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new work folder for the checkpoints of a job with many large steps, removed afterwards.
+
+    Meanwhile Spark releases each step's shuffle files as soon as the step has been written, so
+    the job needs disk for its largest step rather than for all of them.
+    """
+    release = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, folder = spark.conf.get(release), new_work_folder(spark, "scratch")
+    spark.conf.set(release, "true")
+    try:
+        yield folder
+    finally:
+        spark.conf.set(release, before)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def checkpoint(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     Unlike ``DataFrame.checkpoint``, this lets later scans prune columns and tells the planner the
     true size. Inherited estimates multiply with every join until an iteration grinds to a halt.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, "checkpoint")
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_folder(spark, "checkpoint")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def checkpoint_and_measure(
+    rows: DataFrame, aggregate: Column, scratch: str | None = None
+) -> tuple[DataFrame, Any]:
     """Checkpoint ``rows`` and evaluate one aggregate over them in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, aggregate.alias("value")))
+    saved = checkpoint(rows.observe(observation, aggregate.alias("value")), scratch)
     return saved, observation.get["value"]
 
 

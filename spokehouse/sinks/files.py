@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.filesystem import Folder, task_filesystem
+from spokehouse.tasks import map_batches
 
 # A name that would leave the folder, that Hadoop cannot address, or that readers treat as hidden.
 _UNUSABLE_NAME = r"^[._]|[/:]|^\z"
@@ -39,4 +40,4 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     refusal = F.raise_error(F.concat(F.lit("Not a usable file name: "), name))
     checked = F.when(name.rlike(_UNUSABLE_NAME), refusal).otherwise(name).alias("file_name")
     contents = pieces.select(checked, F.col("text").cast("binary"))
-    contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    map_batches(contents, write, "file_name string").write.format("noop").mode("append").save()
