@@ -1,4 +1,4 @@
-"""Running totals, predecessors and medians over groups of any size.
+"""Running totals and maxima, predecessors, positions and medians over groups of any size.
 
 A plain window sends a whole group to one task. These operators cut the sorted rows into slices of
 about equal size, work within each slice, and carry one summary row from slice to slice.
@@ -6,7 +6,7 @@ about equal size, work within each slice, and carry one summary row from slice t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import broadcast_if_small
@@ -89,6 +89,50 @@ def _overlapping_slices(rows: DataFrame, group: Sequence[str], order: Sequence[s
     return sliced.withColumn("_lent", F.lit(False)).unionByName(lent)
 
 
+def with_highest_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add ``highest_before``: the greatest ``value`` of all earlier rows of the group, or null.
+
+    A group's part of a slice is opened by an extra row that holds the best of its earlier slices.
+    """
+
+    def highest(window: WindowSpec) -> Column:
+        return F.max("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced = _sliced(rows, group, order).withColumn("_value", value)
+    openers = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.max("_value").alias("_value"), F.lit(True).alias("_opens"))
+        .withColumn("_value", highest(Window.partitionBy(*group).orderBy("_slice")))
+        .where(F.col("_value").isNotNull())
+    )
+    within = Window.partitionBy(*group, "_slice").orderBy(F.asc_nulls_last("_opens"), *order)
+    return (
+        union_by_name(sliced, openers)
+        .withColumn("highest_before", highest(within))
+        .where(F.col("_opens").isNull())
+        .select(*rows.columns, "highest_before")
+    )
+
+
+def number_in_file_order(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Put ``position`` before the rows of a Parquet scan, counting from 1 ``within`` each folder.
+
+    It is a row's place in its file plus the sizes of the files before. Only those sizes meet in
+    a window, so any number of rows is numbered without a shuffle.
+    """
+    placed = scan.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+    )
+    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("_file"))
+    files = placed.groupBy(*within, "_file").count()
+    starts = files.select("_file", (so_far - F.col("count") + 1).alias("_start"))
+    return placed.join(broadcast_if_small(starts), "_file").select(
+        (F.col("_start") + F.col("_index")).alias("position"), *scan.columns
+    )
+
+
 def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's exact ``lower`` and ``upper`` middle value, equal if its count is odd.
 

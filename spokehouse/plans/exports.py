@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.ordered import number_in_file_order
 from spokehouse.operators.rows import partition_by_range
 from spokehouse.plans.enrichment import ENRICHED, enrich_snapshot
 from spokehouse.plans.usage import DAILY_USAGE
@@ -19,23 +20,6 @@ USAGE_ORDER = ("date", "station_name", "bike_id", "station_id", "minutes_in_use"
 MONTHLY_EXPORT = replace(ENRICHED, sorted_by=ENRICHED.key)
 
 
-def number_in_file_order(scan: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Put ``position`` before the rows of a Parquet scan, counting from 1 ``within`` each folder.
-
-    It is a row's place in its file plus the sizes of the files before. Only those sizes meet in
-    a window, so any number of rows is numbered without a shuffle.
-    """
-    placed = scan.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
-    )
-    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("_file"))
-    files = placed.groupBy(*within, "_file").count()
-    starts = files.select("_file", (so_far - F.col("count") + 1).alias("_start"))
-    return placed.join(broadcast_if_small(starts), "_file").select(
-        (F.col("_start") + F.col("_index")).alias("position"), *scan.columns
-    )
-
-
 def export_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     """Write a new folder whose files, in name order, hold the rows in ``order``, nulls first.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import exact_difference
 from spokehouse.operators.dedup import keep_last
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import all_present
+from spokehouse.plans.enrichment import Dimensions
 from spokehouse.schemas import RATE_SHEETS, USAGE
-from spokehouse.settings import CURRENCY
 from spokehouse.sources.rate_sheets import QUOTE_ORDER, quote_lines
 from spokehouse.sources.snapshot import read_input, read_stored
 from spokehouse.sources.weather import RECORD_ORDER, archived_weather_docs, parse_observations
@@ -38,22 +39,35 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revised_temperatures(archived_weather_docs(spark, data_dir))
 
 
-def rate_ages(usage: DataFrame, sheets: DataFrame, currency: str = CURRENCY) -> DataFrame:
-    """Each usage day's rows and minutes, with the issue date and age of the sheet that prices it.
+def rate_ages(usage: DataFrame, dimensions: Dimensions, sheets: DataFrame) -> DataFrame:
+    """Each day's priced and unpriced usage, with the issue date and age of the day's last sheet.
 
-    Both are null on a day for which no fetch quotes the currency.
+    A row is priced if enrichment gives it a price in crowns: its bike has a price, and its day has
+    a rate and a weather row. Date and age are null if no row is priced or no sheet has a quote.
     """
-    quotes = quote_lines(sheets).where(F.col("currency_code") == currency)
+    bikes = dimensions.bikes.where(F.col("price_eur").isNotNull()).select("bike_id").distinct()
+    days = dimensions.days.where(F.col("rate").isNotNull()).select("date").distinct()
+    quotes = quote_lines(sheets).where(F.col("currency_code") == dimensions.currency)
     issued = keep_last(quotes, ["date"], QUOTE_ORDER).select("date", "sheet_date")
+    is_priced, minutes = all_present("has_price", "has_rate"), F.col("minutes_in_use")
     return (
         usage.where(F.col("date").isNotNull())
+        .join(broadcast_if_small(days.withColumn("has_rate", F.lit(True))), "date", "left")
+        .join(broadcast_if_small(bikes.withColumn("has_price", F.lit(True))), "bike_id", "left")
         .groupBy("date")
-        .agg(F.count("*").alias("n_rows"), F.sum("minutes_in_use").alias("minutes"))
+        .agg(
+            F.count_if(is_priced).alias("n_priced"),
+            F.zeroifnull(F.sum(F.when(is_priced, minutes))).alias("priced_minutes"),
+            F.count_if(~is_priced).alias("n_unpriced"),
+            F.zeroifnull(F.sum(F.when(~is_priced, minutes))).alias("unpriced_minutes"),
+        )
         .join(issued, "date", "left")
+        .withColumn("sheet_date", F.when(F.col("n_priced") > 0, F.col("sheet_date")))
         .withColumn("age_days", F.datediff("date", "sheet_date"))
     )
 
 
 def usage_on_stale_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much usage is priced from an older sheet, which the rates table cannot tell."""
-    return rate_ages(read_stored(spark, data_dir, USAGE), read_input(spark, data_dir, RATE_SHEETS))
+    usage, sheets = read_stored(spark, data_dir, USAGE), read_input(spark, data_dir, RATE_SHEETS)
+    return rate_ages(usage, Dimensions.of_snapshot(spark, data_dir), sheets)

@@ -7,8 +7,11 @@ SELECT
     trip_id,
     bike_id,
     start_time,
-    lag(trip_id) OVER bike AS previous_trip_id,
-    least(end_time, lag(end_time) OVER bike) AS overlap_end
+    (max({'end': end_time, 'id': trip_id}) OVER earlier).id AS earlier_trip_id,
+    least(end_time, max(end_time) OVER earlier) AS overlap_end
 FROM rides
-WINDOW bike AS (PARTITION BY bike_id ORDER BY start_time, trip_id)
-QUALIFY start_time < lag(end_time) OVER bike
+WINDOW earlier AS (
+    PARTITION BY bike_id ORDER BY start_time, trip_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+QUALIFY start_time < max(end_time) OVER earlier

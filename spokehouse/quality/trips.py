@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, utc_day, utc_month
-from spokehouse.operators.ordered import with_previous
+from spokehouse.operators.ordered import with_highest_before
 from spokehouse.operators.rows import all_present
 from spokehouse.plans.trips import RIDE_ORDER, dedup_trips, end_station
 from spokehouse.plans.usage import trip_conditions
@@ -153,21 +153,24 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_overlaps(trips: DataFrame) -> DataFrame:
-    """The rides that start before their bike's previous ride has ended. Trip ids must be unique."""
+    """The rides that start while any earlier ride of their bike is still under way.
+
+    ``earlier_trip_id`` is the one of those that ends last. Trip ids must be unique.
+    """
     duration = F.col("duration_minutes")
     rides = trips.where(all_present("bike_id", "start_time") & (duration > 0)).select(
         "trip_id", "bike_id", "start_time", add_minutes("start_time", duration).alias("end_time")
     )
-    shared_until = F.least("end_time", "previous.end_time")
+    earlier = F.col("highest_before")
     return (
-        with_previous(rides, ["bike_id"], RIDE_ORDER, F.struct("trip_id", "end_time"))
-        .where(F.col("start_time") < F.col("previous.end_time"))
+        with_highest_before(rides, ["bike_id"], RIDE_ORDER, F.struct("end_time", "trip_id"))
+        .where(F.col("start_time") < earlier["end_time"])
         .select(
             "trip_id",
             "bike_id",
             "start_time",
-            F.col("previous.trip_id").alias("previous_trip_id"),
-            shared_until.alias("overlap_end"),
+            earlier["trip_id"].alias("earlier_trip_id"),
+            F.least("end_time", earlier["end_time"]).alias("overlap_end"),
         )
     )
 
