@@ -5,11 +5,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_URI = r"(?s)(?:([a-zA-Z][\w+.-]*):)?(?://([^/]*))?(.*)"
+
 # Arrow's names for Hadoop's S3 settings.
 _S3_SETTINGS = {
     "fs.s3a.access.key": "access_key",
@@ -31,14 +35,21 @@ class TaskFolder:
     uri: str
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def file_names(self) -> list[str]:
+        """The folder's files, empty ones too, without those that Spark treats as hidden."""
+        filesystem, path = self._location
+        entries = filesystem.get_file_info(arrow_fs.FileSelector(path))
+        names = (entry.base_name for entry in entries if entry.is_file)
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
     def open(self, name: str) -> pa.NativeFile:
-        filesystem, path = self._locate()
+        filesystem, path = self._location
         return filesystem.open_input_file(f"{path}/{name}")
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """A file that gets its name only when complete, so its task can be lost or run twice."""
-        filesystem, path = self._locate()
+        filesystem, path = self._location
         draft = f"{path}/.{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
             yield stream
@@ -46,9 +57,10 @@ class TaskFolder:
             filesystem.create_dir(f"{path}/{name.rpartition('/')[0]}")
         filesystem.move(draft, f"{path}/{name}")
 
-    def _locate(self) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", self.uri).groups("")
-        if scheme == "file":
+    @cached_property
+    def _location(self) -> tuple[arrow_fs.FileSystem, str]:
+        scheme, authority, path = re.fullmatch(_URI, self.uri).groups("")
+        if scheme in ("", "file"):
             return arrow_fs.LocalFileSystem(), path
         if scheme in ("s3", "s3a", "s3n"):
             options = {ours: self.settings.get(theirs) for theirs, ours in _S3_SETTINGS.items()}
@@ -60,13 +72,16 @@ class TaskFolder:
 class Folder:
     """A folder on any file system that Spark can reach. Paths are relative to the folder.
 
-    ``uri`` always names its file system, so it means the same on every machine.
+    ``uri`` always names its file system, so it means the same on every machine. ``settings`` add
+    to the session's Hadoop settings.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, settings: dict | None = None):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(location)
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in (settings or {}).items():
+            self._settings.set(name, value)
         self._fs = path.getFileSystem(self._settings)
         self.uri = self._fs.makeQualified(path).toString()
 
@@ -78,10 +93,11 @@ class Folder:
 
     def names(self, path: str = "") -> list[str]:
         """The entries of a subfolder, without those that Spark's readers treat as hidden."""
-        if not self.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(path)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(path))
+
+    def modified(self, path: str = "") -> dict[str, int]:
+        """When each of the ``names`` last changed, in milliseconds since the epoch."""
+        return {name: entry.getModificationTime() for name, entry in self._entries(path).items()}
 
     def create(self, path: str = "") -> None:
         self._fs.mkdirs(self._path(path))
@@ -120,12 +136,10 @@ class Folder:
             stream.close()
         self.move(draft, path)
 
+    def _entries(self, path: str) -> dict:
+        entries = self._fs.listStatus(self._path(path)) if self.exists(path) else []
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry for name, entry in named if not name.startswith(_HIDDEN)}
+
     def _path(self, path: str):
         return self._path_class(self / path)
-
-
-def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """An Arrow file system and path for ``uri``, for Python code inside tasks, which has no JVM."""
-    if uri.startswith("file:") or "://" not in uri:
-        return arrow_fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

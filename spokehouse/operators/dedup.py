@@ -34,5 +34,5 @@ def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     This is an outer join because Spark may push an anti join below the aggregation that made the
     keys unique, and would then shuffle every raw row of a hot key to one task.
     """
-    known = others.select(*key, F.lit(True).alias("_known")).distinct()
+    known = others.select(*key).distinct().withColumn("_known", F.lit(True))
     return rows.join(known, list(key), "left").where(F.col("_known").isNull()).select(rows.columns)

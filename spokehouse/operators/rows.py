@@ -30,6 +30,12 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return add_totals(*signed, left.columns).where(F.col("_surplus") != 0).drop("_surplus")
 
 
+def without_rows_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``others`` in all their columns. Nulls are equal."""
+    whole = F.struct(*rows.columns)
+    return rows.join(others.select(whole.alias("_other")), whole == F.col("_other"), "left_anti")
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed into costly columns, which would repeat their work.
 

@@ -2,7 +2,7 @@
 
 from calendar import monthrange
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,44 +13,20 @@ from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RetryPolicy, RunLog
 from spokehouse.plans.trips import trips_starting_on
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
-from spokehouse.schemas import (
-    BIKES,
-    PRICE_LINES,
-    RATE_SHEETS,
-    RATES,
-    STATIONS,
-    TRIPS,
-    USAGE,
-    WEATHER,
-    WEATHER_DOCS,
-)
+from spokehouse.schemas import BIKES, RATES, USAGE, WEATHER
 from spokehouse.session import concurrently
 from spokehouse.settings import CITY, CURRENCY, UsageRules
 from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.price_lists import latest_prices
 from spokehouse.sources.rate_sheets import latest_rates
-from spokehouse.sources.snapshot import read_input
+from spokehouse.sources.snapshot import RawInputs
 from spokehouse.sources.weather import latest_weather
 
 HISTORY = ENRICHED.named("enriched_history")
 REJECTED_HISTORY = DAILY_USAGE.named("enriched_history_rejects")
 
 
-@dataclass(frozen=True, eq=False)
-class RawInputs:
-    price_lines: DataFrame
-    rate_sheets: DataFrame
-    weather_docs: DataFrame
-    trips: DataFrame
-    stations: DataFrame
-
-    @classmethod
-    def of_snapshot(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
-        specs = (PRICE_LINES, RATE_SHEETS, WEATHER_DOCS, TRIPS, STATIONS)
-        return cls(*(read_input(spark, data_dir, spec) for spec in specs))
-
-
 def enriched_history(warehouse: Warehouse) -> ParquetTable:
     """The table that ``backfill`` writes, with one folder per month."""
     return replace(warehouse, period="month").table(HISTORY)
@@ -80,7 +56,7 @@ def backfill(
     that was finished.
     """
     run = RunLog(warehouse, run_id, retry)
-    work = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{run_id}")
+    work = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{run_id}", period="month")
     usage = work.table(DAILY_USAGE)
     bikes, rates, weather = (work.staging(spec) for spec in (BIKES, RATES, WEATHER))
     trips = trips_starting_on(raw.trips, _days_of(months)) if months else raw.trips
@@ -96,7 +72,8 @@ def backfill(
 
     concurrently(warehouse.spark, stage, extracts)
     dimensions = Dimensions(bikes.read(), rates.read(), weather.read(), currency, city)
-    history, rejected = enriched_history(warehouse), rejected_history(warehouse)
+    history = enriched_history(warehouse).recovered()
+    rejected = rejected_history(warehouse).recovered()
     if months:
         wanted = {month.replace(day=1).isoformat() for month in months}
     else:

@@ -1,7 +1,6 @@
 """Enrichment: usage with the day's temperature, the bike's maker and its price in crowns."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import union_by_name
 from spokehouse.plans.loads import Load, load_bikes
 from spokehouse.schemas import AUDIT_COLUMNS, BIKES, RATES, USAGE, USAGE_ENRICHED, WEATHER
-from spokehouse.session import checkpoint
 from spokehouse.settings import CITY, CURRENCY, FIRST_RUN, SECOND_RUN
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_stored
@@ -44,15 +42,6 @@ class Dimensions:
         tables = (warehouse.table(spec).read() for spec in (BIKES, RATES, WEATHER))
         return cls(*tables, currency, city)
 
-    def frozen(self) -> "Dimensions":
-        """A copy that stays readable, and unchanged, while loads rewrite the tables."""
-        return replace(
-            self,
-            bikes=checkpoint(self.bikes),
-            rates=checkpoint(self.rates.where(F.col("currency_code") == self.currency)),
-            weather=checkpoint(self.weather.where(F.col("city") == self.city)),
-        )
-
     @property
     def daily_rates(self) -> DataFrame:
         return self.rates.where(F.col("currency_code") == self.currency).select("date", "rate")
@@ -61,7 +50,7 @@ class Dimensions:
     def daily_weather(self) -> DataFrame:
         return self.weather.where(F.col("city") == self.city).select("date", "temperature")
 
-    @cached_property
+    @property
     def days(self) -> DataFrame:
         """Rate and temperature side by side, so that usage is never shuffled by its few dates."""
         return broadcast_if_small(self.daily_rates.join(self.daily_weather, "date"))

@@ -34,11 +34,10 @@ def declare_model(warehouse: Warehouse, database: str) -> None:
 
 
 def describe_model(warehouse: Warehouse, database: str) -> DataFrame:
-    """Each data column of the six catalog tables, with its type and count of non-null values."""
+    """Each column of the six catalog tables, with its type and count of non-null values."""
 
     def describe(spec: TableSpec) -> DataFrame:
-        table = warehouse.table(spec)
-        rows = warehouse.spark.table(catalog_name(database, table))
+        rows = warehouse.spark.table(catalog_name(database, warehouse.table(spec)))
         columns = [
             F.struct(
                 F.lit(spec.name).alias("table_name"),
@@ -47,7 +46,6 @@ def describe_model(warehouse: Warehouse, database: str) -> DataFrame:
                 F.count(name).alias("n_filled"),
             )
             for name, kind in rows.dtypes
-            if name != table.period
         ]
         return rows.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
 
@@ -56,7 +54,7 @@ def describe_model(warehouse: Warehouse, database: str) -> DataFrame:
 
 def create_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six typed tables, move the stored rows in with fresh audit stamps, and check."""
-    warehouse, database = Warehouse.scratch(spark), f"spokehouse_{uuid.uuid4().hex}"
+    warehouse, database = Warehouse.scratch(spark, "day"), f"spokehouse_{uuid.uuid4().hex}"
 
     def move_in(spec: TableSpec) -> None:
         rows = read_stored(spark, data_dir, spec).drop(*AUDIT_COLUMNS)
@@ -83,7 +81,7 @@ def one_row_per_key(usage: DataFrame) -> DataFrame:
 
 def compact_usage_table(warehouse: Warehouse) -> DataFrame:
     """Rewrite the usage table with one row per key. A stop at any point loses nothing."""
-    table = warehouse.table(USAGE)
+    table = warehouse.table(USAGE).recovered()
     table.replace(one_row_per_key(table.read()))
     return table.read()
 
@@ -99,7 +97,7 @@ def purge_usage(warehouse: Warehouse, fresh: DataFrame, since: date, label: str)
     Rows with a null in their key cannot be compared, and stay. The purged rows are saved first,
     and once per ``label``, so a purge that stopped can be repeated under the same label.
     """
-    table, key = warehouse.table(USAGE), list(USAGE.key)
+    table, key = warehouse.table(USAGE).recovered(), list(USAGE.key)
     current = broadcast_if_small(fresh.select(*key, F.lit(True).alias("is_current")).distinct())
     is_obsolete = all_present(*key) & (F.col("date") >= since) & F.col("is_current").isNull()
     marked = table.read().join(current, key, "left")

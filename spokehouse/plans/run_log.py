@@ -4,11 +4,13 @@ import json
 import logging
 import re
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from spokehouse.filesystem import Folder
+from spokehouse.session import temporary_checkpoints
 from spokehouse.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ def announce(task: str) -> None:
 class RunLog:
     """One small JSON file per finished task, under ``<warehouse>/runs/<run id>``.
 
+    A task that gives up leaves the kind of its error in the subfolder ``failed``.
     ``on_attempt`` is told the name of each task that is about to be tried. If it raises, that
     attempt fails.
     """
@@ -50,30 +53,34 @@ class RunLog:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
             raise ValueError(f"Not a usable run id: {run_id!r}")
         self.run_id = run_id
+        self.spark = warehouse.spark
         self._retry = retry
         self._on_attempt = on_attempt
-        self._folder = Folder(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
+        self.folder = Folder(warehouse.spark, f"{warehouse.root}/runs/{run_id}")
 
     def finished(self, task: str) -> bool:
-        return self._folder.exists(f"{task}.json")
+        return self.folder.exists(f"{task}.json")
 
     def record(self, task: str, n_rows: int | None = None) -> None:
         entry = {"run_id": self.run_id, "task": task, "n_rows": n_rows}
-        self._folder.write_text(f"{task}.json", json.dumps(entry))
+        self.folder.write_text(f"{task}.json", json.dumps(entry))
 
     def once(self, task: str, action: Callable[[], int]) -> int:
         """Run ``action`` unless this run has finished it before, and return its row count."""
         if not self.finished(task):
             self.record(task, self._with_retries(task, action))
-        return json.loads(self._folder.read_text(f"{task}.json"))["n_rows"]
+        return json.loads(self.folder.read_text(f"{task}.json"))["n_rows"]
 
     def _with_retries(self, task: str, action: Callable[[], int]) -> int:
         for attempts_left in range(self._retry.retries, -1, -1):
             try:
                 self._on_attempt(task)
-                return action()
+                with temporary_checkpoints(self.spark):
+                    return action()
             except Exception as failure:
                 if not attempts_left:
+                    entry = {"run_id": self.run_id, "task": task, "error": type(failure).__name__}
+                    self.folder.write_text(f"failed/{uuid.uuid4().hex}.json", json.dumps(entry))
                     raise TaskFailed(f"Task {task} of run {self.run_id} failed") from failure
                 log.warning("Task %s failed with %s; trying again", task, type(failure).__name__)
                 time.sleep(self._retry.delay.total_seconds())

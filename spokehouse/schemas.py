@@ -1,7 +1,9 @@
 """Declared columns of the raw inputs and of the six warehouse tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ class SchemaMismatch(ValueError):
 class TableSpec:
     """A table's name and column types, its unenforced key, and the column that dates its rows.
 
-    A table with ``dated_by`` is stored in one folder per month or day of that column. One with
-    ``sorted_by`` gives that order when the files of a folder are read in name order.
+    A table with ``dated_by`` is stored in one folder per month or day of that column, and one with
+    ``filed_by`` in one folder per value of that SQL expression, which must have few values. One
+    with ``sorted_by`` gives that order when the files of a folder are read in name order.
     """
 
     name: str
@@ -31,6 +34,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    filed_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -57,9 +61,16 @@ class TableSpec:
         columns = ((quoted(name), kind) for name, kind in self.columns.items())
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+    def read(self, spark: SparkSession, *paths: str, **options: str) -> DataFrame:
         """The declared columns of Parquet files, without a pass to infer their schema."""
-        return self.conform(spark.read.schema(self.ddl).parquet(*paths))
+        return self.conform(spark.read.schema(self.ddl).options(**options).parquet(*paths))
+
+    def frame(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+        """A few rows of bookkeeping that the program itself holds, as one partition."""
+        records = [dict(zip(self.columns, row)) for row in rows]
+        if not records:
+            return self.empty(spark)
+        return self.conform(spark.createDataFrame(pa.Table.from_pylist(records))).coalesce(1)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
@@ -121,6 +132,14 @@ WEATHER_DOCS = TableSpec(
     },
 )
 
+# The inputs that keep arriving, each with the column that says when a row did.
+ARRIVALS = {
+    PRICE_LINES: "landed_at",
+    RATE_SHEETS: "fetched_at",
+    WEATHER_DOCS: "fetched_at",
+    TRIPS: "landed_at",
+}
+
 BIKES = TableSpec(
     "bikes",
     {"bike_id": "string", "manufacturer": "string", "price_eur": PRICE, **AUDIT_COLUMNS},

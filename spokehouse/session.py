@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_checkpoint_folder: ContextVar[str | None] = ContextVar("checkpoint_folder", default=None)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +74,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _temporary_folder(spark: SparkSession) -> Iterator[str]:
+    folder = new_work_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new work folder for the checkpoints of a job with many large steps, removed afterwards.
@@ -79,14 +92,25 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     the job needs disk for its largest step rather than for all of them.
     """
     release = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before, folder = spark.conf.get(release), new_work_folder(spark, "scratch")
+    before = spark.conf.get(release)
     spark.conf.set(release, "true")
     try:
-        yield folder
+        with _temporary_folder(spark) as folder:
+            yield folder
     finally:
-        spark.conf.set(release, before)
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        if before != "true":
+            spark.conf.set(release, before)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards every checkpoint made within, for work whose results all go to tables."""
+    with _temporary_folder(spark) as folder:
+        token = _checkpoint_folder.set(folder)
+        try:
+            yield
+        finally:
+            _checkpoint_folder.reset(token)
 
 
 def checkpoint(rows: DataFrame, scratch: str | None = None) -> DataFrame:
@@ -95,7 +119,7 @@ def checkpoint(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, this lets later scans prune columns and tells the planner the
     true size. Inherited estimates multiply with every join until an iteration grinds to a halt.
     """
-    spark = rows.sparkSession
+    spark, scratch = rows.sparkSession, scratch or _checkpoint_folder.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_work_folder(spark, "checkpoint")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -118,5 +142,8 @@ def concurrently(
     Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

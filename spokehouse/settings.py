@@ -41,10 +41,15 @@ class PriceBounds:
 # The currency of the price lists, and the bike system's city as the weather feed spells it.
 CURRENCY = "EUR"
 CITY = "Austin, TX, United States"
+# The short name under which the weather feed is asked for that city.
+PLACE = "Austin"
 
 # The days for which a refresh loads rates and weather.
 FEED_DAYS = DayRange(date(2022, 12, 20), date(2023, 2, 3))
 
+# Jobs that replay a snapshot in two deliveries part them at the start of this day.
+CUT_OFF = date(2023, 2, 1)
+
 # Jobs that replay a snapshot stamp rows with these times, so that their results are repeatable.
 FIRST_RUN = datetime(2024, 3, 5, 2, tzinfo=timezone.utc)
 SECOND_RUN = FIRST_RUN + timedelta(hours=1)

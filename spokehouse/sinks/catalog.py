@@ -14,16 +14,19 @@ def catalog_name(database: str, table: ParquetTable) -> str:
 def declare_table(database: str, table: ParquetTable) -> None:
     """Create an external table over the table's folder, unless the database already has it.
 
-    The audit columns default to the time of insertion. Declaring a table again shows the catalog
-    the files and periods that loads have written since.
+    It has exactly the declared columns, so a row inserted with SQL lands where a merge looks for
+    it. The audit columns default to the time of insertion. Declaring a table again shows the
+    catalog the files and days that loads have written since.
     """
+    if table.period and table.folder_column not in table.spec.columns:
+        raise ValueError(f"{table.spec.name} must be stored by day to be declared in a catalog")
     spark, name = table.spark, catalog_name(database, table)
     defaults = dict.fromkeys(AUDIT_COLUMNS, "DEFAULT current_timestamp()")
     columns = [
         f"{quoted(column)} {kind} {defaults.get(column, '')}"
         for column, kind in table.spec.columns.items()
     ]
-    folders = f"PARTITIONED BY ({table.period} date)" if table.period else ""
+    folders = f"PARTITIONED BY ({quoted(table.folder_column)})" if table.period else ""
     Folder(spark, table.path).create()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) "

@@ -1,39 +1,44 @@
 """Writing text files with exact names and bytes, which Spark's own writers cannot do."""
 
-import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.filesystem import Folder, task_filesystem
+from spokehouse.filesystem import Folder
 from spokehouse.tasks import map_batches
 
 # A name that would leave the folder, that Hadoop cannot address, or that readers treat as hidden.
-_UNUSABLE_NAME = r"^[._]|[/:]|^\z"
+_UNUSABLE_NAME = r"(^|/)([._/]|\z)|:"
+
+
+def _runs(pieces: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each run of pieces of one file, joined, with the file's name."""
+    runs = pc.run_end_encode(pieces["file_name"])
+    grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], pieces["text"])
+    joined = pc.binary_join(grouped, pa.scalar(b"", pieces["text"].type))
+    return zip(runs.values.to_pylist(), joined.to_pylist())
 
 
 def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write each ``text`` in UTF-8 to the file ``file_name`` of ``folder``, from the executors.
+    """Write each ``text`` in UTF-8 to the path ``file_name`` in ``folder``, from the executors.
 
     The pieces of a file must follow each other in one partition. They are streamed, and a file
     gets its name only when it is complete, so a task can be lost or run twice.
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()
-    uri = target.uri
+    destination = target.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = task_filesystem(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, file_rows in groupby(rows, key=itemgetter(0)):
-            draft = f"{path}/.{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
-                stream.writelines(content for _, content in file_rows)
-            filesystem.move(draft, f"{path}/{name}")
+        runs = (run for batch in batches for run in _runs(batch))
+        for name, file_runs in groupby(runs, key=itemgetter(0)):
+            with destination.create(name) as stream:
+                stream.writelines(content for _, content in file_runs)
         yield from ()
 
     name = F.col("file_name")

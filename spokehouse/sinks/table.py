@@ -1,6 +1,7 @@
 """A plain Parquet folder that is changed by writing aside and then renaming."""
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from spokehouse.session import checkpoint, checkpoint_and_measure
 
 PERIODS = ("month", "day")
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+CHANGES = "_changes"
+READER_PATIENCE_SECONDS = 30
 
 
 class Swap(NamedTuple):
@@ -29,13 +32,18 @@ def _period_in(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+class WriteUnderWay(RuntimeError):
+    """A table is half renamed. Its writer, or the next one, will complete the change."""
+
+
 class ParquetTable:
-    """The writer's handle on the table at ``<layer>/<name>``, which any Parquet reader can read.
+    """A handle on the table at ``<layer>/<name>``, which any Parquet reader can read.
 
     Spark's own overwrite deletes before it has written, and cannot tell a repeated write from a
     new one. Here Spark first writes the new rows beside the table, and only then are folders
     renamed into place. So a write that fails changes nothing, one that is stopped between renames
-    is completed on the next use, and one whose ``label`` was already applied is skipped.
+    is completed by the next write, and one whose ``label`` was already applied is skipped. Reading
+    changes nothing; it waits for renames that are under way.
 
     Nothing is deleted: replaced folders are kept under ``<layer>/_changes/<name>/<label>``.
     A table has one writer at a time, and its file system must rename folders atomically.
@@ -46,14 +54,18 @@ class ParquetTable:
             raise ValueError(f"The period must be one of {PERIODS}")
         self.spark = spark
         self.spec = spec
-        self.period = period if spec.dated_by else None
+        self.period = "part" if spec.filed_by else period if spec.dated_by else None
+        by_own_column = self.period == "day" and spec.columns[spec.dated_by] == "date"
+        self.folder_column = spec.dated_by if by_own_column else self.period
         self._layer = Folder(spark, layer)
-        self._changes = f"_changes/{spec.name}"
+        self._changes = f"{CHANGES}/{spec.name}"
         self._pending = f"{self._changes}/_pending"
         self.path = self._layer / spec.name
 
     def period_of_row(self) -> Column:
-        """The first day of the period that a row belongs to."""
+        """The first day of the period that a row belongs to, or the part that it is filed in."""
+        if self.spec.filed_by:
+            return F.expr(self.spec.filed_by)
         dated_by = self.spec.dated_by
         day = F.col(dated_by) if self.spec.columns[dated_by] == "date" else utc_day(dated_by)
         return F.trunc(day, "month") if self.period == "month" else day
@@ -70,20 +82,39 @@ class ParquetTable:
 
     def periods(self) -> list[str]:
         """The periods that hold rows."""
+        self._await_renames()
         return [_period_in(folder) for folder in self._period_folders()]
 
+    def written_at(self) -> dict[str, int]:
+        """When each period's files last changed, in milliseconds. No file is opened."""
+        self._await_renames()
+        return {_period_in(name): at for name, at in self._layer.modified(self.spec.name).items()}
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all periods, valid until the next write. An absent table is empty."""
-        self._finish_pending()
+        self._await_renames()
         if periods is None:
             paths = [self.path] if self._layer.exists(self.spec.name) else []
         else:
             paths = [f"{self.path}/{folder}" for folder in self._period_folders(periods)]
-        return self.spec.read(self.spark, *paths) if paths else self.spec.empty(self.spark)
+        if not paths:
+            return self.spec.empty(self.spark)
+        return self.spec.read(self.spark, *paths, basePath=self.path)
+
+    def recovered(self) -> "ParquetTable":
+        """The table, after completing a write that was stopped. Only its writer may call this."""
+        if self._layer.exists(self._pending):
+            change = json.loads(self._layer.read_text(f"{self._pending}/moves.json"))
+            for source, target in change["moves"]:
+                if not self._layer.exists(target):
+                    self._layer.move(source, target)
+            self._layer.create(self.spec.name)
+            self._layer.move(self._pending, f"{self._changes}/{change['label']}")
+        return self
 
     def applied(self, label: str) -> bool:
         """Whether a write with this label has taken effect."""
-        self._finish_pending()
+        self._await_renames()
         return self._layer.exists(f"{self._changes}/{label}")
 
     def replace(
@@ -117,7 +148,7 @@ class ParquetTable:
         label: str | None = None,
     ) -> None:
         """Replace the rows of ``periods`` by ``change`` of them. No other period is even read."""
-        self.replace(change(self.read(periods)), periods, label)
+        self.replace(change(self.recovered().read(periods)), periods, label)
 
     def fold_in(
         self,
@@ -148,15 +179,14 @@ class ParquetTable:
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add the folder column; shuffle so that a period has few files, but a large one many."""
         if self.period:
-            rows = rows.withColumn(self.period, self.period_of_row())
+            rows = rows.withColumn(self.folder_column, self.period_of_row())
         if self.spec.sorted_by:
             return partition_by_range(rows, self.spec.sorted_by)
-        return rows.hint("rebalance", self.period) if self.period else rows
+        return rows.hint("rebalance", self.folder_column) if self.period else rows
 
     def _period_folders(self, periods: Collection[str] | None = None) -> list[str]:
-        self._finish_pending()
         folders = self._layer.names(self.spec.name)
-        if not all(folder.startswith(f"{self.period}=") for folder in folders):
+        if not all(folder.startswith(f"{self.folder_column}=") for folder in folders):
             raise ValueError(f"{self.spec.name} is not stored by {self.period}")
         return [folder for folder in folders if periods is None or _period_in(folder) in periods]
 
@@ -164,7 +194,7 @@ class ParquetTable:
         """Renaming the draft to ``_pending`` is the one step that decides the write."""
         attempt = uuid.uuid4().hex
         label = label or attempt
-        if self.applied(label):
+        if self.recovered().applied(label):
             return 0
         draft, name = f"{self._changes}/_draft-{attempt}", self.spec.name
         n_rows = self._write_files(rows, self._layer / f"{draft}/new")
@@ -173,11 +203,11 @@ class ParquetTable:
         moves += [(f"{self._pending}/new/{path}", f"{name}/{path}") for path in fresh]
         self._layer.write_text(f"{draft}/moves.json", json.dumps({"label": label, "moves": moves}))
         self._layer.move(draft, self._pending)
-        self._finish_pending()
+        self.recovered()
         return n_rows
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
-        folders = [self.period] if self.period else []
+        folders = [self.folder_column] if self.period else []
         written = Observation()
         rows = self.distribute(self.spec.conform(rows)).observe(written, F.count("*").alias("n"))
         if self.spec.sorted_by:
@@ -185,12 +215,9 @@ class ParquetTable:
         rows.write.parquet(path, partitionBy=folders)
         return written.get["n"]
 
-    def _finish_pending(self) -> None:
-        if not self._layer.exists(self._pending):
-            return
-        change = json.loads(self._layer.read_text(f"{self._pending}/moves.json"))
-        for source, target in change["moves"]:
-            if not self._layer.exists(target):
-                self._layer.move(source, target)
-        self._layer.create(self.spec.name)
-        self._layer.move(self._pending, f"{self._changes}/{change['label']}")
+    def _await_renames(self) -> None:
+        deadline = time.monotonic() + READER_PATIENCE_SECONDS
+        while self._layer.exists(self._pending):
+            if time.monotonic() >= deadline:
+                raise WriteUnderWay(f"A write to {self.spec.name} is under way, or was stopped")
+            time.sleep(0.1)

@@ -1,12 +1,15 @@
 """Where the warehouse keeps its tables."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from spokehouse.filesystem import Folder
 from spokehouse.schemas import AUDIT_COLUMNS, TableSpec
 from spokehouse.session import new_work_folder
-from spokehouse.sinks.table import ParquetTable
+from spokehouse.sinks.table import CHANGES, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -14,12 +17,13 @@ class Warehouse:
     """A root folder with ``tables``, their ``staging`` tables and their ``rejected`` rows.
 
     ``period`` is the span of one folder of a dated table, and so the least that a merge rewrites.
-    Choose ``"day"`` once a day fills a few files.
+    By day, tables are partitioned by their own ``date``. Choose ``"month"`` while a day fills less
+    than a file and the tables need not be in a catalog.
     """
 
     spark: SparkSession
     root: str
-    period: str = "month"
+    period: str = "day"
 
     @classmethod
     def scratch(cls, spark: SparkSession, period: str = "month") -> "Warehouse":
@@ -37,6 +41,19 @@ class Warehouse:
         """The rows that the latest load kept out of a table."""
         return self._side_table("rejected", spec)
 
+    def replaced_folders(self, before: datetime) -> Iterator[str]:
+        """The old files that writes set aside before a time, which no table uses any more.
+
+        The folders above them must stay, since they are what makes a replayed write recognisable.
+        """
+        for layer in ("tables", "staging", "rejected"):
+            changes = Folder(self.spark, f"{self.root}/{layer}/{CHANGES}")
+            for table in changes.names():
+                for label, millis in sorted(changes.modified(table).items()):
+                    path = f"{table}/{label}/replaced"
+                    if millis < before.timestamp() * 1000 and changes.exists(path):
+                        yield changes / path
+
     def _side_table(self, layer: str, spec: TableSpec) -> ParquetTable:
         flat = spec.minus(*AUDIT_COLUMNS).undated()
         return ParquetTable(self.spark, f"{self.root}/{layer}", flat)

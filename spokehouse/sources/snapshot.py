@@ -1,8 +1,10 @@
 """A snapshot: a folder with the raw inputs and the stored tables, each as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.schemas import TableSpec
+from spokehouse.schemas import PRICE_LINES, RATE_SHEETS, STATIONS, TRIPS, WEATHER_DOCS, TableSpec
 
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
@@ -21,3 +23,19 @@ def stored_name(spec: TableSpec) -> str:
 def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A warehouse table as it stood when the snapshot was taken."""
     return read_input(spark, data_dir, spec.named(stored_name(spec)))
+
+
+@dataclass(frozen=True, eq=False)
+class RawInputs:
+    """The five inputs as rows."""
+
+    price_lines: DataFrame
+    rate_sheets: DataFrame
+    weather_docs: DataFrame
+    trips: DataFrame
+    stations: DataFrame
+
+    @classmethod
+    def of_snapshot(cls, spark: SparkSession, data_dir: str) -> "RawInputs":
+        specs = (PRICE_LINES, RATE_SHEETS, WEATHER_DOCS, TRIPS, STATIONS)
+        return cls(*(read_input(spark, data_dir, spec) for spec in specs))

@@ -1,7 +1,11 @@
+import uuid
+from collections import defaultdict
+
 import pytest
 
 from spokehouse.schemas import STATIONS
 from spokehouse.session import build_session
+from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from tests.odd_snapshot import odd_tables, write_snapshot
 from tests.support import frame
@@ -49,7 +53,32 @@ def many_partitions(configure):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), period="month")
+
+
+@pytest.fixture
+def mounted_store(spark, tmp_path):
+    """A folder on a store that is known only through the session's Hadoop settings."""
+    name, backing = uuid.uuid4().hex, tmp_path / "backing"
+    (backing / "folder").mkdir(parents=True)
+    link = f"fs.viewfs.mounttable.{name}.link./mount"
+    spark.conf.set(link, backing.as_uri())
+    yield f"viewfs://{name}/mount/folder"
+    spark.conf.unset(link)
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """For each table's name, the data files that reads of it have covered."""
+    files, read = defaultdict(set), ParquetTable.read
+
+    def noting(table, periods=None):
+        rows = read(table, periods)
+        files[table.spec.name].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ParquetTable, "read", noting)
+    return files
 
 
 @pytest.fixture

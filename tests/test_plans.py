@@ -117,3 +117,9 @@ def test_a_lookup_too_large_to_broadcast_still_lets_a_hot_key_be_split(hot_rows)
     joined = hot_rows.join(lookup, "key", "left").agg(F.sum("value"), F.sum("count"))
     joined.collect()
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.usefixtures("tiny_thresholds")
+def test_a_merge_needs_at_most_five_exchanges(hot_rows):
+    merged = merge_rows(checkpoint(hot_rows), checkpoint(hot_rows.limit(1)), ["key"])
+    assert len(re.findall(r"\bExchange ", physical_plan(merged))) <= 5

@@ -1,10 +1,11 @@
 """The shared folder, and concurrent actions."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from spokehouse.session import checkpoint, concurrently, shared_folder
+from spokehouse.session import checkpoint, concurrently, shared_folder, temporary_checkpoints
 
 
 class ContextWithoutFolder:
@@ -40,3 +41,14 @@ def test_one_failing_action_does_not_cut_the_others_short(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda n: finished.append(spark.range(6 // n).count()), [0, 2, 3])
     assert sorted(finished) == [2, 3]
+
+
+def test_temporary_checkpoints_go_with_their_task_and_others_stay(spark):
+    def path_of(rows) -> Path:
+        return Path(checkpoint(rows).inputFiles()[0].removeprefix("file:"))
+
+    before = path_of(spark.range(1))
+    with temporary_checkpoints(spark):
+        (within,) = concurrently(spark, path_of, [spark.range(1)])
+        assert within.exists()
+    assert before.exists() and path_of(spark.range(1)).exists() and not within.exists()

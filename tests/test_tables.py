@@ -1,16 +1,19 @@
 """Table writes take effect whole, once, and only where they are meant to."""
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.filesystem import Folder
+from spokehouse.plans.loads import Load
 from spokehouse.plans.maintenance import declare_model
-from spokehouse.schemas import AUDIT_COLUMNS, USAGE, TableSpec
-from spokehouse.sinks.catalog import insert_with_defaults
+from spokehouse.schemas import AUDIT_COLUMNS, MODEL_TABLES, USAGE, TableSpec
+from spokehouse.sinks.catalog import declare_table, insert_with_defaults
+from spokehouse.sinks.table import UNDATED, WriteUnderWay
 from spokehouse.sinks.warehouse import Warehouse
-from tests.support import assert_rows, data_files, frame, records, utc
+from tests.support import assert_rows, data_files, frame, physical_plan, records, utc
 
 EVENTS = TableSpec("events", {"date": "date", "value": "bigint"}, dated_by="date")
 JANUARY, FEBRUARY, MARCH = date(2023, 1, 15), date(2023, 2, 15), date(2023, 3, 15)
@@ -91,12 +94,13 @@ def test_a_stop_between_renames_leaves_all_or_nothing(
             table.replace(frame(spark, EVENTS, new), periods, "run")
         except StopIteration:
             pass
-    reopened = warehouse.table(EVENTS)
+    reopened = warehouse.table(EVENTS).recovered()
     after = [*new, (None, 3)] if periods else new
     assert_rows(reopened.read(), after if reopened.applied("run") else ROWS)
 
 
 def test_catalog_tables_default_their_stamps_and_share_rows_with_loads(spark, warehouse):
+    warehouse = replace(warehouse, period="day")
     table, stamp = warehouse.table(USAGE), utc("2020-01-01")
     declare_model(warehouse, "model")
     before = datetime.now(timezone.utc)
@@ -110,3 +114,58 @@ def test_catalog_tables_default_their_stamps_and_share_rows_with_loads(spark, wa
     assert inserted["minutes_in_use"] is None and loaded["created_at"] == stamp
     assert table.read().count() == 2
     assert len(spark.catalog.listTables("model")) == 6
+
+
+def test_a_merge_finds_a_row_that_plain_sql_inserted(spark, warehouse):
+    warehouse = replace(warehouse, period="day")
+    declare_model(warehouse, "plain")
+    for spec in MODEL_TABLES:
+        assert dict(spark.table(f"plain.{spec.name}").dtypes) == spec.columns
+    spark.sql(
+        "INSERT INTO plain.usage (date, station_id, station_name, bike_id, minutes_in_use) "
+        "VALUES (DATE '2023-01-15', 1, 'Main', '7', 5)"
+    )
+    row = (JANUARY, 1, "Main", "7", 9)
+    merged = Load(USAGE, lambda _: frame(spark, USAGE, [row])).run(warehouse, utc("2030-01-01"))
+    assert_rows(merged.drop(*AUDIT_COLUMNS), [row])
+
+
+def test_folders_by_month_are_not_declared_with_an_extra_column(warehouse):
+    with pytest.raises(ValueError, match="stored by day"):
+        declare_table("default", warehouse.table(USAGE))
+
+
+def test_a_filter_on_the_date_prunes_folders_by_day(spark, warehouse):
+    table = replace(warehouse, period="day").table(EVENTS)
+    table.replace(frame(spark, EVENTS, ROWS))
+    assert "PartitionFilters: [isnotnull(date" in physical_plan(table.read().where("date > '2023'"))
+    assert_rows(table.read(["2023-01-15", UNDATED]), [(JANUARY, 1), (None, 3)])
+
+
+def test_a_reader_leaves_a_stopped_write_to_the_writer(spark, table, monkeypatch):
+    move = Folder.move
+
+    def move_all_but_new_files(folder, source, target):
+        if "/new/" in source:
+            raise OSError("power cut")
+        move(folder, source, target)
+
+    monkeypatch.setattr("spokehouse.sinks.table.READER_PATIENCE_SECONDS", 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move", move_all_but_new_files)
+        with pytest.raises(OSError, match="power cut"):
+            table.replace(frame(spark, EVENTS, [(MARCH, 9)]))
+        patch.setattr(Folder, "move", None)
+        with pytest.raises(WriteUnderWay):
+            table.read()
+    table.append(frame(spark, EVENTS, [(MARCH, 10)]))
+    assert_rows(table.read(), [(MARCH, 9), (MARCH, 10)])
+
+
+def test_only_old_replaced_files_are_offered_for_expiry(spark, warehouse, table):
+    old_files = [file.name for file in data_files(table.path)]
+    table.replace(frame(spark, EVENTS, [(MARCH, 9)]), label="run")
+    assert not list(warehouse.replaced_folders(before=utc("2000-01-01")))
+    (folder,) = warehouse.replaced_folders(before=utc("2999-01-01"))
+    assert folder.endswith("/run/replaced")
+    assert [file.name for file in data_files(folder)] == old_files
