@@ -1,13 +1,19 @@
 """Reading text files line by line with their line numbers, or as whole documents."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from spokehouse.filesystem import Folder
 from spokehouse.functions.text import decode_utf8
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.session import checkpoint
+from spokehouse.tasks import map_batches
 
 # A long file may come in parts: ``list.txt``, then ``list.txt.from-line-1000001`` and so on.
 CONTINUATION = ".from-line-"
@@ -31,6 +37,25 @@ def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
+def read_files(files: DataFrame, folder: str, files_per_batch: int = 256) -> DataFrame:
+    """Replace each row's ``file_name``, a path in ``folder``, by that UTF-8 file's ``body``."""
+    source = Folder(files.sparkSession, folder).for_tasks()
+
+    def read_file(name: str) -> bytes:
+        with source.open(name) as stream:
+            return stream.read()
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), files_per_batch):
+                part = batch.slice(first, files_per_batch)
+                bodies = pa.array(map(read_file, part["file_name"].to_pylist()), pa.binary())
+                yield part.drop_columns("file_name").append_column("body", bodies)
+
+    schema = StructType(list(files.drop("file_name").schema)).add("body", "binary")
+    return map_batches(files, read_all, schema).withColumn("body", decode_utf8(F.col("body")))
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """Lines ending in LF or CRLF, each with its file and split, ready for ``number_lines``."""
     return reader.text(location, lineSep="\n").select(

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from spokehouse.filesystem import Folder
 from spokehouse.operators.calendar import date_spine, for_each_day
 from spokehouse.operators.dedup import keep_last
-from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.schemas import NUMERIC, RATE_SHEETS, WEATHER_DOCS, TableSpec
-from spokehouse.session import checkpoint, new_work_folder
+from spokehouse.session import new_work_folder
 from spokehouse.settings import FEED_DAYS, DayRange
 from spokehouse.sinks.files import write_files
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, fetch_id
+from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, with_fetch_ids
 from spokehouse.sources.rate_sheets import write_rate_sheets
 from spokehouse.sources.snapshot import read_input
 from spokehouse.sources.weather import (
@@ -26,6 +25,7 @@ from spokehouse.sources.weather import (
 )
 
 RATE_REQUEST = "daily_rates.txt?date={date:dd.MM.yyyy}"
+WEATHER_REQUEST = "{place}/days.csv?from={first_day}&to={last_day}&key={key}"
 
 DAILY_ANSWERS = TableSpec(
     "daily_answers", {"date": "date", "request": "string", "answered": "boolean", **ANSWER_COLUMNS}
@@ -47,7 +47,7 @@ def download_rate_sheets(
     spark: SparkSession, feed: Feed, folder: str, now: datetime, days: DayRange = FEED_DAYS
 ) -> DataFrame:
     """Fetch each ``{date}`` of the range into a landing folder; return one row per request."""
-    answers = _numbered_answers(date_spine(spark, days), feed, now)
+    answers = with_fetch_ids(fetch(date_spine(spark, days), feed), now)
     write_rate_sheets(answers.withColumnRenamed("date", "request_date"), folder)
     return answers.drop("body")
 
@@ -70,15 +70,11 @@ def download_weather_docs(
         .withColumn("last_day", F.date_add("first_day", days_per_request - 1))
         .withColumn("last_day", F.least("last_day", F.lit(days.last)))
     )
-    answers = _numbered_answers(slices, feed, now)
+    answers = with_fetch_ids(fetch(slices, feed), now)
     write_weather_docs(answers, folder)
     return answers.drop("body")
 
 
-def _numbered_answers(wanted: DataFrame, feed: Feed, now: datetime) -> DataFrame:
-    return checkpoint(fetch(wanted, feed).withColumn("fetch_id", fetch_id(now)))
-
-
 def land_daily_feed(warehouse: Warehouse, feed: Feed, days: DayRange = FEED_DAYS) -> DataFrame:
     """Request every calendar day of the range once, and return the answers from their table."""
     landed = warehouse.table(DAILY_ANSWERS)
@@ -95,6 +91,12 @@ def mirror_rate_feed(sheets: DataFrame, folder: str) -> Feed:
     return feed
 
 
+def archived_range_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot's weather documents, under the column names that a request template uses."""
+    docs = read_input(spark, data_dir, WEATHER_DOCS)
+    return docs.withColumnsRenamed({"start_date": "first_day", "end_date": "last_day"})
+
+
 def scan_daily_feed(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
     """Ask a mirror of the rate feed for each day, keeping a row for the days it does not answer."""
     sheets = read_input(spark, data_dir, RATE_SHEETS)
@@ -110,8 +112,7 @@ def land_range_feed(
     A record belongs to the place that was asked for, whatever city it names.
     """
     places = places.select("place").distinct()
-    answers = read_weather_docs(warehouse.spark, location)
-    records = parse_observations(answers.join(broadcast_if_small(places), "place", "left_semi"))
+    records = parse_observations(read_weather_docs(warehouse.spark, location, days, places))
     last = keep_last(records.where(days.contains(F.col("date"))), ["place", "date"], RECORD_ORDER)
     calendar = for_each_day(places, days).join(last, ["place", "date"], "left")
     landed = warehouse.table(PLACE_OBSERVATIONS)

@@ -62,7 +62,7 @@ def latest_rates(sheets: DataFrame) -> DataFrame:
     """Crowns per unit for each requested day and currency, from its last line of the last fetch."""
     last = keep_last(quote_lines(sheets), RATES.key, QUOTE_ORDER)
     rate = unit_rate(F.col("quote"), F.col("amount"))
-    return last.select(*RATES.key, rate.alias("rate"), "fetch_id")
+    return last.select(*RATES.key, rate.alias("rate"), *QUOTE_ORDER)
 
 
 def write_rate_sheets(sheets: DataFrame, folder: str) -> None:

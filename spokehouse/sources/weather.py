@@ -14,13 +14,15 @@ from spokehouse.functions.dates import parse_iso_date
 from spokehouse.functions.numbers import parse_decimal
 from spokehouse.functions.text import csv_header, csv_records, csv_unquote, null_if_empty
 from spokehouse.operators.dedup import keep_last
-from spokehouse.operators.rows import all_present, computed_once, spread_scan
+from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.rows import all_present, computed_once, spread_scan, task_count
 from spokehouse.schemas import NUMERIC, WEATHER, WEATHER_DOCS, TableSpec
-from spokehouse.session import new_work_folder
+from spokehouse.session import checkpoint, new_work_folder
 from spokehouse.settings import DayRange
 from spokehouse.sinks.files import write_files
+from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.files import read_documents
+from spokehouse.sources.files import read_files
 from spokehouse.sources.snapshot import input_path
 
 log = logging.getLogger(__name__)
@@ -36,8 +38,12 @@ WEATHER_ARCHIVE = TableSpec(
     "weather_archive",
     {**dict.fromkeys(RECORD_ORDER, "bigint"), **dict.fromkeys(ARCHIVE_COLUMNS, "string")},
 )
+MANIFEST = TableSpec(
+    "manifest",
+    {"fetch_id": "bigint", "place": "string", "first_date": "string", "last_date": "string"},
+)
 
-_FILE_NAME = r"^(-?[0-9]+)_(.*)\.csv\z"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def _missing_columns(required: Sequence[str]) -> Column:
@@ -93,31 +99,55 @@ def latest_weather(docs: DataFrame, days: DayRange | None = None) -> DataFrame:
     return keep_last(records, WEATHER.key, RECORD_ORDER)
 
 
+def _document_path() -> Column:
+    """Fetch 1234567 is ``1/234/567.csv``, so no folder has more than a few thousand entries."""
+    return F.concat(F.translate(F.format_number("fetch_id", 0), ",", "/"), F.lit(".csv"))
+
+
 def write_weather_docs(docs: DataFrame, folder: str) -> None:
-    """Write each answer to ``<fetch id>_<URL-encoded place>.csv``.
+    """Write each answer to a file named after its ``fetch_id``, and then list it in the manifest.
 
-    A failed fetch becomes a blank line, because Spark does not list empty files and the failure
-    should still be reported.
+    The manifest holds the place asked for, and the first and last date found anywhere in the text,
+    whatever range was asked for. A failed fetch is an empty file.
     """
-    name = F.format_string("%d_%s.csv", "fetch_id", F.url_encode("place"))
-    text = F.coalesce(null_if_empty(F.col("body")), F.lit("\n"))
-    write_files(docs.select(name.alias("file_name"), text.alias("text")), folder)
+    text = F.coalesce("body", F.lit(""))
+    write_files(docs.select(_document_path().alias("file_name"), text.alias("text")), folder)
+    dates = F.regexp_extract_all(F.replace(text, F.lit('"')), F.lit(_ISO_DATE), 0)
+    entries = docs.withColumn("dates", dates).withColumns(
+        {"first_date": F.array_min("dates"), "last_date": F.array_max("dates")}
+    )
+    ParquetTable(docs.sparkSession, folder, MANIFEST).append(entries)
 
 
-def read_weather_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a folder of ``<fetch id>_<URL-encoded place>.csv``.
+def read_weather_docs(
+    spark: SparkSession,
+    folder: str,
+    days: DayRange | None = None,
+    places: DataFrame | None = None,
+) -> DataFrame:
+    """``fetch_id``, ``place`` and ``body`` of the documents in a landing folder.
 
-    Millions of small files take longer to list than to parse. Keep that many as rows of a table
-    instead, and give its path, which must end in ``.parquet``.
+    Nothing is listed: tasks take the files' names from the manifest. Only those of the ``places``
+    that may hold one of the ``days`` are opened. A path that ends in ``.parquet`` is instead a
+    table of the three columns.
     """
+
+    def of_places(rows: DataFrame) -> DataFrame:
+        if places is None:
+            return rows
+        return rows.join(broadcast_if_small(places.select("place")), "place", "left_semi")
+
     if folder.rstrip("/").endswith(".parquet"):
-        return spread_scan(WEATHER_DOCS.only("fetch_id", "place", "body").read(spark, folder))
-    fetch_id, place = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
-    return read_documents(spark, folder, "*_*.csv").select(
-        fetch_id.try_cast("bigint").alias("fetch_id"),
-        F.coalesce(F.try_url_decode(place), place).alias("place"),
-        "body",
-    )
+        columns = WEATHER_DOCS.only("fetch_id", "place", "body")
+        return of_places(spread_scan(columns.read(spark, folder)))
+    manifest = MANIFEST.read(spark, f"{folder}/{MANIFEST.name}")
+    entries = of_places(manifest).repartition(task_count(manifest), "fetch_id")
+    if days:
+        first, last = days.first.isoformat(), days.last.isoformat()
+        entries = entries.where((F.col("last_date") >= first) & (F.col("first_date") <= last))
+    # A delivery that was written again after a failure is listed twice.
+    files = entries.select("fetch_id", "place").distinct()
+    return read_files(files.withColumn("file_name", _document_path()), folder)
 
 
 def archived_weather_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +164,7 @@ def restore_weather_docs(spark: SparkSession, data_dir: str) -> str:
 
 def read_observations(warehouse: Warehouse, folder: str) -> DataFrame:
     """The records of a landing folder. Skipped documents are counted and listed as rejected."""
-    docs = read_weather_docs(warehouse.spark, folder).drop("place")
+    docs = checkpoint(read_weather_docs(warehouse.spark, folder).drop("place"))
     skipped = warehouse.rejected(SKIPPED_DOCUMENTS)
     n_skipped = skipped.replace(skipped_documents(docs).hint("rebalance"))
     log.info("Skipped %d weather documents; see %s", n_skipped, skipped.path)

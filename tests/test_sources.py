@@ -9,16 +9,23 @@ from decimal import Decimal
 
 import pytest
 
-from spokehouse.schemas import PRICE_LINES, RATE_SHEETS, WEATHER_DOCS
-from spokehouse.settings import DayRange
+from spokehouse.filesystem import Folder
+from spokehouse.plans.loads import load_signed_lists
+from spokehouse.schemas import BIKES, PRICE_LINES, RATE_SHEETS, WEATHER_DOCS
+from spokehouse.settings import FIRST_RUN, SECOND_RUN, DayRange
 from spokehouse.sinks.files import write_files
 from spokehouse.sources.files import read_lines
 from spokehouse.sources.landing import land_range_feed
-from spokehouse.sources.objects import ObjectLocation, receive_objects, stream_receipt
+from spokehouse.sources.objects import ObjectLocation, receipt, receive_objects, write_price_objects
 from spokehouse.sources.price_lists import first_listed, read_price_fields, write_price_lists
 from spokehouse.sources.rate_sheets import latest_rates, read_rate_sheets, write_rate_sheets
-from spokehouse.sources.weather import SKIPPED_DOCUMENTS, read_observations, write_weather_docs
-from tests.support import assert_rows, frame, records, tuples
+from spokehouse.sources.weather import (
+    SKIPPED_DOCUMENTS,
+    read_observations,
+    read_weather_docs,
+    write_weather_docs,
+)
+from tests.support import assert_rows, data_files, frame, records, tuples
 
 HEADER = "name,datetime,temp,conditions,description"
 
@@ -71,7 +78,7 @@ def test_rates_are_dated_by_the_request_and_read_only_for_its_range(spark, tmp_p
     (tmp_path / "2024-01-06_4.txt").write_bytes(b"\xff\xfe busy")
     rates = latest_rates(read_rate_sheets(spark, str(tmp_path), DayRange(saturday, saturday)))
     expected = {"EUR": Decimal("24.217"), "JPY": Decimal("0.16025")}
-    assert_rows(rates, [(saturday, code, rate, 2) for code, rate in expected.items()])
+    assert_rows(rates.drop("line_no"), [(saturday, *quote, 2) for quote in expected.items()])
 
 
 @pytest.fixture
@@ -103,15 +110,41 @@ def test_the_range_feed_covers_only_the_places_and_days_asked_for(spark, warehou
     assert_rows(landed.select("date", "delivered", "city"), expected)
 
 
-@pytest.mark.parametrize("whole_object_bytes", [0, 10, 1 << 20], ids=["streamed", "mixed", "whole"])
-def test_small_and_large_objects_get_the_same_receipt(spark, tmp_path, whole_object_bytes):
-    objects = {"a b%.txt": ("žd\r\n1\r\n\r\n1\r\n \r\n", "žd", 3), "b.txt": ("\n\nlast", "", 1)}
+def test_weather_files_are_found_by_the_dates_they_hold_and_not_by_name(spark, mounted_store):
+    place, asked, held = "กรุงเทพมหานคร" * 9, date(2020, 1, 1), date(2024, 1, 6)
+    docs = [
+        (1234567, place, asked, asked, None, f'{HEADER}\nBangkok,"{held}",31,,'),
+        (-2, place, held, held, None, f"{HEADER}\nBangkok,{asked},30,,"),
+    ]
+    for _ in range(2):
+        write_weather_docs(frame(spark, WEATHER_DOCS, docs), mounted_store)
+    found = read_weather_docs(spark, mounted_store, DayRange(held, held))
+    assert_rows(found, [(1234567, place, docs[0][-1])])
+    assert Folder(spark, mounted_store).names("1/234") == ["567.csv"]
+    assert not any(file.endswith(".csv") for file in found.inputFiles())
+
+
+def test_objects_of_all_sizes_are_received_from_a_mounted_store(spark, mounted_store):
+    objects = {
+        "a b%.txt": ("žd\r\n1\r\n\r\n1\r\n \r\n", "žd", 3),
+        "b.txt": ("\n\nlast", "", 1),
+        "empty.txt": ("", None, 0),
+        "large.txt": ("h\r\n" + "row\r\n\r\n" * 1_500_000, "h", 1_500_000),
+    }
     expected = []
     for name, (text, header, n_rows) in objects.items():
         content = text.encode()
-        (tmp_path / name).write_bytes(content)
+        Folder(spark, mounted_store).write_bytes(name, content)
         expected.append((name, len(content), hashlib.sha256(content).hexdigest(), header, n_rows))
-    assert_rows(receive_objects(spark, f"file://{tmp_path}", whole_object_bytes), expected)
+    assert_rows(receive_objects(spark, mounted_store), expected)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_an_object_is_joined_from_blocks_in_order(spark, mounted_store):
+    lines = [(name, n, f"ž{n}" * (n % 3)) for name in ("a.txt", "b.txt") for n in range(1, 200)]
+    write_price_objects(frame(spark, PRICE_LINES, lines[::-1]), mounted_store, lines_per_block=7)
+    expected = "".join(f"{text}\r\n" for name, _, text in lines if name == "b.txt")
+    assert Folder(spark, mounted_store).read_text("b.txt") == expected
 
 
 # All logins and signatures below are made up for the tests.
@@ -141,7 +174,7 @@ def test_errors_do_not_quote_credentials(spark, tmp_path, monkeypatch):
     signature = "sig=" + "made-up"
     source = ObjectLocation.parse(f"https://store.example/list.txt?{signature}")
     with pytest.raises(OSError) as web_failure:
-        stream_receipt(source.public, source)
+        receipt(source.name, source.open)
     with pytest.raises(Exception, match="absent") as folder_failure:
         records(receive_objects(spark, f"file://{tmp_path}/absent?{signature}"))
     for failure in (web_failure, folder_failure):
@@ -153,5 +186,30 @@ def test_a_signed_web_address_is_opened_with_its_signature(monkeypatch):
     answers = {address: io.BytesIO(b"head\r\nrow\r\n")}
     monkeypatch.setattr(urllib.request, "urlopen", lambda asked, timeout: answers[asked])
     source = ObjectLocation.parse(address)
-    receipt = stream_receipt(source.public, source)
-    assert (receipt["file_name"], receipt["header"], receipt["n_rows"]) == ("list.txt", "head", 1)
+    found = receipt(source.name, source.open)
+    assert (found["file_name"], found["header"], found["n_rows"]) == ("list.txt", "head", 1)
+
+
+def test_a_download_that_breaks_off_is_a_failure():
+    class CutShort(io.BytesIO):
+        length = 7
+
+    with pytest.raises(OSError, match="ConnectionError"):
+        receipt("list.txt", lambda: CutShort(b"head\r\nrow\r\n"))
+
+
+def test_signed_lists_reach_the_bikes_table_unless_one_is_refused(warehouse, tmp_path):
+    right, wrong = "sig=" + "made-up", "sig=" + "forged"
+    filler = f"9,{'x' * 1000},1\r\n" * 9000
+    (tmp_path / f"a.txt?{right}").write_text(f"head\r\n7,Old,1\r\n{filler}9,Last,2\r\n8,Acme,3")
+    (tmp_path / f"b c.txt?{right}").write_text("head\n7;New|4,5\n")
+    first, second = f"file://{tmp_path}/a.txt", f"file://{tmp_path}/b%20c.txt"
+    bikes = load_signed_lists(warehouse, [f"{second}?{right}", f"{first}?{right}"], FIRST_RUN)
+    expected = [("7", "New", "b c.txt"), ("8", "Acme", "a.txt"), ("9", "Last", "a.txt")]
+    assert_rows(bikes.select("bike_id", "manufacturer", "file_name"), expected)
+
+    files = data_files(warehouse.table(BIKES).path)
+    with pytest.raises(Exception, match="Could not read b c.txt") as refusal:
+        load_signed_lists(warehouse, [f"{first}?{right}", f"{second}?{wrong}"], SECOND_RUN)
+    assert wrong not in str(refusal.value) and right not in str(refusal.value)
+    assert data_files(warehouse.table(BIKES).path) == files
