@@ -7,11 +7,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.dates import midnight, utc_day
-from spokehouse.plans.trips import trips_starting_on
+from spokehouse.functions.dates import midnight
+from spokehouse.plans.progress import PROGRESS, read_positions, save_positions, unread_rows
+from spokehouse.plans.trips import start_days, trips_starting_on
 from spokehouse.plans.usage import DAILY_USAGE, sum_daily_usage
-from spokehouse.schemas import STATIONS, TRIPS, TableSpec
-from spokehouse.settings import FIRST_RUN, SECOND_RUN, UsageRules
+from spokehouse.schemas import STATIONS, TRIPS
+from spokehouse.settings import CUT_OFF, FIRST_RUN, SECOND_RUN, UsageRules
 from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
@@ -19,9 +20,6 @@ from spokehouse.sources.snapshot import read_input
 log = logging.getLogger(__name__)
 
 USAGE_BY_DAY = DAILY_USAGE.named("usage_by_day").plus(updated_at="timestamp")
-PROGRESS = TableSpec(
-    "usage_by_day_progress", {"run_at": "timestamp", "landed_before": "timestamp", "n_days": "int"}
-)
 
 
 def usage_by_day(warehouse: Warehouse) -> ParquetTable:
@@ -39,37 +37,28 @@ def update_usage(
 ) -> list[date]:
     """Recompute the start days of the trips landed since the last run, and return those days.
 
-    Pass ``landed_before`` while a delivery may still be arriving; without it the run takes all
-    trips that it sees. Progress is recorded last, and a day is always recomputed from all of its
-    trips, so repeating a run that stopped does no harm.
+    Without ``landed_before`` the run takes all trips that it sees, even of a delivery that is still
+    arriving. Progress is recorded last, and a day is always recomputed from all of its trips, so
+    repeating a run that stopped does no harm.
     """
-    progress = warehouse.table(PROGRESS)
+    progress = warehouse.table(PROGRESS.named("usage_by_day_progress")).recovered()
     if landed_before:
         trips = trips.where(F.col("landed_at") < landed_before)
-    read_so_far = progress.read().agg(F.max(F.unix_micros("landed_before"))).first()[0]
-    unread = trips
-    if read_so_far is not None:
-        unread = trips.where(F.col("landed_at") >= F.timestamp_micros(F.lit(read_so_far)))
-    days, last_landed = unread.agg(
-        F.sort_array(F.collect_set(utc_day("start_time"))), F.max(F.unix_micros("landed_at"))
-    ).first()
-    if last_landed is None:
+    before = read_positions(progress).get(TRIPS.name)
+    unread, reached = unread_rows(trips, "landed_at", before)
+    if unread is None:
         return []
 
-    if days:
+    if days := start_days(unread):
         usage = sum_daily_usage(trips_starting_on(trips, days), stations, rules)
         periods = {day.isoformat() for day in days}
         usage_by_day(warehouse).replace(usage.withColumn("updated_at", F.lit(now)), periods)
-    reached = F.lit(landed_before) if landed_before else F.timestamp_micros(F.lit(last_landed + 1))
-    entry = {"run_at": F.lit(now), "landed_before": reached, "n_days": F.lit(len(days))}
-    progress.append(warehouse.spark.range(1, numPartitions=1).withColumns(entry))
+    save_positions(progress, {TRIPS.name: reached})
     log.info("Recomputed the usage of %d days", len(days))
     return days
 
 
-def incremental_usage(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2023, 2, 1)
-) -> DataFrame:
+def incremental_usage(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
     """Build usage from the trips landed before a cut-off, then redo the days touched since."""
     warehouse = Warehouse.scratch(spark)
     trips, stations = (read_input(spark, data_dir, spec) for spec in (TRIPS, STATIONS))

@@ -6,62 +6,67 @@ say nothing here. Each run instead keeps the values that it used, and the next o
 
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.rows import differing_rows
+from spokehouse.operators.rows import all_present, differing_rows
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
-from spokehouse.plans.loads import load_rates
+from spokehouse.plans.loads import load_rates, working_copy
 from spokehouse.schemas import AUDIT_COLUMNS, BIKES, NUMERIC, RATE, USAGE, TableSpec
 from spokehouse.session import checkpoint
 from spokehouse.settings import FIRST_RUN, SECOND_RUN
+from spokehouse.sinks.table import UNDATED, ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.snapshot import read_stored
 
 log = logging.getLogger(__name__)
 
 CURRENT_ENRICHED = ENRICHED.named("enriched_current").plus(updated_at="timestamp")
 USED_BIKES = BIKES.named("enriched_current_bikes").minus(*AUDIT_COLUMNS)
 USED_DAYS = TableSpec(
-    "enriched_current_days",
-    {
-        "date": "date",
-        "n_usage_rows": "bigint",
-        "usage_updated_at": "timestamp",
-        "rate": RATE,
-        "temperature": NUMERIC,
-    },
+    "enriched_current_days", {"date": "date", "rate": RATE, "temperature": NUMERIC}
 )
+USED_FOLDERS = TableSpec("enriched_current_folders", {"folder": "string", "written_at": "bigint"})
+
+
+def periods_with_bikes(usage: ParquetTable, bikes: DataFrame) -> list[str]:
+    """The periods in which any of the bikes was used. Without bikes, no usage is read."""
+    ids = broadcast_if_small(bikes.select("bike_id").where(all_present("bike_id")))
+    if ids.isEmpty():
+        return []
+    return usage.periods_of(usage.read().join(ids, "bike_id", "left_semi"))
 
 
 def update_enriched(
-    warehouse: Warehouse, usage: DataFrame, dimensions: Dimensions, now: datetime
+    warehouse: Warehouse, usage: ParquetTable, dimensions: Dimensions, now: datetime
 ) -> list[str]:
     """Replace the periods with changed usage, rate, weather or bikes, and return those periods.
 
-    Usage counts as changed by its ``updated_at`` and its number of rows per day. The values used
-    are saved last, so a run that stopped is simply done again by the next one.
+    The result has the periods of ``usage``. Changed usage shows in the times of its folders, so
+    only a changed bike makes a run look into any other period than those that it replaces. What
+    was used is saved last, so a run that stopped is simply done again by the next one.
     """
-    table = warehouse.table(CURRENT_ENRICHED)
-    used_days, used_bikes = warehouse.table(USED_DAYS), warehouse.table(USED_BIKES)
-    usage_days = usage.groupBy("date").agg(
-        F.count("*").alias("n_usage_rows"), F.max("updated_at").alias("usage_updated_at")
+    table = replace(warehouse, period=usage.period).table(CURRENT_ENRICHED)
+    used_days, used_bikes, used_folders = (
+        warehouse.table(spec).recovered() for spec in (USED_DAYS, USED_BIKES, USED_FOLDERS)
     )
-    days = checkpoint(USED_DAYS.conform(usage_days.join(dimensions.days, "date")))
-    bikes = USED_BIKES.conform(dimensions.bikes)
-    changed_bikes = broadcast_if_small(differing_rows(bikes, used_bikes.read()).select("bike_id"))
-    repriced = usage.join(changed_bikes, "bike_id", "left_semi").select("date")
-    revised = differing_rows(days, used_days.read()).select("date")
-    periods = table.periods_of(repriced.union(revised))
+    folders, known = usage.written_at(), dict(used_folders.read().collect())
+    days, bikes = USED_DAYS.conform(dimensions.days), USED_BIKES.conform(dimensions.bikes)
+    changed_bikes = checkpoint(differing_rows(bikes, used_bikes.read()))
+    stale = {folder for folder, _ in folders.items() ^ known.items()}
+    stale |= folders.keys() & set(usage.periods_of(differing_rows(days, used_days.read())))
+    if folders.keys() - stale:
+        stale |= set(periods_with_bikes(usage, changed_bikes))
+    # Usage without a date has no rate, and is never enriched.
+    periods = sorted(stale - {UNDATED})
 
     if periods:
-        since_first = F.col("date") >= date.fromisoformat(periods[0])
-        stale = usage.where(since_first & table.period_name().isin(periods))
-        table.replace(enrich(stale, dimensions).withColumn("updated_at", F.lit(now)), periods)
+        enriched = enrich(usage.read(periods), dimensions)
+        table.replace(enriched.withColumn("updated_at", F.lit(now)), periods)
         used_days.replace(days)
+        used_folders.replace(USED_FOLDERS.frame(warehouse.spark, folders.items()))
     if not changed_bikes.isEmpty():
         used_bikes.replace(bikes)
     log.info("Enriched %d periods again", len(periods))
@@ -70,8 +75,8 @@ def update_enriched(
 
 def incremental_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich all usage, load new rates, then redo only the months whose euro rates changed."""
-    warehouse, usage = Warehouse.scratch(spark), read_stored(spark, data_dir, USAGE)
-    dimensions = Dimensions.of_snapshot(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, [USAGE])
+    usage, dimensions = warehouse.table(USAGE), Dimensions.of_snapshot(spark, data_dir)
     update_enriched(warehouse, usage, dimensions, FIRST_RUN)
     corrected = replace(dimensions, rates=load_rates(spark, data_dir))
     update_enriched(warehouse, usage, corrected, SECOND_RUN)

@@ -1,5 +1,4 @@
 SELECT date, rate, temperature
 FROM stored_rates
 JOIN stored_weather USING (date)
-SEMI JOIN stored_usage USING (date)
 WHERE currency_code = 'EUR' AND city = 'Austin, TX, United States'

@@ -34,8 +34,15 @@ def with_route(trips: DataFrame) -> DataFrame:
     return trips.withColumns(ends).where(all_present(*ROUTE))
 
 
+def start_days(trips: DataFrame) -> list[date]:
+    """The days on which any of the trips start, in order."""
+    return trips.agg(F.sort_array(F.collect_set(utc_day("start_time")))).first()[0]
+
+
 def trips_starting_on(trips: DataFrame, days: list[date]) -> DataFrame:
     """The trips of some days. The bounds on the raw timestamp let the scan skip all other files."""
+    if not days:
+        return trips.limit(0)
     start = F.col("start_time")
     within = (start >= midnight(min(days))) & (start < midnight(max(days)) + timedelta(days=1))
     day_numbers = [(day - date(1970, 1, 1)).days for day in days]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.plans.backfill import RawInputs, backfill, enriched_history, rejected_history
+from spokehouse.plans.backfill import backfill, enriched_history, rejected_history
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.exports import export_months, export_sorted
 from spokehouse.plans.incremental import update_usage, usage_by_day
@@ -22,6 +22,7 @@ from spokehouse.quality.trips import CLEAN_TRIPS, QUARANTINED_TRIPS, BadEndStati
 from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, USAGE, WEATHER, SchemaMismatch
 from spokehouse.settings import CITY, PriceBounds, UsageRules
 from spokehouse.sinks.table import ParquetTable
+from spokehouse.sources.snapshot import RawInputs
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -67,7 +68,7 @@ def test_enrichment_follows_its_parameters(spark):
         city="Brno",
     )
     usage = frame(spark, DAILY_USAGE, [(day(n), 1, "Main", "7", 10) for n in (5, 6)])
-    assert_rows(enrich(usage, dimensions.frozen()), [(day(5), 1, "Main", "7", 10, 3, "Acme", 2200)])
+    assert_rows(enrich(usage, dimensions), [(day(5), 1, "Main", "7", 10, 3, "Acme", 2200)])
 
 
 @pytest.fixture
@@ -83,11 +84,11 @@ def deliveries(spark):
 def test_an_increment_rewrites_only_touched_days(warehouse, deliveries, stations):
     table = usage_by_day(warehouse)
     update_usage(warehouse, deliveries, stations, FIRST, landed_before=utc("2023-02-01"))
-    untouched = data_files(f"{table.path}/day=2023-01-02")
+    untouched = data_files(f"{table.path}/date=2023-01-02")
 
     assert update_usage(warehouse, deliveries, stations, SECOND) == [day(1), day(3)]
     assert update_usage(warehouse, deliveries, stations, utc("2025-01-01")) == []
-    assert data_files(f"{table.path}/day=2023-01-02") == untouched
+    assert data_files(f"{table.path}/date=2023-01-02") == untouched
     assert_rows(
         table.read().select("date", "minutes_in_use", "updated_at"),
         [(day(1), 20, SECOND), (day(2), 10, FIRST), (day(3), 10, SECOND)],
@@ -98,32 +99,50 @@ def test_an_increment_that_lost_its_progress_can_be_repeated(
     warehouse, deliveries, stations, monkeypatch
 ):
     with monkeypatch.context() as patch:
-        patch.setattr(ParquetTable, "append", lambda *args: 0)
+        patch.setattr("spokehouse.plans.incremental.save_positions", lambda *args: 0)
         update_usage(warehouse, deliveries, stations, FIRST)
     before = tuples(usage_by_day(warehouse).read())
     assert update_usage(warehouse, deliveries, stations, FIRST) == [day(1), day(2), day(3)]
     assert_rows(usage_by_day(warehouse).read(), before)
 
 
-def test_only_periods_with_a_changed_input_are_enriched_again(spark, warehouse):
-    days = [date(2023, month, 1) for month in range(1, 6)]
+def test_a_delivery_seen_in_two_halves_loses_no_trip(spark, warehouse, stations):
+    halves = [trip(1, "2023-01-04"), trip(2, "2023-01-05")]
+    later = trip(3, "2023-01-06", landed_at=utc("2023-01-07"))
+    update_usage(warehouse, frame(spark, TRIPS, halves[:1]), stations, FIRST)
+    trips = frame(spark, TRIPS, [*halves, later])
+    assert update_usage(warehouse, trips, stations, SECOND) == [day(4), day(5), day(6)]
+    assert update_usage(warehouse, trips, stations, SECOND) == []
+    stored = usage_by_day(warehouse).read().drop("updated_at")
+    assert_rows(stored, tuples(sum_daily_usage(trips, stations)))
+
+
+def test_only_periods_with_a_changed_input_are_enriched_again(spark, warehouse, opened):
+    days, usage = [date(2023, month, 1) for month in range(1, 6)], warehouse.table(USAGE)
+    rides = [(d, 1, "Main", str(d.month), 10) for d in days]
+    usage.replace(frame(spark, USAGE, [*rides, (None, 1, "Main", "undated", 10)]))
     tables = {
-        USAGE: [(d, 1, "Main", str(d.month), 10, FIRST, FIRST) for d in days],
         BIKES: [(str(d.month), "Acme", 100) for d in days],
         RATES: [(d, "EUR", 25) for d in days],
         WEATHER: [(d, CITY, None) for d in days],
     }
 
     def update(now) -> list[str]:
-        usage, *lookups = (frame(spark, spec, rows) for spec, rows in tables.items())
+        lookups = (frame(spark, spec, rows) for spec, rows in tables.items())
         return update_enriched(warehouse, usage, Dimensions(*lookups), now)
 
     assert len(update(FIRST)) == 5 and update(SECOND) == []
-    tables[USAGE][0] = (days[0], 1, "Main", "1", 11, FIRST, SECOND)
-    tables[BIKES][1] = ("2", "Acme", 200)
+    opened.clear()
     tables[RATES][2] = (days[2], "EUR", 30)
+    assert update(SECOND) == ["2023-03-01"]
+    assert {file.split("/")[-2] for file in opened["usage"]} == {"month=2023-03-01"}
+    tables[BIKES].append(("undated", "Acme", 100))
+    assert update(SECOND) == []
+
+    usage.replace(frame(spark, USAGE, [(days[0], 1, "Main", "1", 11)]), ["2023-01-01"])
+    tables[BIKES][1] = ("2", "Acme", 200)
     del tables[WEATHER][3]
-    assert update(SECOND) == [d.isoformat() for d in days[:4]]
+    assert update(SECOND) == ["2023-01-01", "2023-02-01", "2023-04-01"]
     current = warehouse.table(CURRENT_ENRICHED).read()
     assert_rows(
         current.select("minutes_in_use", "bike_price_czk", "updated_at"),
