@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from spokehouse.filesystem import Folder
 from spokehouse.operators.rows import task_count
 from spokehouse.schemas import TableSpec
-from spokehouse.session import new_work_folder
+from spokehouse.session import new_work_folder, temporary_checkpoints
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 
@@ -39,7 +39,7 @@ class Landing:
         cls, spark: SparkSession, folder: str, n_batches: int = REPLAY_BATCHES
     ) -> "Landing":
         """Take the files that are now in the folder in about ``n_batches``."""
-        n_files = len(spark.read.format("binaryFile").load(folder).inputFiles())
+        n_files = spark.read.format("binaryFile").load(folder).count()
         return cls(folder, max(math.ceil(n_files / n_batches), 1))
 
 
@@ -60,10 +60,12 @@ class StreamJob:
         """
 
         def fold_batch(batch: DataFrame, batch_id: int) -> None:
-            self.fold(warehouse, batch, batch_label(batch_id))
+            with temporary_checkpoints(warehouse.spark):
+                self.fold(warehouse, batch, batch_label(batch_id))
 
         name, positions = self.table.name, Folder(warehouse.spark, f"{warehouse.root}/streams")
-        if not positions.exists(name) and warehouse.table(self.table).applied(batch_label(0)):
+        table = warehouse.table(self.table).recovered()
+        if not positions.exists(name) and table.applied(batch_label(0)):
             raise RuntimeError(f"{name} has lost its position; new batches would pass for replays")
         reader = warehouse.spark.readStream.option("maxFilesPerTrigger", landing.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -90,9 +92,15 @@ def parquet_source(spec: TableSpec) -> Source:
     return lambda reader, folder: reader.schema(spec.ddl).parquet(folder)
 
 
+def land_rows(rows: DataFrame, folder: str, arrival: str, n_files: int) -> None:
+    """Add rows to a landing folder, in files that each hold a range of the ``arrival`` column."""
+    ranges = rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns))
+    ranges.write.parquet(folder, mode="append")
+
+
 def replay_input(spark: SparkSession, data_dir: str, spec: TableSpec, arrival: str) -> Landing:
     """Land a snapshot's input again, cut into a few deliveries by its ``arrival`` column."""
     rows, folder = read_input(spark, data_dir, spec), new_work_folder(spark, f"landing-{spec.name}")
     n_files = math.ceil(task_count(rows) / REPLAY_BATCHES) * REPLAY_BATCHES
-    rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns)).write.parquet(folder)
+    land_rows(rows, folder, arrival, n_files)
     return Landing.in_batches(spark, folder)

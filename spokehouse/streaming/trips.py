@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, hour_start
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
-from spokehouse.session import checkpoint_and_measure
+from spokehouse.session import checkpoint
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.streaming.job import Landing, StreamJob, parquet_source, replay_input
 
@@ -41,6 +42,10 @@ BIKE_SESSIONS = TableSpec(
     key=("bike_id", "session_start"),
     dated_by="session_start",
 )
+# One row per period of the sessions: the time that they cover, in microseconds.
+SESSION_SPANS = TableSpec(
+    "bike_sessions_spans", {"period": "string", "since": "bigint", "until": "bigint"}
+)
 
 
 def replay_trips(spark: SparkSession, data_dir: str) -> Landing:
@@ -62,7 +67,7 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def append_new_versions(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Append the versions that the log lacks. A copy has its original's start time and period."""
-    log = warehouse.table(TRIP_LOG)
+    log = warehouse.table(TRIP_LOG).recovered()
     logged = narrow_to_batch(log.read(log.periods_of(batch)), batch)
     versions = (
         union_by_name(batch, logged.withColumn("is_logged", F.lit(True)))
@@ -114,29 +119,45 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
     """Keep each bike's spells of rides that follow each other within ``gap_minutes``.
 
     A stored session is filed under its start, which may lie long before the ride that extends it.
-    So a batch rewrites its own periods and those of the sessions that its bikes' rides can reach.
+    So each period's span is kept beside the table, and a batch opens only the periods whose span
+    one of its rides can reach. There it merges the sessions of its own bikes and copies the rest.
     """
 
     def merged(spans: DataFrame) -> DataFrame:
         return merge_sessions(spans, "bike_id", ["n_trips", "minutes"], gap_minutes)
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-        table = warehouse.table(BIKE_SESSIONS)
-        reach = [
-            F.unix_micros(add_minutes(F.min("session_start"), -gap_minutes)).alias("since"),
-            F.unix_micros(add_minutes(F.max("session_end"), gap_minutes)).alias("until"),
-        ]
-        new, (own_periods, since, until) = checkpoint_and_measure(
-            merged(_rides_as_spans(batch)), F.struct(F.collect_set(table.period_name()), *reach)
-        )
-        reachable = (
-            table.read()
-            .where(_overlaps(F.lit(since), F.lit(until)))
-            .join(new.groupBy("bike_id").agg(*reach), "bike_id")
-            .where(_overlaps(F.col("since"), F.col("until")))
+        table, index = (warehouse.table(s).recovered() for s in (BIKE_SESSIONS, SESSION_SPANS))
+
+        def spans_of(sessions: DataFrame, margin: int, by: Column) -> DataFrame:
+            return sessions.groupBy(by).agg(
+                F.unix_micros(add_minutes(F.min("session_start"), -margin)).alias("since"),
+                F.unix_micros(add_minutes(F.max("session_end"), margin)).alias("until"),
+            )
+
+        period = table.period_name().alias("period")
+        new = checkpoint(merged(_rides_as_spans(batch)))
+        reach, stored_spans = spans_of(new, gap_minutes, period).collect(), index.read().collect()
+        periods = {own.period for own in reach} | {
+            stored.period
+            for stored in stored_spans
+            if any(own.since <= stored.until and stored.since <= own.until for own in reach)
+        }
+        bikes = broadcast_if_small(spans_of(new, gap_minutes, F.col("bike_id")))
+        is_reached = (F.unix_micros("session_end") >= F.col("since")) & (
+            F.unix_micros("session_start") <= F.col("until")
         )
-        periods = {*own_periods, *table.periods_of(reachable)}
-        table.rewrite(periods, lambda stored: merged(stored.unionByName(new)), label)
+
+        def add_new(stored: DataFrame) -> DataFrame:
+            marked = stored.join(bikes, "bike_id", "left")
+            reached = marked.where(is_reached).select(stored.columns)
+            others = marked.where(~is_reached.eqNullSafe(True)).select(stored.columns)
+            return merged(reached.unionByName(new)).unionByName(others)
+
+        table.rewrite(periods, add_new, label)
+        unchanged = index.read().where(~F.col("period").isin(periods))
+        spans = unchanged.union(spans_of(table.read(periods), 0, period))
+        index.replace(spans.coalesce(1), label=label)
 
     source = parquet_source(TRIPS.only("bike_id", "start_time", "duration_minutes"))
     return StreamJob(BIKE_SESSIONS, source, fold)
@@ -153,12 +174,6 @@ def _rides_as_spans(trips: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(since_micros: Column, until_micros: Column) -> Column:
-    since = F.timestamp_micros(since_micros.cast("bigint"))
-    until = F.timestamp_micros(until_micros.cast("bigint"))
-    return (F.col("session_end") >= since) & (F.col("session_start") <= until)
-
-
 def stream_bike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each bike's rides into spells of use, joining spells that a late trip bridges."""
     return bike_sessions_job().catch_up(Warehouse.scratch(spark), replay_trips(spark, data_dir))

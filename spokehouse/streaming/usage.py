@@ -1,5 +1,9 @@
 """Daily and enriched usage straight from the trip stream, instead of an hourly recomputation."""
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from spokehouse.plans.usage import DAILY_USAGE, USAGE_GROUP, counted_trips, sum_
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import checkpoint
 from spokehouse.settings import UsageRules
+from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.job import StreamJob, parquet_source
@@ -18,10 +23,8 @@ from spokehouse.streaming.trips import narrow_to_batch, replay_trips
 LIVE_USAGE = DAILY_USAGE.named("live_usage")
 LIVE_ENRICHED = ENRICHED.named("live_enriched")
 
-# The state behind ``LIVE_ENRICHED``: each version that was once a trip's winner, and usage with
-# counts that tell, after a version is withdrawn, whether a group is gone or has only null minutes.
-WINNING_VERSIONS = TRIPS.named("live_enriched_versions").undated()
-USAGE_TOTALS = DAILY_USAGE.named("live_enriched_totals").plus(n_trips="bigint", n_timed="bigint")
+IDS_PER_FOLDER = 1 << 20
+MAX_FOLDERS = 1 << 16
 
 
 def daily_usage_job(stations: DataFrame, rules: UsageRules = UsageRules()) -> StreamJob:
@@ -60,34 +63,71 @@ def version_changes(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def enriched_usage_job(
-    stations: DataFrame, dimensions: Dimensions, rules: UsageRules = UsageRules()
-) -> StreamJob:
-    """Maintain enriched usage over each trip's winning version.
+@dataclass(frozen=True, eq=False)
+class CorrectedUsage:
+    """Daily usage over each trip's winning version, kept in two tables named after a stream.
 
     A correction subtracts the old version and adds the new one, so it may move minutes to another
-    day, station or bike, and no day's trips are ever read again. The versions are written last:
-    until then a replay derives the same changes, and skips the tables that already have them.
+    day, station or bike, and no day's trips are ever read again. Every version that was once a
+    winner is filed by the range of its id, and a batch opens only the ranges that it hits.
     """
 
-    def remaining_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-        return add_totals(old, new, USAGE_GROUP).where(F.col("n_trips") > 0)
+    name: str
+    stations: DataFrame
+    rules: UsageRules = UsageRules()
+    ids_per_folder: int = IDS_PER_FOLDER
 
-    def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-        versions, totals = warehouse.table(WINNING_VERSIONS), warehouse.table(USAGE_TOTALS)
-        changes = checkpoint(version_changes(narrow_to_batch(versions.read(), batch), batch))
+    def versions(self, warehouse: Warehouse) -> ParquetTable:
+        folder = f"pmod(trip_id div {self.ids_per_folder}, {MAX_FOLDERS})"
+        return warehouse.table(replace(TRIPS.named(f"{self.name}_versions"), filed_by=folder))
+
+    def totals(self, warehouse: Warehouse) -> ParquetTable:
+        """Its counts tell, after a withdrawal, if a group is gone or has only null minutes."""
+        counted = DAILY_USAGE.plus(n_trips="bigint", n_timed="bigint")
+        return warehouse.table(counted.named(f"{self.name}_totals"))
+
+    def read(self, warehouse: Warehouse, periods: Collection[str]) -> DataFrame:
+        timed_minutes = F.when(F.col("n_timed") > 0, F.col("minutes_in_use"))
+        return self.totals(warehouse).read(periods).withColumn("minutes_in_use", timed_minutes)
+
+    @contextmanager
+    def adding(self, warehouse: Warehouse, batch: DataFrame, label: str) -> Iterator[list[str]]:
+        """Add a batch to the totals, and give the periods that it changed to be published.
+
+        The versions are written only afterwards. Until then a replay derives the same changes and
+        periods, and skips the tables that already have them.
+        """
+
+        def remaining_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+            return add_totals(old, new, USAGE_GROUP).where(F.col("n_trips") > 0)
+
+        versions = self.versions(warehouse).recovered()
+        earlier = narrow_to_batch(versions.read(versions.periods_of(batch)), batch)
+        changes = checkpoint(version_changes(earlier, batch))
         sign, minutes = F.col("sign"), F.col("minutes")
-        differences = counted_trips(changes, stations, rules).groupBy(*USAGE_GROUP).agg(
+        differences = counted_trips(changes, self.stations, self.rules).groupBy(*USAGE_GROUP).agg(
             F.sum(sign * minutes).alias("minutes_in_use"),
             F.sum(sign).alias("n_trips"),
             F.sum(F.when(minutes.isNotNull(), sign)).alias("n_timed"),
         )
-        periods = totals.fold_in(differences, remaining_totals, label)
-        timed_minutes = F.when(F.col("n_timed") > 0, F.col("minutes_in_use"))
-        usage = totals.read(periods).withColumn("minutes_in_use", timed_minutes)
-        warehouse.table(LIVE_ENRICHED).replace(enrich(usage, dimensions), periods, label)
+        yield self.totals(warehouse).fold_in(differences, remaining_totals, label)
         versions.append(changes.where(sign > 0), label)
 
+
+def enriched_usage_job(
+    stations: DataFrame,
+    dimensions: Dimensions,
+    rules: UsageRules = UsageRules(),
+    ids_per_folder: int = IDS_PER_FOLDER,
+) -> StreamJob:
+    """Maintain enriched usage over each trip's winning version, with dimensions that are fixed."""
+    usage = CorrectedUsage(LIVE_ENRICHED.name, stations, rules, ids_per_folder)
+
+    def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
+        with usage.adding(warehouse, batch, label) as periods:
+            enriched = enrich(usage.read(warehouse, periods), dimensions)
+            warehouse.table(LIVE_ENRICHED).replace(enriched, periods, label)
+
     return StreamJob(LIVE_ENRICHED, parquet_source(TRIPS), fold)
 
 

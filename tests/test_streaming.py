@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from spokehouse.plans.enrichment import Dimensions
 from spokehouse.schemas import (
+    ARRIVALS,
     BIKES,
     PRICE_LINES,
     RATE_SHEETS,
@@ -21,8 +22,10 @@ from spokehouse.schemas import (
 )
 from spokehouse.settings import CITY
 from spokehouse.sinks.table import ParquetTable
+from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.price_lists import write_price_lists
 from spokehouse.sources.snapshot import read_input
+from spokehouse.streaming.curated import curated_job
 from spokehouse.streaming.dimensions import BIKES_JOB, LIVE_WEATHER, RATES_JOB, WEATHER_JOB
 from spokehouse.streaming.job import Landing, StreamJob, batch_label
 from spokehouse.streaming.trips import (
@@ -40,6 +43,7 @@ from tests.support import (
     data_files,
     expected_table,
     frame,
+    records,
     trip,
     utc,
 )
@@ -206,3 +210,61 @@ def test_a_running_stream_picks_up_new_files(warehouse, stations, tmp_path):
     finally:
         query.stop()
     assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(20,)])
+
+
+@pytest.mark.parametrize("name", ["stream_enriched_usage", "stream_bike_sessions"])
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_longer(spark, stations, opened, name):
+    dimensions = Dimensions(*(frame(spark, spec, []) for spec in (BIKES, RATES, WEATHER)))
+    job = bike_sessions_job()
+    if name == "stream_enriched_usage":
+        job = enriched_usage_job(stations, dimensions, ids_per_folder=2)
+
+    def daily(n: int, **changes) -> dict:
+        return trip(n, f"{date(2022, 1, 1) + timedelta(n)} 10:00", **changes)
+
+    def files_read(n_days: int) -> int:
+        warehouse = Warehouse.scratch(spark, "day")
+        job.fold(warehouse, frame(spark, TRIPS, map(daily, range(n_days))), "history")
+        opened.clear()
+        batch = [daily(n_days), daily(1, duration_minutes=5, landed_at=utc("2030-01-01"))]
+        job.fold(warehouse, frame(spark, TRIPS, batch), "correction")
+        return sum(map(len, opened.values()))
+
+    assert 0 < files_read(4) == files_read(40) < 10
+
+
+def test_dimensions_that_land_after_their_trips_revise_the_published_table(
+    warehouse, stations, tmp_path, monkeypatch
+):
+    job, landing, day = curated_job(stations), Landing(str(tmp_path / "in")), date(2023, 1, 5)
+
+    def land(delivery: int, **inputs: list) -> None:
+        for spec in ARRIVALS:
+            folder = tmp_path / "in" / spec.name
+            folder.mkdir(parents=True, exist_ok=True)
+            if spec.name in inputs:
+                pq.write_table(arrow_table(spec, inputs[spec.name]), folder / f"{delivery}.parquet")
+
+    def sheet(fetch_id: int, quote: int) -> tuple:
+        return fetch_id, day, None, f"banner\nhead\nEMU|euro|1|EUR|{quote}"
+
+    land(1, trips=[trip(1)], price_lines=[("b.txt", 2, "7,Acme,100")], rate_sheets=[sheet(5, 25)])
+    assert job.catch_up(warehouse, landing).isEmpty()
+
+    weather = f'name,datetime,temp,conditions,description\n"{CITY}",{day},3,,'
+    land(2, weather_docs=[(1, "Austin", day, day, None, weather)], rate_sheets=[sheet(4, 99)])
+    (first,) = records(job.catch_up(warehouse, landing))
+    assert (first["temperature"], first["bike_price_czk"]) == (3, 2500)
+
+    land(3, price_lines=[("a.txt", 2, "7,Older,1"), ("c.txt", 2, "7,Newer,200")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("spokehouse.streaming.curated.enrich", None)
+        job.catch_up(warehouse, landing)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        crashing_after_its_writes(job).catch_up(warehouse, landing)
+    written = data_files(f"{warehouse.root}/tables")
+    (last,) = records(job.catch_up(warehouse, landing))
+    assert data_files(f"{warehouse.root}/tables") == written
+    assert (last["manufacturer"], last["bike_price_czk"]) == ("Newer", 5000)
+    assert first["created_at"] == last["created_at"] < last["updated_at"]
+    assert_rows(warehouse.table(BIKES).read().select("price_eur"), [(200,)])
