@@ -7,32 +7,38 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from spokehouse import jobs
 from spokehouse.operators.rows import union_by_name
-from spokehouse.plans.backfill import RawInputs, backfill
+from spokehouse.plans.backfill import backfill
 from spokehouse.plans.catch_up import fetch_missing_days
 from spokehouse.plans.enrichment import Dimensions
+from spokehouse.plans.fetching import refresh_from_feeds
 from spokehouse.plans.incremental import update_usage, usage_by_day
+from spokehouse.plans.loads import load_signed_lists
 from spokehouse.plans.maintenance import compact_usage_table, declare_model
-from spokehouse.plans.refresh import Locations, refresh
+from spokehouse.plans.refresh import LoadReport, Locations, refresh
+from spokehouse.plans.refresh_new import refresh_new_input
 from spokehouse.plans.republish import update_enriched
 from spokehouse.plans.run_log import RetryPolicy
 from spokehouse.plans.statements import rebuild_from_sql
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import build_session
-from spokehouse.settings import CITY, CURRENCY, FEED_DAYS, DayRange, UsageRules
+from spokehouse.settings import CITY, CURRENCY, FEED_DAYS, PLACE, DayRange, UsageRules
 from spokehouse.sinks.table import PERIODS
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.feeds import Feed
 from spokehouse.sources.files import read_lines
 from spokehouse.sources.landing import download_rate_sheets, download_weather_docs
 from spokehouse.sources.rate_sheets import read_rate_sheets
+from spokehouse.sources.snapshot import RawInputs
 from spokehouse.sources.weather import read_weather_docs
+from spokehouse.streaming.curated import curated_job
 from spokehouse.streaming.dimensions import BIKES_JOB, RATES_JOB, WEATHER_JOB
 from spokehouse.streaming.job import Landing, StreamJob
 from spokehouse.streaming.trips import TRIP_LOG_JOB, bike_sessions_job, station_hours_job
-from spokehouse.streaming.usage import daily_usage_job, enriched_usage_job
+from spokehouse.streaming.usage import daily_usage_job
 
 Arguments = argparse.Namespace
 AddOption = Callable[..., argparse.Action]
@@ -47,7 +53,7 @@ PLAIN_STREAMS = {
     "station-hours": station_hours_job(),
     "bike-sessions": bike_sessions_job(),
 }
-USAGE_STREAMS = ("daily-usage", "enriched-usage")
+USAGE_STREAMS = ("daily-usage", "curated")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,21 +70,48 @@ def _download(args: Arguments) -> None:
     sheets = download_rate_sheets(spark, rate_feed, args.rate_sheets, args.now, _days(args))
     docs = download_weather_docs(places, weather_feed, args.weather_docs, args.now, _days(args))
     union_by_name(sheets, docs).groupBy("place", "answered", "error").count().show(truncate=False)
+    for name, requests in {"rate": sheets, "weather": docs}.items():
+        if requests.where("answered").isEmpty():
+            raise SystemExit(f"The {name} feed answered no request")
 
 
 def _refresh(args: Arguments) -> None:
     """Load all raw inputs and publish the curated table; print each table's row counts."""
-    reports = refresh(
-        _warehouse(args),
-        Locations(args.price_lists, args.rate_sheets, args.weather_docs, args.trips, args.stations),
-        args.now,
-        days=_days(args),
-        rules=_rules(args),
-        currency=args.currency,
-        city=args.city,
-        run_id=args.run_id,
-        retry=RetryPolicy(args.retries, args.retry_delay),
-    )
+    inputs = (args.price_lists, args.rate_sheets, args.weather_docs, args.trips, args.stations)
+    _print_reports(refresh(_warehouse(args), Locations(*inputs), args.now, **_run_options(args)))
+
+
+def _fetch_and_refresh(args: Arguments) -> None:
+    """Fetch rates and weather and refresh from them in one run, which fails if a feed is silent."""
+    inputs = {"price_lists": args.price_lists, "trips": args.trips, "stations": args.stations}
+    options = {"places": args.place or [PLACE], **inputs, **_run_options(args)}
+    _print_reports(refresh_from_feeds(_warehouse(args), *_feeds(args), args.now, **options))
+
+
+def _refresh_new(args: Arguments) -> None:
+    """Refresh the same tables from only the rows that have landed since the last such run."""
+    warehouse = _warehouse(args)
+    raw = RawInputs.of_snapshot(warehouse.spark, args.inputs)
+    _print_reports(refresh_new_input(warehouse, raw, args.now, **_run_options(args)))
+
+
+def _load_signed(args: Arguments) -> None:
+    """Load the price lists at the signed addresses in a file, one to a line, into bikes."""
+    load_signed_lists(_warehouse(args), Path(args.addresses).read_text().split(), args.now)
+
+
+def _run_options(args: Arguments) -> dict:
+    return {
+        "days": _days(args),
+        "rules": _rules(args),
+        "currency": args.currency,
+        "city": args.city,
+        "run_id": args.run_id,
+        "retry": RetryPolicy(args.retries, args.retry_delay),
+    }
+
+
+def _print_reports(reports: dict[str, LoadReport]) -> None:
     print(json.dumps({table: report._asdict() for table, report in reports.items()}))
 
 
@@ -90,7 +123,7 @@ def _increment(args: Arguments) -> None:
     days = update_usage(warehouse, trips, stations, args.now, args.landed_before, _rules(args))
     report = {"days": [day.isoformat() for day in days]}
     if args.enrich:
-        usage = usage_by_day(warehouse).read()
+        usage = usage_by_day(warehouse)
         dimensions = Dimensions.of_warehouse(warehouse, args.currency, args.city)
         report["enriched"] = update_enriched(warehouse, usage, dimensions, args.now)
     print(json.dumps(report))
@@ -114,7 +147,9 @@ def _backfill(args: Arguments) -> None:
 
 def _catch_up(args: Arguments) -> None:
     """Fetch the days that the rates and weather tables lack from their web feeds."""
-    requests = fetch_missing_days(_warehouse(args), *_feeds(args), args.now, _days(args))
+    warehouse, named = _warehouse(args), args.place or [(PLACE, CITY)]
+    places = warehouse.spark.createDataFrame(named, "place string, city string")
+    requests = fetch_missing_days(warehouse, *_feeds(args), places, args.now, _days(args))
     requests.groupBy("feed", "answered", "error").count().show(truncate=False)
 
 
@@ -133,8 +168,7 @@ def _stream_job(args: Arguments, warehouse: Warehouse) -> StreamJob:
     stations = STATIONS.read(warehouse.spark, args.stations)
     if args.table == "daily-usage":
         return daily_usage_job(stations, _rules(args))
-    dimensions = Dimensions.of_warehouse(warehouse, args.currency, args.city)
-    return enriched_usage_job(stations, dimensions.frozen(), _rules(args))
+    return curated_job(stations, _rules(args), args.currency, args.city)
 
 
 def _sql(args: Arguments) -> None:
@@ -153,6 +187,12 @@ def _compact(args: Arguments) -> None:
     compact_usage_table(_warehouse(args))
 
 
+def _expired(args: Arguments) -> None:
+    """Print the replaced folders that are older than some days, and safe to remove."""
+    for folder in _warehouse(args).replaced_folders(args.now - timedelta(days=args.keep_days)):
+        print(folder)
+
+
 def _run(args: Arguments) -> None:
     """Run one job on a snapshot folder, and show its first rows or write all of them."""
     rows = getattr(jobs, args.job)(build_session(args.master), args.snapshot)
@@ -197,7 +237,7 @@ def _seconds(text: str) -> timedelta:
 
 def _warehouse_options(option: AddOption) -> None:
     option("--warehouse", required=True, help="root folder of the tables")
-    option("--period", choices=PERIODS, default="month", help="span of a dated table's folders")
+    option("--period", choices=PERIODS, default="day", help="span of a dated table's folders")
 
 
 def _clock_options(option: AddOption) -> None:
@@ -220,6 +260,12 @@ def _enrichment_options(option: AddOption) -> None:
     option("--city", default=CITY, help="as the weather feed spells it")
 
 
+def _retry_options(option: AddOption) -> None:
+    option("--run-id", help="that of a stopped run, to resume it")
+    option("--retries", type=int, default=RetryPolicy.retries)
+    option("--retry-delay", type=_seconds, default=RetryPolicy.delay, metavar="SECONDS")
+
+
 def _feed_options(option: AddOption) -> None:
     option("--rate-feed", nargs=2, required=True, metavar=("BASE", "TEMPLATE"))
     option("--weather-feed", nargs=2, required=True, metavar=("BASE", "TEMPLATE"))
@@ -253,10 +299,17 @@ def _parser() -> argparse.ArgumentParser:
     option = command("download", _download, [_feed_options], ["--rate-sheets", "--weather-docs"])
     option("--place", action="append", required=True, help="to ask the weather feed for")
 
-    option = command("refresh", _refresh, [*enriching, _clock_options, _day_options], RAW_INPUTS)
-    option("--run-id", help="that of a stopped run, to resume it")
-    option("--retries", type=int, default=RetryPolicy.retries)
-    option("--retry-delay", type=_seconds, default=RetryPolicy.delay, metavar="SECONDS")
+    refreshing = [*enriching, _retry_options]
+    command("refresh", _refresh, [*refreshing, _clock_options, _day_options], RAW_INPUTS)
+
+    unfetched = ["--price-lists", *TRIP_INPUTS]
+    option = command("fetch-refresh", _fetch_and_refresh, [*refreshing, _feed_options], unfetched)
+    option("--place", action="append", help=f"to ask the weather feed for; default {PLACE}")
+
+    option = command("refresh-new", _refresh_new, [*refreshing, _clock_options, _day_options])
+    option("--inputs", required=True, help="folder of the five raw inputs as Parquet tables")
+
+    command("load-signed", _load_signed, [_warehouse_options, _clock_options], ["--addresses"])
 
     option = command("increment", _increment, [*enriching, _clock_options], TRIP_INPUTS)
     option("--enrich", action="store_true", help="then enrich the periods whose inputs changed")
@@ -265,7 +318,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("backfill", _backfill, enriching, [*RAW_INPUTS, "--run-id"])
     option("--month", type=date.fromisoformat, action="append", help="a day in it; default all")
 
-    command("catch-up", _catch_up, [_warehouse_options, _feed_options])
+    option = command("catch-up", _catch_up, [_warehouse_options, _feed_options])
+    option("--place", nargs=2, action="append", metavar=("PLACE", "CITY"), help="asked, answered")
 
     option = command("stream", _stream, enriching, ["--landing"])
     option("table", choices=[*PLAIN_STREAMS, *USAGE_STREAMS])
@@ -280,6 +334,9 @@ def _parser() -> argparse.ArgumentParser:
     command("declare", _declare, [_warehouse_options], ["--database"])
     command("compact", _compact, [_warehouse_options])
 
+    option = command("expired", _expired, [_warehouse_options, _clock_options])
+    option("--keep-days", type=float, default=7)
+
     option = command("run", _run)
     option("job", choices=jobs.__all__, metavar="job")
     option("snapshot")

@@ -11,12 +11,20 @@ from spokehouse.network.stations import (
     station_travel_times,
 )
 from spokehouse.plans.backfill import backfill_enriched
+from spokehouse.plans.catch_up import fetch_live_feeds
 from spokehouse.plans.currencies import currency_dimension
 from spokehouse.plans.enrichment import enriched_usage, enriched_usage_asof, publish_enriched
 from spokehouse.plans.exports import sort_enriched, sort_usage
+from spokehouse.plans.fetching import fetch_and_refresh
 from spokehouse.plans.gap_filling import fill_rate_calendar, fill_weather_gaps
 from spokehouse.plans.incremental import incremental_usage
-from spokehouse.plans.loads import load_bikes, load_rates, load_usage, load_weather
+from spokehouse.plans.loads import (
+    load_bikes,
+    load_rates,
+    load_signed_price_lists,
+    load_usage,
+    load_weather,
+)
 from spokehouse.plans.maintenance import compact_usage, create_model_tables, purge_obsolete_usage
 from spokehouse.plans.price_history import (
     bike_change_feed,
@@ -24,6 +32,7 @@ from spokehouse.plans.price_history import (
     usage_at_listed_price,
 )
 from spokehouse.plans.refresh import full_refresh, hourly_rerun, resume_refresh
+from spokehouse.plans.refresh_new import incremental_refresh
 from spokehouse.plans.republish import incremental_enriched
 from spokehouse.plans.statements import scan_sql
 from spokehouse.plans.trips import dedup_trips
@@ -36,6 +45,7 @@ from spokehouse.quality.audits import (
     usage_reconciliation,
 )
 from spokehouse.quality.feeds import usage_on_stale_rates, weather_revisions
+from spokehouse.quality.lineage import preview_loads, trace_curated_rows
 from spokehouse.quality.prices import (
     impute_bike_prices,
     load_bikes_validated,
@@ -66,6 +76,7 @@ from spokehouse.sources.objects import scan_object_store
 from spokehouse.sources.price_lists import preview_head, scan_multi_delimiter
 from spokehouse.sources.rate_sheets import scan_rate_sheet
 from spokehouse.sources.weather import scan_quoted_csv, union_batches
+from spokehouse.streaming.curated import stream_repriced_usage
 from spokehouse.streaming.dimensions import (
     stream_upsert_bikes,
     stream_upsert_rates,
@@ -78,90 +89,4 @@ from spokehouse.streaming.trips import (
 )
 from spokehouse.streaming.usage import stream_daily_usage, stream_enriched_usage
 
-__all__ = [
-    "approx_active_bikes",
-    "approx_busy_routes",
-    "approx_duration_quantiles",
-    "approx_trip_profile",
-    "audit_keys",
-    "backfill_enriched",
-    "bike_change_feed",
-    "bike_cost_per_minute",
-    "bike_price_history",
-    "bike_relocations",
-    "cluster_station_profiles",
-    "compact_usage",
-    "create_model_tables",
-    "currency_dimension",
-    "daily_fleet_value",
-    "daily_usage",
-    "dedup_trips",
-    "enriched_usage",
-    "enriched_usage_asof",
-    "enrichment_gaps",
-    "fill_rate_calendar",
-    "fill_weather_gaps",
-    "forecast_station_demand",
-    "full_refresh",
-    "hourly_rerun",
-    "impute_bike_prices",
-    "incremental_enriched",
-    "incremental_usage",
-    "late_arrival_profile",
-    "load_bikes",
-    "load_bikes_validated",
-    "load_rates",
-    "load_row_counts",
-    "load_usage",
-    "load_weather",
-    "maker_usage_rollup",
-    "overlapping_rides",
-    "peak_concurrent_rides",
-    "predict_round_trip",
-    "predict_trip_minutes",
-    "preview_head",
-    "price_conflicts",
-    "publish_enriched",
-    "purge_obsolete_usage",
-    "repair_delimited_rows",
-    "resume_refresh",
-    "scan_daily_feed",
-    "scan_multi_delimiter",
-    "scan_object_store",
-    "scan_quoted_csv",
-    "scan_range_feed",
-    "scan_rate_sheet",
-    "scan_sql",
-    "sort_enriched",
-    "sort_usage",
-    "station_catchments",
-    "station_communities",
-    "station_flows",
-    "station_imbalance",
-    "station_name_history",
-    "station_rank",
-    "station_rolling_usage",
-    "station_travel_times",
-    "stream_bike_sessions",
-    "stream_daily_usage",
-    "stream_dedup_trips",
-    "stream_enriched_usage",
-    "stream_station_hours",
-    "stream_upsert_bikes",
-    "stream_upsert_rates",
-    "stream_upsert_weather",
-    "temperature_response",
-    "top_bikes_per_station",
-    "trip_filter_funnel",
-    "union_batches",
-    "unmatched_bike_ids",
-    "usage_anomalies",
-    "usage_at_listed_price",
-    "usage_by_temperature",
-    "usage_inflation",
-    "usage_on_stale_rates",
-    "usage_reconciliation",
-    "usage_split_at_midnight",
-    "validate_trips",
-    "weather_revisions",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

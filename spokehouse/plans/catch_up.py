@@ -2,19 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.calendar import date_spine, missing_spans
 from spokehouse.operators.dedup import without_keys_of
-from spokehouse.operators.rows import union_by_name
-from spokehouse.plans.loads import STAGED_WEATHER, Load
-from spokehouse.schemas import RATES, WEATHER, TableSpec
-from spokehouse.session import concurrently
-from spokehouse.settings import CURRENCY, FEED_DAYS, DayRange
+from spokehouse.operators.rows import all_present, union_by_name
+from spokehouse.plans.loads import STAGED_WEATHER, Load, working_copy
+from spokehouse.schemas import RATE_SHEETS, RATES, WEATHER, TableSpec
+from spokehouse.session import checkpoint, concurrently
+from spokehouse.settings import CITY, CURRENCY, FEED_DAYS, FIRST_RUN, DayRange
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, fetch_id
+from spokehouse.sources.feeds import ANSWER_COLUMNS, ArchivedFeed, Feed, fetch, with_fetch_ids
+from spokehouse.sources.landing import RATE_REQUEST, WEATHER_REQUEST, archived_range_answers
 from spokehouse.sources.rate_sheets import latest_rates
+from spokehouse.sources.snapshot import read_input, read_stored
 from spokehouse.sources.weather import latest_weather
 
 # Staging tables of their own, so that a stopped refresh still finds its rows when it resumes.
@@ -24,6 +26,7 @@ FETCHED_WEATHER = STAGED_WEATHER.named("fetched_weather")
 FEED_ANSWERS = TableSpec(
     "feed_answers",
     {
+        "fetch_id": "bigint",
         "feed": "string",
         "place": "string",
         "first_day": "date",
@@ -41,19 +44,22 @@ def missing_rate_days(rates: DataFrame, days: DayRange, currency: str = CURRENCY
     return without_keys_of(date_spine(rates.sparkSession, days), known, ["date"])
 
 
-def missing_weather_spans(weather: DataFrame, days: DayRange) -> DataFrame:
-    """Each city's runs of days without a temperature: ``place``, ``first_day``, ``last_day``."""
-    known = weather.where(F.col("city").isNotNull()).select(
-        F.col("city").alias("place"),
-        F.when(F.col("temperature").isNotNull(), F.col("date")).alias("date"),
-    )
-    return missing_spans(known, ["place"], days)
+def missing_weather_spans(weather: DataFrame, places: DataFrame, days: DayRange) -> DataFrame:
+    """The runs of days without a temperature, ``first_day`` to ``last_day``, of each place.
+
+    ``places`` pairs the ``place`` that the feed is asked for with the ``city`` in its answers.
+    """
+    places = places.select("place", "city").where(all_present("place", "city")).distinct()
+    known = weather.where(days.contains(F.col("date")) & F.col("temperature").isNotNull())
+    marked = places.join(known.select("city", "date").distinct(), "city", "left")
+    return missing_spans(marked, ["place", "city"], days)
 
 
 def fetch_missing_days(
     warehouse: Warehouse,
     rate_feed: Feed,
     weather_feed: Feed,
+    places: DataFrame,
     now: datetime,
     days: DayRange = FEED_DAYS,
     currency: str = CURRENCY,
@@ -62,26 +68,54 @@ def fetch_missing_days(
 
     The rate feed is asked per ``{date}``, and the weather feed per ``{place}``, ``{first_day}`` and
     ``{last_day}`` of each gap. The answers are written before they are parsed, so nothing is
-    fetched twice. Days that stay unanswered are simply asked for again by the next call.
+    fetched twice. No known temperature is changed, and days that stay unanswered are simply asked
+    for again by the next call.
     """
-    rate_days = missing_rate_days(warehouse.table(RATES).read(), days, currency)
-    weather_spans = missing_weather_spans(warehouse.table(WEATHER).read(), days)
+    rates, weather = (warehouse.table(spec).recovered().read() for spec in (RATES, WEATHER))
+    rate_days = missing_rate_days(rates, days, currency)
+    spans = checkpoint(missing_weather_spans(weather, places, days))
     as_span = {"feed": F.lit(RATES.name), "first_day": F.col("date"), "last_day": F.col("date")}
-    landed = warehouse.staging(FEED_ANSWERS)
-    landed.replace(
-        union_by_name(
-            fetch(rate_days, rate_feed).withColumns(as_span),
-            fetch(weather_spans, weather_feed).withColumn("feed", F.lit(WEATHER.name)),
-        )
+    answers = union_by_name(
+        fetch(rate_days, rate_feed).withColumns(as_span),
+        fetch(spans, weather_feed).withColumn("feed", F.lit(WEATHER.name)),
     )
+    landed = warehouse.staging(FEED_ANSWERS)
+    landed.replace(with_fetch_ids(answers, now))
 
-    answers = landed.read().withColumns(
-        {"fetch_id": fetch_id(now), "request_date": F.col("first_day")}
-    )
+    answers = landed.read().withColumn("request_date", F.col("first_day"))
     sheets, docs = (answers.where(F.col("feed") == spec.name) for spec in (RATES, WEATHER))
+    gaps = spans.select("city", F.explode(F.sequence("first_day", "last_day")).alias("date"))
+    observed = latest_weather(docs, days).join(gaps, list(WEATHER.key), "left_semi")
     loads = [
         Load(RATES, lambda spark: latest_rates(sheets), FETCHED_RATES, unique_keys=True),
-        Load(WEATHER, lambda spark: latest_weather(docs, days), FETCHED_WEATHER, unique_keys=True),
+        Load(WEATHER, lambda spark: observed, FETCHED_WEATHER, unique_keys=True),
     ]
     concurrently(warehouse.spark, lambda load: load.run(warehouse, now), loads)
-    return landed.read().drop("body")
+    return landed.read().drop("body", "fetch_id")
+
+
+def fetch_live_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    rate_feed: Feed | None = None,
+    weather_feed: Feed | None = None,
+    days: DayRange = FEED_DAYS,
+) -> DataFrame:
+    """Fetch and merge the days that the stored rates and weather lack; one row per request.
+
+    The weather feed is asked for every stored city and the bike system's own, by the name before
+    the first comma. A feed that is not given is played back from the snapshot's archive, where a
+    place is answered with the latest document that was fetched for any of the days.
+    """
+    if rate_feed is None:
+        sheets = read_input(spark, data_dir, RATE_SHEETS).withColumnRenamed("request_date", "date")
+        rate_feed = ArchivedFeed.of(sheets, RATE_REQUEST)
+    if weather_feed is None:
+        docs = archived_range_answers(spark, data_dir)
+        docs = docs.where((F.col("first_day") <= days.last) & (F.col("last_day") >= days.first))
+        weather_feed = ArchivedFeed.of(docs, WEATHER_REQUEST, by_path=True)
+    cities = read_stored(spark, data_dir, WEATHER).select("city")
+    cities = cities.union(spark.range(1).select(F.lit(CITY)))
+    places = cities.withColumn("place", F.substring_index("city", ",", 1))
+    warehouse = working_copy(spark, data_dir, [RATES, WEATHER])
+    return fetch_missing_days(warehouse, rate_feed, weather_feed, places, FIRST_RUN, days)

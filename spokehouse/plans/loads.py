@@ -1,29 +1,43 @@
 """The loads: stage what an input says, then upsert it into its table."""
 
+import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.filesystem import Folder
 from spokehouse.operators.dedup import split_shared_keys
+from spokehouse.operators.rows import without_rows_of
 from spokehouse.operators.upsert import upsert
-from spokehouse.plans.usage import sum_daily_usage
+from spokehouse.plans.usage import USAGE_GROUP, counted_trips
 from spokehouse.schemas import BIKES, RATES, STATIONS, TRIPS, USAGE, WEATHER, TableSpec
-from spokehouse.session import concurrently
+from spokehouse.session import checkpoint_and_measure, concurrently
 from spokehouse.settings import FEED_DAYS, FIRST_RUN, DayRange, UsageRules
+from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.files import read_lines
+from spokehouse.sources.objects import read_signed_lines, restore_signed_objects
 from spokehouse.sources.price_lists import latest_prices, restore_price_lists
 from spokehouse.sources.rate_sheets import latest_rates, read_rate_sheets, restore_rate_sheets
-from spokehouse.sources.snapshot import input_path, read_stored
+from spokehouse.sources.snapshot import read_input, read_stored
 from spokehouse.sources.weather import latest_weather, read_weather_docs, restore_weather_docs
 
 log = logging.getLogger(__name__)
 
-STAGED_WEATHER = WEATHER.plus(conditions="string", description="string")
+Extract = Callable[[SparkSession], DataFrame]
+
+# Staged rows also say which raw records they come from.
+STAGED_BIKES = BIKES.plus(file_name="string", line_no="bigint")
+STAGED_RATES = RATES.plus(fetch_id="bigint")
+STAGED_WEATHER = WEATHER.plus(conditions="string", description="string", fetch_id="bigint")
+STAGED_USAGE = USAGE.plus(n_trips="bigint", last_landed_at="timestamp")
+
+_STAGED_PERIODS = "_periods.json"
 
 
 @dataclass(frozen=True)
@@ -32,18 +46,29 @@ class Load:
 
     ``extract`` is called only when staging, so a restart can merge without the inputs.
     ``staged_as`` gives the staging table more columns or another name. ``unique_keys`` promises
-    that ``extract`` cannot repeat a key, which saves the check for it.
+    that ``extract`` cannot repeat a key, which saves the check for it. With ``only_changes``, a
+    staged row that a dated table already holds does not even move its stamp.
     """
 
     target: TableSpec
-    extract: Callable[[SparkSession], DataFrame]
+    extract: Extract
     staged_as: TableSpec | None = None
     unique_keys: bool = False
+    only_changes: bool = False
+
+    def staging(self, warehouse: Warehouse) -> ParquetTable:
+        return warehouse.staging(self.staged_as or self.target)
 
     def stage(self, warehouse: Warehouse) -> int:
-        """Replace the staging table, and return its number of rows."""
-        staging = warehouse.staging(self.staged_as or self.target)
-        n_staged = staging.replace(self.extract(warehouse.spark))
+        """Replace the staging table, noting the periods of its rows, and return their number."""
+        table, staging = warehouse.table(self.target), self.staging(warehouse)
+        rows, seen = self.extract(warehouse.spark), Observation()
+        if table.period:
+            rows = rows.observe(seen, F.collect_set(table.period_name()).alias("periods"))
+        n_staged = staging.replace(rows)
+        if table.period:
+            note = json.dumps(seen.get["periods"])
+            Folder(warehouse.spark, staging.path).write_text(_STAGED_PERIODS, note)
         log.info("Staged %d rows for %s", n_staged, self.target.name)
         return n_staged
 
@@ -53,17 +78,27 @@ class Load:
         Rows that share a key cannot all be right, so all of them go to the side table instead.
         Only the periods that the staged rows touch are read and rewritten.
         """
-        table, key = warehouse.table(self.target), self.target.key
-        staged = warehouse.staging(self.staged_as or self.target).read()
-        periods, n_rejected = table.periods_of(staged), 0
+        table, key = warehouse.table(self.target).recovered(), self.target.key
+        staged, n_rejected = self.staging(warehouse).read(), 0
+        periods = self._staged_periods(warehouse)
         if not self.unique_keys:
             rejected = warehouse.rejected(self.target)
             staged, ambiguous = split_shared_keys(staged, key)
             n_rejected = rejected.replace(ambiguous)
             log.info("Rejected %d rows that share a key; see %s", n_rejected, rejected.path)
+        if self.only_changes:
+            changed = without_rows_of(staged, table.read(periods))
+            staged, periods = checkpoint_and_measure(changed, F.collect_set(table.period_name()))
         table.rewrite(periods, lambda stored: upsert(stored, staged, key, now), label)
         return n_rejected
 
+    def _staged_periods(self, warehouse: Warehouse) -> list[str] | None:
+        staging = self.staging(warehouse)
+        folder = Folder(warehouse.spark, staging.path)
+        if folder.exists(_STAGED_PERIODS):
+            return json.loads(folder.read_text(_STAGED_PERIODS))
+        return warehouse.table(self.target).periods_of(staging.read())
+
     def run(self, warehouse: Warehouse, now: datetime) -> DataFrame:
         """Stage and merge, creating the table if it is absent, and return the whole table."""
         self.stage(warehouse)
@@ -71,37 +106,45 @@ class Load:
         return warehouse.table(self.target).read()
 
 
-def bikes_load(folder: str) -> Load:
-    """The last line of each bike in a folder of price lists."""
-    return Load(BIKES, lambda spark: latest_prices(read_lines(spark, folder)), unique_keys=True)
+def bikes_load(lines: Extract) -> Load:
+    """The last line of each bike in the price lists."""
+    return Load(BIKES, lambda spark: latest_prices(lines(spark)), STAGED_BIKES, unique_keys=True)
 
 
-def rates_load(folder: str, days: DayRange = FEED_DAYS) -> Load:
+def rates_load(sheets: Extract, days: DayRange = FEED_DAYS) -> Load:
     """Crowns per unit of every currency, from the sheets requested for ``days``."""
 
     def extract(spark: SparkSession) -> DataFrame:
-        return latest_rates(read_rate_sheets(spark, folder, days))
+        return latest_rates(sheets(spark).where(days.contains(F.col("request_date"))))
 
-    return Load(RATES, extract, unique_keys=True)
+    return Load(RATES, extract, STAGED_RATES, unique_keys=True)
 
 
-def weather_load(folder: str, days: DayRange = FEED_DAYS) -> Load:
+def weather_load(docs: Extract, days: DayRange = FEED_DAYS) -> Load:
     """The last observation of every city on each of ``days``."""
 
     def extract(spark: SparkSession) -> DataFrame:
-        return latest_weather(read_weather_docs(spark, folder), days)
+        return latest_weather(docs(spark), days)
 
     return Load(WEATHER, extract, STAGED_WEATHER, unique_keys=True)
 
 
-def usage_load(trips_path: str, stations_path: str, rules: UsageRules = UsageRules()) -> Load:
-    """Daily usage recomputed from all trips."""
+def usage_load(trips: Extract, stations: Extract, rules: UsageRules = UsageRules()) -> Load:
+    """Daily usage recomputed from the trips, which must be all those of their days."""
 
     def extract(spark: SparkSession) -> DataFrame:
-        trips, stations = TRIPS.read(spark, trips_path), STATIONS.read(spark, stations_path)
-        return sum_daily_usage(trips, stations, rules)
+        return counted_trips(trips(spark), stations(spark), rules).groupBy(*USAGE_GROUP).agg(
+            F.sum("minutes").alias("minutes_in_use"),
+            F.count("*").alias("n_trips"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
 
-    return Load(USAGE, extract)
+    return Load(USAGE, extract, STAGED_USAGE)
+
+
+def reading(read: Callable[..., DataFrame], *arguments) -> Extract:
+    """Put off ``read(spark, *arguments)`` until the load is staged."""
+    return lambda spark: read(spark, *arguments)
 
 
 def working_copy(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> Warehouse:
@@ -127,23 +170,40 @@ def load_into_snapshot(spark: SparkSession, data_dir: str, load: Load) -> DataFr
 
 def load_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price list files into the bikes table; each bike's last line wins."""
-    load = bikes_load(restore_price_lists(spark, data_dir))
+    load = bikes_load(reading(read_lines, restore_price_lists(spark, data_dir)))
     return load_into_snapshot(spark, data_dir, load)
 
 
 def load_rates(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
     """Load the rate sheets of a date range into the rates table, as crowns per unit."""
-    load = rates_load(restore_rate_sheets(spark, data_dir), days)
+    load = rates_load(reading(read_rate_sheets, restore_rate_sheets(spark, data_dir)), days)
     return load_into_snapshot(spark, data_dir, load)
 
 
 def load_weather(spark: SparkSession, data_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
     """Load the weather files into the weather table, one temperature per city and day."""
-    load = weather_load(restore_weather_docs(spark, data_dir), days)
-    return load_into_snapshot(spark, data_dir, load)
+    docs = reading(read_weather_docs, restore_weather_docs(spark, data_dir), days)
+    return load_into_snapshot(spark, data_dir, weather_load(docs, days))
 
 
 def load_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute daily usage and upsert it, setting aside keys that come under two station names."""
-    load = usage_load(input_path(data_dir, TRIPS), input_path(data_dir, STATIONS))
+    load = usage_load(reading(read_input, data_dir, TRIPS), reading(read_input, data_dir, STATIONS))
     return load_into_snapshot(spark, data_dir, load)
+
+
+def load_signed_lists(warehouse: Warehouse, addresses: Sequence[str], now: datetime) -> DataFrame:
+    """Load the price lists at signed addresses; return the bikes with the list that each took.
+
+    A list that is refused or missing fails the staging, so the bikes table stays as it was.
+    """
+    load = bikes_load(reading(read_signed_lines, addresses))
+    bikes = load.run(warehouse, now)
+    sources = load.staging(warehouse).read().select("bike_id", "file_name")
+    return bikes.join(sources, "bike_id", "left")
+
+
+def load_signed_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the price lists from signed addresses, and merge them into the bikes table."""
+    addresses = restore_signed_objects(spark, data_dir)
+    return load_signed_lists(working_copy(spark, data_dir, [BIKES]), addresses, FIRST_RUN)

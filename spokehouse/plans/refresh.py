@@ -1,6 +1,6 @@
 """The hourly refresh: four loads side by side, then enrichment of the merged tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from spokehouse.plans.loads import (
     Load,
     bikes_load,
     rates_load,
+    reading,
     usage_load,
     weather_load,
     working_copy,
@@ -31,10 +32,11 @@ from spokehouse.settings import (
     UsageRules,
 )
 from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.sources.files import read_lines
 from spokehouse.sources.price_lists import restore_price_lists
-from spokehouse.sources.rate_sheets import restore_rate_sheets
+from spokehouse.sources.rate_sheets import read_rate_sheets, restore_rate_sheets
 from spokehouse.sources.snapshot import input_path
-from spokehouse.sources.weather import restore_weather_docs
+from spokehouse.sources.weather import read_weather_docs, restore_weather_docs
 
 REFRESHED_TABLES = (*LOADED_TABLES, USAGE_ENRICHED)
 
@@ -75,23 +77,32 @@ def refresh(
     merge takes effect once per run even if the stop came before it was recorded.
     """
     run = RunLog(warehouse, run_id or default_run_id(now), retry, on_attempt)
+    loads = [
+        bikes_load(reading(read_lines, locations.price_lists)),
+        rates_load(reading(read_rate_sheets, locations.rate_sheets), days),
+        weather_load(reading(read_weather_docs, locations.weather_docs, days), days),
+        usage_load(
+            reading(TRIPS.read, locations.trips), reading(STATIONS.read, locations.stations), rules
+        ),
+    ]
+    reports = perform(warehouse, run, loads, now)
+    dimensions = Dimensions.of_warehouse(warehouse, currency, city)
+    enrichment = enrichment_load(warehouse.table(USAGE).read(), dimensions)
+    return reports | perform(warehouse, run, [enrichment], now)
 
-    def perform(load: Load) -> tuple[str, LoadReport]:
+
+def perform(
+    warehouse: Warehouse, run: RunLog, loads: Iterable[Load], now: datetime
+) -> dict[str, LoadReport]:
+    """Stage and merge independent loads side by side, as recorded tasks of a run."""
+
+    def stage_and_merge(load: Load) -> tuple[str, LoadReport]:
         name = load.target.name
         n_staged = run.once(f"stage_{name}", lambda: load.stage(warehouse))
         n_rejected = run.once(f"merge_{name}", lambda: load.merge(warehouse, now, run.run_id))
         return name, LoadReport(n_staged, n_rejected)
 
-    loads = [
-        bikes_load(locations.price_lists),
-        rates_load(locations.rate_sheets, days),
-        weather_load(locations.weather_docs, days),
-        usage_load(locations.trips, locations.stations, rules),
-    ]
-    reports = concurrently(warehouse.spark, perform, loads)
-    dimensions = Dimensions.of_warehouse(warehouse, currency, city)
-    reports.append(perform(enrichment_load(warehouse.table(USAGE).read(), dimensions)))
-    return dict(reports)
+    return dict(concurrently(warehouse.spark, stage_and_merge, loads))
 
 
 def default_run_id(now: datetime) -> str:

@@ -1,6 +1,7 @@
 """Each command, run in this process on a few files."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from spokehouse import jobs
 from spokehouse.cli import main
 from spokehouse.plans.backfill import enriched_history
-from spokehouse.schemas import RATES, TRIPS, USAGE, WEATHER
+from spokehouse.schemas import BIKES, RATES, TRIPS, USAGE, USAGE_ENRICHED, WEATHER
 from spokehouse.streaming.usage import LIVE_USAGE
 from tests.support import assert_rows, frame, trip, utc
 
@@ -16,6 +17,12 @@ HEADER = "name,datetime,temp,conditions,description"
 DAYS = ["--first-day=2023-01-05", "--last-day=2023-01-06"]
 
 
+@pytest.fixture
+def warehouse(warehouse):
+    """Folders by day, as the commands assume unless told otherwise."""
+    return replace(warehouse, period="day")
+
+
 @pytest.fixture
 def run(warehouse, capsys):
     """Run a command on the test's warehouse, and return what it printed."""
@@ -61,9 +68,30 @@ def test_a_later_download_corrects_an_earlier_one(warehouse, run, feeds, trip_in
     assert_rows(enriched_history(warehouse).read(), [expected])
 
 
+def test_a_download_without_any_answer_fails(spark, feeds, tmp_path):
+    folders = [f"--rate-sheets={tmp_path}/rates", f"--weather-docs={tmp_path}/weather"]
+    with pytest.raises(SystemExit, match="weather feed answered no request"):
+        main(["download", *feeds, *folders, "--place=Nowhere"])
+
+
+def test_one_run_fetches_and_publishes(warehouse, run, feeds, trip_inputs, tmp_path):
+    (tmp_path / "prices.txt").write_text("header\n7,Acme,100\n")
+    inputs = [f"--price-lists={tmp_path}/prices.txt", *trip_inputs]
+    run("fetch-refresh", *feeds, *inputs, "--place=Brno", "--city=Brno", "--retries=0")
+    curated = warehouse.table(USAGE_ENRICHED).read()
+    assert_rows(curated.select("minutes_in_use", "temperature", "bike_price_czk"), [(20, 6, 2400)])
+
+
+def test_load_signed(warehouse, run, tmp_path):
+    (tmp_path / "prices.txt?sig=made-up").write_text("header\n7,Acme,100\n")
+    (tmp_path / "addresses").write_text(f"file://{tmp_path}/prices.txt?sig=made-up\n")
+    run("load-signed", f"--addresses={tmp_path}/addresses")
+    assert_rows(warehouse.table(BIKES).read().select("price_eur"), [(100,)])
+
+
 def test_catch_up(spark, warehouse, run, feeds):
     warehouse.table(WEATHER).replace(frame(spark, WEATHER, [(date(2023, 1, 1), "Brno", 1)]))
-    assert "FileNotFoundError" in run("catch-up", *feeds)
+    assert "FileNotFoundError" in run("catch-up", *feeds, "--place", "Brno", "Brno")
     assert_rows(warehouse.table(RATES).read().select("rate"), [(24,)])
     assert_rows(warehouse.table(WEATHER).read().select("temperature"), [(1,), (6,)])
 
@@ -73,13 +101,13 @@ def test_increment(spark, warehouse, run, trip_inputs):
     for spec, name in {RATES: "EUR", WEATHER: "Brno"}.items():
         warehouse.table(spec).replace(frame(spark, spec, [(date(2023, 1, 5), name, 20)]))
     printed = run("increment", *trip_inputs, "--enrich", "--city=Brno")
-    assert json.loads(printed) == {"days": [], "enriched": ["2023-01-01"]}
+    assert json.loads(printed) == {"days": [], "enriched": ["2023-01-05"]}
 
 
 def test_stream(spark, warehouse, run, trip_inputs, tmp_path):
-    run("stream", "daily-usage", f"--landing={tmp_path}/trips", trip_inputs[1], "--period=day")
+    run("stream", "daily-usage", f"--landing={tmp_path}/trips", trip_inputs[1], "--period=month")
     written = spark.read.parquet(warehouse.table(LIVE_USAGE).path)
-    assert_rows(written.select("day", "minutes_in_use"), [(date(2023, 1, 5), 20)])
+    assert_rows(written.select("month", "minutes_in_use"), [(date(2023, 1, 1), 20)])
 
 
 @pytest.mark.usefixtures("trip_inputs")
@@ -95,7 +123,8 @@ def test_compact_and_declare(spark, warehouse, run):
     warehouse.table(USAGE).replace(frame(spark, USAGE, [row, row]))
     run("compact")
     run("declare", "--database=compacted")
-    assert_rows(spark.table("compacted.usage").drop("month"), [row])
+    assert_rows(USAGE.conform(spark.table("compacted.usage")), [row])
+    assert run("expired") == "" and run("expired", "--now=2999-01-01").endswith("/replaced\n")
 
 
 def test_run_and_list(spark, odd_dir, tmp_path, capsys):

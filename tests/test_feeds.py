@@ -4,17 +4,27 @@ import io
 import time
 import urllib.error
 import urllib.request
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokehouse.plans.catch_up import fetch_missing_days
+from spokehouse.plans.catch_up import fetch_live_feeds, fetch_missing_days, missing_weather_spans
 from spokehouse.schemas import RATES, WEATHER
 from spokehouse.settings import DayRange
-from spokehouse.sources.feeds import Answer, Feed, fetch
+from spokehouse.sources.feeds import Answer, Feed, fetch, with_fetch_ids
 from spokehouse.sources.landing import RATE_REQUEST, download_weather_docs, land_daily_feed
 from spokehouse.sources.weather import read_weather_docs
-from tests.support import assert_rows, frame, physical_plan, tuples, utc
+from tests.support import (
+    assert_rows,
+    expected_table,
+    frame,
+    physical_plan,
+    records,
+    sample_dir,
+    tuples,
+    utc,
+)
 
 # Made up for the tests.
 KEY = "made-up-key"
@@ -104,7 +114,7 @@ def test_a_long_range_is_downloaded_in_slices(spark, tmp_path):
     sent = download_weather_docs(places, feed, folder, NOW, days, days_per_request=2)
     assert_rows(sent.select("request"), [("Brno_01_02",), ("Brno_03_04",), ("Brno_05_05",)])
     landed = read_weather_docs(spark, folder).select("place", "body")
-    assert_rows(landed, [("Brno", "\n"), ("Brno", "\n"), ("Brno", "the last slice")])
+    assert_rows(landed, [("Brno", ""), ("Brno", ""), ("Brno", "the last slice")])
 
 
 def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
@@ -120,7 +130,8 @@ def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
     feeds = [Feed(str(tmp_path), template, pause=0) for template in templates]
 
     def requests():
-        sent = fetch_missing_days(warehouse, *feeds, NOW, DayRange(day(1), day(3)))
+        places = frame(spark, "place string, city string", [("Brno", "Brno")])
+        sent = fetch_missing_days(warehouse, *feeds, places, NOW, DayRange(day(1), day(3)))
         return dict(tuples(sent.select("request", "answered")))
 
     answered = {"2023-01-02": True, "2023-01-03": False, "Brno_2023-01-02_2023-01-03": True}
@@ -136,3 +147,28 @@ def test_catching_up_asks_only_for_what_is_missing(spark, warehouse, tmp_path):
         warehouse.table(WEATHER).read().select("temperature", *stamps),
         [(5, THEN, THEN), (6, THEN, NOW), (7, NOW, NOW)],
     )
+
+
+def test_a_place_without_any_stored_weather_is_asked_for_the_whole_range(spark):
+    places = frame(spark, "place string, city string", [("Brno", "Brno, Czechia")])
+    spans = missing_weather_spans(frame(spark, WEATHER, []), places, DayRange(day(1), day(3)))
+    assert_rows(spans, [("Brno", "Brno, Czechia", day(1), day(3))])
+
+
+def test_the_archived_feeds_are_asked_for_exactly_the_missing_days(spark):
+    data_dir = sample_dir("sf0.01")
+    requests = records(fetch_live_feeds(spark, data_dir))
+    asked = [
+        {"place": row["place"], "date": row["first_day"] + timedelta(offset)}
+        for row in requests
+        for offset in range((row["last_day"] - row["first_day"]).days + 1)
+    ]
+    missing = expected_table(data_dir, "missing_feed_days").to_pylist()
+    assert sorted(asked, key=str) == sorted(missing, key=str)
+    assert {row["feed"] for row in requests if row["answered"]} == {"rates", "weather"}
+
+
+def test_fetch_ids_never_collide(spark):
+    earlier, later = (with_fetch_ids(spark.range(200_000), now) for now in (THEN, NOW))
+    assert earlier.select("fetch_id").distinct().count() == 200_000
+    assert earlier.agg(F.max("fetch_id")).first() < later.agg(F.min("fetch_id")).first()

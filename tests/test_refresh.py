@@ -2,20 +2,44 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.cli import main
+from spokehouse.plans.fetching import attempts_table, refresh_from_feeds
 from spokehouse.plans.loads import STAGED_WEATHER, Load
 from spokehouse.plans.refresh import Locations, refresh, restore_snapshot
+from spokehouse.plans.refresh_new import refresh_new_input
 from spokehouse.plans.run_log import RETRY_AT_ONCE, RunLog, TaskFailed
-from spokehouse.schemas import BIKES, LOADED_TABLES, USAGE, USAGE_ENRICHED, WEATHER
-from spokehouse.settings import CITY
+from spokehouse.quality.lineage import trace_published
+from spokehouse.schemas import (
+    AUDIT_COLUMNS,
+    BIKES,
+    LOADED_TABLES,
+    TRIPS,
+    USAGE,
+    USAGE_ENRICHED,
+    WEATHER,
+)
+from spokehouse.settings import CITY, DayRange
 from spokehouse.sinks.warehouse import Warehouse
+from spokehouse.sources.feeds import ArchivedFeed, Feed
+from spokehouse.sources.snapshot import RawInputs
 from tests.odd_snapshot import write_snapshot
-from tests.support import assert_rows, assert_same_table, expected_table, trip, tuples, utc
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    data_files,
+    expected_table,
+    frame,
+    trip,
+    tuples,
+    utc,
+)
 
 DAY = date(2023, 1, 5)
 THEN, NOW, LATER = utc("2023-01-01"), utc("2024-03-05 02:00"), utc("2024-03-05 02:05")
@@ -24,7 +48,7 @@ STORED_USAGE = (DAY, 1, "Old name", "7", 999, THEN, THEN)
 
 
 @pytest.fixture
-def system(spark, tmp_path):
+def snapshot(tmp_path):
     price_list = ["header", "7,Other,100", "7;Acme|654,89119213775447", "8,Acme,200", ",Nobody,1"]
     weather = f'name,datetime,temp,conditions,description\n"{CITY}",2023-01-05,-0.8,Rain,Wet'
     tables = {
@@ -42,7 +66,12 @@ def system(spark, tmp_path):
         "weather_docs": [(1, "Austin", DAY, DAY, THEN, weather)],
         "stored_usage": [STORED_USAGE],
     }
-    return restore_snapshot(spark, write_snapshot(tmp_path, tables))
+    return write_snapshot(tmp_path, tables)
+
+
+@pytest.fixture
+def system(spark, snapshot):
+    return restore_snapshot(spark, snapshot)
 
 
 def test_refresh_publishes_reports_and_keeps_rejects(system):
@@ -62,6 +91,8 @@ def test_refresh_publishes_reports_and_keeps_rejects(system):
     )
     assert_rows(warehouse.rejected(USAGE).read().select("station_name"), [("Main",), ("Renamed",)])
     assert_rows(warehouse.staging(STAGED_WEATHER).read().select("description"), [("Wet",)])
+    origin = ("a.txt", 3, 1, 1, 2, utc("2023-01-06"))
+    assert_rows(trace_published(warehouse), [(DAY, 1, "7", 25, Decimal("-0.8"), 15859, *origin)])
 
 
 def test_folders_by_day_give_the_same_tables(spark, odd_dir):
@@ -130,9 +161,59 @@ def test_a_run_id_cannot_leave_its_folder(warehouse):
 def test_the_command_line_passes_its_parameters_on(system, capsys):
     warehouse, locations = system
     inputs = [f"--{name.replace('_', '-')}={path}" for name, path in vars(locations).items()]
-    options = ["--now=2024-03-05T02:00", "--retries=0", "--last-day=2023-01-04"]
+    options = ["--now=2024-03-05T02:00", "--retries=0", "--last-day=2023-01-04", "--period=month"]
     main(["refresh", f"--warehouse={warehouse.root}", *inputs, *options])
     printed = json.loads(capsys.readouterr().out)
     staged = {table: counts["n_staged"] for table, counts in printed.items()}
     assert staged == {"bikes": 3, "rates": 0, "weather": 0, "usage": 4, "usage_enriched": 0}
     assert_rows(warehouse.table(BIKES).read().select("created_at"), [(NOW,)] * 3)
+
+
+def test_only_new_input_changes_the_published_tables(spark, warehouse, snapshot, opened):
+    raw = RawInputs.of_snapshot(spark, snapshot)
+    december = (date(2022, 12, 24), *STORED_USAGE[1:])
+    warehouse.table(USAGE).replace(frame(spark, USAGE, [december]))
+    refresh_new_input(warehouse, raw, NOW, retry=RETRY_AT_ONCE)
+    files = data_files(f"{warehouse.root}/tables")
+    main(["refresh-new", f"--warehouse={warehouse.root}", f"--inputs={snapshot}", "--period=month"])
+    assert data_files(f"{warehouse.root}/tables") == files
+
+    opened.clear()
+    rest_of_delivery = frame(spark, TRIPS, [trip(7, duration_minutes=5)])
+    grown = replace(raw, trips=raw.trips.union(rest_of_delivery))
+    reports = refresh_new_input(warehouse, grown, LATER, retry=RETRY_AT_ONCE)
+    assert list(reports) == ["usage", "usage_enriched"]
+    assert not any("2022-12" in file for file in opened["usage"])
+    curated = warehouse.table(USAGE_ENRICHED).read()
+    assert_rows(curated.select("minutes_in_use", *AUDIT_COLUMNS), [(30, NOW, LATER)])
+
+
+def test_a_silent_feed_fails_the_run_and_a_restart_repeats_no_success(spark, system, tmp_path):
+    warehouse, locations = system
+    sheet, next_day = "banner\nhead\nEMU|euro|1|EUR|24,217", date(2023, 1, 6)
+    # Made up: the latest answers of both days are failures.
+    answers = [(1, DAY, sheet), (2, DAY, "busy"), (3, next_day, sheet)]
+    answers += [(n, next_day, None) for n in (4, 5, 6)]
+    archive = frame(spark, "fetch_id long, date date, body string", answers)
+    silent = Feed(str(tmp_path), "{first_day}", pause=0)
+
+    def attempt(rate_feed: Feed):
+        inputs = {name: vars(locations)[name] for name in ("price_lists", "trips", "stations")}
+        options = {"days": DayRange(DAY, next_day), "run_id": "run", "retry": RETRY_AT_ONCE}
+        weather_feed = replace(silent, template="{place}")
+        return refresh_from_feeds(warehouse, rate_feed, weather_feed, NOW, **inputs, **options)
+
+    def outcomes():
+        attempts = attempts_table(RunLog(warehouse, "run"), "rates").read()
+        return attempts.groupBy("first_day").agg(F.max("attempt"), F.max("succeeded"))
+
+    with pytest.raises(TaskFailed, match="fetch_weather"):
+        attempt(ArchivedFeed.of(archive, "{date}"))
+    assert_rows(outcomes(), [(DAY, 2, True), (next_day, 3, False)])
+    assert_rows(warehouse.table(USAGE).read(), [STORED_USAGE])
+
+    header = "name,datetime,temp,conditions,description"
+    (tmp_path / "Austin").write_text(f'{header}\n"{CITY}",{DAY},-0.8,,')
+    attempt(silent)
+    assert_rows(outcomes(), [(DAY, 2, True), (next_day, 3, False)])
+    assert_rows(warehouse.table(USAGE_ENRICHED).read(), [(*CURATED, NOW, NOW)])
