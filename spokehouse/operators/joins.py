@@ -10,7 +10,9 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_bytes: int = BROADCAST_BYTES, scratch: str | None = None
+) -> DataFrame:
     """Compute a join side, and mark it for broadcast if it turned out small.
 
     Spark estimates a filtered or aggregated side at the size of its input, and learns better only
@@ -19,7 +21,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     it cannot when one side arrives already partitioned by its own aggregation.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_VALUE * len(rows.columns)
-    saved, n_bytes = checkpoint_and_measure(rows, F.sum(row_bytes))
+    saved, n_bytes = checkpoint_and_measure(rows, F.sum(row_bytes), scratch)
     return F.broadcast(saved) if (n_bytes or 0) <= max_bytes else saved
 
 

@@ -1,6 +1,7 @@
 """Running this package's Python inside tasks, on executors that need not have it installed."""
 
 import io
+import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -20,6 +21,13 @@ _supplied_contexts = WeakSet()
 _supplying = Lock()
 
 
+def _code_folder(spark: SparkSession) -> str:
+    """A local session may outlive its work folders, and Spark fetches the code again and again."""
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="spokehouse-")
+    return new_work_folder(spark, "code")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to all present and future executors, once per application."""
     with _supplying:
@@ -31,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            folder = Folder(spark, new_work_folder(spark, "code"))
+            folder = Folder(spark, _code_folder(spark))
             folder.write_bytes(_ARCHIVE, content.getvalue())
             spark.sparkContext.addPyFile(folder / _ARCHIVE)
         _supplied_contexts.add(spark.sparkContext)
