@@ -12,6 +12,7 @@ and the windows of what remains are anchored again, each by the hash of all its
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from spokehouse.llm.arrays import (
     binary_array,
     bytes_of,
     changes,
+    dense_codes,
     list_array,
     map_slices,
     offsets_of,
@@ -42,14 +44,9 @@ _DOCUMENT = {"doc_id": pa.int64(), "variant": pa.int64()}
 _PLACE = [*_DOCUMENT, "start"]
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _SPANS = pa.schema({**_DOCUMENT, **_SPAN})
+_CONTENT = {"anchor": pa.int64(), "text": pa.binary(), "recurs": pa.bool_()}
 _PIECES = pa.schema(
-    {
-        **_DOCUMENT,
-        "start": pa.int32(),
-        "text": pa.binary(),
-        "anchor": pa.int64(),
-        "crowded": pa.bool_(),
-    }
+    {**_DOCUMENT, "start": pa.int32(), **_CONTENT, "crowded": pa.bool_(), "copied": pa.bool_()}
 )
 # So many windows are anchored at a time, which keeps their hashes in the processor's cache.
 _TILE = 1 << 15
@@ -66,6 +63,16 @@ class RepeatSearch:
     block_bytes: int = BLOCK_BYTES
 
 
+class Pieces(NamedTuple):
+    """Places in a batch of texts. A piece can repeat itself only if its anchor ``recurs`` in it."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    anchors: np.ndarray
+    recurs: np.ndarray
+
+
 def _window_anchors(data: np.ndarray, window: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per window, the lowest hash of its substrings of ``width``, and if the first one has it."""
     covered = min(width, 8)
@@ -79,12 +86,8 @@ def _window_anchors(data: np.ndarray, window: int, width: int) -> tuple[np.ndarr
     return lowest, lowest == hashes[: len(lowest)]
 
 
-def anchored_pieces(texts: pa.Array, window: int, width: int) -> tuple[np.ndarray, ...]:
-    """Pieces that hold each window of each text once.
-
-    Gives their rows, starts, lengths and anchors, and whether the anchor recurs within the piece,
-    without which a piece cannot repeat itself.
-    """
+def anchored_pieces(texts: pa.Array, window: int, width: int) -> Pieces:
+    """Pieces that hold each window of each text once."""
     data, offsets = bytes_of(texts)
     padded = np.pad(data, (0, window))
     tiles = (padded[at : at + _TILE + window - 1] for at in range(0, len(data) + 1, _TILE))
@@ -100,27 +103,46 @@ def anchored_pieces(texts: pa.Array, window: int, width: int) -> tuple[np.ndarra
     recurs = np.logical_or.reduceat(leads[:-1] & ~is_cut[1:], starts)
     rows = np.searchsorted(offsets, starts, "right") - 1
     fits = starts < window_ends[rows]
-    rows, starts = rows[fits], starts[fits]
-    return rows, starts - offsets[rows], lengths[fits], scramble(anchors[starts]), recurs[fits]
+    pieces = rows, starts - offsets[rows], lengths, scramble(anchors[starts]), recurs
+    return Pieces(*(values[fits] for values in pieces))
+
+
+def _in_corpus_order(pieces: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """Sorted by place, with each place once although a repeated row brings it again."""
+    pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
+    keys = [pieces["doc_id"].is_null(), *(pieces[name].fill_null(0) for name in _PLACE)]
+    return pieces.filter(np.any([changes(np.asarray(key)) for key in keys], axis=0))
+
+
+def _repeats_a_row(texts: pa.Array) -> np.ndarray:
+    return ~changes(np.maximum.accumulate(dense_codes(texts)))
 
 
 def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFrame:
-    """The pieces of ``texts`` whose anchor is not unique."""
+    """The pieces of ``texts`` whose anchor is not unique.
+
+    A ``crowded`` piece is ``copied`` if its own task has already seen an earlier equal one.
+    """
 
     def anchors_of(part: pa.RecordBatch) -> np.ndarray:
-        return anchored_pieces(part["text"], search.min_bytes, width)[3]
+        return anchored_pieces(part["text"], search.min_bytes, width).anchors
 
     def cut(part: pa.RecordBatch, frequencies: Frequencies) -> dict:
-        *pieces, recurs = anchored_pieces(part["text"], search.min_bytes, width)
-        counts = frequencies.of(pieces[3])
-        shared = recurs | (counts > 1)
-        rows, starts, lengths, anchors, counts = (each[shared] for each in (*pieces, counts))
+        part = _in_corpus_order(part)
+        pieces = anchored_pieces(part["text"], search.min_bytes, width)
+        counts = frequencies.of(pieces.anchors)
+        shared = pieces.recurs | (counts > 1)
+        rows, starts, lengths, anchors, recurs = (values[shared] for values in pieces)
         whole, places = part["text"].to_pylist(), np.stack([rows, starts, starts + lengths], axis=1)
+        contents = pa.array([whole[row][a:b] for row, a, b in places.tolist()], pa.binary())
+        crowded = counts[shared] > search.max_pieces_per_anchor
         return {name: part[name].take(rows) for name in _DOCUMENT} | {
             "start": part["start"].to_numpy()[rows] + starts,
-            "text": [whole[row][start:end] for row, start, end in places.tolist()],
+            "text": contents,
             "anchor": anchors.view(np.int64),
-            "crowded": counts > search.max_pieces_per_anchor,
+            "recurs": recurs,
+            "crowded": crowded,
+            "copied": crowded & _repeats_a_row(contents),
         }
 
     # Where each window is a piece of its own, a block's pieces are many times its size.
@@ -131,47 +153,47 @@ def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFr
 def _earliest_copies(pieces: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal pieces, and the spans of all the others."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_PLACE)
-    earliest = checkpoint(pieces.groupBy("anchor", "text").agg(F.min(place).alias("at")), scratch)
-    later = pieces.join(earliest.select("at"), place == F.col("at"), "left_anti")
+    contenders = pieces.where(~F.col("copied"))
+    earliest = checkpoint(contenders.groupBy(*_CONTENT).agg(F.min(place).alias("at")), scratch)
+    beaten = contenders.join(earliest.select("at"), place == F.col("at"), "left_anti")
+    end = (F.col("start") + F.length("text")).alias("end")
     return (
-        earliest.select(*(f"at.{name}" for name in _PLACE), "text", "anchor"),
-        later.select(*_PLACE, (F.col("start") + F.length("text")).alias("end")),
+        earliest.select(*(f"at.{name}" for name in _PLACE), *_CONTENT),
+        checkpoint(beaten.union(pieces.where("copied")).select(*_PLACE, end), scratch),
     )
 
 
-def _in_corpus_order(pieces: pa.Table) -> pa.Table:
-    """Sorted by place, with each place once although a repeated row brings it again."""
-    pieces = pieces.sort_by([(name, "ascending") for name in _PLACE])
-    keys = [pieces["doc_id"].is_null(), *(pieces[name].fill_null(0) for name in _PLACE)]
-    return pieces.filter(np.any([changes(key.to_numpy()) for key in keys], axis=0))
+def _long_matches(pieces: pa.Table, min_bytes: int) -> pa.Table:
+    """The spans of the windows that occur earlier among pieces in corpus order."""
+    if not len(pieces):
+        return _SPANS.empty_table()
+    index = RunLengthIndex(*bytes_of(pieces["text"].combine_chunks()))
+    marked = index.later_occurrences(min_bytes)
+    runs = np.flatnonzero(changes(marked - np.arange(len(marked))))
+    rows = np.searchsorted(index.string_starts, marked[runs], "right") - 1
+    starts = pieces["start"].to_numpy()[rows] + marked[runs] - index.string_starts[rows]
+    ends = starts + np.diff(runs, append=len(marked)) + min_bytes - 1
+    documents = (pieces[name].take(rows) for name in _DOCUMENT)
+    return pa.table([*documents, starts, ends], schema=_SPANS)
 
 
 def _mark_long_matches(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     """The spans of the windows that occur earlier, found by one index per shard of anchors."""
 
     def index_shard(shard: pa.Table) -> pa.Table:
-        shard = _in_corpus_order(shard)
-        texts = shard["text"].combine_chunks()
         # Equal pieces enter the index once, in the place of the earliest; the others repeat it.
-        distinct = pc.dictionary_encode(texts)
-        is_new = changes(np.maximum.accumulate(distinct.indices.to_numpy()))
-        index = RunLengthIndex(*bytes_of(distinct.dictionary))
-        marked = index.later_occurrences(search.min_bytes)
-        runs = np.flatnonzero(changes(marked - np.arange(len(marked))))
-        strings = np.searchsorted(index.string_starts, marked[runs], "right") - 1
-        copies = np.flatnonzero(~is_new)
-        rows = np.append(np.flatnonzero(is_new)[strings], copies)
-        starts = np.append(marked[runs] - index.string_starts[strings], np.zeros_like(copies))
-        starts += shard["start"].to_numpy()[rows]
-        lengths = np.append(
-            np.diff(runs, append=len(marked)) + search.min_bytes - 1,
-            pc.binary_length(texts).to_numpy()[copies],
-        )
-        documents = [shard[name].take(rows) for name in _DOCUMENT]
-        return pa.table([*documents, starts, starts + lengths], schema=_SPANS)
+        shard = _in_corpus_order(shard)
+        is_copy = _repeats_a_row(shard["text"].combine_chunks())
+        distinct, copies = shard.filter(~is_copy), shard.filter(is_copy)
+        ends = pc.add(copies["start"], pc.binary_length(copies["text"]))
+        copied = pa.table([*copies.select(_PLACE).columns, ends], schema=_SPANS)
+        anchors = dense_codes(distinct["anchor"].to_numpy())
+        can_match = (np.bincount(anchors)[anchors] > 1) | distinct["recurs"].to_numpy()
+        matched = _long_matches(distinct.filter(can_match), search.min_bytes)
+        return pa.concat_tables([matched, copied])
 
     shard = F.pmod("anchor", F.lit(block_count(pieces, search.shard_bytes))).alias("shard")
-    shards = pieces.select(*_PLACE, "text", shard).groupBy("shard")
+    shards = pieces.select(*_PLACE, *_CONTENT, shard).groupBy("shard")
     return shards.applyInArrow(index_shard, from_arrow_schema(_SPANS))
 
 
