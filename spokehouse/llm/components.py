@@ -3,44 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.session import checkpoint
 
+LOOKUP_BYTES = 8 << 20
+
 
 def connected_components(links: DataFrame, scratch: str | None = None) -> DataFrame:
-    """For a table of node pairs, each ``node`` with the lowest node of its ``component``.
+    """For links in the first two columns, each ``node`` with the lowest of its ``component``.
 
     The lowest nodes themselves get no row. The number of rounds grows with the logarithm of the
     longest chain, the number of links never grows, and no node's neighbours are ever gathered.
     """
-    ends = links.columns
+    ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    edges = checkpoint(edges.where(F.col("node") != F.col("lower")).distinct(), scratch)
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)), scratch)
-    return edges.withColumnRenamed("lower", "component")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one does nothing else."""
-    ends = edges.select(F.posexplode(F.array("lower", "node")).alias("points", "node"))
-    uses = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n_edges"))
-    return uses.where((F.col("points") == 1) & (F.col("n_edges") > 1)).isEmpty()
+    edges = checkpoint(edges.where(F.col("node") != F.col("lower")), scratch)
+    while True:
+        lowest = broadcast_if_small(_lowest_neighbours(edges), LOOKUP_BYTES, scratch)
+        # The graph consists of stars once every node that has a lower neighbour has no other.
+        if lowest.where(F.col("lowest") < F.col("highest")).isEmpty():
+            return lowest.select("node", F.col("lowest").alias("component"))
+        edges = _large_star(edges, lowest)
+        lowest = broadcast_if_small(_lowest_neighbours(edges), LOOKUP_BYTES, scratch)
+        edges = checkpoint(_small_star(edges, lowest), scratch)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Dealt afresh, because Spark splits a hot join key only if both sides are shuffled for it."""
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest")).hint("rebalance")
+    """The ``lowest`` and ``highest`` neighbour of each ``node`` that has a lower one."""
+    return (
+        edges.union(edges.select("lower", "node"))
+        .groupBy("node")
+        .agg(F.min("lower").alias("lowest"), F.max("lower").alias("highest"))
+        .where(F.col("lowest") < F.col("node"))
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Attach the higher neighbours of every node to its lowest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    moved = edges.join(lowest, "lower", "left")
+    moved = edges.join(lowest.withColumnRenamed("node", "lower"), "lower", "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
+    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("lower"))

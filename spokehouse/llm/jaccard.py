@@ -27,12 +27,12 @@ from xxhash import xxh3_128_digest
 
 from spokehouse.llm.arrays import changes, offsets_of, owners_of, row_sums
 from spokehouse.llm.blocks import BLOCK_BYTES, Frequencies, map_with_frequencies
-from spokehouse.llm.components import connected_components
+from spokehouse.llm.components import LOOKUP_BYTES, connected_components
 from spokehouse.llm.tables import DOCUMENTS, document_id, readable, text_variant, with_findings
 from spokehouse.llm.words import shingle_hashes, split_words
 from spokehouse.operators.dedup import keep_last
 from spokehouse.operators.joins import broadcast_if_small
-from spokehouse.operators.rows import union_by_name
+from spokehouse.operators.rows import all_present, union_by_name
 from spokehouse.session import checkpoint, checkpoint_and_measure, scratch_folder
 from spokehouse.sources.snapshot import read_input
 
@@ -100,19 +100,29 @@ def _segments(nodes: DataFrame, fragment_bits: int) -> DataFrame:
     return cut.select("node", "fragment", F.filter("shared", is_inside).alias("segment"))
 
 
+def _group_members(nodes: DataFrame) -> DataFrame:
+    """Each set as a member ``a`` of the group of every ``shingle`` in its prefix."""
+    rest = (F.col("n_shared") - F.col("position")).alias("rest")
+    return nodes.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
+        "shingle", F.struct("typicality", "node", "n_shingles", rest).alias("a")
+    )
+
+
+def _suffices(overlap: Column, sizes: Column, min_percent: int) -> Column:
+    """Whether this overlap links two sets whose sizes add up to ``sizes``."""
+    return 100 * overlap >= min_percent * (sizes - overlap)
+
+
 def _links_among(meetings: DataFrame, segments: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of group members ``a`` and ``b`` that link.
 
     A member's ``rest`` counts its shingles from the group's on. At the first shingle that two sets
     share, the lesser rest bounds their overlap, so most pairs need not be counted at all.
     """
-
-    def suffices(overlap: Column) -> Column:
-        return 100 * overlap >= min_percent * (F.col("sizes") - overlap)
-
+    bound, sizes = F.least("a.rest", "b.rest"), F.col("sizes")
     pairs = (
         meetings.withColumn("sizes", F.col("a.n_shingles") + F.col("b.n_shingles"))
-        .where((F.col("a.node") != F.col("b.node")) & suffices(F.least("a.rest", "b.rest")))
+        .where((F.col("a.node") != F.col("b.node")) & _suffices(bound, sizes, min_percent))
         .select(
             F.least("a.node", "b.node").alias("low"),
             F.greatest("a.node", "b.node").alias("high"),
@@ -121,81 +131,97 @@ def _links_among(meetings: DataFrame, segments: DataFrame, min_percent: int) ->
         .distinct()
     )
     partial_overlap = F.size(F.array_intersect("low_segment", "high_segment"))
+    similarity = F.col("overlap") / (sizes - F.col("overlap"))
     return (
         pairs.join(segments.toDF("low", "fragment", "low_segment"), "low")
         .join(segments.toDF("high", "fragment", "high_segment"), ["high", "fragment"])
         .groupBy("low", "high", "sizes")
         .agg(F.sum(partial_overlap).alias("overlap"))
-        .where(suffices(F.col("overlap")))
-        .select("low", "high")
+        .where(_suffices(F.col("overlap"), sizes, min_percent))
+        .select("low", "high", similarity.alias("similarity"))
     )
 
 
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of groups that span several components, and how many are outside the largest."""
+def _unsettled(members: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
+    """The members of the groups that may still join two components, ``n_due`` of them ``due``.
+
+    Every such link has an end outside the group's largest component. It also has an end, the
+    smaller set, whose rest would suffice for a set of its own size. Comparing all members of either
+    kind settles the group, so the fewer are due: hardly any in a crowd of near copies, and hardly
+    any in a crowd that shares only a template.
+    """
+    could_be_smaller = _suffices(F.col("a.rest"), 2 * F.col("a.n_shingles"), min_percent)
     labelled = members.join(labels, F.col("a.node") == F.col("node"), "left").select(
         "shingle", "a", F.coalesce("component", "a.node").alias("component")
     )
     groups = (
         labelled.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("size"), F.count_if(could_be_smaller).alias("n_smaller"))
         .groupBy("shingle")
         .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
+            F.max(F.struct("size", "component"))["component"].alias("largest"),
+            (F.sum("size") - F.max("size")).alias("n_outside"),
+            F.sum("n_smaller").alias("n_smaller"),
         )
+        .withColumn("n_due", F.least("n_outside", "n_smaller"))
+        .where(F.col("n_due") > 0)
     )
-    return labelled.join(groups.where(F.col("n_outside") > 0).hint("rebalance"), "shingle")
+    is_outside = F.col("component") != F.col("largest")
+    due = F.when(F.col("n_due") == F.col("n_outside"), is_outside).otherwise(could_be_smaller)
+    joined = labelled.join(groups.hint("rebalance"), "shingle")
+    return joined.select(*labelled.columns, "n_due", due.alias("due"))
 
 
 def _label_nodes(nodes: DataFrame, join: JaccardJoin, scratch: str) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to a lower one."""
     segments = checkpoint(_segments(nodes, join.fragment_bits), scratch)
-    rest = (F.col("n_shared") - F.col("position")).alias("rest")
-    members = nodes.select("*", F.posexplode("prefix").alias("position", "shingle")).select(
-        "shingle", F.struct("typicality", "node", "n_shingles", rest).alias("a")
-    )
+    members = _group_members(nodes)
     centres = members.groupBy("shingle").agg(F.max("a").alias("b"), F.count("*").alias("n_members"))
     stars = members.join(centres.where(F.col("n_members") > 1).hint("rebalance"), "shingle")
     labels = connected_components(_links_among(stars, segments, join.min_percent), scratch)
 
     n_probes = PROBE_GROWTH
     while True:
-        members, most_outside = checkpoint_and_measure(
-            _unsettled(members, labels), F.max("n_outside"), scratch
+        members, most_due = checkpoint_and_measure(
+            _unsettled(members, labels, join.min_percent), F.max("n_due"), scratch
         )
-        if not most_outside:
+        if not most_due:
             return labels
-        # About n_probes outsiders of each group meet its other components, and then leave it.
-        drawn = F.pmod(F.xxhash64("a.node", F.lit(n_probes)), F.col("n_outside")) < n_probes
-        probes = drawn & (F.col("component") != F.col("largest"))
+        # About n_probes due members of each group meet its other components, and then leave it.
+        drawn = F.pmod(F.xxhash64("a.node", F.lit(n_probes)), F.col("n_due")) < n_probes
+        probes = drawn & F.col("due")
         others = members.select("shingle", F.col("a").alias("b"), F.col("component").alias("other"))
         meetings = members.where(probes).join(others, "shingle").where("component != other")
         links, n_links = checkpoint_and_measure(
             _links_among(meetings, segments, join.min_percent), F.count("*"), scratch
         )
         if n_links:
-            labels = connected_components(labels.union(links), scratch)
-        if most_outside <= n_probes:
+            labels = connected_components(labels.union(links.drop("similarity")), scratch)
+        if most_due <= n_probes:
             return labels
-        members = members.where(~probes & (F.col("n_outside") > n_probes)).select("shingle", "a")
+        members = members.where(~probes & (F.col("n_due") > n_probes)).select("shingle", "a")
         n_probes *= PROBE_GROWTH
 
 
-def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each row's set size, and if it can link, the size and ``first`` row of its component."""
-    texts = docs.select(document_id(), text_variant(), readable())
+def _sets_and_nodes(docs: DataFrame, join: JaccardJoin, scratch: str) -> tuple[DataFrame, ...]:
+    """The set of every row, and one of each group of equal sets that can link at all."""
     described = map_with_frequencies(
-        texts,
+        docs.select(document_id(), text_variant(), readable()),
         lambda part: shingle_sets(part["text"], join.shingle_words)[0],
         partial(_describe_sets, join=join),
         _SETS,
         join.block_bytes,
     )
+    sets = checkpoint(described.withColumn("node", F.monotonically_increasing_id()), scratch)
+    nodes = keep_last(sets.where(all_present("set_key")), ["set_key"], ["node"])
+    return sets, checkpoint(nodes, scratch)
+
+
+def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each row's set size, and if it can link, the size and ``first`` row of its component."""
     with scratch_folder(docs.sparkSession) as scratch:
-        sets = checkpoint(described.withColumn("node", F.monotonically_increasing_id()), scratch)
-        linkable, row = F.col("set_key").isNotNull(), ["doc_id", "variant", "n_shingles"]
-        nodes = checkpoint(keep_last(sets.where(linkable), ["set_key"], ["node"]), scratch)
+        sets, nodes = _sets_and_nodes(docs, join, scratch)
+        linkable, row = all_present("set_key"), ["doc_id", "variant", "n_shingles"]
         components = nodes.join(_label_nodes(nodes, join, scratch), "node", "left").select(
             "set_key", F.coalesce("component", "node").alias("component")
         )
@@ -204,8 +230,8 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         leaders = placed.groupBy("component").agg(
             F.min(rank).alias("first"), F.count("*").alias("n_members")
         )
-        led = placed.join(leaders.hint("rebalance"), "component").drop("component")
-        return checkpoint(union_by_name(led, sets.where(~linkable).select(row)))
+        led = placed.join(broadcast_if_small(leaders, LOOKUP_BYTES, scratch), "component")
+        return checkpoint(union_by_name(led.drop("component"), sets.where(~linkable).select(row)))
 
 
 def group_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -245,6 +271,25 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.select("doc.*")
 
 
+def similar_pairs(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the rows that have each set.
+
+    The first table holds the sets ``low`` and ``high`` with their ``similarity``; the second gives
+    each ``doc_id`` its ``set_id``, which is null if it can have neither copy nor link. Copies are
+    never paired, but n near copies have up to n squared links: to deduplicate, use the components.
+    """
+    with scratch_folder(docs.sparkSession) as scratch:
+        sets, nodes = _sets_and_nodes(docs, join, scratch)
+        segments = checkpoint(_segments(nodes, join.fragment_bits), scratch)
+        members = _group_members(nodes)
+        meetings = members.join(members.toDF("shingle", "b"), "shingle").where("a.node < b.node")
+        named = sets.join(nodes.select("set_key", F.col("node").alias("set_id")), "set_key", "left")
+        links = _links_among(meetings, segments, join.min_percent)
+        return checkpoint(links), checkpoint(named.select("doc_id", "set_id"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles agree by at least 80%."""
     return group_near_duplicates(read_input(spark, data_dir, DOCUMENTS))

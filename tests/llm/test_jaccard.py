@@ -13,6 +13,7 @@ from spokehouse.llm.jaccard import (
     drop_near_duplicates,
     group_near_duplicates,
     near_duplicate_groups,
+    similar_pairs,
 )
 from tests.llm.support import (
     documents,
@@ -62,7 +63,7 @@ def test_crowded_groups_of_partly_similar_texts_lose_no_link(spark, percent, fra
     assert_rows(group_near_duplicates(documents(spark, rows), join), all_pairs(rows, 1, percent))
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+def test_crowds_of_near_copies_and_of_filled_templates_are_not_expanded(spark, monkeypatch):
     n_meetings, count_overlaps = [], jaccard._links_among
 
     def counting(meetings, *others):
@@ -71,8 +72,9 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
 
     monkeypatch.setattr(jaccard, "_links_among", counting)
     rows = [(n, with_word_changed(prose(1), n % 120, to=f"w{n}")) for n in range(1000)]
-    found = group_near_duplicates(documents(spark, rows))
-    assert_rows(found.select("component_id", "n_members").distinct(), [(0, 1000)])
+    filled = [(n, f"{prose(2)} {prose(n, 24)}") for n in range(1000, 2000)]
+    found = group_near_duplicates(documents(spark, rows + filled))
+    assert_rows(found.groupBy("n_members").count(), [(1000, 1000), (1, 1000)])
     assert sum(n_meetings) < 20 * len(rows)
 
 
@@ -90,6 +92,16 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(docs), tuples(with_clashing_columns(documents(spark, kept))))
 
 
+def test_all_links_are_listed_between_sets_and_copies_are_not_paired(spark):
+    words = prose(1).split()
+    rows = [(n, " ".join(words[: 4 + size])) for n, size in enumerate([40, 40, 45, 50, 60, 5])]
+    links, membership = similar_pairs(documents(spark, [*rows, (6, None), (7, prose(2))]))
+    set_ids = dict(tuples(membership))
+    assert set_ids[0] == set_ids[1] and set_ids[6] is set_ids[7] is None
+    expected = {(0, 2): 40 / 45, (0, 3): 40 / 50, (2, 3): 45 / 50, (3, 4): 50 / 60}
+    assert_rows(links, [(*sorted(map(set_ids.get, pair)), j) for pair, j in expected.items()])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
