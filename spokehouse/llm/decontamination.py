@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import changes, ranges, slices
 from spokehouse.llm.blocks import text_bytes
 from spokehouse.llm.tables import BENCHMARK, DOCUMENTS, document_id, readable
-from spokehouse.llm.words import plain_words, shingle_hashes, split_words
+from spokehouse.llm.words import plain_words, shingle_hashes
 from spokehouse.operators.rows import spread_scan, union_by_name
 from spokehouse.session import checkpoint
 from spokehouse.sources.snapshot import read_input
@@ -32,7 +33,9 @@ from spokehouse.tasks import map_batches
 N_BLOCKS = 4
 SHARD_BYTES = 1 << 20
 # So many windows are fingerprinted at a time, which keeps their sums in the processor's cache.
-_TILE = 4096
+_TILE = 2048
+# In the four bytes that a probe's blocks look up, the bit of each block itself.
+_OWN_BITS = 0x08040201
 
 _MATCHES = pa.schema(
     {
@@ -55,28 +58,29 @@ class Matching:
     min_similarity: float = 0.8
 
 
-def _running_bit_sums(hashes: np.ndarray, lane: np.dtype) -> np.ndarray:
-    """Row i counts each bit over the hashes before i, with several counters to a 64-bit word.
+def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Row s: the SimHash of the ``sizes[s]`` hashes from each position on, as far as all fit.
 
-    Counters overflow into their neighbours, but that cancels in the difference of two rows as long
-    as they are fewer rows apart than a counter can count.
+    For each bit, a running sum rises with a 1 and falls with a 0. A window has a majority of ones
+    if that sum is higher at its end than at its start.
     """
-    bits = np.unpackbits(hashes.view(np.uint8)).astype(lane, copy=False).view(np.uint64)
-    sums = np.zeros((len(hashes) + 1, 8 * lane.itemsize), np.uint64)
-    np.cumsum(bits.reshape(len(hashes), sums.shape[1]), axis=0, out=sums[1:])
-    return sums
+    fingerprints = np.empty((len(sizes), len(hashes) - max(sizes) + 1), np.uint64)
+    for first in range(0, fingerprints.shape[1], _TILE):
+        tile = fingerprints[:, first : first + _TILE]
+        sums = _running_bit_sums(hashes[first : first + _TILE + max(sizes) - 1])
+        for row, size in zip(tile, sizes):
+            majorities = sums[size : size + len(row)] > sums[: len(row)]
+            row[:] = np.packbits(majorities, bitorder="little").view(np.uint64)
+    return fingerprints
 
 
-def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
-    """Row s: the SimHash of the ``sizes[s]`` hashes from each position on, as far as all fit."""
-    n_windows = len(hashes) - max(sizes) + 1
-    lanes = [np.min_scalar_type(size) for size in sizes]
-    sums = {lane: _running_bit_sums(hashes, lane) for lane in set(lanes)}
-    fingerprints = np.empty((len(sizes), n_windows), np.uint64)
-    for row, (size, lane) in enumerate(zip(sizes, lanes)):
-        counts = (sums[lane][size : size + n_windows] - sums[lane][:n_windows]).view(lane)
-        fingerprints[row] = np.packbits(counts > size // 2).view(np.uint64)
-    return fingerprints
+def _running_bit_sums(hashes: np.ndarray) -> np.ndarray:
+    """Row i: ones minus zeros in each bit of the hashes before i, summed several bits at a time."""
+    lane = np.int16 if len(hashes) < 1 << 14 else np.int32
+    sums = np.zeros((len(hashes) + 1, 64), lane)
+    sums[1:] = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+    ones = np.cumsum(sums.view(np.uint64), axis=0).view(lane)
+    return ones + ones - np.arange(len(sums), dtype=lane)[:, None]
 
 
 def simhash(hashes: np.ndarray) -> np.uint64:
@@ -90,9 +94,11 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(1 << 16, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // N_BLOCKS]
-        self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T:
+        # Bit b of an entry says that some fingerprint is listed under that value in block b.
+        self._tables, self._listed = [], np.zeros(1 << 16, np.uint8)
+        for number, block in enumerate(fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T):
             variants = (block[:, None] ^ flips).ravel()
+            self._listed[variants] |= 1 << number
             order = np.argsort(variants, kind="stable")
             starts = np.flatnonzero(changes(variants[order]))
             slots = np.zeros(1 << 16, np.min_scalar_type(len(starts)))
@@ -102,11 +108,14 @@ class HammingIndex:
 
     def search(self, probes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The number of a probe, of a fingerprint near it, and their distance; some repeatedly."""
-        blocks = probes.view(np.uint16).reshape(-1, N_BLOCKS).T
-        for block, (slots, offsets, owners) in zip(blocks, self._tables):
-            found = slots.take(block, mode="wrap")
-            hits = np.flatnonzero(found > 0)
-            starts, ends = offsets.take(found[hits] - 1), offsets.take(found[hits])
+        blocks = probes.view(np.uint16)
+        listed = pc.take(self._listed, blocks, boundscheck=False).to_numpy().view("<u4") & _OWN_BITS
+        promising = np.flatnonzero(listed > 0)
+        listed = listed.take(promising)
+        for number, (slots, offsets, owners) in enumerate(self._tables):
+            hits = promising.compress(listed & (0xFF << 8 * number))
+            found = slots.take(blocks.take(N_BLOCKS * hits + number))
+            starts, ends = offsets.take(found - 1), offsets.take(found)
             hits = np.repeat(hits, ends - starts)
             stored = owners.take(ranges(starts, ends - starts))
             distances = np.bitwise_count(probes.take(hits) ^ self._fingerprints.take(stored))
@@ -132,7 +141,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self.item_ids, self._matching = items["item_id"].to_pylist(), matching
-        self._words = plain_words(split_words(items["text"].combine_chunks()))
+        self._words = plain_words(items["text"].combine_chunks())
 
     @cached_property
     def _by_size(self) -> dict[int, tuple[np.ndarray, HammingIndex]]:
@@ -146,12 +155,12 @@ class BenchmarkIndex:
         return by_size
 
     def matches(self, texts: pa.Array) -> list[dict]:
-        """For each ``row`` of texts and each item in it, the most similar and then first window."""
-        words, width = plain_words(split_words(texts)), self._matching.shingle_words
+        """For each ``row`` of texts and each item in it, the most similar window."""
+        words, width = plain_words(texts), self._matching.shingle_words
         hashes, offsets = shingle_hashes(words, width)
         sizes, best = words.counts - width + 1, {}
         candidates = {*self._windows(hashes, offsets, sizes), *self._wholes(hashes, offsets, sizes)}
-        for row, item, first, distance in sorted(candidates):
+        for row, item, distance, first in sorted(candidates):
             so_far = best[row, item]["similarity"] if (row, item) in best else 0
             if so_far == 1:
                 continue
@@ -171,21 +180,20 @@ class BenchmarkIndex:
         return list(best.values())
 
     def _windows(self, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Iterator:
-        """The text, item, first word and distance of each window near an item of its size."""
+        """The text, item, distance and first word of each window near an item of its size."""
         if not self._by_size:
             return
         lengths = list(self._by_size)
-        reach, stretch = _TILE + max(lengths) - 1, _TILE * max(1, 1024 // len(lengths))
-        padded = np.pad(hashes, (0, max(lengths) - 1))
+        overhang, stretch = max(lengths) - 1, _TILE * max(1, 1024 // len(lengths))
+        padded = np.pad(hashes, (0, overhang))
         for begin in range(0, len(hashes), stretch):
-            tiles = range(begin, min(begin + stretch, len(hashes)), _TILE)
-            prints = np.hstack([window_fingerprints(padded[at:][:reach], lengths) for at in tiles])
+            prints = window_fingerprints(padded[begin : begin + stretch + overhang], lengths)
             for probes, (size, (items, index)) in zip(prints, self._by_size.items()):
                 for probe, stored, distance in index.search(probes):
                     row = int(offsets.searchsorted(begin + probe, "right")) - 1
                     first = int(begin + probe - offsets[row])
                     if first + size <= sizes[row]:
-                        yield row, int(items[stored]), first, distance
+                        yield row, int(items[stored]), distance, first
 
     def _wholes(self, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Iterator:
         """A text that is shorter than an item is compared with it as a whole."""
@@ -195,7 +203,7 @@ class BenchmarkIndex:
         for size, (items, index) in self._by_size.items():
             for probe, stored, distance in index.search(prints):
                 if sizes[short[probe]] < size:
-                    yield int(short[probe]), int(items[stored]), 0, distance
+                    yield int(short[probe]), int(items[stored]), distance, 0
 
 
 def _ship_shards(benchmark: DataFrame, matching: Matching, shard_bytes: int) -> list[Broadcast]:
@@ -217,10 +225,11 @@ def find_contamination(
     """One row per document and benchmark item in it, with the best matching window.
 
     Words are compared without case and punctuation, and ``first_word`` counts them from 0; of
-    equally good windows the first is given. Every window of every text is searched, in one scan per
-    shard of the benchmark and without a shuffle. Texts and items with fewer words than a shingle,
-    null ones among them, match nothing. Repeated documents and null ids are each reported, repeated
-    benchmark rows once. Either table may be empty, and other columns are ignored.
+    equally good windows the nearest, then the first, is given. Every window of every text is
+    searched, in one scan per shard of the benchmark and without a shuffle. Texts and items with
+    fewer words than a shingle, null ones among them, match nothing. Repeated documents and null ids
+    are each reported, repeated benchmark rows once. Either table may be empty, and other columns
+    are ignored.
     """
     texts = docs.select(document_id(), readable())
 

@@ -175,7 +175,7 @@ def _tally(part: pa.RecordBatch, languages: list[str], rules: QualityRules) -> I
     sound = ~_fails_base(words, _repeated_words(words), rules)
     tagged = pc.index_in(part["lang"], pa.array(languages, pa.string())).fill_null(-1)
     langs = np.where(sound, tagged.to_numpy(), -1)
-    classes, plain = _class_counts(part["text"]), plain_words(words)
+    classes, plain = _class_counts(part["text"]), plain_words(part["text"])
     steps = np.round(_SHARE_STEPS * classes / np.maximum(classes.sum(axis=1, keepdims=True), 1))
     word_langs = np.repeat(langs, plain.counts)
     for lang in np.unique(langs[langs >= 0]):
@@ -253,7 +253,7 @@ def _nearest(
 
 def _judge(texts: pa.Array, references: list[LanguageReference], rules: QualityRules) -> dict:
     words = split_words(texts)
-    n_repeated, plain, classes = _repeated_words(words), plain_words(words), _class_counts(texts)
+    n_repeated, plain, classes = _repeated_words(words), plain_words(texts), _class_counts(texts)
     base_failed, n_chars = _fails_base(words, n_repeated, rules), classes.sum(axis=1)
 
     by_class = ((classes, reference.class_shares) for reference in references)

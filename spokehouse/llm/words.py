@@ -1,5 +1,6 @@
 """The words and word shingles of a batch of texts."""
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,9 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from spokehouse.llm.arrays import offsets_of, ranges, scramble
+from spokehouse.llm.arrays import binary_array, bytes_of, offsets_of, ranges, scramble
 
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
+# Puts ASCII letters in lower case, and a space in place of all other ASCII but the digits.
+_PLAIN_ASCII = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 
 
 @dataclass(frozen=True)
@@ -50,11 +53,17 @@ def split_words(texts: pa.Array) -> Words:
     return Words.from_lists(pc.ascii_split_whitespace(texts))
 
 
-def plain_words(words: Words) -> Words:
+def plain_words(texts: pa.Array) -> Words:
     """Only the runs of letters and digits, whatever their case or Unicode normal form."""
-    folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
+    data, offsets = bytes_of(texts)
+    spaced = np.frombuffer(data.tobytes().translate(_PLAIN_ASCII), np.uint8)
+    words = split_words(binary_array(spaced, offsets).view(pa.string()))
+    # Words that are all ASCII are plain by now, and the others may still fall into several.
+    is_plain = pc.string_is_ascii(words.vocabulary).to_numpy(zero_copy_only=False)
+    folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.filter(~is_plain), "NFKD"))
     folded = pc.replace_substring(pc.replace_substring(folded, "ß", "ss"), "ς", "σ")
-    parts = Words.from_lists(pc.split_pattern_regex(folded, r"[^\pL\pM\pN]+"))
+    folded = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", " ")
+    parts = split_words(pc.replace_with_mask(words.vocabulary, ~is_plain, folded))
     return Words(parts.vocabulary, *words.expand(parts.codes, parts.offsets))
 
 
