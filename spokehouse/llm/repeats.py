@@ -46,7 +46,7 @@ _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _SPANS = pa.schema({**_DOCUMENT, **_SPAN})
 _CONTENT = {"anchor": pa.int64(), "text": pa.binary(), "recurs": pa.bool_()}
 _PIECES = pa.schema(
-    {**_DOCUMENT, "start": pa.int32(), **_CONTENT, "crowded": pa.bool_(), "copied": pa.bool_()}
+    {**_DOCUMENT, **_SPAN, **_CONTENT, "crowded": pa.bool_(), "copied": pa.bool_()}
 )
 # So many windows are anchored at a time, which keeps their hashes in the processor's cache.
 _TILE = 1 << 15
@@ -118,11 +118,32 @@ def _repeats_a_row(texts: pa.Array) -> np.ndarray:
     return ~changes(np.maximum.accumulate(dense_codes(texts)))
 
 
-def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFrame:
-    """The pieces of ``texts`` whose anchor is not unique.
+def _cut_pieces(texts: pa.RecordBatch, pieces: Pieces, crowded: np.ndarray) -> dict:
+    """The columns of the pieces of texts in corpus order.
 
-    A ``crowded`` piece is ``copied`` if its own task has already seen an earlier equal one.
+    A piece that equals an earlier one of the batch is ``copied``, and need not travel any further.
+    Overlapping copies are given as one, which reaches to the ``end`` of the last.
     """
+    rows, starts, ends = pieces.rows, pieces.starts, pieces.starts + pieces.lengths
+    whole, places = texts["text"].to_pylist(), np.stack([rows, starts, ends], axis=1).tolist()
+    contents = pa.array([whole[row][start:end] for row, start, end in places], pa.binary())
+    copied, extends = _repeats_a_row(contents), np.zeros(len(rows), bool)
+    extends[1:] = copied[1:] & copied[:-1] & (rows[1:] == rows[:-1]) & (starts[1:] <= ends[:-1])
+    given = np.flatnonzero(~extends)
+    bases = texts["start"].to_numpy()[rows[given]]
+    return {name: texts[name].take(rows[given]) for name in _DOCUMENT} | {
+        "start": bases + starts[given],
+        "end": bases + np.maximum.reduceat(ends, given),
+        "anchor": pieces.anchors[given].view(np.int64),
+        "text": contents.take(given),
+        "recurs": pieces.recurs[given],
+        "crowded": (crowded & ~copied)[given],
+        "copied": copied[given],
+    }
+
+
+def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFrame:
+    """The pieces of ``texts`` whose anchor is not unique."""
 
     def anchors_of(part: pa.RecordBatch) -> np.ndarray:
         return anchored_pieces(part["text"], search.min_bytes, width).anchors
@@ -132,18 +153,8 @@ def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFr
         pieces = anchored_pieces(part["text"], search.min_bytes, width)
         counts = frequencies.of(pieces.anchors)
         shared = pieces.recurs | (counts > 1)
-        rows, starts, lengths, anchors, recurs = (values[shared] for values in pieces)
-        whole, places = part["text"].to_pylist(), np.stack([rows, starts, starts + lengths], axis=1)
-        contents = pa.array([whole[row][a:b] for row, a, b in places.tolist()], pa.binary())
         crowded = counts[shared] > search.max_pieces_per_anchor
-        return {name: part[name].take(rows) for name in _DOCUMENT} | {
-            "start": part["start"].to_numpy()[rows] + starts,
-            "text": contents,
-            "anchor": anchors.view(np.int64),
-            "recurs": recurs,
-            "crowded": crowded,
-            "copied": crowded & _repeats_a_row(contents),
-        }
+        return _cut_pieces(part, Pieces(*(values[shared] for values in pieces)), crowded)
 
     # Where each window is a piece of its own, a block's pieces are many times its size.
     block_bytes = search.block_bytes // (1 if width < search.min_bytes else 16)
@@ -153,13 +164,11 @@ def _shared_pieces(texts: DataFrame, width: int, search: RepeatSearch) -> DataFr
 def _earliest_copies(pieces: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal pieces, and the spans of all the others."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_PLACE)
-    contenders = pieces.where(~F.col("copied"))
-    earliest = checkpoint(contenders.groupBy(*_CONTENT).agg(F.min(place).alias("at")), scratch)
-    beaten = contenders.join(earliest.select("at"), place == F.col("at"), "left_anti")
-    end = (F.col("start") + F.length("text")).alias("end")
+    earliest = checkpoint(pieces.groupBy(*_CONTENT).agg(F.min(place).alias("at")), scratch)
+    later = pieces.join(earliest.select("at"), place == F.col("at"), "left_anti")
     return (
         earliest.select(*(f"at.{name}" for name in _PLACE), *_CONTENT),
-        checkpoint(beaten.union(pieces.where("copied")).select(*_PLACE, end), scratch),
+        checkpoint(later.select(_SPANS.names), scratch),
     )
 
 
@@ -210,7 +219,8 @@ def _repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
             pieces, n_crowded = checkpoint_and_measure(
                 _shared_pieces(texts, width, search), F.count_if("crowded"), scratch
             )
-            to_index.append(pieces.where(~F.col("crowded")))
+            spans.append(pieces.where("copied").select(_SPANS.names))
+            to_index.append(pieces.where(~F.col("copied") & ~F.col("crowded")))
             if not n_crowded:
                 break
             texts, copies = _earliest_copies(pieces.where("crowded"), scratch)
