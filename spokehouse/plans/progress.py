@@ -1,7 +1,8 @@
 """How far an input has been read, by the time at which its rows arrived.
 
 All rows of a delivery share one time, and a run may see only some of them. So a position also
-counts the rows at its time, and that whole delivery is read again if it has grown.
+counts the rows at its time, and that whole delivery is read again if it has grown. A delivery
+must be complete before rows of a later one appear.
 """
 
 from collections.abc import Mapping

@@ -138,11 +138,12 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
         period = table.period_name().alias("period")
         new = checkpoint(merged(_rides_as_spans(batch)))
         reach, stored_spans = spans_of(new, gap_minutes, period).collect(), index.read().collect()
-        periods = {own.period for own in reach} | {
+        out_of_reach = {
             stored.period
             for stored in stored_spans
-            if any(own.since <= stored.until and stored.since <= own.until for own in reach)
+            if all(stored.until < own.since or own.until < stored.since for own in reach)
         }
+        periods = {own.period for own in reach} | (set(table.periods()) - out_of_reach)
         bikes = broadcast_if_small(spans_of(new, gap_minutes, F.col("bike_id")))
         is_reached = (F.unix_micros("session_end") >= F.col("since")) & (
             F.unix_micros("session_start") <= F.col("until")
