@@ -54,7 +54,8 @@ def rotate_perspectives(
     Turns go by ``turn``, nulls first, then by speaker and text; a repeated row is rendered again.
     A null text is empty. A null speaker is a user named ``unknown`` and has no perspective, so a
     conversation of only such and system turns gives no row. Rows without a ``conv_id`` form one
-    conversation, and other columns are ignored.
+    conversation. A long text is never cut, an empty table gives no rows, and other columns are
+    ignored.
     """
     said = turns.select(
         "conv_id",

@@ -154,7 +154,8 @@ def score_documents(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """One ``score``, the probability of being good, per row of ``doc_id`` and ``text``.
 
     Only the text counts, and all of it. A null or empty text saves nothing and gets the score of
-    no evidence. Repeated rows and null ids are scored each, and other columns are ignored.
+    no evidence, as does a tie between the dictionaries. Repeated rows and null ids are scored each,
+    an empty table gives no rows, and other columns are ignored.
     """
 
     def score(part: pa.RecordBatch) -> dict:

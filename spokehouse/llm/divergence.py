@@ -293,7 +293,8 @@ def judge_quality(
     ``kept`` if it passes them and is near enough to a reference in both histograms. A null text
     counts as empty and fails. A distance is null, and rejects nothing, where the text is too short
     for it or there is no reference. Repeated rows and null ids get a verdict each, texts of any
-    length are read whole, the earlier reference wins a tie, and other columns are ignored.
+    length are read whole, the earlier reference wins a tie, an empty table gives no rows, and other
+    columns are ignored.
     """
     return map_slices(
         docs.select(document_id(), readable()),

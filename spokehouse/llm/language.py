@@ -201,7 +201,7 @@ def identify_languages(pages: DataFrame, model: TextModel, fusion: Fusion = Fusi
     a tag that the model does not know, or an address without a host. A page with no evidence at
     all gets the crawl's most common language. No page votes in its own host prior, ties go to the
     first language in the alphabet, repeated rows and null ids are each answered, whole pages are
-    read, and other columns are ignored.
+    read, an empty table gives no rows, and other columns are ignored.
     """
     languages, n = pa.array(model.languages), len(model.languages)
     evidence = checkpoint(_page_evidence(pages, model, fusion))

@@ -7,8 +7,9 @@ piece whose anchor is unique cannot repeat and stays behind. The others go to th
 where a run-length Burrows-Wheeler index streams their matching statistics and marks long matches.
 Hashes only route the pieces; what is removed is decided on the bytes.
 
-An anchor that is too common for one shard is split: its equal pieces are reduced to the earliest,
-and the windows of what remains are anchored again, each by the hash of all its bytes.
+Equal pieces are indexed once, in the place of the earliest, since a later one matches it from end
+to end. An anchor that is still too common for one shard is split: the windows of its distinct
+pieces are anchored again, each by the hash of all its bytes.
 """
 
 from dataclasses import dataclass

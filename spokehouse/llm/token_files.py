@@ -143,9 +143,9 @@ def write_token_files(
     """Encode each ``text``, append ``end_id``, and write all ids in ``doc_id`` order.
 
     ``location`` must hold no files yet. A null or empty text is just the end id. Every row is
-    written: those of one id in the order of their texts, and those without an id last. An empty
-    table gives an empty manifest, and other columns are ignored. Each range of ids is one task and
-    one file with a fixed name and content, so a task that is run again replaces its own work.
+    written whole: those of one id in the order of their texts, and those without an id last. An
+    empty table gives an empty manifest, and other columns are ignored. Each range of ids is one
+    task and one file with a fixed name and content, so a repeated task replaces its own work.
     """
     spark = docs.sparkSession
     folder = Folder(spark, location)

@@ -105,7 +105,8 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response
     and the others revisit it. Null ids come last, and of repeated rows only one is the response.
     Null html is an empty payload, a missing url is ``about:blank``, and characters that an address
-    cannot hold are percent-encoded. Other columns are ignored, and no pages give no files.
+    cannot hold are percent-encoded. A long page is one record like any other. Other columns are
+    ignored, and no pages give no files.
 
     ``location`` must hold no files yet. Each task streams one archive under a fixed name, so a task
     that is run again replaces its own work.

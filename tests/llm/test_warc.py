@@ -111,12 +111,12 @@ def test_the_report_equals_its_statement(spark, tmp_path, with_copies):
     assert_same_table(archived_pages(spark, str(tmp_path)).toArrow(), expected)
 
 
-def test_odd_pages_come_back_whole(spark, tmp_path):
+def test_odd_pages_come_back_whole(spark, mounted_store):
     body, long = prose(1), prose(2, 400_000)
     rows = [(None, "u", body), (7, "a\r\nb é", body), (7, "a\r\nb é", body), (8, None, long), (9,)]
     pages = with_clashing_columns(frame(spark, PAGES, rows))
-    assert write_archives(pages, str(tmp_path), NOW) == 5
-    found = resolve_revisits(read_archives(spark, str(tmp_path)), "payload").select(
+    assert write_archives(pages, mounted_store, NOW) == 5
+    found = resolve_revisits(read_archives(spark, mounted_store), "payload").select(
         "record_type", "target_uri", F.coalesce("payload", "original.payload").cast("string")
     )
     address = "a%0D%0Ab%20%C3%A9"
