@@ -6,6 +6,8 @@ any others are left out. Nulls pass through the columns that a stage does not re
 table stays empty. Each stage's operator says how it treats odd texts, ids and ties.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from spokehouse.llm.repeats import drop_repeats
 from spokehouse.llm.tables import BENCHMARK, DOCUMENTS
 from spokehouse.llm.tokens import default_tokenizer_path
 from spokehouse.operators.rows import spread_scan
-from spokehouse.session import checkpoint
+from spokehouse.session import build_session, checkpoint
 from spokehouse.sources.snapshot import read_input
 
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = checkpoint(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write the packed pieces to")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
