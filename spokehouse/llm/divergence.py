@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
@@ -30,6 +30,7 @@ from spokehouse.llm.arrays import (
 from spokehouse.llm.tables import DOCUMENTS, document_id, readable
 from spokehouse.llm.words import Words, plain_words, split_words
 from spokehouse.operators.rows import spread_scan
+from spokehouse.session import checkpoint, scratch_folder
 from spokehouse.sources.snapshot import read_input
 from spokehouse.tasks import map_batches
 
@@ -53,13 +54,15 @@ CATEGORY_CLASSES = {
     "control": ("C",),
 }
 CHARACTER_CLASSES = tuple({**CATEGORY_CLASSES, **LISTED_CLASSES})
+# No word is common in a language unless it makes up this share of all its words.
+MIN_COMMON_SHARE = 0.001
 
 _COUNTS = pa.schema(
     {"lang": pa.int32(), "kind": pa.int8(), "entry": pa.string(), "count": pa.int64()}
 )
 # Kinds from 0 on are the character classes, whose entries are shares in so many steps.
 _WORD, _ALL_WORDS = -1, -2
-_SHARE_STEPS = 999
+_SHARE_STEPS = 1000
 _VERDICTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -187,6 +190,16 @@ def _tally(part: pa.RecordBatch, languages: list[str], rules: QualityRules) -> I
             yield lang, kind, values.astype(str), n_texts
 
 
+def _notable_totals(counts: DataFrame) -> pa.Table:
+    """The summed counts without the rare words, which leaves few enough rows per language."""
+    with scratch_folder(counts.sparkSession) as scratch:
+        summed = counts.groupBy("lang", "kind", "entry").agg(F.sum("count").alias("count"))
+        summed, kind = checkpoint(summed, scratch), F.col("kind")
+        sizes = summed.where(kind == _ALL_WORDS).select("lang", F.col("count").alias("n_words"))
+        is_common = F.col("count") >= MIN_COMMON_SHARE * F.col("n_words")
+        return summed.join(F.broadcast(sizes), "lang").where((kind != _WORD) | is_common).toArrow()
+
+
 def _median(counts: dict[str, int]) -> int:
     values = sorted(counts, key=int)
     through = np.cumsum([counts[value] for value in values])
@@ -216,24 +229,17 @@ def fit_references(
                 labels = [np.full(len(counts), label) for label in (lang, kind)]
                 yield pa.record_batch([*labels, entries, counts], schema=_COUNTS)
 
-    most_used_first = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "entry")
-    leading = (
-        map_batches(docs.select("lang", readable()), count_entries, _COUNTS)
-        .groupBy("lang", "kind", "entry")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.row_number().over(most_used_first))
-        .where(F.col("rank") <= max(n_common_words, _SHARE_STEPS + 1))
-        .toArrow()
-    )
     found: dict[tuple[int, int], dict[str, int]] = {}
-    for lang, kind, entry, count, _ in zip(*leading.sort_by("rank").to_pydict().values()):
-        found.setdefault((lang, kind), {})[entry] = count
+    totals = _notable_totals(map_batches(docs.select("lang", readable()), count_entries, _COUNTS))
+    for row in totals.sort_by([("count", "descending"), ("entry", "ascending")]).to_pylist():
+        found.setdefault((row["lang"], row["kind"]), {})[row["entry"]] = row["count"]
     references = []
     for number, lang in enumerate(languages):
         n_words = found.get((number, _ALL_WORDS), {}).get("", 0)
         if n_words >= max(1, min_reference_words):
             classes = np.array([_median(found[number, k]) for k in range(len(CHARACTER_CLASSES))])
-            common, uses = zip(*list(found[number, _WORD].items())[:n_common_words])
+            common = tuple(found.get((number, _WORD), ()))[:n_common_words]
+            uses = [found[number, _WORD][word] for word in common]
             word_shares = np.array([*uses, n_words - sum(uses)]) / n_words
             references.append(LanguageReference(lang, classes / classes.sum(), common, word_shares))
     return references
