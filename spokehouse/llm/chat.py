@@ -5,10 +5,11 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.tables import CONVERSATIONS
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.ordered import with_running_total
 from spokehouse.sources.snapshot import read_input
 
@@ -17,6 +18,7 @@ UNKNOWN_SPEAKER = "unknown"
 PART_CHARS = 1 << 18
 # What a turn is reckoned at besides its text, so that a part also holds a bounded number of turns.
 _MARKUP_CHARS = 64
+_TURN_ORDER = ("turn", "speaker", "text")
 
 
 @dataclass(frozen=True)
@@ -63,55 +65,77 @@ def rotate_perspectives(
         F.col(speaker).alias("speaker"),
         template.defused(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    sized = said.withColumn("size", F.length("text") + _MARKUP_CHARS)
+    said = said.withColumn("size", F.length("text") + _MARKUP_CHARS)
+    sizes = said.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("size").alias("total"))
+    long_ids = broadcast_if_small(sizes.where(F.col("total") > part_chars).select("long_id"))
+    if long_ids.isEmpty():
+        return _render(_whole_views(said), template)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (said.join(long_ids, is_long, how) for how in ("left_anti", "left_semi"))
+    return _render(_whole_views(short).unionByName(_parted_views(long, part_chars)), template)
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _whole_views(said: DataFrame) -> DataFrame:
+    """Conversations that fit into one part are gathered by a single shuffle."""
+    speakers = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != SYSTEM)
+    gathered = said.groupBy("conv_id").agg(_turns_in_order(), F.lit(0).cast("long").alias("part"))
+    return gathered.withColumn("perspective", F.explode(speakers))
+
+
+def _parted_views(said: DataFrame, part_chars: int) -> DataFrame:
+    """Longer ones are cut by a running total, and each part is paired with all participants."""
     # Rows that tie in this order are equal, so it does not matter which of them comes first.
-    ordered = with_running_total(sized, ["conv_id"], ["turn", "speaker", "text"], "size")
     parts = (
-        ordered.withColumn("part", F.expr(f"(running_total - size) div {int(part_chars)}"))
+        with_running_total(said, ["conv_id"], _TURN_ORDER, "size")
+        .withColumn("part", F.expr(f"(running_total - size) div {int(part_chars)}"))
         .groupBy("conv_id", "part")
-        .agg(F.collect_list(F.struct("running_total", "speaker", "text")).alias("turns"))
+        .agg(_turns_in_order())
     )
     participants = (
         said.where(F.col("speaker") != SYSTEM)
         .select(F.col("conv_id").alias("joined"), F.col("speaker").alias("perspective"))
         .distinct()
     )
-    views = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("joined")))
-    view = ["conv_id", "perspective", "part"]
-    return _render(views.repartition(*view).select(*view, F.inline("turns")), view, template)
-
-
-def _render(turns: DataFrame, view: list[str], template: ChatTemplate) -> DataFrame:
-    trained = F.col("speaker").eqNullSafe(F.col("perspective"))
-    name = F.regexp_replace(F.coalesce("speaker", F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
-    role = (
-        F.when(trained, template.assistant)
-        .when(F.col("speaker") == SYSTEM, SYSTEM)
-        .otherwise(F.format_string(template.named_user, template.defused(name)))
-    )
-    header = F.concat(F.lit(template.begin), role, F.lit("\n"))
-    rendered = F.concat(header, "text", F.lit(template.end + "\n"))
-    in_order = Window.partitionBy(*view).orderBy("running_total")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
-        turns.withColumns({"rendered": rendered, "trained": trained})
-        .withColumn("end", F.sum(F.length("rendered")).over(so_far) - 1)
-        .withColumn("start", F.col("end") - F.length("text") - len(template.end))
-    )
-    in_turn = F.sort_array(F.collect_list(F.struct("start", "end", "trained", "rendered")))
-    spans = F.transform(
-        F.filter("turns", lambda turn: turn["trained"]),
-        lambda turn: turn.dropFields("trained", "rendered"),
-    )
-    return (
-        placed.groupBy(*view)
-        .agg(in_turn.alias("turns"))
-        .select(
-            *view,
-            F.array_join("turns.rendered", "").alias("text"),
-            spans.alias("loss_mask"),
-            F.col("turns.trained").alias("turn_mask"),
+    return parts.join(participants, F.col("conv_id").eqNullSafe(F.col("joined"))).drop("joined")
+
+
+def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
+    def marked_up(turn: Column) -> Column:
+        trained = turn["speaker"].eqNullSafe(F.col("perspective"))
+        name = F.regexp_replace(F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER)), r"\s", "_")
+        role = (
+            F.when(trained, template.assistant)
+            .when(turn["speaker"] == SYSTEM, SYSTEM)
+            .otherwise(F.format_string(template.named_user, template.defused(name)))
+        )
+        return F.struct(
+            F.concat(F.lit(template.begin), role, F.lit("\n")).alias("header"),
+            F.concat(turn["text"], F.lit(template.end)).alias("body"),
+            trained.alias("trained"),
         )
+
+    def after(so_far: Column, turn: Column) -> Column:
+        start = so_far["length"] + F.length(turn["header"])
+        end = start + F.length(turn["body"])
+        extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        spans = F.when(turn["trained"], extended).otherwise(so_far["spans"])
+        return F.struct((end + 1).alias("length"), spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
+    return views.withColumn("turns", F.transform("turns", marked_up)).select(
+        "conv_id",
+        "perspective",
+        "part",
+        F.array_join(lines, "").alias("text"),
+        F.aggregate("turns", nothing, after)["spans"].alias("loss_mask"),
+        F.col("turns.trained").alias("turn_mask"),
     )
 
 

@@ -38,11 +38,12 @@ def test_each_of_three_speakers_takes_the_assistants_seat(spark):
     assert trained == [[f"{text}<|im_end|>" for text in own] for own in said]
 
 
-def test_the_sample_is_rendered_without_python(spark):
+def test_the_sample_is_rendered_in_one_shuffle_without_python(spark):
     rendered = rotated_dialogues(spark, sample_dir("sf0.01"))
+    plan = physical_plan(rendered)
+    assert plan.count("Exchange ") == 1 and not re.search("Python|Arrow|Pandas", plan)
     turns = sorted(sample_rows("conversations", *CONVERSATIONS.columns))
     assert sorted(tuples(rendered), key=repr) == render(turns)
-    assert not re.search("Python|Arrow|Pandas", physical_plan(rendered))
 
 
 def test_odd_rows_have_a_defined_place(spark, many_partitions):
