@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,6 +14,8 @@ from spokehouse.llm.arrays import binary_array, bytes_of, changes, offsets_of, o
 from spokehouse.tasks import ship_package
 
 BLOCK_BYTES = 8 << 20
+# A block sends packets of its own to at most so many fragments, so that each holds many keys.
+MAX_FAN_OUT = 8192
 # What a row costs a task besides its text.
 _ROW_BYTES = 64
 _SMALLEST_BLOCK_BYTES = 256 << 10
@@ -24,8 +26,12 @@ _TALLIES = pa.schema(
 )
 
 
+def row_bytes() -> Column:
+    return F.octet_length("text") + _ROW_BYTES
+
+
 def text_bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    return texts.agg(F.sum(row_bytes())).first()[0] or 0
 
 
 def block_count(texts: DataFrame, block_bytes: int) -> int:
@@ -59,11 +65,15 @@ class Frequencies:
     counts: np.ndarray
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.slots):
-            return np.ones(len(keys), np.int64)
-        slots = _slots(keys, self.n_fragments)
-        found = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
-        return np.where(self.slots[found] == slots, self.counts[found], 1).astype(np.int64)
+        return _counts_at(_slots(keys, self.n_fragments), self.slots, self.counts).astype(np.int64)
+
+
+def _counts_at(asked: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of the ``asked`` slots, or 1 for those that are not among the sorted ``slots``."""
+    if not len(slots):
+        return np.ones(len(asked), counts.dtype)
+    found = np.minimum(np.searchsorted(slots, asked), len(slots) - 1)
+    return np.where(slots[found] == asked, counts[found], 1)
 
 
 def map_with_frequencies(
@@ -79,59 +89,112 @@ def map_with_frequencies(
     tallies its own keys and sends them, packed, to the fragments of the hash range; a fragment adds
     up the tallies and answers only for the keys that repeat. However hot a key is, its fragment
     sees it once per block.
+
+    There are as many fragments as blocks, so in a very large corpus a packet would hold hardly a
+    key. Beyond ``MAX_FAN_OUT`` blocks, packets are bundled and relayed, with the same result.
     """
     n_blocks = block_count(texts, block_bytes)
+    bundle = math.isqrt(n_blocks) if n_blocks > MAX_FAN_OUT else 1
 
     def tally_block(key: tuple, block: pa.Table) -> pa.Table:
         keys = np.concatenate([keys_of(part) for part in slices(block.to_batches())])
         slots = np.sort(_slots(keys, n_blocks))
         starts = np.flatnonzero(changes(slots))
-        counts = np.minimum(np.diff(starts, append=len(slots)), _HIGHEST_COUNT)
-        fragments = (slots[starts] >> 32).astype(np.int64)
-        offsets = np.append(np.flatnonzero(changes(fragments)), len(starts))
-        columns = {
-            "block": np.full(len(offsets) - 1, key[0].as_py()),
-            "fragment": fragments[offsets[:-1]],
-            "keys": binary_array(slots[starts].astype(np.uint32), offsets),
-            "counts": binary_array(counts.astype(np.uint16), offsets),
-        }
-        return pa.table(columns, schema=_TALLIES)
+        return _pack(key[0].as_py(), slots[starts], np.diff(starts, append=len(slots)), bundle)
 
     def visit_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("fragment")
-        keys, counts, offsets = _unpack(answers)
-        fragments = answers["fragment"].to_numpy().astype(np.uint64)[owners_of(offsets)]
-        frequencies = Frequencies(n_blocks, fragments << 32 | keys, counts)
+        frequencies = Frequencies(n_blocks, *_sorted_totals(answers, bundle))
         visited = (visit(part, frequencies) for part in slices(block.to_batches()))
         return pa.concat_tables([pa.table(part, schema=schema) for part in visited])
 
     blocks = deal(texts, n_blocks)
     tallies = blocks.applyInArrow(tally_block, from_arrow_schema(_TALLIES))
-    answers = tallies.groupBy("fragment").applyInArrow(_add_tallies, tallies.schema)
+    answers = _ask_fragments(tallies) if bundle == 1 else _ask_through_relays(tallies, bundle)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         visit_block, from_arrow_schema(schema)
     )
 
 
-def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, byte_offsets = bytes_of(tallies["keys"].combine_chunks())
-    counts, _ = bytes_of(tallies["counts"].combine_chunks())
-    return keys.view(np.uint32), counts.view(np.uint16), byte_offsets // 4
+def _ask_fragments(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("fragment").applyInArrow(_add_tallies, tallies.schema)
+
+
+def _ask_through_relays(tallies: DataFrame, bundle: int) -> DataFrame:
+    """Answer packets that are each meant for a ``bundle`` of fragments.
+
+    A relay serves one bundle and as many blocks, so it gets about one block's worth of keys. It
+    pools them, asks the fragments as if it were a block itself, and hands their answers back. Of n
+    blocks and n fragments, none then exchanges packets with more than about the root of n relays.
+    """
+
+    def pool(key: tuple, packets: pa.Table) -> pa.Table:
+        slots, counts, _ = _unpack(packets, bundle)
+        distinct, places = np.unique(slots, return_inverse=True)
+        return _pack(key[0].as_py(), distinct, np.bincount(places, counts))
+
+    def hand_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+        slots, _, offsets = _unpack(packets, bundle)
+        return _answer(packets, slots, _counts_at(slots, *_sorted_totals(answers)), offsets)
+
+    relay = F.shiftleft(F.expr(f"block div {bundle}"), 32) + F.col("fragment")
+    relays = tallies.withColumn("relay", relay).groupBy("relay")
+    answers = _ask_fragments(relays.applyInArrow(pool, tallies.schema))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, tallies.schema)
+
+
+def _key_type(bundle: int) -> type:
+    """A packet for a single fragment needs only the low halves of its slots."""
+    return np.uint32 if bundle == 1 else np.uint64
+
+
+def _pack(block: int, slots: np.ndarray, counts: np.ndarray, bundle: int = 1) -> pa.Table:
+    """Sorted slots and their counts, as one packet per ``bundle`` of neighbouring fragments."""
+    fragments = (slots >> 32).astype(np.int64) // bundle
+    offsets = np.append(np.flatnonzero(changes(fragments)), len(slots))
+    columns = {
+        "block": np.full(len(offsets) - 1, block),
+        "fragment": fragments[offsets[:-1]],
+        "keys": binary_array(slots.astype(_key_type(bundle)), offsets),
+        "counts": binary_array(np.minimum(counts, _HIGHEST_COUNT).astype(np.uint16), offsets),
+    }
+    return pa.table(columns, schema=_TALLIES)
+
+
+def _unpack(packets: pa.Table, bundle: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, _ = bytes_of(packets["keys"].combine_chunks())
+    counts, byte_offsets = bytes_of(packets["counts"].combine_chunks())
+    return keys.view(_key_type(bundle)), counts.view(np.uint16), byte_offsets // 2
+
+
+def _sorted_totals(answers: pa.Table, bundle: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The whole slots in the answers to one block, in order, and their counts."""
+    answers = answers.sort_by("fragment")
+    keys, counts, offsets = _unpack(answers, bundle)
+    if bundle == 1:
+        keys = answers["fragment"].to_numpy().astype(np.uint64)[owners_of(offsets)] << 32 | keys
+    return keys, counts
 
 
 def _add_tallies(tallies: pa.Table) -> pa.Table:
-    """Give each block of one fragment the totals of those of its keys that repeat."""
+    """Give each block of one fragment the totals of its keys."""
     keys, counts, offsets = _unpack(tallies)
     tagged = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     order, starts = tagged.astype(np.uint32), np.flatnonzero(changes(tagged >> 32))
     sums = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), _HIGHEST_COUNT)
     totals = np.empty_like(counts)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
+    return _answer(tallies, keys, totals, offsets)
+
+
+def _answer(
+    packets: pa.Table, keys: np.ndarray, totals: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
+    """The packets with ``totals`` in place of their counts, and only with the keys that repeat."""
     repeats = totals > 1
     offsets = offsets_of(repeats)[offsets]
     columns = {
-        "block": tallies["block"],
-        "fragment": tallies["fragment"],
+        "block": packets["block"],
+        "fragment": packets["fragment"],
         "keys": binary_array(keys[repeats], offsets),
         "counts": binary_array(totals[repeats], offsets),
     }

@@ -5,9 +5,11 @@ import unicodedata
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spokehouse.llm import blocks
 from spokehouse.llm.blocks import map_with_frequencies
 from spokehouse.llm.words import plain_words, shingle_hashes, split_words
 from tests.llm.support import documents, prose
@@ -23,8 +25,10 @@ def test_plain_words_are_the_folded_runs_of_letters_and_digits(texts):
     assert list(map(words.spell, words.offsets, words.offsets[1:])) == expected
 
 
-def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
-    rows = [(n, prose(n if n % 3 else 0, 40)) for n in range(90)] + [(90, "")]
+@pytest.mark.parametrize("fan_out", [blocks.MAX_FAN_OUT, 4], ids=["direct", "relayed"])
+def test_every_block_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
+    rows = [(n, prose(n if n % 3 else 0, 40) + " x" * 800) for n in range(90)] + [(90, "")]
     uses = Counter(word for _, text in rows for word in text.split())
 
     def keys_of(part):
@@ -35,5 +39,5 @@ def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
         return {"word": words.spell(0, len(words.codes)), "count": frequencies.of(keys_of(part))}
 
     schema = pa.schema({"word": pa.string(), "count": pa.int64()})
-    found = map_with_frequencies(documents(spark, rows), keys_of, visit, schema, block_bytes=500)
-    assert_rows(found, [(word, uses[word]) for word in uses.elements()])
+    found = map_with_frequencies(documents(spark, rows), keys_of, visit, schema, block_bytes=3000)
+    assert_rows(found, [(word, min(uses[word], 65_535)) for word in uses.elements()])
