@@ -9,13 +9,20 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.filesystem import Folder
+from spokehouse.filesystem import Folder, TaskFolder
 from spokehouse.llm.arrays import SLICE_BYTES, slices
 from spokehouse.llm.tables import PAGES, readable
-from spokehouse.llm.warc_format import WarcError, format_record, read_archive, write_archive
+from spokehouse.llm.warc_format import (
+    WarcError,
+    find_record,
+    format_record,
+    read_archive,
+    skip_frames,
+    write_archive,
+)
 from spokehouse.operators.dedup import keep_last
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.session import checkpoint, new_work_folder, scratch_folder
@@ -23,6 +30,7 @@ from spokehouse.sources.snapshot import read_input
 from spokehouse.tasks import map_batches
 
 SUFFIX = ".warc.zst"
+SPLIT_BYTES = 128 << 20
 MIN_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_ADDRESS = "about:blank"
@@ -33,6 +41,9 @@ _ADDRESS_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # What a record is reckoned at besides its payload when records are gathered into batches.
 _HEADER_BYTES = 1024
 
+_RANGES = pa.schema(
+    {"name": pa.string(), "length": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+)
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -47,20 +58,62 @@ _RECORDS = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, location: str, strict: bool = True) -> DataFrame:
+def _open(source: TaskFolder, name: str) -> io.BufferedReader:
+    return io.BufferedReader(source.open(name), 1 << 20)
+
+
+def _split_at_frames(archives: DataFrame, source: TaskFolder, split_bytes: int) -> DataFrame:
+    """Ranges of about ``split_bytes`` that hold each frame of each archive once, a task each.
+
+    Every range guesses its first record and follows the frame headers from there. An archive's
+    first range begins right, and so does each that begins where a right one ends. Where that chain
+    breaks, at damage or at an archive stored within a payload, one range takes all the rest.
+    """
+    n_tasks = archives.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]
+
+    def follow_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            limit = min(row["cut"] + split_bytes, row["length"])
+            with _open(source, row["name"]) as stream:
+                start = find_record(stream, row["cut"], limit) if row["cut"] else 0
+                if start is not None:
+                    found = {"start": start, "end": skip_frames(stream, start, limit)}
+                    yield pa.RecordBatch.from_pylist([row | found], _RANGES)
+
+    cut = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("cut")
+    cuts = archives.select("name", "length", cut).repartition(n_tasks)
+    in_order = Window.partitionBy("name").orderBy("start")
+    meets_next = F.ifnull(F.col("end") == F.lead("start").over(in_order), F.lit(False))
+    n_breaks = F.count_if(~F.col("meets_next"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        map_batches(cuts, follow_frames, _RANGES)
+        .withColumn("meets_next", meets_next)
+        .withColumn("begins_right", n_breaks.over(earlier) == 0)
+        .where("begins_right")
+        .withColumn("end", F.when(F.col("meets_next"), F.col("end")).otherwise(F.col("length")))
+        .select(_RANGES.names)
+        .repartition(n_tasks)
+    )
+
+
+def read_archives(
+    spark: SparkSession, location: str, strict: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row per record of every ``.warc.zst`` file below ``location``.
 
-    Each archive is streamed by one task, a frame at a time, whatever its size. ``headers`` are
-    keyed in lower case, and ``payload`` is null for a revisit. A record with a wrong header, length
-    or digest fails the job; unless ``strict``, it gives a row with only its place and ``error``.
-    Empty files and folders give no rows.
+    Archives are streamed a frame at a time. One of more than ``split_bytes`` is shared among
+    several tasks, which gives the same rows. ``headers`` are keyed in lower case, and ``payload``
+    is null for a revisit. A record with a wrong header, length or digest fails the job; unless
+    ``strict``, it gives a row with only its place and ``error``. Empty files and folders give no
+    rows.
     """
     folder = Folder(spark, location)
     source = folder.for_tasks()
 
-    def rows_of(name: str) -> Iterator[dict]:
-        with source.open(name) as file:
-            for offset, record in read_archive(io.BufferedReader(file, 1 << 20)):
+    def rows_of(name: str, start: int, end: int) -> Iterator[dict]:
+        with _open(source, name) as stream:
+            for offset, record in read_archive(stream, start, end):
                 place = {"archive": name, "offset": offset}
                 if not isinstance(record, WarcError):
                     yield place | {
@@ -75,10 +128,10 @@ def read_archives(spark: SparkSession, location: str, strict: bool = True) -> Da
                 else:
                     yield place | {"error": str(record)}
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
-            for row in rows_of(name):
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for row in rows_of(**part):
                 rows.append(row)
                 n_bytes += len(row.get("payload") or b"") + _HEADER_BYTES
                 if n_bytes >= SLICE_BYTES:
@@ -90,8 +143,13 @@ def read_archives(spark: SparkSession, location: str, strict: bool = True) -> Da
     listing = spark.read.load(
         folder.uri, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
-    names = listing.select(F.substr("path", F.lit(len(folder.uri) + 2)).alias("name"))
-    return map_batches(names, read_files, _RECORDS)
+    name = F.substr("path", F.lit(len(folder.uri) + 2))
+    ranges = listing.select(name, "length", F.lit(0), F.col("length").alias("end"))
+    ranges, is_large = ranges.toDF(*_RANGES.names), F.col("length") > split_bytes
+    if not ranges.where(is_large).isEmpty():
+        split = _split_at_frames(ranges.where(is_large), source, split_bytes)
+        ranges = ranges.where(~is_large).union(split)
+    return map_batches(ranges.drop("length"), read_ranges, _RECORDS)
 
 
 def write_archives(

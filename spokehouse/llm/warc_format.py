@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
@@ -37,6 +38,8 @@ _HEADER = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _RUN_LENGTH_BLOCK = 1
+_FRAME_START = re.compile(re.escape(struct.pack("<I", FRAME_MAGIC)))
+_SEARCH_BYTES = 1 << 18
 
 
 class WarcError(ValueError):
@@ -125,39 +128,78 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes]) -> int:
 
 
 def read_archive(
-    stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES
+    stream: BinaryIO,
+    start: int = 0,
+    end: float = math.inf,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Iterator[tuple[int, Record | WarcError]]:
     """Each frame's offset with its record, or with what is wrong with it, one at a time.
 
-    Reading goes on after a damaged frame, and ends where the next frame cannot be found.
+    A frame must begin at ``start``, and those that begin before ``end`` are read. Reading goes on
+    after a damaged frame, and ends where the next frame cannot be found.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    offset = start
     try:
-        while start := stream.read(4):
-            magic = int.from_bytes(start, "little")
-            if magic == FRAME_MAGIC:
-                frame = _read_frame(stream, start, max_record_bytes)
+        decompressor = _leading_decompressor(stream)
+        stream.seek(start)
+        while offset < end and (frame := _next_frame(stream, max_record_bytes)):
+            if _magic(frame) == FRAME_MAGIC:
                 try:
                     yield offset, parse_record(_decompress(decompressor, frame, max_record_bytes))
                 except WarcError as fault:
                     yield offset, fault
-                offset += len(frame)
-            elif magic in SKIPPABLE_MAGICS:
-                size = int.from_bytes(_read(stream, 4), "little")
-                if size > MAX_DICTIONARY_BYTES:
-                    raise WarcError("A skippable frame is too large")
-                content = _read(stream, size)
-                if magic == DICTIONARY_MAGIC:
-                    if offset:
-                        raise WarcError("A dictionary frame must come first")
-                    decompressor = _decompressor_for(content)
-                offset += 8 + size
-            else:
-                raise WarcError("No Zstandard frame begins here")
+            elif _magic(frame) == DICTIONARY_MAGIC and offset:
+                raise WarcError("A dictionary frame must come first")
+            offset += len(frame)
     except (WarcError, zstandard.ZstdError) as fault:
         yield offset, WarcError(str(fault))
 
 
+def find_record(stream: BinaryIO, start: int, end: int) -> int | None:
+    """The first offset in a range at which a sound record can be read.
+
+    This is only a guess at a frame of the archive, since a payload may itself hold an archive.
+    """
+    for base in range(start, end, _SEARCH_BYTES):
+        stream.seek(base)
+        for found in _FRAME_START.finditer(stream.read(min(_SEARCH_BYTES, end - base) + 3)):
+            offset, record = next(read_archive(stream, base + found.start()))
+            if isinstance(record, Record):
+                return offset
+    return None
+
+
+def skip_frames(stream: BinaryIO, start: int, end: int) -> int | None:
+    """Where ``read_archive`` would stop, found without decoding. None if the frames break off."""
+    offset = stream.seek(start)
+    try:
+        while offset < end and (frame := _next_frame(stream)):
+            offset += len(frame)
+    except (WarcError, zstandard.ZstdError):
+        return None
+    return offset
+
+
+def _magic(frame: bytes) -> int:
+    return int.from_bytes(frame[:4], "little")
+
+
+def _next_frame(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> bytes:
+    """The whole next frame, skippable or not, or nothing at the end of the archive."""
+    start = stream.read(4)
+    if _magic(start) == FRAME_MAGIC:
+        return _read_frame(stream, start, max_bytes)
+    if _magic(start) in SKIPPABLE_MAGICS:
+        header = start + _read(stream, 4)
+        size = int.from_bytes(header[4:], "little")
+        if size > MAX_DICTIONARY_BYTES:
+            raise WarcError("A skippable frame is too large")
+        return header + _read(stream, size)
+    if start:
+        raise WarcError("No Zstandard frame begins here")
+    return b""
+
+
 def _read(stream: BinaryIO, size: int) -> bytes:
     data = stream.read(size)
     if len(data) < size:
@@ -189,8 +231,13 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_byte
         raise WarcError(f"The frame cannot be decoded: {fault}") from None
 
 
-def _decompressor_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
-    """The dictionary may be stored as it is, or itself compressed as one frame."""
-    if int.from_bytes(dictionary[:4], "little") == FRAME_MAGIC:
+def _leading_decompressor(stream: BinaryIO) -> zstandard.ZstdDecompressor:
+    """The first frame may hold a dictionary, as it is or itself compressed as one frame."""
+    stream.seek(0)
+    if _magic(stream.read(4)) != DICTIONARY_MAGIC:
+        return zstandard.ZstdDecompressor()
+    stream.seek(0)
+    dictionary = _next_frame(stream)[8:]
+    if _magic(dictionary) == FRAME_MAGIC:
         dictionary = _decompress(zstandard.ZstdDecompressor(), dictionary, MAX_DICTIONARY_BYTES)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))

@@ -1,6 +1,7 @@
 """Archives by exact round trips. All pages, and all damage to archives, are made up here."""
 
 import io
+import random
 import struct
 
 import duckdb
@@ -12,9 +13,15 @@ from pyspark.sql import functions as F
 from spokehouse.expected import expected_sql
 from spokehouse.llm.tables import PAGES
 from spokehouse.llm.warc import archived_pages, read_archives, resolve_revisits, write_archives
-from spokehouse.llm.warc_format import WarcError, format_record, read_archive, write_archive
+from spokehouse.llm.warc_format import (
+    WarcError,
+    find_record,
+    format_record,
+    read_archive,
+    write_archive,
+)
 from tests.llm.support import prose, sample_rows, with_clashing_columns
-from tests.support import arrow_table, assert_rows, assert_same_table, frame, utc
+from tests.support import arrow_table, assert_rows, assert_same_table, frame, tuples, utc
 
 NOW = utc("2024-03-05 02:00")
 HEADERS = {
@@ -98,6 +105,32 @@ def test_only_a_lenient_read_survives_damage(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_large_archives_are_shared_among_tasks_and_give_the_same_rows(spark, tmp_path):
+    stream = io.BytesIO()
+    noise = random.Random(0).randbytes(30_000)
+    write_archive(stream, [*RECORDS, format_record(HEADERS, noise), *RECORDS])
+    plain = b"".join(map(compressed, RECORDS))
+    outer = compressed(format_record(HEADERS, noise[:9000] + compressed(RECORDS[0]) + noise[9000:]))
+    assert find_record(io.BytesIO(outer), 1, len(outer))
+    archives = {
+        "sound.warc.zst": stream.getvalue(),
+        "nested.warc.zst": plain + outer + plain,
+        "torn.warc.zst": plain + b"junk" + plain,
+        "flawed.warc.zst": plain + compressed(b"junk") * 500 + plain[:-5],
+        "small.warc.zst": compressed(RECORDS[0]),
+    }
+    expected = []
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+        for offset, record in read_archive(io.BytesIO(content)):
+            expected.append((name, offset, str(record) if isinstance(record, WarcError) else None))
+    found = read_archives(spark, str(tmp_path), strict=False, split_bytes=8000)
+    rows = tuples(found.select("archive", "offset", "error", F.spark_partition_id()))
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    shares = {(offset // 8000, task) for name, offset, _, task in rows if name == "sound.warc.zst"}
+    assert len({task for _, task in shares}) == len({split for split, _ in shares}) > 1
+
+
 @pytest.mark.parametrize("with_copies", [False, True])
 def test_the_report_equals_its_statement(spark, tmp_path, with_copies):
     pages = sample_rows("pages", *PAGES.columns)
