@@ -13,13 +13,14 @@ many ids come before each file. In a file, all numbers are little-endian::
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.filesystem import Folder
@@ -36,6 +37,8 @@ BLOCK_IDS = 1 << 16
 _MARK = b"BITIDS01"
 _FOOTER = struct.Struct("<4q8s")
 _IDS_PER_READ = 1 << 20
+# Ranges and files are matched within stretches of 2 to this power positions.
+_STRETCH_BITS = 22
 
 _FILES = pa.schema(
     {
@@ -48,6 +51,9 @@ _FILES = pa.schema(
 _DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
 )
+_PARTS = pa.schema(
+    {"start": pa.int64(), "end": pa.int64(), "file_start": pa.int64(), "ids": pa.binary()}
+)
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -193,6 +199,59 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     return map_batches(files.repartition(max(1, n_tasks)), read_files, _DOCUMENTS)
 
 
+def _stretch(position: Column | str) -> Column:
+    return F.shiftright(position, _STRETCH_BITS)
+
+
+def _per_stretch(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    stretches = F.sequence(_stretch(start), _stretch(F.col(end) - 1))
+    return ranges.withColumn("stretch", F.explode(stretches))
+
+
+def read_token_ranges(ranges: DataFrame, location: str) -> DataFrame:
+    """The ``ids`` from each ``start`` up to its ``end``, counted over all files of ``location``.
+
+    This is how training samples are drawn: only the blocks that a range touches are read, and it
+    may cross documents and files. A repeated range is answered once. One that is empty, has a null
+    bound or reaches outside the stored ids gives no row, and other columns are ignored.
+    """
+    folder = Folder(ranges.sparkSession, location)
+    source = folder.for_tasks()
+
+    def read_part(file: TokenFile, part: dict) -> dict:
+        start, end = (part[bound] - part["file_start"] for bound in ("start", "end"))
+        return part | {"ids": file.read(max(start, 0), min(end, len(file))).tobytes()}
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, group in groupby(batch.to_pylist(), itemgetter("file_name")):
+                with source.open(name) as stream:
+                    file, parts = TokenFile(stream), list(group)
+                    sizes = [part["end"] - part["start"] for part in parts]
+                    for rows in bounded_runs(sizes, _IDS_PER_READ):
+                        found = [read_part(file, part) for part in parts[rows]]
+                        yield pa.RecordBatch.from_pylist(found, _PARTS)
+
+    manifest = ranges.sparkSession.read.parquet(folder / MANIFEST)
+    n_ids, start, end = manifest.agg(F.sum("n_tokens")).first()[0], F.col("start"), F.col("end")
+    files = manifest.select(
+        "file_name", start.alias("file_start"), (start + F.col("n_tokens")).alias("file_end")
+    )
+    wanted = ranges.select(start.cast("long"), end.cast("long")).distinct()
+    wanted = wanted.where((start >= 0) & (start < end) & (end <= F.lit(n_ids)))
+    # A range and a file that overlap are paired in the stretch where the overlap begins.
+    first = F.greatest("start", "file_start")
+    parts = (
+        _per_stretch(wanted, "start", "end")
+        .join(_per_stretch(files, "file_start", "file_end"), "stretch")
+        .where((first < F.least("end", "file_end")) & (_stretch(first) == F.col("stretch")))
+        .sort("file_start", "start", "end")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("file_start", "ids")))["ids"]
+    ids = F.aggregate(in_order, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return map_batches(parts, read_parts, _PARTS).groupBy("start", "end").agg(ids.alias("ids"))
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as bit-packed token files, and report each document as read back."""
     location = new_work_folder(spark, "tokens")

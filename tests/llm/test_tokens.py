@@ -10,21 +10,23 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokehouse.llm import tokens
+from spokehouse.llm import token_files, tokens
 from spokehouse.llm.token_files import (
     BLOCK_IDS,
     TokenFile,
     pack_bits,
     packed_token_ids,
     read_token_files,
+    read_token_ranges,
     unpack_bits,
     write_token_files,
 )
 from spokehouse.llm.tokens import Encoder, default_tokenizer_path
 from tests.llm.support import documents, prose, sample_rows, token_ids, with_clashing_columns
-from tests.support import assert_rows, records, sample_dir
+from tests.support import assert_rows, frame, records, sample_dir
 
 TRICKY = [*"ab'sΣİé1. \t\n\x01\x1c\x85 ́😀", "<|endoftext|>", "'ll", "the"]
 TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
@@ -104,9 +106,27 @@ def test_odd_rows_keep_their_order_across_files(spark, tmp_path):
         write_token_files(docs, str(tmp_path), default_tokenizer_path(), 1)
 
 
+def test_ranges_are_read_across_documents_and_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_STRETCH_BITS", 9)
+    rows = [(n, prose(n)) for n in range(20)]
+    write_token_files(documents(spark, rows), str(tmp_path), default_tokenizer_path(), 1, 3000)
+    assert len(list(tmp_path.glob("*.ids"))) > 3
+    ids = np.concatenate([token_ids(text, 1) for _, text in rows]).astype("<u4")
+    sound = [(start, start + 700) for start in range(0, len(ids) - 700, 211)]
+    sound += [(0, len(ids)), (len(ids) - 1, len(ids))]
+    odd = [sound[0], (None, 5), (5, None), (5, 5), (9, 5), (-1, 5), (0, len(ids) + 1)]
+    asked = frame(spark, "start long, end long", sound + odd).withColumn("ids", F.lit("extra"))
+    assert_rows(
+        read_token_ranges(asked, str(tmp_path)).withColumn("ids", F.crc32("ids")),
+        [(start, end, zlib.crc32(ids[start:end])) for start, end in sound],
+    )
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), default_tokenizer_path(), 1)
     assert read_token_files(spark, str(tmp_path)).count() == 0
+    asked = frame(spark, "start long, end long", [(0, 1)])
+    assert read_token_ranges(asked, str(tmp_path)).count() == 0
 
 
 def test_a_file_without_its_footer_is_refused():
