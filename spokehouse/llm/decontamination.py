@@ -8,7 +8,6 @@ variants of its blocks, so no fingerprint within the radius is missed. Candidate
 on the words themselves by weighted Jaccard similarity.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,10 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import changes, ranges, slices
-from spokehouse.llm.blocks import text_bytes
+from spokehouse.llm.arrays import changes, map_slices, ranges, slices
+from spokehouse.llm.blocks import row_bytes, text_bytes
 from spokehouse.llm.tables import BENCHMARK, DOCUMENTS, document_id, readable
 from spokehouse.llm.words import plain_words, shingle_hashes
+from spokehouse.operators.ordered import with_running_total
 from spokehouse.operators.rows import spread_scan, union_by_name
 from spokehouse.session import checkpoint
 from spokehouse.sources.snapshot import read_input
@@ -37,6 +37,7 @@ _TILE = 2048
 # In the four bytes that a probe's blocks look up, the bit of each block itself.
 _OWN_BITS = 0x08040201
 
+_ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string(), "n_words": pa.int64()})
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -184,7 +185,8 @@ class BenchmarkIndex:
         if not self._by_size:
             return
         lengths = list(self._by_size)
-        overhang, stretch = max(lengths) - 1, _TILE * max(1, 1024 // len(lengths))
+        # This bounds both the fingerprints of all lengths and the index hits of any one length.
+        overhang, stretch = max(lengths) - 1, _TILE * min(32, max(1, 1024 // len(lengths)))
         padded = np.pad(hashes, (0, overhang))
         for begin in range(0, len(hashes), stretch):
             prints = window_fingerprints(padded[begin : begin + stretch + overhang], lengths)
@@ -206,13 +208,31 @@ class BenchmarkIndex:
                     yield int(short[probe]), int(items[stored]), distance, 0
 
 
-def _ship_shards(benchmark: DataFrame, matching: Matching, shard_bytes: int) -> list[Broadcast]:
-    """The benchmark in shards of about ``shard_bytes``, each of which is broadcast on its own."""
+def shards_by_length(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items in shards of about ``shard_bytes``, from the shortest to the longest.
+
+    A scan fingerprints the corpus once for each length in its shard. With equal lengths kept
+    together, all scans do so about once per length rather than once per length and shard.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), readable()).distinct()
-    n_shards = max(1, math.ceil(text_bytes(items) / shard_bytes))
-    shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    shards = (items.where(shard_of == shard).toArrow() for shard in range(n_shards))
-    context = benchmark.sparkSession.sparkContext
+    if text_bytes(items) <= shard_bytes:
+        yield items.toArrow()
+        return
+
+    def count_words(part: pa.RecordBatch) -> dict:
+        return dict(zip(_ITEMS.names, [*part.columns, plain_words(part["text"]).counts]))
+
+    sized = map_slices(items, count_words, _ITEMS).withColumn("size", row_bytes())
+    totalled = with_running_total(sized, [], ["n_words", "item_id", "text"], "size")
+    shard = F.expr(f"(running_total - size) div {int(shard_bytes)}").alias("shard")
+    dealt = checkpoint(totalled.select("item_id", "text", shard))
+    for number in dealt.agg(F.sort_array(F.collect_set("shard"))).first()[0]:
+        yield dealt.where(F.col("shard") == number).drop("shard").toArrow()
+
+
+def _ship_shards(benchmark: DataFrame, matching: Matching, shard_bytes: int) -> list[Broadcast]:
+    """Each shard of the benchmark is broadcast on its own."""
+    context, shards = benchmark.sparkSession.sparkContext, shards_by_length(benchmark, shard_bytes)
     return [context.broadcast(BenchmarkIndex(shard, matching)) for shard in shards]
 
 

@@ -10,6 +10,7 @@ from spokehouse.llm.decontamination import (
     benchmark_leaks,
     drop_contaminated,
     find_contamination,
+    shards_by_length,
     window_fingerprints,
 )
 from tests.llm.support import (
@@ -79,6 +80,15 @@ def test_copies_are_found_through_case_punctuation_and_small_edits(spark, shard_
     )
 
 
+def test_a_large_benchmark_keeps_equal_lengths_together_in_bounded_shards(spark):
+    items = [(n, prose(n, 10 + n % 12 if n % 3 else 30)) for n in range(120)]
+    shards = [s["text"].to_pylist() for s in shards_by_length(benchmark(spark, items * 2), 3000)]
+    assert sorted(text for shard in shards for text in shard) == sorted(text for _, text in items)
+    assert max(len("".join(shard).encode()) for shard in shards) <= 3000
+    lengths = [{len(text.split()) for text in shard} for shard in shards]
+    assert sum(map(len, lengths)) < len(set().union(*lengths)) + len(shards)
+
+
 def test_a_near_fingerprint_alone_is_no_match(spark):
     docs = documents(spark, [(1, with_word_changed(ITEMS[1][1], 40))])
     assert find_contamination(docs, benchmark(spark), Matching(radius=19)).count() == 1
