@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from spokehouse.llm import jaccard
+from spokehouse.llm import blocks, jaccard
 from spokehouse.llm.components import connected_components
 from spokehouse.llm.jaccard import (
     JaccardJoin,
@@ -44,6 +44,13 @@ def test_the_sample_has_the_components_of_all_pairs(spark):
     assert_rows(near_duplicate_groups(spark, sample_dir("sf0.001")), expected)
 
 
+def test_relayed_counts_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 4)
+    rows = [(n, with_word_changed(prose(n % 25), n)) for n in range(40)] + [(40, None), (41, "")]
+    found = group_near_duplicates(documents(spark, rows), JaccardJoin(block_bytes=400))
+    assert_rows(found, all_pairs(rows))
+
+
 def test_links_at_the_threshold_chains_and_short_texts(spark):
     words = prose(1, 300).split()
     chain = [(10 + n, " ".join(words[100 + 8 * n :][:100])) for n in range(10)]
