@@ -1,14 +1,18 @@
-"""Finding benchmark items inside documents, by SimHash over windows of each item's size.
-
-At every word of a document there is a window for every length that some item has. A window's
-fingerprint is the bitwise majority of its shingle hashes, which running sums give in constant time.
-Fingerprints are looked up in four blocks of 16 bits. Two that differ in at most ``radius`` bits
-differ in at most ``radius // 4`` bits in some block, and the index lists each item under all such
-variants of its blocks, so no fingerprint within the radius is missed. Candidates are then verified
-on the words themselves by weighted Jaccard similarity.
+"""Finding benchmark items inside documents, by comparing them with windows of their size.
+
+At every word of a document there is a window for every length that some item has. A window can
+only reach a similarity of s if it holds that share of the item's shingle weight, so looking up a
+few shingles of each item leads to all such windows. These candidates are then verified on the
+words themselves by weighted Jaccard similarity, and none that is similar enough is missed.
+
+A window's SimHash fingerprint is the bitwise majority of its shingle hashes, which running sums
+give in constant time. If a ``radius`` is asked for, the candidates are instead the windows within
+so many bits of an item. Their fingerprints are looked up in four blocks of 16 bits. Two that differ
+in at most ``radius`` bits differ in at most ``radius // 4`` bits in some block, and the index lists
+each item under all such variants of its blocks, so no fingerprint within the radius is missed.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import changes, map_slices, ranges, slices
+from spokehouse.llm.arrays import changes, map_slices, offsets_of, ranges, slices
 from spokehouse.llm.blocks import row_bytes, text_bytes
 from spokehouse.llm.tables import BENCHMARK, DOCUMENTS, document_id, readable
 from spokehouse.llm.words import plain_words, shingle_hashes
@@ -52,10 +56,14 @@ _MATCHES = pa.schema(
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item if it is within ``radius`` bits and at least this similar."""
+    """A window matches an item if it is at least this similar.
+
+    A ``radius`` also requires their fingerprints to be within so many bits. That loses some edited
+    copies, since no similarity below 1 bounds the distance.
+    """
 
     shingle_words: int = 5
-    radius: int = 11
+    radius: int | None = None
     min_similarity: float = 0.8
 
 
@@ -137,13 +145,79 @@ def weighted_jaccard(left: Counter, right: Counter) -> float:
     return shared / (left.total() + right.total() - shared)
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each position in any of the ranges, once. Neither their starts nor their ends may fall."""
+    starts = np.maximum(starts, np.append(0, ends[:-1]))
+    return ranges(starts, ends - starts)
+
+
+class OverlapIndex:
+    """Finds every window that may hold ``share`` of an item's shingle weight.
+
+    ``items`` gives the hash and weight of each shingle in turn. An item is listed under its rarest
+    shingles, so many that the others weigh too little: a window without any of them cannot match.
+    """
+
+    def __init__(self, items: dict[int, tuple[np.ndarray, np.ndarray]], share: float):
+        self._items, self._share, listed = {}, share, defaultdict(list)
+        uses = Counter(value for hashes, _ in items.values() for value in hashes.tolist())
+        for item, (hashes, weights) in items.items():
+            order = np.lexsort((-weights, [uses[value] for value in hashes.tolist()]))
+            remaining = np.cumsum(weights[order][::-1])[::-1]
+            for value in set(hashes[order][remaining / remaining[0] >= share].tolist()):
+                listed[value].append(item)
+            order = np.argsort(hashes)
+            self._items[item] = hashes[order], weights[order]
+        self._listed, self._owners = pa.array(list(listed), pa.uint64()), list(listed.values())
+
+    def search(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The text, item, start and end of each window. A text shorter than the item is one."""
+        for item, hits in self._hits(hashes):
+            own, weights = self._items[item]
+            rows = offsets.searchsorted(hits, "right") - 1
+            earliest = np.maximum(hits - len(own) + 1, offsets[rows])
+            latest = np.clip(offsets[rows + 1] - len(own), offsets[rows], hits)
+            starts = _covered(earliest, latest + 1)
+            rows = offsets.searchsorted(starts, "right") - 1
+            ends = np.minimum(starts + len(own), offsets[rows + 1])
+            places = _covered(starts, ends)
+            slots = own.searchsorted(hashes[places]) % len(own)
+            sums = offsets_of(weights[slots] * (own[slots] == hashes[places]))
+            shared = sums[places.searchsorted(ends)] - sums[places.searchsorted(starts)]
+            for at in np.flatnonzero(shared / weights.sum() >= self._share):
+                yield int(rows[at]), item, int(starts[at]), int(ends[at])
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """One item at a time, the ascending positions of the shingles that it is listed under."""
+        found = pc.index_in(hashes, self._listed).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(found >= 0)
+        hits, by_item = hits[np.argsort(found[hits])], defaultdict(list)
+        for group in np.split(hits, np.flatnonzero(changes(found[hits])))[1:]:
+            for item in self._owners[found[group[0]]]:
+                by_item[item].append(group)
+        for item, groups in by_item.items():
+            yield item, np.sort(np.concatenate(groups))
+
+
 class BenchmarkIndex:
-    """The items of one shard of a benchmark, with a Hamming index for each length."""
+    """The items of one shard of a benchmark, with the indexes that lead to them."""
 
     def __init__(self, items: pa.Table, matching: Matching):
         self.item_ids, self._matching = items["item_id"].to_pylist(), matching
         self._words = plain_words(items["text"].combine_chunks())
 
+    @cached_property
+    def _by_shingle(self) -> tuple[OverlapIndex, dict[int, np.uint64]]:
+        """The index of the items' shingles, and each item's fingerprint. Built in tasks."""
+        words, width, items = self._words, self._matching.shingle_words, {}
+        hashes, offsets = shingle_hashes(words, width)
+        letters = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
+        for item in np.flatnonzero(words.counts >= width).tolist():
+            sums = letters[words.offsets[item] : words.offsets[item + 1] + 1]
+            items[item] = hashes[offsets[item] : offsets[item + 1]], sums[width:] - sums[:-width]
+        fingerprints = {item: simhash(own) for item, (own, _) in items.items()}
+        return OverlapIndex(items, self._matching.min_similarity), fingerprints
+
     @cached_property
     def _by_size(self) -> dict[int, tuple[np.ndarray, HammingIndex]]:
         """For each number of shingles, the items that have it and their index. Built in tasks."""
@@ -160,7 +234,9 @@ class BenchmarkIndex:
         words, width = plain_words(texts), self._matching.shingle_words
         hashes, offsets = shingle_hashes(words, width)
         sizes, best = words.counts - width + 1, {}
-        candidates = {*self._windows(hashes, offsets, sizes), *self._wholes(hashes, offsets, sizes)}
+        exact = self._matching.radius is None
+        searches = [self._overlapping] if exact else [self._windows, self._wholes]
+        candidates = {found for search in searches for found in search(hashes, offsets, sizes)}
         for row, item, distance, first in sorted(candidates):
             so_far = best[row, item]["similarity"] if (row, item) in best else 0
             if so_far == 1:
@@ -180,6 +256,14 @@ class BenchmarkIndex:
                 }
         return list(best.values())
 
+    def _overlapping(self, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Iterator:
+        """The text, item, distance and first word of each window that shares enough of an item."""
+        index, fingerprints = self._by_shingle
+        for row, item, start, end in index.search(hashes, offsets):
+            if sizes[row] > 0:
+                distance = np.bitwise_count(simhash(hashes[start:end]) ^ fingerprints[item])
+                yield row, item, int(distance), int(start - offsets[row])
+
     def _windows(self, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Iterator:
         """The text, item, distance and first word of each window near an item of its size."""
         if not self._by_size:
@@ -211,8 +295,8 @@ class BenchmarkIndex:
 def shards_by_length(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in shards of about ``shard_bytes``, from the shortest to the longest.
 
-    A scan fingerprints the corpus once for each length in its shard. With equal lengths kept
-    together, all scans do so about once per length rather than once per length and shard.
+    A scan within a radius fingerprints the corpus once for each length in its shard. With equal
+    lengths kept together, all scans do so about once per length rather than per length and shard.
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable()).distinct()
     if text_bytes(items) <= shard_bytes:

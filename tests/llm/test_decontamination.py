@@ -11,6 +11,8 @@ from spokehouse.llm.decontamination import (
     drop_contaminated,
     find_contamination,
     shards_by_length,
+    weighted_jaccard,
+    weighted_shingles,
     window_fingerprints,
 )
 from tests.llm.support import (
@@ -80,6 +82,36 @@ def test_copies_are_found_through_case_punctuation_and_small_edits(spark, shard_
     )
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(min_similarity=0.5)])
+def test_every_edited_copy_that_is_similar_enough_is_found(spark, matching):
+    # Made-up items and deliberately corrupted copies. Some share an opening or repeat themselves.
+    def words(seed: int, n_words: int) -> list[str]:
+        return prose(seed, n_words).replace("é", "e").replace("ä", "a").split()
+
+    items = [words(size, size) for size in range(15, 60)]
+    items += [items[20][:30] + words(60, 3), words(61, 6) * 5]
+    texts = []
+    for n, item in enumerate(items):
+        for at in (0, 1, 2, 3, len(item) // 2, len(item) - 2):
+            for edit in (["changed"], [], [item[at], "added"]):
+                edited = item[:at] + edit + item[at + 1 :]
+                texts.append(words(100 + n, n % 3 * 4) + edited + words(200 + n, at % 2 * 6))
+    wanted, expected = [weighted_shingles(item, 5) for item in items], []
+    for doc_id, text in enumerate(texts):
+        held = weighted_shingles(text, 5).keys()
+        for n in (n for n in range(len(items)) if held & wanted[n].keys()):
+            size = len(items[n])
+            windows = (text[at : at + size] for at in range(max(1, len(text) - size + 1)))
+            best = max(weighted_jaccard(weighted_shingles(w, 5), wanted[n]) for w in windows)
+            if best >= matching.min_similarity:
+                expected.append((doc_id, n, best))
+    docs, items = ([*enumerate(map(" ".join, rows))] for rows in (texts, items))
+    found = find_contamination(documents(spark, docs), benchmark(spark, items), matching)
+    found = tuples(found.select("doc_id", "item_id", "similarity"))
+    assert len(found) == len(expected) > 0
+    assert sorted(found) == expected
+
+
 def test_a_large_benchmark_keeps_equal_lengths_together_in_bounded_shards(spark):
     items = [(n, prose(n, 10 + n % 12 if n % 3 else 30)) for n in range(120)]
     shards = [s["text"].to_pylist() for s in shards_by_length(benchmark(spark, items * 2), 3000)]
