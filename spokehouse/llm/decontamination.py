@@ -24,10 +24,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import changes, map_slices, offsets_of, ranges, slices
+from spokehouse.llm.arrays import (
+    bytes_of,
+    changes,
+    map_slices,
+    offsets_of,
+    ranges,
+    row_sums,
+    slices,
+)
 from spokehouse.llm.blocks import row_bytes, text_bytes
 from spokehouse.llm.tables import BENCHMARK, DOCUMENTS, document_id, readable
-from spokehouse.llm.words import plain_words, shingle_hashes
+from spokehouse.llm.words import Words, plain_words, shingle_hashes
 from spokehouse.operators.ordered import with_running_total
 from spokehouse.operators.rows import spread_scan, union_by_name
 from spokehouse.session import checkpoint
@@ -40,6 +48,8 @@ SHARD_BYTES = 1 << 20
 _TILE = 2048
 # In the four bytes that a probe's blocks look up, the bit of each block itself.
 _OWN_BITS = 0x08040201
+# Scripts that are written without spaces between their words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string(), "n_words": pa.int64()})
 _MATCHES = pa.schema(
@@ -59,12 +69,14 @@ class Matching:
     """A window matches an item if it is at least this similar.
 
     A ``radius`` also requires their fingerprints to be within so many bits. That loses some edited
-    copies, since no similarity below 1 bounds the distance.
+    copies, since no similarity below 1 bounds the distance. An item with fewer words than a shingle
+    needs ``min_item_bytes`` of letters and digits in UTF-8, as less turns up everywhere by chance.
     """
 
     shingle_words: int = 5
     radius: int | None = None
     min_similarity: float = 0.8
+    min_item_bytes: int = 12
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -199,12 +211,11 @@ class OverlapIndex:
             yield item, np.sort(np.concatenate(groups))
 
 
-class BenchmarkIndex:
-    """The items of one shard of a benchmark, with the indexes that lead to them."""
+class _WindowSearch:
+    """Items as sequences of words, with the indexes that lead to them."""
 
-    def __init__(self, items: pa.Table, matching: Matching):
-        self.item_ids, self._matching = items["item_id"].to_pylist(), matching
-        self._words = plain_words(items["text"].combine_chunks())
+    def __init__(self, words: Words, matching: Matching):
+        self._words, self._matching = words, matching
 
     @cached_property
     def _by_shingle(self) -> tuple[OverlapIndex, dict[int, np.uint64]]:
@@ -229,9 +240,9 @@ class BenchmarkIndex:
             by_size[size] = items, HammingIndex(fingerprints, self._matching.radius)
         return by_size
 
-    def matches(self, texts: pa.Array) -> list[dict]:
-        """For each ``row`` of texts and each item in it, the most similar window."""
-        words, width = plain_words(texts), self._matching.shingle_words
+    def best_windows(self, words: Words) -> dict[tuple[int, int], dict]:
+        """For the number of each text and of each item in it, the most similar window."""
+        width = self._matching.shingle_words
         hashes, offsets = shingle_hashes(words, width)
         sizes, best = words.counts - width + 1, {}
         exact = self._matching.radius is None
@@ -247,14 +258,12 @@ class BenchmarkIndex:
             similarity = weighted_jaccard(*(weighted_shingles(w, width) for w in (window, wanted)))
             if similarity >= self._matching.min_similarity and similarity > so_far:
                 best[row, item] = {
-                    "row": row,
-                    "item_id": self.item_ids[item],
                     "similarity": similarity,
                     "distance": distance,
                     "first_word": first,
                     "n_words": len(window),
                 }
-        return list(best.values())
+        return best
 
     def _overlapping(self, hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> Iterator:
         """The text, item, distance and first word of each window that shares enough of an item."""
@@ -292,6 +301,54 @@ class BenchmarkIndex:
                     yield int(short[probe]), int(items[stored]), distance, 0
 
 
+def _letters(words: Words) -> Words:
+    """The same texts with each letter or digit as a word of its own."""
+    points = np.frombuffer(str(bytes_of(words.vocabulary)[0], "utf-8").encode("utf-32-le"), "<u4")
+    encoded = pc.dictionary_encode(points)
+    alphabet = pa.array(map(chr, encoded.dictionary.to_pylist()), pa.string())
+    offsets = offsets_of(pc.utf8_length(words.vocabulary).to_numpy())
+    return Words(alphabet, *words.expand(encoded.indices.to_numpy(), offsets))
+
+
+class BenchmarkIndex:
+    """The items of one shard of a benchmark.
+
+    Those with fewer words than a shingle are compared by shingles of letters. Those in a script
+    without spaces are too, since a copy of one runs into the text around it.
+    """
+
+    def __init__(self, items: pa.Table, matching: Matching):
+        self.item_ids, texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
+        words = plain_words(texts)
+        sizes = row_sums(pc.binary_length(words.vocabulary).to_numpy()[words.codes], words.offsets)
+        unspaced = pc.match_substring_regex(texts, _UNSPACED).to_numpy(zero_copy_only=False)
+        needs_letters = unspaced | (words.counts < matching.shingle_words)
+        self._spelled = np.flatnonzero(needs_letters & (sizes >= matching.min_item_bytes))
+        self._by_words = _WindowSearch(words, matching)
+        self._by_letters = _WindowSearch(_letters(plain_words(texts.take(self._spelled))), matching)
+
+    def matches(self, texts: pa.Array) -> list[dict]:
+        """For each ``row`` of texts and each item in it, the most similar window."""
+        words = plain_words(texts)
+        best = self._by_words.best_windows(words)
+        for key, window in self._letter_windows(words):
+            if key not in best or window["similarity"] > best[key]["similarity"]:
+                best[key] = window
+        return [{"row": row, "item_id": self.item_ids[n], **best[row, n]} for row, n in best]
+
+    def _letter_windows(self, words: Words) -> Iterator[tuple[tuple[int, int], dict]]:
+        """The most similar windows of letters, each given by the words that it touches."""
+        if not len(self._spelled):
+            return
+        letters = _letters(words)
+        starts = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
+        for (row, item), window in self._by_letters.best_windows(letters).items():
+            start = letters.offsets[row] + window["first_word"]
+            first, last = starts.searchsorted([start, start + window["n_words"] - 1], "right") - 1
+            window.update(first_word=int(first - words.offsets[row]), n_words=int(last - first + 1))
+            yield (row, int(self._spelled[item])), window
+
+
 def shards_by_length(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The distinct items in shards of about ``shard_bytes``, from the shortest to the longest.
 
@@ -330,10 +387,11 @@ def find_contamination(
 
     Words are compared without case and punctuation, and ``first_word`` counts them from 0; of
     equally good windows the nearest, then the first, is given. Every window of every text is
-    searched, in one scan per shard of the benchmark and without a shuffle. Texts and items with
-    fewer words than a shingle, null ones among them, match nothing. Repeated documents and null ids
-    are each reported, repeated benchmark rows once. Either table may be empty, and other columns
-    are ignored.
+    searched, in one scan per shard of the benchmark and without a shuffle. Items with fewer words
+    than a shingle are compared by their letters, and match nothing if those too are fewer than a
+    shingle or than ``min_item_bytes``. Null texts and items match nothing. Repeated documents and
+    null ids are each reported, repeated benchmark rows once. Either table may be empty, and other
+    columns are ignored.
     """
     texts = docs.select(document_id(), readable())
 

@@ -112,6 +112,33 @@ def test_every_edited_copy_that_is_similar_enough_is_found(spark, matching):
     assert sorted(found) == expected
 
 
+def test_items_of_few_words_or_without_spaces_are_found_by_their_letters(spark):
+    # These questions and the texts around them are made up for the test.
+    question = "小明有三个苹果，又买了五个苹果，现在他一共有几个苹果"
+    clauses = "甲有一本书，乙有两本书，丙有三本书，丁有四本书，共有几本书"
+    items = [ITEMS[0], (2, question), (3, "Who wrote Hamlet?"), (4, clauses), (5, "Why not?")]
+    rows = [
+        (1, f"练习：请问{question}呢？"),
+        (2, f"{prose(30, 9)} WHO wrote: hamlet {ITEMS[0][1]}"),
+        (3, f"已知{clauses}呢"),
+        (4, question.replace("小明", "小红")),
+        (5, "小明有三个苹果。Who wrote this? Why not?"),
+    ]
+    docs, items = documents(spark, rows), benchmark(spark, items)
+    found = find_contamination(docs, items)
+    assert_rows(
+        found.select("doc_id", "item_id", "first_word", "n_words", F.col("similarity") == 1),
+        [
+            (1, 2, 1, 3, True),
+            (2, 3, 9, 3, True),
+            (2, 1, 12, 20, True),
+            (3, 4, 0, 5, True),
+            (4, 2, 0, 3, False),
+        ],
+    )
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(5,)])
+
+
 def test_a_large_benchmark_keeps_equal_lengths_together_in_bounded_shards(spark):
     items = [(n, prose(n, 10 + n % 12 if n % 3 else 30)) for n in range(120)]
     shards = [s["text"].to_pylist() for s in shards_by_length(benchmark(spark, items * 2), 3000)]
