@@ -13,11 +13,11 @@ from spokehouse.schemas import RATE_SHEETS, RATES, WEATHER, TableSpec
 from spokehouse.session import checkpoint, concurrently
 from spokehouse.settings import CITY, CURRENCY, FEED_DAYS, FIRST_RUN, DayRange
 from spokehouse.sinks.warehouse import Warehouse
-from spokehouse.sources.feeds import ANSWER_COLUMNS, ArchivedFeed, Feed, fetch, with_fetch_ids
-from spokehouse.sources.landing import RATE_REQUEST, WEATHER_REQUEST, archived_range_answers
+from spokehouse.sources.feeds import ANSWER_COLUMNS, Feed, fetch, with_fetch_ids
+from spokehouse.sources.landing import RATE_REQUEST, WEATHER_REQUEST
 from spokehouse.sources.rate_sheets import latest_rates
 from spokehouse.sources.snapshot import read_input, read_stored
-from spokehouse.sources.weather import latest_weather
+from spokehouse.sources.weather import archived_weather_docs, latest_weather
 
 # Staging tables of their own, so that a stopped refresh still finds its rows when it resumes.
 FETCHED_RATES = RATES.named("fetched_rates")
@@ -55,10 +55,17 @@ def missing_weather_spans(weather: DataFrame, places: DataFrame, days: DayRange)
     return missing_spans(marked, ["place", "city"], days)
 
 
+def _looked_up(wanted: DataFrame, filled: DataFrame, template: str) -> DataFrame:
+    """The requests that an archive stands in for: never sent, and answered if in ``filled``."""
+    answered = filled.select(*wanted.columns, F.lit(True).alias("answered")).distinct()
+    requests = wanted.join(answered, wanted.columns, "left").fillna({"answered": False})
+    return requests.withColumns({"request": Feed("", template).request(), "attempts": F.lit(0)})
+
+
 def fetch_missing_days(
     warehouse: Warehouse,
-    rate_feed: Feed,
-    weather_feed: Feed,
+    rate_feed: Feed | DataFrame,
+    weather_feed: Feed | DataFrame,
     places: DataFrame,
     now: datetime,
     days: DayRange = FEED_DAYS,
@@ -70,24 +77,49 @@ def fetch_missing_days(
     ``{last_day}`` of each gap. The answers are written before they are parsed, so nothing is
     fetched twice. No known temperature is changed, and days that stay unanswered are simply asked
     for again by the next call.
+
+    In place of a feed, its archived documents may be given. All of them are then joined to the
+    gaps, and a request counts as ``answered`` if they fill at least one of its days.
     """
     rates, weather = (warehouse.table(spec).recovered().read() for spec in (RATES, WEATHER))
     rate_days = missing_rate_days(rates, days, currency)
     spans = checkpoint(missing_weather_spans(weather, places, days))
+    gaps = spans.withColumn("date", F.explode(F.sequence("first_day", "last_day")))
+
+    def observed_in(docs: DataFrame) -> DataFrame:
+        return latest_weather(docs, days).join(gaps, list(WEATHER.key), "left_semi")
+
+    if isinstance(rate_feed, Feed):
+        rate_answers = fetch(rate_days, rate_feed)
+    else:
+        wanted = rate_days.withColumnRenamed("date", "request_date")
+        quoted = checkpoint(latest_rates(rate_feed.join(wanted, "request_date", "left_semi")))
+        filled = quoted.where((F.col("currency_code") == currency) & all_present("rate"))
+        rate_answers = _looked_up(rate_days, filled, RATE_REQUEST)
+    if isinstance(weather_feed, Feed):
+        weather_answers = fetch(spans, weather_feed)
+    else:
+        observed = checkpoint(observed_in(weather_feed))
+        known = observed.where(all_present("temperature"))
+        filled = gaps.join(known, list(WEATHER.key), "left_semi")
+        weather_answers = _looked_up(spans, filled, WEATHER_REQUEST)
+
     as_span = {"feed": F.lit(RATES.name), "first_day": F.col("date"), "last_day": F.col("date")}
     answers = union_by_name(
-        fetch(rate_days, rate_feed).withColumns(as_span),
-        fetch(spans, weather_feed).withColumn("feed", F.lit(WEATHER.name)),
+        FEED_ANSWERS.empty(warehouse.spark),
+        rate_answers.withColumns(as_span),
+        weather_answers.withColumn("feed", F.lit(WEATHER.name)),
     )
     landed = warehouse.staging(FEED_ANSWERS)
     landed.replace(with_fetch_ids(answers, now))
 
     answers = landed.read().withColumn("request_date", F.col("first_day"))
-    sheets, docs = (answers.where(F.col("feed") == spec.name) for spec in (RATES, WEATHER))
-    gaps = spans.select("city", F.explode(F.sequence("first_day", "last_day")).alias("date"))
-    observed = latest_weather(docs, days).join(gaps, list(WEATHER.key), "left_semi")
+    if isinstance(rate_feed, Feed):
+        quoted = latest_rates(answers.where(F.col("feed") == RATES.name))
+    if isinstance(weather_feed, Feed):
+        observed = observed_in(answers.where(F.col("feed") == WEATHER.name))
     loads = [
-        Load(RATES, lambda spark: latest_rates(sheets), FETCHED_RATES, unique_keys=True),
+        Load(RATES, lambda spark: quoted, FETCHED_RATES, unique_keys=True),
         Load(WEATHER, lambda spark: observed, FETCHED_WEATHER, unique_keys=True),
     ]
     concurrently(warehouse.spark, lambda load: load.run(warehouse, now), loads)
@@ -104,16 +136,12 @@ def fetch_live_feeds(
     """Fetch and merge the days that the stored rates and weather lack; one row per request.
 
     The weather feed is asked for every stored city and the bike system's own, by the name before
-    the first comma. A feed that is not given is played back from the snapshot's archive, where a
-    place is answered with the latest document that was fetched for any of the days.
+    the first comma. If a feed is not given, its gaps are filled from the snapshot's whole archive.
     """
     if rate_feed is None:
-        sheets = read_input(spark, data_dir, RATE_SHEETS).withColumnRenamed("request_date", "date")
-        rate_feed = ArchivedFeed.of(sheets, RATE_REQUEST)
+        rate_feed = read_input(spark, data_dir, RATE_SHEETS)
     if weather_feed is None:
-        docs = archived_range_answers(spark, data_dir)
-        docs = docs.where((F.col("first_day") <= days.last) & (F.col("last_day") >= days.first))
-        weather_feed = ArchivedFeed.of(docs, WEATHER_REQUEST, by_path=True)
+        weather_feed = archived_weather_docs(spark, data_dir)
     cities = read_stored(spark, data_dir, WEATHER).select("city")
     cities = cities.union(spark.range(1).select(F.lit(CITY)))
     places = cities.withColumn("place", F.substring_index("city", ",", 1))

@@ -9,12 +9,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.plans import catch_up
 from spokehouse.plans.catch_up import fetch_live_feeds, fetch_missing_days, missing_weather_spans
 from spokehouse.schemas import RATES, WEATHER
-from spokehouse.settings import DayRange
+from spokehouse.settings import CITY, DayRange
 from spokehouse.sources.feeds import Answer, Feed, fetch, with_fetch_ids
 from spokehouse.sources.landing import RATE_REQUEST, download_weather_docs, land_daily_feed
 from spokehouse.sources.weather import read_weather_docs
+from tests.odd_snapshot import write_snapshot
 from tests.support import (
     assert_rows,
     expected_table,
@@ -168,6 +170,31 @@ def test_the_archived_feeds_are_asked_for_exactly_the_missing_days(spark):
     assert {row["feed"] for row in requests if row["answered"]} == {"rates", "weather"}
 
 
+def test_gaps_are_filled_from_all_archived_documents(spark, warehouse, tmp_path, monkeypatch):
+    # The archived answers are made up for the test.
+    def doc(fetch_id: int, city: str, number: int) -> tuple:
+        body = f'name,datetime,temp,conditions,description\n"{city}",{day(number)},{fetch_id},,'
+        return fetch_id, city.split(",")[0], day(number), day(number), THEN, body
+
+    tables = {
+        "weather_docs": [doc(1, CITY, 1), doc(2, CITY, 2), doc(3, CITY, 2), doc(4, "Brno", 1)],
+        "rate_sheets": [(1, day(1), THEN, "banner\nhead\nEMU|euro|1|EUR|25,000"), (2, day(1))],
+        "stored_weather": [(day(1), "Brno", 9, THEN, THEN)],
+    }
+    warehouse.table(WEATHER).replace(frame(spark, WEATHER, tables["stored_weather"]))
+    monkeypatch.setattr(catch_up, "working_copy", lambda *_: warehouse)
+    sent = fetch_live_feeds(spark, write_snapshot(tmp_path, tables), days=DayRange(day(1), day(2)))
+    assert_rows(
+        warehouse.table(WEATHER).read().select("city", "date", "temperature"),
+        [(CITY, day(1), 1), (CITY, day(2), 3), ("Brno", day(1), 9)],
+    )
+    assert_rows(warehouse.table(RATES).read().select("date", "rate"), [(day(1), 25)])
+    assert_rows(
+        sent.select("place", F.day("first_day"), "answered"),
+        [(None, 1, True), (None, 2, False), ("Austin", 1, True), ("Brno", 2, False)],
+    )
+
+
 def test_fetch_ids_never_collide(spark):
     earlier, later = (with_fetch_ids(spark.range(200_000), now) for now in (THEN, NOW))
     assert earlier.select("fetch_id").distinct().count() == 200_000
