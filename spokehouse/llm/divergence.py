@@ -211,17 +211,15 @@ def fit_references(
     rules: QualityRules = QualityRules(),
     n_common_words: int = 20,
     min_reference_words: int = 1_000,
-    max_languages: int = 500,
 ) -> list[LanguageReference]:
     """Describe each ``lang`` by all its documents that pass the base rules.
 
     Words are pooled. A character class gets its median share among the documents, which junk in
-    fewer than half of them cannot shift far. Only the ``max_languages`` most used tags with at
-    least ``min_reference_words`` get a reference. That bounds what is collected and sent to the
-    tasks, and keeps junk under a tag of its own from being the measure of itself.
+    fewer than half of them cannot shift far. Every tag with at least ``min_reference_words`` gets
+    a reference. That minimum keeps junk under a tag of its own from being the measure of itself.
     """
     tags = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    languages = [row.lang for row in tags.orderBy(F.desc("count"), "lang").take(max_languages)]
+    languages = [row.lang for row in tags.orderBy(F.desc("count"), "lang").collect()]
 
     def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

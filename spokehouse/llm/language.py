@@ -113,28 +113,25 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners_of(offsets)[is_letter], trigrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)
 
 
-def fit_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:
-    """Count the trigrams of every ``text`` under its ``lang``, for the most used tags.
+def fit_text_model(docs: DataFrame) -> TextModel:
+    """Count the trigrams of every ``text`` under its ``lang``, however many tags there are.
 
     Rows without a tag or text teach nothing. Without any, the only language is ``und``.
     """
     tagged = docs.where(F.col("lang").isNotNull())
-    tags = tagged.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
+    tags = tagged.select("lang").distinct().collect()
     languages = tuple(sorted(row.lang for row in tags)) or (UNDETERMINED,)
     shape = (len(languages), 1 << BUCKET_BITS)
 
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
-        for part in slices(batches):
-            langs = pc.index_in(part["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-            owners, buckets = _trigrams(part["text"])
-            cells = (langs << BUCKET_BITS)[owners] + buckets
-            counts += np.bincount(cells, minlength=counts.size).reshape(shape)
-        yield pa.record_batch([*np.nonzero(counts), counts[counts > 0]], schema=_TRIGRAM_COUNTS)
+    def count_trigrams(part: pa.RecordBatch) -> dict:
+        """Only the cells in use, so that a task's memory does not grow with the languages."""
+        langs = pc.index_in(part["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+        owners, buckets = _trigrams(part["text"])
+        cells, counts = pc.value_counts((langs << BUCKET_BITS)[owners] + buckets).flatten()
+        return dict(zip(_TRIGRAM_COUNTS.names, [*np.divmod(cells.to_numpy(), shape[1]), counts]))
 
-    texts = tagged.where(F.col("lang").isin(*languages)).select("lang", readable())
     totals = (
-        map_batches(texts, count_trigrams, _TRIGRAM_COUNTS)
+        map_slices(tagged.select("lang", readable()), count_trigrams, _TRIGRAM_COUNTS)
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()
@@ -142,8 +139,9 @@ def fit_text_model(docs: DataFrame, max_languages: int = 200) -> TextModel:
     counts = np.zeros(shape)
     counts[totals["lang"].to_numpy(), totals["bucket"].to_numpy()] = totals["count"].to_numpy()
     # The same floor for all languages keeps unseen trigrams from favouring those with little text.
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return TextModel(languages, np.log(0.99 * shares + 0.01 / shape[1]).astype(np.float32))
+    for row in counts:
+        row[:] = np.log(0.99 * (row / max(row.sum(), 1)) + 0.01 / shape[1])
+    return TextModel(languages, counts.astype(np.float32))
 
 
 def visible_text(markup: pa.Array) -> pa.Array:

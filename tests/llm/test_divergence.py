@@ -90,6 +90,15 @@ def test_kept_rows_are_unchanged_and_junk_is_not_its_own_reference(spark):
     assert_rows(keep_sound(docs), tuples(with_clashing_columns(documents(spark, clean))))
 
 
+def test_a_rare_language_gets_its_reference_among_hundreds(spark):
+    # The tags are made up for the test, and the rare language is the others' prose backwards.
+    rare = [(510, prose(510)[::-1], "zz")]
+    docs = documents(spark, [(n, prose(n), f"x{n}") for n in range(510)] + rare)
+    references = fit_references(docs, min_reference_words=100)
+    (row,) = records(judge_quality(documents(spark, rare), references))
+    assert (len(references), row["nearest_lang"], row["kept"]) == (511, "zz", True)
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     assert keep_sound(documents(spark, [])).count() == 0
     docs = documents(spark, [(1, prose(1).upper()), (2, "short")])

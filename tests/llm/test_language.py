@@ -67,6 +67,15 @@ def test_a_tag_that_all_pages_carry_proves_little(spark, model):
     assert trusted["confidence"] > 0.95 > 0.7 > doubted["confidence"]
 
 
+def test_a_rare_language_is_learnt_among_hundreds(spark):
+    # The numbered tags are made up for the test.
+    rows = [*((n, ENGLISH, f"x{n // 2}") for n in range(420)), (420, GERMAN, "de")]
+    model = fit_text_model(documents(spark, rows))
+    assert len(model.languages) == 211
+    page = identify(spark, model, [(1, None, f"<html lang=de>{GERMAN}")])[1]
+    assert (page["lang"], page["text_lang"]) == ("de", "de")
+
+
 def test_only_visible_text_counts():
     markup = "<style>p{}</style><script>'</p>'</script><!-- no --><p id=x>a &amp; b < c</p>"
     assert visible_text(pa.array([markup]))[0].as_py().split() == ["a", "&", "b", "<", "c"]
