@@ -3,20 +3,21 @@
 The inputs are one query and not four, so that every table keeps to a single writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokehouse.functions.dates import midnight
-from spokehouse.operators.dedup import split_shared_keys
-from spokehouse.operators.rows import task_count, union_by_name
-from spokehouse.operators.upsert import merge_rows, upsert
+from spokehouse.operators.dedup import keep_last, split_shared_keys
+from spokehouse.operators.joins import broadcast_or_none
+from spokehouse.operators.rows import has_hot_key, union_by_name
+from spokehouse.operators.upsert import merge_rows, upsert, with_partner
 from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
 from spokehouse.plans.loads import working_copy
 from spokehouse.plans.republish import periods_with_bikes
@@ -33,7 +34,7 @@ from spokehouse.schemas import (
     WEATHER_DOCS,
     TableSpec,
 )
-from spokehouse.session import checkpoint, checkpoint_and_measure, concurrently, new_work_folder
+from spokehouse.session import checkpoint, concurrently, new_work_folder
 from spokehouse.settings import CITY, CURRENCY, CUT_OFF, UsageRules
 from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
@@ -59,13 +60,19 @@ class Dimension:
     def revise(self, warehouse: Warehouse, rows: DataFrame, now: datetime, label: str) -> DataFrame:
         """Publish the winner so far of each key that the rows name, and return those keys."""
         key = list(self.published.key)
-        records = warehouse.table(self.winning.named(f"{self.published.name}_sources"))
+        sources = self.winning.named(f"{self.published.name}_sources").plus(last_named_in="string")
+        records = warehouse.table(sources)
         named = checkpoint(self.winning.conform(self.winners(rows)))
         periods = records.periods_of(named)
-        records.rewrite(periods, lambda old: merge_rows(old, named, key, (), self.version), label)
-        current = records.read(periods).join(named, key, "left_semi")
-        published = warehouse.table(self.published)
-        published.rewrite(periods, lambda stored: upsert(stored, current, key, now), label)
+        marked = named.withColumn("last_named_in", F.lit(label))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return merge_rows(stored, marked, key, version=self.version, always=["last_named_in"])
+
+        records.rewrite(periods, merge, label, arranged=True)
+        current = records.read(periods).where(F.col("last_named_in") == label)
+        publish = partial(upsert, source=current, key=key, now=now)
+        warehouse.table(self.published).rewrite(periods, publish, label, arranged=True)
         return named
 
 
@@ -80,26 +87,57 @@ DIMENSIONS = (
 )
 
 
-def all_inputs(reader: DataStreamReader, folder: str) -> DataFrame:
-    """The Parquet files in each input's subfolder, as a struct column named after the input."""
-    return union_by_name(
-        *(
-            parquet_source(spec)(reader, f"{folder}/{spec.name}").select(
-                F.lit(spec.name).alias("input"), F.struct("*").alias(spec.name)
-            )
-            for spec in ARRIVALS
-        )
-    )
+def all_inputs(
+    reader: DataStreamReader, folder: str, files_per_batch: Mapping[TableSpec, int] | None = None
+) -> DataFrame:
+    """The Parquet files in each input's subfolder, as a struct column named after the input.
+
+    ``files_per_batch`` gives every input a pace of its own, in place of the reader's.
+    """
+
+    def rows_of(spec: TableSpec) -> DataFrame:
+        pace = {"maxFilesPerTrigger": files_per_batch[spec]} if files_per_batch else {}
+        rows = parquet_source(spec)(reader.options(**pace), f"{folder}/{spec.name}")
+        return rows.select(F.lit(spec.name).alias("input"), F.struct("*").alias(spec.name))
+
+    return union_by_name(*map(rows_of, ARRIVALS))
+
+
+def _staleness(revised: Dimensions, in_redone_period: Column) -> Callable[[DataFrame], DataFrame]:
+    """How to add ``is_stale``: true at least in redone periods, and for revised days and bikes."""
+    days = union_by_name(revised.daily_rates, revised.daily_weather)
+    day_numbers = days.agg(F.collect_set(F.unix_date("date"))).first()[0]
+    bikes = broadcast_or_none(revised.bikes.select(F.col("bike_id").alias("revised_id")))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        if bikes is None:
+            return rows.withColumn("is_stale", F.lit(True))
+        revised_id = F.col("revised_id")
+        is_revised = F.unix_date("date").isin(day_numbers) | revised_id.isNotNull()
+        marked = rows.join(bikes, F.col("bike_id") == revised_id, "left")
+        return marked.select(*rows.columns, (in_redone_period | is_revised).alias("is_stale"))
+
+    return mark
 
 
 def _restamped(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
-    """Stamp rows with whole keys: a known key keeps ``created_at``, an equal row both stamps."""
-    values = F.struct(*ENRICHED.columns)
-    latest = F.max(F.struct("updated_at", "created_at", values.alias("values"))).alias("old")
-    known = rows.join(stored.groupBy(*ENRICHED.key).agg(latest), list(ENRICHED.key), "left")
-    unchanged_since = F.when(F.col("old.values") == values, F.col("old.updated_at"))
-    stamps = {"created_at": F.col("old.created_at"), "updated_at": unchanged_since}
-    return known.withColumns({name: F.coalesce(old, F.lit(now)) for name, old in stamps.items()})
+    """Put rows with whole keys in place of the stored rows that are stale, in ranges of the key.
+
+    A known key keeps ``created_at``, and an equal row both stamps.
+    """
+    is_new, old = F.col("_is_new"), F.col("_partner")
+    latest = ["updated_at", "created_at", *ENRICHED.columns]
+    if has_hot_key(stored, ENRICHED.key):
+        stored = keep_last(stored, ENRICHED.key, latest)
+    fresh = {"created_at": F.lit(now), "updated_at": F.lit(now), "is_stale": F.lit(False)}
+    old_values = F.struct([old[name].alias(name) for name in ENRICHED.columns])
+    is_unchanged = is_new & (old_values == F.struct(*ENRICHED.columns))
+    stamps = {
+        name: F.coalesce(F.when(is_kept, old[name]), F.col(name))
+        for name, is_kept in (("created_at", is_new), ("updated_at", is_unchanged))
+    }
+    paired = with_partner(stored, rows.withColumns(fresh), ENRICHED.key, latest)
+    return paired.where(~F.col("is_stale")).withColumns(stamps)
 
 
 def rejected_rows(warehouse: Warehouse) -> ParquetTable:
@@ -116,14 +154,15 @@ def curated_job(
     """Upsert bikes, rates and weather, and publish again the periods that a batch affects.
 
     Those are the periods of its trips, rates and temperatures, and all in which a bike of its price
-    lines was used. The stream takes the curated table over: whatever was published before, it then
-    holds exactly the enriched usage of the trips that the stream has seen.
+    lines was used. Outside the periods of its trips, only usage of those days and bikes is enriched
+    again. The stream takes the curated table over: whatever was published before, it then holds
+    exactly the enriched usage of the trips that the stream has seen.
     """
     usage = CorrectedUsage(USAGE_ENRICHED.name, stations, rules)
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         now, totals = datetime.now(timezone.utc), usage.totals(warehouse)
-        batch, present = checkpoint_and_measure(batch, F.collect_set("input"))
+        present = batch.agg(F.collect_set("input")).first()[0]
 
         def rows_of(spec: TableSpec) -> DataFrame:
             return batch.where(F.col("input") == spec.name).select(f"{spec.name}.*")
@@ -137,17 +176,24 @@ def curated_job(
         adding = usage.adding(warehouse, rows_of(TRIPS), label)
         with adding if TRIPS.name in present else nullcontext([]) as ridden:
             curated = warehouse.table(USAGE_ENRICHED).recovered()
+            redone = {*ridden, *set(curated.periods()).difference(totals.periods())}
             periods = {
-                *ridden,
+                *redone,
                 *totals.periods_of(union_by_name(revised.daily_rates, revised.daily_weather)),
                 *periods_with_bikes(totals, revised.bikes),
-                *set(curated.periods()).difference(totals.periods()),
             }
-            dimensions = Dimensions.of_warehouse(warehouse, currency, city)
-            enriched = checkpoint(enrich(usage.read(warehouse, periods), dimensions))
+            marked = _staleness(revised, curated.period_name().isin(redone))
+            stale = marked(usage.read(warehouse, periods)).where("is_stale")
+            enriched = checkpoint(enrich(stale, Dimensions.of_warehouse(warehouse, currency, city)))
             accepted, ambiguous = split_shared_keys(enriched, ENRICHED.key)
-            rejected_rows(warehouse).replace(ambiguous, periods, label)
-            curated.rewrite(periods, lambda stored: _restamped(accepted, stored, now), label)
+
+            def still_rejected(stored: DataFrame) -> DataFrame:
+                return union_by_name(marked(stored).where(~F.col("is_stale")), ambiguous)
+
+            rejected_rows(warehouse).rewrite(periods, still_rejected, label)
+            curated.rewrite(
+                periods, lambda old: _restamped(accepted, marked(old), now), label, arranged=True
+            )
 
     return StreamJob(USAGE_ENRICHED, all_inputs, fold)
 
@@ -157,15 +203,17 @@ def stream_repriced_usage(spark: SparkSession, data_dir: str, cut_off: date = CU
     warehouse = working_copy(spark, data_dir, [BIKES, RATES, WEATHER])
     job = curated_job(read_input(spark, data_dir, STATIONS))
     inputs = {spec: read_input(spark, data_dir, spec) for spec in ARRIVALS}
-    landing = Landing(new_work_folder(spark, "landing"), max(map(task_count, inputs.values())))
+    landing = Landing(new_work_folder(spark, "landing"))
 
-    def land(spec: TableSpec, late: bool, n_batches: int) -> None:
+    def land(spec: TableSpec, late: bool, n_batches: int) -> tuple[TableSpec, int]:
         is_late = F.lit(spec is not TRIPS) & (F.col(ARRIVALS[spec]) >= midnight(cut_off))
         rows, folder = inputs[spec].where(is_late == late), f"{landing.folder}/{spec.name}"
-        land_rows(rows, folder, ARRIVALS[spec], n_batches * landing.files_per_batch)
+        land_rows(rows, folder, ARRIVALS[spec], n_batches)
+        return spec, Landing.in_batches(spark, folder, n_batches).files_per_batch
 
     # The stream is stopped after all trips, and started again for what was fetched last.
     for late, n_batches in ((False, 2), (True, 1)):
-        concurrently(spark, partial(land, late=late, n_batches=n_batches), inputs)
-        curated = job.catch_up(warehouse, landing)
+        pace = dict(concurrently(spark, partial(land, late=late, n_batches=n_batches), inputs))
+        paced = replace(job, source=partial(all_inputs, files_per_batch=pace))
+        curated = paced.catch_up(warehouse, landing)
     return ENRICHED.conform(curated)

@@ -18,6 +18,7 @@ from spokehouse.filesystem import Folder
 from spokehouse.operators.rows import task_count
 from spokehouse.schemas import TableSpec
 from spokehouse.session import new_work_folder, temporary_checkpoints
+from spokehouse.sinks.table import COMPRESSION
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 
@@ -92,15 +93,28 @@ def parquet_source(spec: TableSpec) -> Source:
     return lambda reader, folder: reader.schema(spec.ddl).parquet(folder)
 
 
-def land_rows(rows: DataFrame, folder: str, arrival: str, n_files: int) -> None:
-    """Add rows to a landing folder, in files that each hold a range of the ``arrival`` column."""
-    ranges = rows.repartitionByRange(n_files, arrival, F.xxhash64(*rows.columns))
-    ranges.write.parquet(folder, mode="append")
+def land_rows(rows: DataFrame, folder: str, arrival: str, n_deliveries: int) -> None:
+    """Add a scan's rows to a landing folder, in deliveries that each hold a range of ``arrival``.
+
+    A delivery is a filter on the scan, so no row is shuffled. Rows that arrived exactly at a cut
+    are dealt out among the deliveries that meet there, and those without a time come first.
+    """
+    stamp, shares = F.col(arrival), [n / n_deliveries for n in range(n_deliveries)]
+    n_rows, starts = rows.agg(
+        F.count("*"), F.percentile_approx(F.unix_seconds(stamp), shares, accuracy=100)
+    ).first()
+    second, cuts = F.unix_seconds(stamp), (starts or [])[1:]
+    first = sum((F.when(second > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    n_tied = sum((F.when(second == cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    dealt = F.when(n_tied > 0, F.pmod(F.xxhash64(*rows.columns), n_tied + 1)).otherwise(0)
+    rows_per_file = math.ceil(n_rows / n_deliveries / task_count(rows))
+    for delivery in range(len(cuts) + 1):
+        writer = rows.where(first + dealt == delivery).write.mode("append")
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression=COMPRESSION)
 
 
 def replay_input(spark: SparkSession, data_dir: str, spec: TableSpec, arrival: str) -> Landing:
     """Land a snapshot's input again, cut into a few deliveries by its ``arrival`` column."""
     rows, folder = read_input(spark, data_dir, spec), new_work_folder(spark, f"landing-{spec.name}")
-    n_files = math.ceil(task_count(rows) / REPLAY_BATCHES) * REPLAY_BATCHES
-    land_rows(rows, folder, arrival, n_files)
+    land_rows(rows, folder, arrival, REPLAY_BATCHES)
     return Landing.in_batches(spark, folder)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, hour_start
-from spokehouse.operators.joins import broadcast_if_small
+from spokehouse.operators.joins import broadcast_if_small, broadcast_or_none
 from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
@@ -65,6 +65,27 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return nearby.join(F.broadcast(batch.select("trip_id")), "trip_id", "left_semi")
 
 
+def split_resent(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A batch's rows whose ``trip_id`` no other row has, its other rows, and their stored rivals.
+
+    Only the last two need comparing, and only ids are shuffled to find them. If too many ids
+    repeat to broadcast them, the whole batch is left to be compared.
+    """
+    stored, new_ids = narrow_to_batch(stored, batch), batch.select("trip_id", F.lit(1).alias("new"))
+    resent = broadcast_or_none(
+        union_by_name(new_ids, stored.select("trip_id"))
+        .groupBy("trip_id")
+        .agg(((F.count("*") > 1) & (F.count("new") > 0)).alias("is_resent"))
+        .where("is_resent")
+        .select(F.col("trip_id").alias("resent_id"))
+    )
+    if resent is None:
+        return batch.limit(0), batch, stored
+    is_resent = F.col("trip_id").eqNullSafe(F.col("resent_id"))
+    rivals = (rows.join(resent, is_resent, "left_semi") for rows in (batch, stored))
+    return batch.join(resent, is_resent, "left_anti"), *rivals
+
+
 def append_new_versions(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Append the versions that the log lacks. A copy has its original's start time and period."""
     log = warehouse.table(TRIP_LOG).recovered()

@@ -18,7 +18,7 @@ from spokehouse.sinks.table import ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.job import StreamJob, parquet_source
-from spokehouse.streaming.trips import narrow_to_batch, replay_trips
+from spokehouse.streaming.trips import replay_trips, split_resent
 
 LIVE_USAGE = DAILY_USAGE.named("live_usage")
 LIVE_ENRICHED = ENRICHED.named("live_enriched")
@@ -102,8 +102,9 @@ class CorrectedUsage:
             return add_totals(old, new, USAGE_GROUP).where(F.col("n_trips") > 0)
 
         versions = self.versions(warehouse).recovered()
-        earlier = narrow_to_batch(versions.read(versions.periods_of(batch)), batch)
-        changes = checkpoint(version_changes(earlier, batch))
+        alone, resent, earlier = split_resent(versions.read(versions.periods_of(batch)), batch)
+        corrections = checkpoint(version_changes(earlier, resent).repartitionByRange("trip_id"))
+        changes = alone.withColumn("sign", F.lit(1)).unionByName(corrections)
         sign, minutes = F.col("sign"), F.col("minutes")
         differences = counted_trips(changes, self.stations, self.rules).groupBy(*USAGE_GROUP).agg(
             F.sum(sign * minutes).alias("minutes_in_use"),
@@ -111,7 +112,7 @@ class CorrectedUsage:
             F.sum(F.when(minutes.isNotNull(), sign)).alias("n_timed"),
         )
         yield self.totals(warehouse).fold_in(differences, remaining_totals, label)
-        versions.append(changes.where(sign > 0), label)
+        versions.append(changes.where(sign > 0), label, versions.is_arranged(batch))
 
 
 def enriched_usage_job(
