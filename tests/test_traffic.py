@@ -9,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import union_by_name
+from spokehouse.operators.rows import spread_scan, union_by_name
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import enrich
+from spokehouse.plans.loads import usage_load
 from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, WEATHER
 from spokehouse.session import checkpoint
-from spokehouse.settings import CITY
+from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
 from spokehouse.streaming.curated import curated_job, rejected_rows
 from spokehouse.streaming.job import land_rows
 from spokehouse.streaming.trips import split_resent
-from tests.support import assert_rows, data_files, frame, trip, tuples
+from tests.support import assert_rows, data_files, frame, physical_plan, trip, tuples
 
 N_TRIPS = 20_000
 
@@ -125,3 +126,21 @@ def test_a_late_price_enriches_only_its_bike_again(
     curated = warehouse.table(job.table).read()
     assert_rows(curated.select("bike_id", "bike_price_czk"), [("7", 5000), ("8", 2500)])
     assert_rows(rejected_rows(warehouse).read().select("bike_id"), [("9",)] * 2)
+
+
+def test_a_repeated_load_shuffles_each_row_once(warehouse, trips, stations, shuffled, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load = usage_load(lambda _: trips, lambda _: stations)
+    load.run(warehouse, FIRST_RUN)
+    with shuffled() as moved:
+        load.merge(warehouse, SECOND_RUN)
+    # The staged keys, the staged rows and the stored rows.
+    assert moved["rows"] < 3.1 * N_TRIPS
+    stamps = warehouse.table(load.target).read().groupBy("created_at", "updated_at").count()
+    assert_rows(stamps, [(FIRST_RUN, SECOND_RUN, N_TRIPS)])
+
+
+def test_a_scan_with_a_file_for_each_core_is_not_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scan = checkpoint(spark.range(0, cores, 1, cores))
+    assert "Exchange" not in physical_plan(spread_scan(scan))
