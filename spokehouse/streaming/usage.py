@@ -3,6 +3,7 @@
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ def daily_usage_job(stations: DataFrame, rules: UsageRules = UsageRules()) -> St
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         usage = sum_daily_usage(batch, stations, rules)
-        table = warehouse.table(LIVE_USAGE)
-        table.fold_in(usage, lambda old, new: add_totals(old, new, USAGE_GROUP), label)
+        add = partial(add_totals, key=USAGE_GROUP, in_ranges=True)
+        warehouse.table(LIVE_USAGE).fold_in(usage, add, label, arranged=True)
 
     source = parquet_source(TRIPS.minus("trip_id", "rider_type", "landed_at"))
     return StreamJob(LIVE_USAGE, source, fold)
@@ -99,7 +100,7 @@ class CorrectedUsage:
         """
 
         def remaining_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-            return add_totals(old, new, USAGE_GROUP).where(F.col("n_trips") > 0)
+            return add_totals(old, new, USAGE_GROUP, in_ranges=True).where(F.col("n_trips") > 0)
 
         versions = self.versions(warehouse).recovered()
         alone, resent, earlier = split_resent(versions.read(versions.periods_of(batch)), batch)
@@ -111,7 +112,7 @@ class CorrectedUsage:
             F.sum(sign).alias("n_trips"),
             F.sum(F.when(minutes.isNotNull(), sign)).alias("n_timed"),
         )
-        yield self.totals(warehouse).fold_in(differences, remaining_totals, label)
+        yield self.totals(warehouse).fold_in(differences, remaining_totals, label, arranged=True)
         versions.append(changes.where(sign > 0), label, versions.is_arranged(batch))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import spread_scan, union_by_name
 from spokehouse.operators.upsert import merge_rows
-from spokehouse.plans.enrichment import enrich
+from spokehouse.plans.enrichment import Dimensions, enrich
 from spokehouse.plans.loads import usage_load
 from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, WEATHER
 from spokehouse.session import checkpoint
@@ -19,6 +19,7 @@ from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
 from spokehouse.streaming.curated import curated_job, rejected_rows
 from spokehouse.streaming.job import land_rows
 from spokehouse.streaming.trips import split_resent
+from spokehouse.streaming.usage import enriched_usage_job
 from tests.support import assert_rows, data_files, frame, physical_plan, trip, tuples
 
 N_TRIPS = 20_000
@@ -144,3 +145,20 @@ def test_a_scan_with_a_file_for_each_core_is_not_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     scan = checkpoint(spark.range(0, cores, 1, cores))
     assert "Exchange" not in physical_plan(spread_scan(scan))
+
+
+def test_enriched_usage_shuffles_no_whole_trip_that_came_once(
+    spark, warehouse, trips, stations, shuffled
+):
+    day = date(2023, 1, 5)
+    dimensions = Dimensions(
+        frame(spark, BIKES, [("7", "Acme", 100)]),
+        frame(spark, RATES, [(day, "EUR", 25)]),
+        frame(spark, WEATHER, [(day, CITY, 3)]),
+    )
+    job = enriched_usage_job(stations, dimensions)
+    with shuffled() as moved:
+        job.fold(warehouse, trips.union(frame(spark, TRIPS, [trip(7, duration_minutes=15)])), "a")
+    # The ids, the minutes and the totals.
+    assert moved["rows"] < 3.1 * N_TRIPS and moved["bytes"] < 100 * N_TRIPS
+    assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(15,)])
