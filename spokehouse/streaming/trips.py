@@ -89,13 +89,16 @@ def split_resent(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
 def append_new_versions(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Append the versions that the log lacks. A copy has its original's start time and period."""
     log = warehouse.table(TRIP_LOG).recovered()
-    logged = narrow_to_batch(log.read(log.periods_of(batch)), batch)
-    versions = (
-        union_by_name(batch, logged.withColumn("is_logged", F.lit(True)))
+    alone, resent, logged = split_resent(log.read(log.periods_of(batch)), batch)
+    unlogged = (
+        union_by_name(resent, logged.withColumn("is_logged", F.lit(True)))
         .groupBy(*TRIP_LOG.columns)
         .agg(F.count("is_logged").alias("n_logged"))
+        .where(F.col("n_logged") == 0)
     )
-    log.append(versions.where(F.col("n_logged") == 0), label)
+    if arranged := log.is_arranged(batch):
+        unlogged = log.distribute(unlogged)
+    log.append(union_by_name(alone, unlogged), label, arranged)
 
 
 TRIP_LOG_JOB = StreamJob(TRIP_LOG, parquet_source(TRIPS), append_new_versions)

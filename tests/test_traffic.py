@@ -18,7 +18,7 @@ from spokehouse.session import checkpoint
 from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
 from spokehouse.streaming.curated import curated_job, rejected_rows
 from spokehouse.streaming.job import land_rows
-from spokehouse.streaming.trips import split_resent
+from spokehouse.streaming.trips import TRIP_LOG_JOB, split_resent
 from spokehouse.streaming.usage import enriched_usage_job
 from tests.support import assert_rows, data_files, frame, physical_plan, trip, tuples
 
@@ -162,3 +162,16 @@ def test_enriched_usage_shuffles_no_whole_trip_that_came_once(
     # The ids, the minutes and the totals.
     assert moved["rows"] < 3.1 * N_TRIPS and moved["bytes"] < 100 * N_TRIPS
     assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(15,)])
+
+
+def test_the_log_shuffles_no_whole_trip_that_came_once(warehouse, trips, shuffled):
+    with shuffled() as moved:
+        TRIP_LOG_JOB.fold(warehouse, trips.union(trips.where("trip_id < 100")), "a")
+    assert moved["bytes"] < 50 * N_TRIPS
+    assert_rows(warehouse.table(TRIP_LOG_JOB.table).read(), tuples(trips.drop("landed_at")))
+
+
+def test_a_batch_in_no_order_is_still_logged_in_few_files(warehouse, trips):
+    start = F.timestamp_add("month", (F.col("trip_id") % 20).cast("int"), "start_time")
+    TRIP_LOG_JOB.fold(warehouse, trips.withColumn("start_time", start).repartition(10), "a")
+    assert len(data_files(warehouse.table(TRIP_LOG_JOB.table).path)) == 20
