@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes
+from spokehouse.operators.rows import has_hot_key
 
 
 def merge_sessions(spans: DataFrame, key: str, sums: Sequence[str], gap_minutes: int) -> DataFrame:
@@ -14,8 +15,9 @@ def merge_sessions(spans: DataFrame, key: str, sums: Sequence[str], gap_minutes:
     Rows have ``session_start``, a ``session_end`` no earlier, and the ``sums`` columns. The result
     has the same shape, so stored sessions can be merged again with new spans.
 
-    Spans that start within one gap-long slot always belong together. They are combined before the
-    shuffle, so the window over a key is bounded by the calendar and not by the key's rows.
+    Spans that start within one gap-long slot always belong together. If a key is hot they are
+    combined in a shuffle of their own, so the window over a key is bounded by the calendar and not
+    by the key's rows. Otherwise one shuffle by key serves all steps.
     """
     combined = [
         F.min("session_start").alias("session_start"),
@@ -24,6 +26,8 @@ def merge_sessions(spans: DataFrame, key: str, sums: Sequence[str], gap_minutes:
     ]
     if gap_minutes < 1:
         raise ValueError("The gap must be at least one minute")
+    if not has_hot_key(spans.select(F.struct(key).alias(key)), [key]):
+        spans = spans.repartition(key)
     slot = F.floor(F.unix_seconds("session_start") / (60 * gap_minutes))
     in_order = Window.partitionBy(key).orderBy("_slot")
     latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import add_minutes, hour_start
-from spokehouse.operators.joins import broadcast_if_small, broadcast_or_none
+from spokehouse.operators.joins import broadcast_or_none
 from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
-from spokehouse.session import checkpoint
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.streaming.job import Landing, StreamJob, parquet_source, replay_input
 
@@ -145,6 +144,7 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
     A stored session is filed under its start, which may lie long before the ride that extends it.
     So each period's span is kept beside the table, and a batch opens only the periods whose span
     one of its rides can reach. There it merges the sessions of its own bikes and copies the rest.
+    With too many bikes to broadcast, merging all sessions there costs less than picking them out.
     """
 
     def merged(spans: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
             )
 
         period = table.period_name().alias("period")
-        new = checkpoint(merged(_rides_as_spans(batch)))
+        new = _rides_as_spans(batch)
         reach, stored_spans = spans_of(new, gap_minutes, period).collect(), index.read().collect()
         out_of_reach = {
             stored.period
@@ -168,12 +168,14 @@ def bike_sessions_job(gap_minutes: int = SESSION_GAP_MINUTES) -> StreamJob:
             if all(stored.until < own.since or own.until < stored.since for own in reach)
         }
         periods = {own.period for own in reach} | (set(table.periods()) - out_of_reach)
-        bikes = broadcast_if_small(spans_of(new, gap_minutes, F.col("bike_id")))
+        bikes = broadcast_or_none(spans_of(new, gap_minutes, F.col("bike_id")))
         is_reached = (F.unix_micros("session_end") >= F.col("since")) & (
             F.unix_micros("session_start") <= F.col("until")
         )
 
         def add_new(stored: DataFrame) -> DataFrame:
+            if bikes is None:
+                return merged(stored.unionByName(new))
             marked = stored.join(bikes, "bike_id", "left")
             reached = marked.where(is_reached).select(stored.columns)
             others = marked.where(~is_reached.eqNullSafe(True)).select(stored.columns)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import spread_scan, union_by_name
+from spokehouse.operators.sessions import merge_sessions
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import Dimensions, enrich
 from spokehouse.plans.loads import usage_load
@@ -18,7 +19,7 @@ from spokehouse.session import checkpoint
 from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
 from spokehouse.streaming.curated import curated_job, rejected_rows
 from spokehouse.streaming.job import land_rows
-from spokehouse.streaming.trips import TRIP_LOG_JOB, split_resent
+from spokehouse.streaming.trips import TRIP_LOG_JOB, bike_sessions_job, split_resent
 from spokehouse.streaming.usage import enriched_usage_job
 from tests.support import assert_rows, data_files, frame, physical_plan, trip, tuples
 
@@ -175,3 +176,30 @@ def test_a_batch_in_no_order_is_still_logged_in_few_files(warehouse, trips):
     start = F.timestamp_add("month", (F.col("trip_id") % 20).cast("int"), "start_time")
     TRIP_LOG_JOB.fold(warehouse, trips.withColumn("start_time", start).repartition(10), "a")
     assert len(data_files(warehouse.table(TRIP_LOG_JOB.table).path)) == 20
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 26, 0], ids=["few bikes", "many bikes"])
+def test_rides_join_their_sessions_in_one_shuffle(
+    warehouse, trips, shuffled, monkeypatch, max_bytes
+):
+    monkeypatch.setattr("spokehouse.operators.joins.BROADCAST_BYTES", max_bytes)
+    job, number = bike_sessions_job(), F.col("trip_id").cast("int")
+    start = F.timestamp_add("minute", number, "start_time")
+    rides = trips.withColumns({"bike_id": (number % 100).cast("string"), "start_time": start})
+    job.fold(warehouse, rides.where(number < 100), "a")
+    with shuffled() as moved:
+        job.fold(warehouse, rides, "b")
+    # Once by bike, and once by period.
+    assert moved["rows"] < 2.1 * N_TRIPS
+    sizes = warehouse.table(job.table).read().groupBy("n_trips").count()
+    assert_rows(sizes, [(1, N_TRIPS - 100), (2, 100)])
+
+
+@pytest.mark.parametrize("key", ["7", None])
+def test_the_spans_of_a_hot_key_are_combined_before_the_shuffle(spark, shuffled, key):
+    instant = F.timestamp_seconds("id")
+    columns = {"key": F.lit(key).cast("string"), "session_start": instant, "session_end": instant}
+    spans = spark.range(100_000).withColumns({**columns, "n": F.lit(1)})
+    with shuffled() as moved:
+        assert_rows(merge_sessions(spans, "key", ["n"], 30).select("n"), [(100_000,)])
+    assert moved["rows"] < 1000
