@@ -3,13 +3,14 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.rows import spread_scan, union_by_name
+from spokehouse.operators.rows import spread_scan, union_by_name, without_rows_of
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import Dimensions, enrich
@@ -203,3 +204,18 @@ def test_the_spans_of_a_hot_key_are_combined_before_the_shuffle(spark, shuffled,
     with shuffled() as moved:
         assert_rows(merge_sessions(spans, "key", ["n"], 30).select("n"), [(100_000,)])
     assert moved["rows"] < 1000
+
+
+def test_a_load_of_changes_makes_no_copy_for_periods_that_are_new(
+    warehouse, trips, stations, monkeypatch
+):
+    load = replace(usage_load(lambda _: trips, lambda _: stations), only_changes=True)
+    monkeypatch.setattr("spokehouse.plans.loads.checkpoint_and_measure", None)
+    assert load.run(warehouse, FIRST_RUN).count() == N_TRIPS
+
+
+def test_known_rows_are_dropped_and_others_keep_their_copies(spark):
+    columns = "id string, value int"
+    rows = frame(spark, columns, [("a", 1), ("a", 2), ("a", 2), (None, None), ("b", None)])
+    known = frame(spark, columns, [("a", 1), ("a", 1), (None, None), ("b", 3)])
+    assert_rows(without_rows_of(rows, known), [("a", 2), ("a", 2), ("b", None)])
