@@ -56,6 +56,17 @@ class Dimensions:
         return broadcast_if_small(self.daily_rates.join(self.daily_weather, "date"))
 
 
+@dataclass(frozen=True, eq=False)
+class FixedDimensions(Dimensions):
+    """Dimensions that many enrichments share, with their ``days`` looked up once for all."""
+
+    days: DataFrame | None = None
+
+    @classmethod
+    def of(cls, dimensions: Dimensions) -> "FixedDimensions":
+        return cls(**(vars(dimensions) | {"days": dimensions.days}))
+
+
 def price_in_crowns() -> Column:
     return convert_currency(F.col("price_eur"), F.col("rate"))
 

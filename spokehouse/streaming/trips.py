@@ -8,6 +8,7 @@ from spokehouse.operators.joins import broadcast_or_none
 from spokehouse.operators.rows import add_totals, all_present, union_by_name
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.schemas import TRIPS, TableSpec
+from spokehouse.sinks.table import Footprint
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.streaming.job import Landing, StreamJob, parquet_source, replay_input
 
@@ -51,26 +52,35 @@ def replay_trips(spark: SparkSession, data_dir: str) -> Landing:
     return replay_input(spark, data_dir, TRIPS, "landed_at")
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def narrow_to_batch(
+    stored: DataFrame, batch: DataFrame, footprint: Footprint | None = None
+) -> DataFrame:
     """At least those stored rows that have a ``trip_id`` of the batch, found without a shuffle.
 
     The range of the ids lets the scan skip old files. If the batch is small enough to broadcast
-    its ids, they remove all other rows as well.
+    its ids, they remove all other rows as well. Its ``footprint`` saves a pass to find that out.
     """
-    lowest, highest, n_rows = batch.agg(F.min("trip_id"), F.max("trip_id"), F.count("*")).first()
+    if footprint:
+        lowest, highest, n_rows = footprint.lowest, footprint.highest, footprint.n_rows
+    else:
+        span = batch.agg(F.min("trip_id"), F.max("trip_id"), F.count("*"))
+        lowest, highest, n_rows = span.first()
     nearby = stored.where(F.col("trip_id").between(lowest, highest))
     if n_rows > MAX_BROADCAST_IDS:
         return nearby
     return nearby.join(F.broadcast(batch.select("trip_id")), "trip_id", "left_semi")
 
 
-def split_resent(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_resent(
+    stored: DataFrame, batch: DataFrame, footprint: Footprint | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A batch's rows whose ``trip_id`` no other row has, its other rows, and their stored rivals.
 
     Only the last two need comparing, and only ids are shuffled to find them. If too many ids
     repeat to broadcast them, the whole batch is left to be compared.
     """
-    stored, new_ids = narrow_to_batch(stored, batch), batch.select("trip_id", F.lit(1).alias("new"))
+    stored = narrow_to_batch(stored, batch, footprint)
+    new_ids = batch.select("trip_id", F.lit(1).alias("new"))
     resent = broadcast_or_none(
         union_by_name(new_ids, stored.select("trip_id"))
         .groupBy("trip_id")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.rows import add_totals, union_by_name
-from spokehouse.plans.enrichment import ENRICHED, Dimensions, enrich
+from spokehouse.plans.enrichment import ENRICHED, Dimensions, FixedDimensions, enrich
 from spokehouse.plans.trips import VERSION_ORDER
 from spokehouse.plans.usage import DAILY_USAGE, USAGE_GROUP, counted_trips, sum_daily_usage
 from spokehouse.schemas import STATIONS, TRIPS
 from spokehouse.session import checkpoint
 from spokehouse.settings import UsageRules
-from spokehouse.sinks.table import ParquetTable
+from spokehouse.sinks.table import Footprint, ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.snapshot import read_input
 from spokehouse.streaming.job import StreamJob, parquet_source
@@ -92,19 +92,25 @@ class CorrectedUsage:
         return self.totals(warehouse).read(periods).withColumn("minutes_in_use", timed_minutes)
 
     @contextmanager
-    def adding(self, warehouse: Warehouse, batch: DataFrame, label: str) -> Iterator[list[str]]:
+    def adding(
+        self, warehouse: Warehouse, batch: DataFrame, label: str, footprint: Footprint | None = None
+    ) -> Iterator[list[str]]:
         """Add a batch to the totals, and give the periods that it changed to be published.
 
         The versions are written only afterwards. Until then a replay derives the same changes and
-        periods, and skips the tables that already have them.
+        periods, and skips the tables that already have them. A caller that has observed the
+        batch's ``footprint`` in the versions saves a pass over it.
         """
 
         def remaining_totals(old: DataFrame, new: DataFrame) -> DataFrame:
             return add_totals(old, new, USAGE_GROUP, in_ranges=True).where(F.col("n_trips") > 0)
 
         versions = self.versions(warehouse).recovered()
-        alone, resent, earlier = split_resent(versions.read(versions.periods_of(batch)), batch)
-        corrections = checkpoint(version_changes(earlier, resent).repartitionByRange("trip_id"))
+        footprint = footprint or versions.footprint_of(batch.select("trip_id"), "trip_id")
+        stored = versions.read(versions.periods_of(footprint))
+        alone, resent, earlier = split_resent(stored, batch, footprint)
+        by_folder = versions.distribute(version_changes(earlier, resent))
+        corrections = checkpoint(by_folder.drop(versions.folder_column))
         changes = alone.withColumn("sign", F.lit(1)).unionByName(corrections)
         sign, minutes = F.col("sign"), F.col("minutes")
         differences = counted_trips(changes, self.stations, self.rules).groupBy(*USAGE_GROUP).agg(
@@ -113,7 +119,7 @@ class CorrectedUsage:
             F.sum(F.when(minutes.isNotNull(), sign)).alias("n_timed"),
         )
         yield self.totals(warehouse).fold_in(differences, remaining_totals, label, arranged=True)
-        versions.append(changes.where(sign > 0), label, versions.is_arranged(batch))
+        versions.append(changes.where(sign > 0), label, versions.is_arranged(footprint))
 
 
 def enriched_usage_job(
@@ -124,10 +130,11 @@ def enriched_usage_job(
 ) -> StreamJob:
     """Maintain enriched usage over each trip's winning version, with dimensions that are fixed."""
     usage = CorrectedUsage(LIVE_ENRICHED.name, stations, rules, ids_per_folder)
+    fixed = FixedDimensions.of(dimensions)
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         with usage.adding(warehouse, batch, label) as periods:
-            enriched = enrich(usage.read(warehouse, periods), dimensions)
+            enriched = enrich(usage.read(warehouse, periods), fixed)
             warehouse.table(LIVE_ENRICHED).replace(enriched, periods, label)
 
     return StreamJob(LIVE_ENRICHED, parquet_source(TRIPS), fold)

@@ -1,4 +1,4 @@
-"""Merges and streams shuffle a row no more often than their work needs."""
+"""Merges and streams read and shuffle a row no more often than their work needs."""
 
 import uuid
 from collections import Counter
@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import spread_scan, union_by_name, without_rows_of
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.operators.upsert import merge_rows
@@ -29,7 +30,7 @@ N_TRIPS = 20_000
 
 @pytest.fixture
 def shuffled(spark):
-    """Count the ``rows`` and ``bytes`` that the Spark jobs of a block shuffle."""
+    """Count the ``rows`` and ``bytes`` that a block's Spark jobs shuffle, and the rows ``read``."""
     context = spark.sparkContext
 
     @contextmanager
@@ -43,8 +44,12 @@ def shuffled(spark):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+            # A long session forgets its skipped stages first, and those did no work.
+            if tracker.getStageInfo(stage_id) is None:
+                continue
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            totals.update(read=stage.inputRecords())
 
     return measure
 
@@ -219,3 +224,46 @@ def test_known_rows_are_dropped_and_others_keep_their_copies(spark):
     rows = frame(spark, columns, [("a", 1), ("a", 2), ("a", 2), (None, None), ("b", None)])
     known = frame(spark, columns, [("a", 1), ("a", 1), (None, None), ("b", 3)])
     assert_rows(without_rows_of(rows, known), [("a", 2), ("a", 2), ("b", None)])
+
+
+@pytest.fixture
+def dimensions(spark, warehouse):
+    """A warehouse's price, rate and temperature for the bike and day of ``trip``."""
+    day = date(2023, 1, 5)
+    stored = {BIKES: ("7", "Acme", 100), RATES: (day, "EUR", 25), WEATHER: (day, CITY, 3)}
+    for spec, row in stored.items():
+        warehouse.table(spec).replace(frame(spark, spec, [row]))
+    return Dimensions.of_warehouse(warehouse)
+
+
+def test_enriched_usage_measures_a_batch_in_one_pass(
+    warehouse, trips, stations, dimensions, shuffled
+):
+    job = enriched_usage_job(stations, dimensions)
+    with shuffled() as moved:
+        job.fold(warehouse, trips, "a")
+    # Five passes over the trips, two over their minutes and one over the totals.
+    assert N_TRIPS < moved["read"] < 8.1 * N_TRIPS
+
+
+def test_odd_batches_share_one_lookup_of_the_days(
+    spark, warehouse, stations, dimensions, monkeypatch
+):
+    lookups = []
+
+    def noting(rows):
+        lookups.append(rows)
+        return broadcast_if_small(rows)
+
+    monkeypatch.setattr("spokehouse.plans.enrichment.broadcast_if_small", noting)
+    job = enriched_usage_job(stations, dimensions)
+    batches = {
+        "copies": [trip(1), trip(1), trip(-2), trip(3, None), trip(4, bike_id=None)],
+        "empty": [],
+        "without_ids": [trip(None), trip(None, duration_minutes=100)],
+        "corrected": [trip(1, duration_minutes=15), trip(-2), trip(3)],
+    }
+    for label, rows in batches.items():
+        job.fold(warehouse, frame(spark, TRIPS, rows), label)
+    assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(135,)])
+    assert len(lookups) == 1
