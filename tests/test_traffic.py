@@ -5,17 +5,19 @@ from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.days import partition_by_days, rows_per_day
 from spokehouse.operators.joins import broadcast_if_small
 from spokehouse.operators.rows import spread_scan, union_by_name, without_rows_of
 from spokehouse.operators.sessions import merge_sessions
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import Dimensions, enrich
-from spokehouse.plans.loads import usage_load
+from spokehouse.plans.loads import Load, usage_load
 from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, WEATHER
 from spokehouse.session import checkpoint
 from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
@@ -267,3 +269,46 @@ def test_odd_batches_share_one_lookup_of_the_days(
         job.fold(warehouse, frame(spark, TRIPS, rows), label)
     assert_rows(warehouse.table(job.table).read().select("minutes_in_use"), [(135,)])
     assert len(lookups) == 1
+
+
+def test_a_dated_merge_reads_no_rows_to_find_its_ranges(warehouse, trips, shuffled):
+    readings = trips.selectExpr("DATE '2023-01-05' + int(trip_id % 90) AS date", "bike_id AS city")
+    load = Load(WEATHER, lambda _: readings.withColumn("temperature", F.lit(3)), unique_keys=True)
+    load.run(warehouse, FIRST_RUN)
+    with shuffled() as moved:
+        load.merge(warehouse, SECOND_RUN)
+    # The stored dates, the stored rows and the staged rows.
+    assert N_TRIPS < moved["read"] < 3.1 * N_TRIPS and moved["rows"] < 2.1 * N_TRIPS
+    assert len(data_files(warehouse.table(WEATHER).path)) < 8
+
+
+def test_a_merge_by_days_keeps_null_and_repeated_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("spokehouse.operators.days.MIN_ROWS_PER_TASK", 1)
+    day, epoch = date(2023, 1, 5), date(1970, 1, 1)
+    unmatched = [(None, "a", 3), (day, None, 4)]
+    stored = [(day, "a", 1), (day, "a", 2), (epoch, "a", 5), *unmatched]
+    staged = [(day, "a", None), (epoch, "a", 6), (date(1969, 12, 31), "a", 7), *unmatched]
+    warehouse.table(WEATHER).replace(frame(spark, WEATHER, stored))
+    for rows in ([*staged, (day, "b", 8), (day, "b", 8)], []):
+        load = Load(WEATHER, partial(frame, spec=WEATHER, rows=rows))
+        merged = load.run(warehouse, FIRST_RUN).select("date", "city", "temperature")
+        assert_rows(merged, [*staged, *unmatched, (day, "a", None)])
+
+
+@pytest.mark.parametrize("hot_day", ["DATE '2023-01-05'", "NULL"])
+def test_a_hot_day_is_dealt_out_evenly_and_wrong_counts_part_no_key(spark, hot_day):
+    day = f"IF(id % 2 = 0, {hot_day}, DATE '2023-01-01' + int(id % 50)) AS date"
+    rows, key = spark.range(100_000).selectExpr(day, "id % 50000 AS id"), ["date", "id"]
+    sizes = dict(rows.agg(rows_per_day("date")).first()[0])
+    tasks = partition_by_days(rows, key, sizes).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 1.1 * 100_000 / 8
+    misjudged = partition_by_days(rows, key, {-1: 100_000}).groupBy(*key, "_task").count()
+    assert misjudged.where("count = 2").count() == 50_000
+
+
+def test_a_merge_by_days_still_finds_a_hot_stored_key(spark):
+    target = spark.range(100_000).selectExpr("DATE '1970-01-02' AS date", "id AS value")
+    source = frame(spark, "date date, value bigint", [(date(1970, 1, 2), -1)])
+    merged = merge_rows(target, source, ["date"], source_days={1: 1})
+    assert "Window" not in physical_plan(merged)
+    assert_rows(merged.groupBy("value").count(), [(-1, 100_000)])
