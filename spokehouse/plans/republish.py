stream_repriced_usage: part a batch by input in one pass

Symptom: Every look at prices, rates or weather scanned the batch's trips too, so a batch was read eleven times, and its results were scanned again to find days, periods and ranges.
Evidence: On 5 million trips the query read 124,468,473 rows in 324 scans and 306 stages, about 60 million of them in passes over the two batches with trips.
Fix: One pass sets the three small inputs aside and measures the trips; days and their row counts come from passes that run anyway, and revised bikes are sought only in periods not yet due for a rewrite.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3730 -> 2964 s, shuffle 5.44 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 15.77 -> 9.88 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 16338 -> 11542 s, shuffle 34.06 -> 33.85 GB, spill 11.82 -> 12.52 GB, read 95.50 -> 58.65 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 1678 -> 1309 MB; with hot keys, at 1 GB of input CPU 3461 -> 2968 s, shuffle 4.91 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 15.38 -> 9.56 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 512 -> 512 MB.

@@ -5,6 +5,7 @@ say nothing here. Each run instead keeps the values that it used, and the next o
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 
@@ -31,12 +32,20 @@ USED_DAYS = TableSpec(
 USED_FOLDERS = TableSpec("enriched_current_folders", {"folder": "string", "written_at": "bigint"})
 
 
-def periods_with_bikes(usage: ParquetTable, bikes: DataFrame) -> list[str]:
-    """The periods in which any of the bikes was used. Without bikes, no usage is read."""
+def periods_with_bikes(
+    usage: ParquetTable, bikes: DataFrame, besides: Collection[str] = ()
+) -> list[str]:
+    """The periods in which any of the bikes was used. Without bikes, no usage is read.
+
+    The periods in ``besides`` are neither searched nor returned.
+    """
+    others = set(usage.periods()).difference(besides)
+    if not others:
+        return []
     ids = broadcast_if_small(bikes.select("bike_id").where(all_present("bike_id")))
     if ids.isEmpty():
         return []
-    return usage.periods_of(usage.read().join(ids, "bike_id", "left_semi"))
+    return usage.periods_of(usage.read(others).join(ids, "bike_id", "left_semi"))
 
 
 def update_enriched(

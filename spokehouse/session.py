@@ -125,6 +125,14 @@ def checkpoint(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_by(rows: DataFrame, column: str, compression: str) -> DataFrame:
+    """A checkpoint with a folder for each of a column's few values, so each is scanned alone."""
+    spark = rows.sparkSession
+    path = f"{_checkpoint_folder.get() or shared_folder(spark)}/checkpoint-{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=column, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(
     rows: DataFrame, aggregate: Column, scratch: str | None = None
 ) -> tuple[DataFrame, Any]:

@@ -9,11 +9,12 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spokehouse.functions.dates import midnight
+from spokehouse.operators.days import rows_per_day, weigh_days
 from spokehouse.operators.dedup import keep_last, split_shared_keys
 from spokehouse.operators.joins import broadcast_or_none
 from spokehouse.operators.rows import has_hot_key, union_by_name
@@ -34,9 +35,15 @@ from spokehouse.schemas import (
     WEATHER_DOCS,
     TableSpec,
 )
-from spokehouse.session import checkpoint, concurrently, new_work_folder
+from spokehouse.session import (
+    checkpoint,
+    checkpoint_and_measure,
+    checkpoint_by,
+    concurrently,
+    new_work_folder,
+)
 from spokehouse.settings import CITY, CURRENCY, CUT_OFF, UsageRules
-from spokehouse.sinks.table import ParquetTable
+from spokehouse.sinks.table import COMPRESSION, Footprint, ParquetTable
 from spokehouse.sinks.warehouse import Warehouse
 from spokehouse.sources.price_lists import LIST_ORDER, latest_prices
 from spokehouse.sources.rate_sheets import latest_rates
@@ -62,16 +69,21 @@ class Dimension:
         key = list(self.published.key)
         sources = self.winning.named(f"{self.published.name}_sources").plus(last_named_in="string")
         records = warehouse.table(sources)
-        named = checkpoint(self.winning.conform(self.winners(rows)))
-        periods = records.periods_of(named)
+        winners = self.winning.conform(self.winners(rows))
+        if self.published.key_date:
+            named, counts = checkpoint_and_measure(winners, rows_per_day(self.published.key_date))
+        else:
+            named, counts = checkpoint(winners), []
+        periods, days = records.periods_of(named), dict(counts)
         marked = named.withColumn("last_named_in", F.lit(label))
 
         def merge(stored: DataFrame) -> DataFrame:
-            return merge_rows(stored, marked, key, version=self.version, always=["last_named_in"])
+            rules = {"version": self.version, "always": ["last_named_in"]}
+            return merge_rows(stored, marked, key, **rules, source_days=days)
 
         records.rewrite(periods, merge, label, arranged=True)
         current = records.read(periods).where(F.col("last_named_in") == label)
-        publish = partial(upsert, source=current, key=key, now=now)
+        publish = partial(upsert, source=current, key=key, now=now, source_days=days)
         warehouse.table(self.published).rewrite(periods, publish, label, arranged=True)
         return named
 
@@ -103,11 +115,38 @@ def all_inputs(
     return union_by_name(*map(rows_of, ARRIVALS))
 
 
-def _staleness(revised: Dimensions, in_redone_period: Column) -> Callable[[DataFrame], DataFrame]:
+def _parted(batch: DataFrame, versions: ParquetTable) -> tuple[dict[str, DataFrame], Footprint]:
+    """The rows of each input that a batch holds, and a footprint that covers its trips.
+
+    Every pass over a batch reads all four inputs, whichever it asks for. So one pass sets the
+    three small ones aside, and measures the trips on its way.
+    """
+    inputs, ids = Observation(), Observation()
+    with_ids = batch.withColumn("trip_id", F.col(f"{TRIPS.name}.trip_id")).drop(TRIPS.name)
+    watched = versions.observing(with_ids, "trip_id", ids)
+    watched = watched.observe(inputs, F.collect_set("input").alias("names"))
+    small = watched.where(F.col("input") != TRIPS.name).drop("trip_id")
+    aside = checkpoint_by(small, "input", COMPRESSION)
+
+    def rows_of(name: str) -> DataFrame:
+        rows = batch if name == TRIPS.name else aside
+        return rows.where(F.col("input") == name).select(f"{name}.*")
+
+    return {name: rows_of(name) for name in inputs.get["names"]}, Footprint(**ids.get)
+
+
+def _revised_days(revised: Dimensions, table: ParquetTable) -> tuple[list[int], list[str]]:
+    """The numbers of the days with a revised rate or temperature, and their periods in a table."""
+    days, seen = union_by_name(revised.daily_rates, revised.daily_weather), Observation()
+    periods = table.periods_of(days.observe(seen, F.collect_set(F.unix_date("date")).alias("days")))
+    return seen.get["days"], periods
+
+
+def _staleness(
+    revised_bikes: DataFrame, day_numbers: list[int], in_redone_period: Column
+) -> Callable[[DataFrame], DataFrame]:
     """How to add ``is_stale``: true at least in redone periods, and for revised days and bikes."""
-    days = union_by_name(revised.daily_rates, revised.daily_weather)
-    day_numbers = days.agg(F.collect_set(F.unix_date("date"))).first()[0]
-    bikes = broadcast_or_none(revised.bikes.select(F.col("bike_id").alias("revised_id")))
+    bikes = broadcast_or_none(revised_bikes.select(F.col("bike_id").alias("revised_id")))
 
     def mark(rows: DataFrame) -> DataFrame:
         if bikes is None:
@@ -120,15 +159,18 @@ def _staleness(revised: Dimensions, in_redone_period: Column) -> Callable[[DataF
     return mark
 
 
-def _restamped(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
+def _restamped(
+    rows: DataFrame, days: Mapping[int, int], stored: DataFrame, now: datetime
+) -> DataFrame:
     """Put rows with whole keys in place of the stored rows that are stale, in ranges of the key.
 
-    A known key keeps ``created_at``, and an equal row both stamps.
+    A known key keeps ``created_at``, and an equal row both stamps. ``days`` counts the rows.
     """
     is_new, old = F.col("_is_new"), F.col("_partner")
     latest = ["updated_at", "created_at", *ENRICHED.columns]
-    if has_hot_key(stored, ENRICHED.key):
-        stored = keep_last(stored, ENRICHED.key, latest)
+    crowded, day_sizes = weigh_days(stored, ENRICHED.key, days)
+    if has_hot_key(crowded, ENRICHED.key):
+        stored, day_sizes = keep_last(stored, ENRICHED.key, latest), None
     fresh = {"created_at": F.lit(now), "updated_at": F.lit(now), "is_stale": F.lit(False)}
     old_values = F.struct([old[name].alias(name) for name in ENRICHED.columns])
     is_unchanged = is_new & (old_values == F.struct(*ENRICHED.columns))
@@ -136,7 +178,7 @@ def _restamped(rows: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
         name: F.coalesce(F.when(is_kept, old[name]), F.col(name))
         for name, is_kept in (("created_at", is_new), ("updated_at", is_unchanged))
     }
-    paired = with_partner(stored, rows.withColumns(fresh), ENRICHED.key, latest)
+    paired = with_partner(stored, rows.withColumns(fresh), ENRICHED.key, latest, day_sizes)
     return paired.where(~F.col("is_stale")).withColumns(stamps)
 
 
@@ -162,38 +204,37 @@ def curated_job(
 
     def fold(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         now, totals = datetime.now(timezone.utc), usage.totals(warehouse)
-        present = batch.agg(F.collect_set("input")).first()[0]
-
-        def rows_of(spec: TableSpec) -> DataFrame:
-            return batch.where(F.col("input") == spec.name).select(f"{spec.name}.*")
+        inputs, footprint = _parted(batch, usage.versions(warehouse))
 
         def revise(dimension: Dimension) -> DataFrame:
-            if dimension.source.name not in present:
+            if dimension.source.name not in inputs:
                 return dimension.winning.empty(warehouse.spark)
-            return dimension.revise(warehouse, rows_of(dimension.source), now, label)
+            return dimension.revise(warehouse, inputs[dimension.source.name], now, label)
 
         revised = Dimensions(*concurrently(warehouse.spark, revise, DIMENSIONS), currency, city)
-        adding = usage.adding(warehouse, rows_of(TRIPS), label)
-        with adding if TRIPS.name in present else nullcontext([]) as ridden:
+        adding = nullcontext([])
+        if TRIPS.name in inputs:
+            adding = usage.adding(warehouse, inputs[TRIPS.name], label, footprint)
+        with adding as ridden:
             curated = warehouse.table(USAGE_ENRICHED).recovered()
             redone = {*ridden, *set(curated.periods()).difference(totals.periods())}
-            periods = {
-                *redone,
-                *totals.periods_of(union_by_name(revised.daily_rates, revised.daily_weather)),
-                *periods_with_bikes(totals, revised.bikes),
-            }
-            marked = _staleness(revised, curated.period_name().isin(redone))
+            day_numbers, periods_of_days = _revised_days(revised, totals)
+            periods = {*redone, *periods_of_days}
+            periods.update(periods_with_bikes(totals, revised.bikes, besides=periods))
+            marked = _staleness(revised.bikes, day_numbers, curated.period_name().isin(redone))
             stale = marked(usage.read(warehouse, periods)).where("is_stale")
-            enriched = checkpoint(enrich(stale, Dimensions.of_warehouse(warehouse, currency, city)))
+            dimensions = Dimensions.of_warehouse(warehouse, currency, city)
+            enriched, days = checkpoint_and_measure(enrich(stale, dimensions), rows_per_day("date"))
             accepted, ambiguous = split_shared_keys(enriched, ENRICHED.key)
 
             def still_rejected(stored: DataFrame) -> DataFrame:
                 return union_by_name(marked(stored).where(~F.col("is_stale")), ambiguous)
 
+            def published(stored: DataFrame) -> DataFrame:
+                return _restamped(accepted, dict(days), marked(stored), now)
+
             rejected_rows(warehouse).rewrite(periods, still_rejected, label)
-            curated.rewrite(
-                periods, lambda old: _restamped(accepted, marked(old), now), label, arranged=True
-            )
+            curated.rewrite(periods, published, label, arranged=True)
 
     return StreamJob(USAGE_ENRICHED, all_inputs, fold)
 

@@ -18,7 +18,8 @@ from spokehouse.operators.sessions import merge_sessions
 from spokehouse.operators.upsert import merge_rows
 from spokehouse.plans.enrichment import Dimensions, enrich
 from spokehouse.plans.loads import Load, usage_load
-from spokehouse.schemas import BIKES, PRICE_LINES, RATES, TRIPS, WEATHER
+from spokehouse.plans.republish import periods_with_bikes
+from spokehouse.schemas import ARRIVALS, BIKES, PRICE_LINES, RATES, TRIPS, WEATHER
 from spokehouse.session import checkpoint
 from spokehouse.settings import CITY, FIRST_RUN, SECOND_RUN
 from spokehouse.streaming.curated import curated_job, rejected_rows
@@ -312,3 +313,50 @@ def test_a_merge_by_days_still_finds_a_hot_stored_key(spark):
     merged = merge_rows(target, source, ["date"], source_days={1: 1})
     assert "Window" not in physical_plan(merged)
     assert_rows(merged.groupBy("value").count(), [(-1, 100_000)])
+
+
+def batch_of(spark, **inputs):
+    """A batch of the curated stream, from each input's DataFrame or list of rows."""
+
+    def tagged(spec):
+        rows = inputs.get(spec.name, [])
+        rows = frame(spark, spec, rows) if isinstance(rows, list) else rows
+        return rows.select(F.lit(spec.name).alias("input"), F.struct("*").alias(spec.name))
+
+    return union_by_name(*map(tagged, ARRIVALS))
+
+
+def test_prices_rates_and_weather_cost_no_pass_over_the_trips(spark, warehouse, stations):
+    day, n_passes = date(2023, 1, 5), spark.sparkContext.accumulator(0)
+    weather = f'name,datetime,temp,conditions,description\n"{CITY}",{day},3,,'
+    # Made up, with copies and with missing keys and texts.
+    batch = batch_of(
+        spark,
+        trips=[trip(1), trip(2), trip(2), trip(None), trip(3, None), trip(4, bike_id=None)],
+        price_lines=[("a.txt", 2, "7,Acme,100")] * 2 + [("a.txt", 3, None), ("a.txt", 4, ",X,1")],
+        rate_sheets=[(1, day, None, "banner\nhead\nEMU|euro|1|EUR|25"), (2, day, None, None)],
+        weather_docs=[(1, "Austin", day, day, None, weather), (2, "Austin", day, day, None, "")],
+    )
+
+    def counting(parts):
+        for part in parts:
+            n_passes.add(sum(row["trip_id"] == 1 for row in part["trips"].to_pylist() if row))
+            yield part
+
+    job = curated_job(stations)
+    # As with a stream's batch, no filter gets through to the inputs.
+    job.fold(warehouse, batch.coalesce(1).mapInArrow(counting, batch.schema), "a")
+    job.fold(warehouse, batch_of(spark), "empty")
+    curated = warehouse.table(job.table).read()
+    assert_rows(curated.select("minutes_in_use", "temperature", "bike_price_czk"), [(30, 3, 2500)])
+    assert n_passes.value == 5
+
+
+def test_bikes_are_not_sought_in_periods_that_are_redone_anyway(spark, warehouse, opened):
+    table, months = warehouse.table(TRIPS), ["2023-01-01", "2023-02-01", "2023-03-01"]
+    rides = [trip(1), trip(2, months[1]), trip(3, months[2], bike_id="8")]
+    table.replace(frame(spark, TRIPS, rides))
+    bikes = frame(spark, BIKES, [("7",), ("7",), (None,)])
+    assert periods_with_bikes(table, bikes, besides=months) == [] and not opened
+    assert periods_with_bikes(table, bikes, besides=months[:1]) == [months[1]]
+    assert not any(months[0] in file for file in opened[TRIPS.name])
